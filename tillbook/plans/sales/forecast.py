@@ -96,10 +96,8 @@ def seasonal_profile(
     return seasonal_mean(monthly, (base, current)).withColumn("taxa", growth.scalar())
 
 
-def _project_segments(sales: DataFrame, by: Sequence[str], base: int, current: int) -> DataFrame:
-    """Each segment's projection for every calendar month, beside what the next year brought."""
-    segment = Window.partitionBy(*by)
-    factor = ratio(money_sum("current", segment), _unless_negligible(money_sum("base", segment)))
+def years_side_by_side(sales: DataFrame, by: Sequence[str], base: int, current: int) -> DataFrame:
+    """Revenue by segment and calendar month in ``base``, ``current`` and the next year, ``actual``."""
     return (
         kept(sales)
         .where(F.col("ano").isin(base, current, current + 1) & all_present(*by))
@@ -109,14 +107,16 @@ def _project_segments(sales: DataFrame, by: Sequence[str], base: int, current: i
             money_sum(_revenue_in(current)).alias("current"),
             money_sum(_revenue_in(current + 1)).alias("actual"),
         )
-        .withColumns(
-            {
-                "media_historica": F.coalesce(
-                    (F.col("base") + F.col("current")) / 2, "base", "current"
-                ),
-                "growth_factor": factor,
-            }
-        )
+    )
+
+
+def _project_segments(sales: DataFrame, by: Sequence[str], base: int, current: int) -> DataFrame:
+    segment = Window.partitionBy(*by)
+    mean = F.coalesce((F.col("base") + F.col("current")) / 2, "base", "current")
+    factor = ratio(money_sum("current", segment), _unless_negligible(money_sum("base", segment)))
+    return (
+        years_side_by_side(sales, by, base, current)
+        .withColumns({"media_historica": mean, "growth_factor": factor})
         .withColumn("projected", F.col("media_historica") * F.col("growth_factor"))
     )
 
