@@ -18,7 +18,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import MapType
 
 from tillbook.functions.columns import quoted
 from tillbook.operators.validation import (
@@ -37,10 +37,11 @@ from tillbook.sources.daily_files import (
     list_daily_files,
     read_daily_files,
     read_payments_csv,
+    shared_headers,
     unique_names,
     write_daily_files,
 )
-from tillbook.sources.jdbc import JdbcTable, append_jdbc
+from tillbook.sources.jdbc import JdbcTable, append_days_once
 from tillbook.sources.schemas import DATE, LONG, PAYMENT_COLUMNS, PAYMENTS, TEXT, extended, record
 from tillbook.sources.tables import Table, local_frame
 from tillbook.storage import temporary_scratch
@@ -60,8 +61,9 @@ _OWN_COLUMNS = (*PAYMENT_COLUMNS, REASONS, STATUS, "row_id", "run_date")
 class PaymentsJob:
     """The job and its outputs under ``out``.
 
-    With ``database``, weekday rows are appended there instead of to the Parquet table. Pending
-    rows are loaded like all others unless ``only_valid`` is set.
+    With ``database``, weekday rows are appended there instead of to the Parquet table, each day
+    only the first time that it is run. Pending rows are loaded like all others unless
+    ``only_valid`` is set.
     """
 
     spark: SparkSession
@@ -81,7 +83,7 @@ class PaymentsJob:
             return []
         with temporary_scratch(self.spark):
             rows = read_payments_csv(self.spark, files)
-            verdicts = judge_files(_shared_headers(self.spark, files), rows).collect()
+            verdicts = judge_files(shared_headers(self.spark, files), rows).collect()
             passed = {day.run_date for day in verdicts if day.outcome == OK}
             weekend = [day.run_date for day in verdicts if day.route == ARCHIVE]
             writes = [
@@ -101,7 +103,7 @@ class PaymentsJob:
         if not runs:
             raise FileNotFoundError(f"No payments file for {day} under {self.landing}.")
         if runs[0].outcome != OK:
-            raise RejectedInput(_describe_failure(runs[0]))
+            raise RejectedInput(describe_failure(runs[0]))
         return runs[0]
 
     def unreported_blanks(self) -> set[date]:
@@ -142,7 +144,7 @@ class PaymentsJob:
         if self.only_valid:
             rows = rows.where(F.col(STATUS) == VALID)
         if self.database:
-            append_jdbc(rows, self.database, PAYMENT_COLUMNS)
+            append_days_once(rows, self.database, PAYMENT_COLUMNS)
         else:
             self._collections.replace_partitions(rows)
 
@@ -179,7 +181,7 @@ class PaymentsJob:
                 summary = "%(run_date)s: %(n_rows)d rows, %(n_valid)d valid, %(n_pending)d pending"
                 log.info(summary, run.asDict())
             else:
-                log.warning(_describe_failure(run))
+                log.warning(describe_failure(run))
         self._runs.replace_partitions(local_frame(self.spark, runs, _RUNS))
         return runs
 
@@ -197,21 +199,17 @@ class PaymentsJob:
         return Table(self.spark, f"{self.out}/runs", _RUNS, _BY_DAY)
 
 
+def describe_failure(run: Row) -> str:
+    """Why the day of a row of ``runs`` was not processed."""
+    fault = "is empty" if run.outcome == EMPTY else f"lacks the columns {run.missing}"
+    return f"The payments file of {run.run_date} {fault}."
+
+
 def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return rows.where(f"run_date IN ({listed})" if days else "false")
 
 
-def _shared_headers(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
-    """Each day with the names that all of its files have, leaving aside files without bytes."""
-    headers: dict[date, list[set[str]]] = {file.run_date: [] for file in files}
-    for file in files:
-        if file.header:
-            headers[file.run_date].append(set(file.header))
-    shared = [(day, sorted(set.intersection(*names or [set()]))) for day, names in headers.items()]
-    return local_frame(spark, shared, record(run_date=DATE, header=ArrayType(TEXT)))
-
-
 def _days_by_extra_columns(
     files: Sequence[DailyFile], days: Collection[date]
 ) -> dict[tuple[str, ...], list[date]]:
@@ -222,8 +220,3 @@ def _days_by_extra_columns(
     for day in days:
         grouped[tuple(sorted(extras[day]))].append(day)
     return grouped
-
-
-def _describe_failure(run: Row) -> str:
-    fault = "is empty" if run.outcome == EMPTY else f"lacks the columns {run.missing}"
-    return f"The payments file of {run.run_date} {fault}."

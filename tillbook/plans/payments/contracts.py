@@ -3,6 +3,8 @@
 ``valid`` is the result of ``valid_payments``. Results are unrounded.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +29,20 @@ def days_late() -> Column:
     return F.datediff(F.to_date("data_pagamento"), "due_date")
 
 
+def lateness_band(days: Column) -> Column:
+    """The band in which a number of days late falls."""
+    bands = (F.when(days <= most, band) for band, most in LATENESS_BANDS.items())
+    return F.coalesce(*bands, F.lit(LAST_BAND))
+
+
 def lateness_aging(valid: DataFrame) -> DataFrame:
     """Payments, contracts and amounts by due month and lateness band."""
-    bands = (F.when(days_late() <= days, band) for band, days in LATENESS_BANDS.items())
     month_total = money_sum("amount", Window.partitionBy("due_month"))
     return (
         valid.where(F.col("due_date").isNotNull())
         .groupBy(
             month_number_of("due_date").alias("due_month"),
-            F.coalesce(*bands, F.lit(LAST_BAND)).alias("band"),
+            lateness_band(days_late()).alias("band"),
         )
         .agg(
             F.count("*").alias("n_payments"),
@@ -86,6 +93,28 @@ def contract_missed_months(valid: DataFrame) -> DataFrame:
     )
 
 
+def overdue_contracts(valid: DataFrame, as_of: date | None) -> DataFrame:
+    """The contracts to chase: those whose next monthly instalment fell due before ``as_of``.
+
+    That is the month after the latest instalment paid, whose payer and amount are shown.
+    """
+    today = F.lit(as_of).cast("date")
+    counts = all_present("id_contrato", "due_date") & (F.col("valor_pago") > 0)
+    latest = F.max(F.struct("due_date", "run_date", "row_id", "cpf", "valor_pago"))
+    overdue = F.datediff(today, "next_due")
+    return (
+        valid.where(counts & (F.col("run_date") <= today))
+        .groupBy("id_contrato")
+        .agg(
+            latest["cpf"].alias("cpf"),
+            latest["valor_pago"].alias("last_amount"),
+            F.add_months(latest["due_date"], 1).alias("next_due"),
+        )
+        .where(overdue > 0)
+        .withColumns({"days_overdue": overdue, "band": lateness_band(overdue)})
+    )
+
+
 def payer_contract_groups(raw: DataFrame) -> DataFrame:
     """Group the contracts that are connected through shared payers, to be chased as one case.
 

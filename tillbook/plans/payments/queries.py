@@ -1,8 +1,9 @@
 """Payment queries straight from a folder of raw Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.plans.payments import contracts, files, repeats, validation
+from tillbook.plans.payments import contracts, files, recovery, repeats, validation
 from tillbook.sources.tables import read_raw
 
 
@@ -33,6 +34,11 @@ def payments_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.audit_sample(payments_validate(spark, data_dir))
 
 
+def payments_recoverable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending rows that would be valid if local date, amount and CPF formats were read."""
+    return recovery.recoverable_payments(_raw(spark, data_dir))
+
+
 def payment_file_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every calendar day, whether its file came and passed, and where it goes."""
     return files.file_gates(_files(spark, data_dir), _raw(spark, data_dir))
@@ -68,6 +74,12 @@ def contract_missed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.contract_missed_months(_valid(spark, data_dir))
 
 
+def contracts_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contracts whose next instalment is overdue on the last run date."""
+    last_run_date = _raw(spark, data_dir).agg(F.max("run_date")).first()[0]
+    return contracts.overdue_contracts(_valid(spark, data_dir), last_run_date)
+
+
 def payer_contract_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts grouped by the payers that connect them."""
     return contracts.payer_contract_groups(_raw(spark, data_dir))

@@ -198,6 +198,28 @@ def sales_targets_integrity(raw: DataFrame, targets: DataFrame) -> DataFrame:
     return first.union(last)
 
 
+def late_exports(raw: DataFrame, closing_days: int = 5) -> DataFrame:
+    """How much of each month's revenue was exported only after its books had been closed.
+
+    A month closes ``closing_days`` after its last day. Rows without an export time are on time.
+    """
+    sold, exported = F.to_date("data"), F.to_date("exportado_em")
+    late = exported > F.date_add(F.last_day(sold), closing_days)
+    return (
+        kept(parse_dates(price_sales(flag_quantities(raw))))
+        .where(F.col("data").isNotNull())
+        .groupBy("ano", "mes")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(late).alias("n_late"),
+            F.max(F.datediff(exported, sold)).alias("longest_delay_days"),
+            money_sum("receita").alias("receita"),
+            F.zeroifnull(money_sum(F.when(late, F.col("receita")))).alias("late_revenue"),
+        )
+        .withColumn("late_share", ratio("late_revenue", "receita"))
+    )
+
+
 def distinct_sales(raw: DataFrame) -> DataFrame:
     """Every exported row once, as of its earliest export, with ``n_copies`` and ``last_exported``.
 

@@ -10,6 +10,7 @@ from tillbook.operators.baskets import frequent_pairs
 from tillbook.operators.cube import cube_with_distinct
 from tillbook.operators.ranking import top_per_group
 from tillbook.plans.sales.prepare import kept, monthly_revenue
+from tillbook.plans.sales.rules import BASE_YEAR, CURRENT_YEAR
 
 
 def _revenue_and_margin() -> list[Column]:
@@ -48,6 +49,43 @@ def monthly_category_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def growth_bridge(
+    sales: DataFrame, by: str = "categoria_produto", base: int = BASE_YEAR, current: int = CURRENT_YEAR
+) -> DataFrame:
+    """Explain each group's change in revenue between two years; the three effects add up to it.
+
+    For products with units sold in both years, ``volume_effect`` is the change in units at the
+    old mean price and ``price_effect`` the rest. ``range_effect`` comes from all other rows.
+    """
+
+    def in_year(year: int, name: str) -> Column:
+        return F.when(F.col("ano") == year, F.col(name)).otherwise(0)
+
+    before, after = F.col("base_revenue"), F.col("current_revenue")
+    comparable = F.col("produto").isNotNull() & (F.least("base_units", "current_units") > 0)
+    at_old_prices = F.col("current_units") * ratio(before, "base_units")
+    effects = {
+        "base_revenue": before,
+        "volume_effect": F.when(comparable, at_old_prices - before).otherwise(0),
+        "price_effect": F.when(comparable, after - at_old_prices).otherwise(0),
+        "range_effect": F.when(~comparable, after - before).otherwise(0),
+        "current_revenue": after,
+    }
+    return (
+        kept(sales)
+        .where(F.col("ano").isin(base, current) & all_present(by, "receita"))
+        .groupBy(by, "produto")
+        .agg(
+            money_sum(in_year(base, "receita")).alias("base_revenue"),
+            money_sum(in_year(current, "receita")).alias("current_revenue"),
+            F.sum(in_year(base, "quantidade")).alias("base_units"),
+            F.sum(in_year(current, "quantidade")).alias("current_units"),
+        )
+        .groupBy(by)
+        .agg(*(money_sum(effect).alias(name) for name, effect in effects.items()))
+    )
+
+
 def top_products_by_state(sales: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` products with most revenue in each state and year, with their share of it."""
     market = ["ano", "estado"]

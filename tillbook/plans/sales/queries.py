@@ -128,6 +128,11 @@ def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.monthly_category_growth(dated_and_priced(spark, data_dir))
 
 
+def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's annual growth, split into the effects of volume, price and product range."""
+    return products.growth_bridge(dated_and_priced(spark, data_dir))
+
+
 def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each state and year."""
     return products.top_products_by_state(dated_and_priced(spark, data_dir))
@@ -208,6 +213,11 @@ def sales_targets_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sales_targets_integrity(_raw(spark, data_dir), _targets(spark, data_dir))
 
 
+def sales_late_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part of each month's revenue that was exported after the month was closed."""
+    return audits.late_exports(_raw(spark, data_dir))
+
+
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, distinct values and skew of every raw sales column."""
     return profile_columns(_raw(spark, data_dir))

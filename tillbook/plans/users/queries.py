@@ -6,11 +6,19 @@ from tillbook.plans.users import extractions, identity, kpis
 from tillbook.sources.tables import read_raw
 
 
+def _unpacked(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = read_raw(spark, data_dir, "user_pages")
+    return extractions.unpack_pages(pages, extractions.REQUIRED_FIELDS)
+
+
 def user_constraints_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and required-name violations of each extraction."""
-    pages = read_raw(spark, data_dir, "user_pages")
-    unpacked = extractions.unpack_pages(pages, extractions.REQUIRED_FIELDS)
-    return extractions.check_extractions(unpacked)
+    return extractions.check_extractions(_unpacked(spark, data_dir))
+
+
+def user_extraction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which extraction a load would take from each source, and why it would refuse others."""
+    return extractions.judge_extractions(_unpacked(spark, data_dir))
 
 
 def user_kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import ArrayType, MapType
 
 from tillbook import storage
 from tillbook.operators.joins import broadcast_if_small
@@ -52,6 +52,16 @@ def list_daily_files(
     ]
 
 
+def shared_headers(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
+    """Each day with the names that all of its files have, leaving aside files without bytes."""
+    headers: dict[date, list[set[str]]] = {file.run_date: [] for file in files}
+    for file in files:
+        if file.header:
+            headers[file.run_date].append(set(file.header))
+    shared = [(day, sorted(set.intersection(*names or [set()]))) for day, names in headers.items()]
+    return local_frame(spark, shared, record(run_date=DATE, header=ArrayType(TEXT)))
+
+
 def days_with_blank_files(spark: SparkSession, root: str) -> set[date]:
     """The days that have a file without bytes."""
     sizes = storage.glob(spark, f"{root}/run_date=*/*")

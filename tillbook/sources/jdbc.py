@@ -1,29 +1,81 @@
 """Appending rows to a table of a relational database."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.storage import java_class
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """Where to write. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Where to write. ``properties`` go to the connection, such as ``user`` and ``password``."""
 
     url: str
     table: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_size: int = 10_000
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, over one connection."""
+        return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+
 
 def append_jdbc(rows: DataFrame, target: JdbcTable, columns: Sequence[str]) -> None:
     """Insert the columns in batches over a bounded number of connections.
 
     Each connection commits on its own, so a job that fails halfway leaves some rows behind and
-    running it again inserts them a second time.
+    running it again inserts them a second time. :func:`append_days_once` does not.
+    """
+    _write(rows.select(*columns), target, "append")
+
+
+def append_days_once(rows: DataFrame, target: JdbcTable, columns: Sequence[str]) -> None:
+    """Append the rows of each ``run_date`` exactly once, however often the call is repeated.
+
+    Executors fill ``<table>_stage`` in parallel. One transaction then copies the days that
+    ``<table>_days`` does not list yet, and lists them. Calls must not overlap.
     """
-    writer = rows.select(*columns).write.options(
-        batchsize=target.batch_size, numPartitions=target.connections
-    )
-    writer.jdbc(target.url, target.table, mode="append", properties=dict(target.options))
+    spark = rows.sparkSession
+    stage, days = (replace(target, table=f"{target.table}_{end}") for end in ("stage", "days"))
+    # Appending nothing creates a table that is not there yet.
+    append_jdbc(rows.where(F.lit(False)), target, columns)
+    append_jdbc(rows.where(F.lit(False)), days, ["run_date"])
+    _write(rows.select(*columns, "run_date"), stage, "overwrite")
+
+    quote = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(target.url).quoteIdentifier
+    spelling = {name.lower(): name for name in target.read(spark).columns}
+    into = ", ".join(quote(spelling[name.lower()]) for name in columns)
+    picked, day = ", ".join(map(quote, columns)), quote("run_date")
+    new_rows = f"FROM {stage.table} WHERE {day} NOT IN (SELECT {day} FROM {days.table})"
+    expected = rows.count()
+
+    connection = _connect(spark, target)
+    try:
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        staged = statement.executeQuery(f"SELECT COUNT(*) FROM {stage.table}")
+        # A task that is lost just after its commit runs again and stages its rows twice.
+        if staged.next() and staged.getLong(1) != expected:
+            raise RuntimeError(f"{stage.table} does not hold the {expected} rows; run the job again.")
+        statement.executeUpdate(f"INSERT INTO {target.table} ({into}) SELECT {picked} {new_rows}")
+        statement.executeUpdate(f"INSERT INTO {days.table} SELECT DISTINCT {day} {new_rows}")
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()
+
+
+def _write(rows: DataFrame, target: JdbcTable, mode: str) -> None:
+    writer = rows.write.options(batchsize=target.batch_size, numPartitions=target.connections)
+    writer.jdbc(target.url, target.table, mode=mode, properties=dict(target.properties))
+
+
+def _connect(spark: SparkSession, target: JdbcTable):
+    properties = java_class(spark, "java.util.Properties")()
+    for name, value in target.properties.items():
+        properties.setProperty(name, value)
+    return java_class(spark, "java.sql.DriverManager").getConnection(target.url, properties)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
 
@@ -15,6 +15,19 @@ MISSING, HTTP_ERROR, BAD_BODY = "missing", "http_error", "bad_body"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages saved as one JSON file each, as one extraction of one source."""
+    return spark.read.text(folder, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS page_id",
+        "1L AS source_id",
+        "1L AS extraction_id",
+        "to_timestamp_ntz(_metadata.file_modification_time) AS fetched_at",
+        "try_cast(get_json_object(value, '$.skip') AS BIGINT) AS page_skip",
+        "200 AS http_status",
+        "value AS body",
+    )
+
+
 def _narrowed(schema: StructType, paths: Sequence[str]) -> StructType:
     """The part of a nested schema that the dotted paths name."""
     fields = {}

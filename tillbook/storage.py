@@ -17,12 +17,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _folders_of_block: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
-def _java_class(spark: SparkSession, name: str):
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM."""
     return getattr(spark._jvm, name)
 
 
 def _locate(spark: SparkSession, path: str):
-    located = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    located = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -58,10 +59,10 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
     if not paths:
         return {}
     files, _ = _locate(spark, paths[0])
-    as_path = _java_class(spark, "org.apache.hadoop.fs.Path")
-    decoder = _java_class(spark, "java.io.InputStreamReader")
-    buffered = _java_class(spark, "java.io.BufferedReader")
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(
+    as_path = java_class(spark, "org.apache.hadoop.fs.Path")
+    decoder = java_class(spark, "java.io.InputStreamReader")
+    buffered = java_class(spark, "java.io.BufferedReader")
+    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(
         files.getConf()
     )
 
