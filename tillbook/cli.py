@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,10 @@ from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import COLLECTIONS_TABLE, PaymentsJob, describe_failure
 from tillbook.jobs.sales import SalesStore, load_sales, load_targets, run_sales
 from tillbook.jobs.users import UserStore, run_users
+from tillbook.models.saved import MODELS
 from tillbook.operators.validation import RejectedInput
 from tillbook.plans.payments.files import OK
+from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
 from tillbook.session import build_session
 from tillbook.sources.csv_files import read_sales_csv
 from tillbook.sources.jdbc import JdbcTable
@@ -48,13 +50,14 @@ _LOCATIONS = {
     "landing": "the folder whose run_date=YYYY-MM-DD subfolders hold the payment files",
     "data": "the folder of raw Parquet tables",
     "progress": "a shared folder in which the stream records how far it got",
+    "model": "the folder of the saved model",
     "out": "the folder of the output tables",
 }
 
 
 def sales_load(spark: SparkSession, options: Options) -> None:
     """Replace tables vendas and metas from their CSV files."""
-    load_sales(spark, options.sales, options.targets, options.out)
+    load_sales(spark, options.sales, options.targets, options.out, options.line_breaks)
 
 
 def targets_load(spark: SparkSession, options: Options) -> None:
@@ -64,17 +67,19 @@ def targets_load(spark: SparkSession, options: Options) -> None:
 
 def sales_add(spark: SparkSession, options: Options) -> None:
     """Add one more export to table vendas."""
-    SalesStore(spark, options.out).add_export(read_sales_csv(spark, options.sales), options.name)
+    sales = read_sales_csv(spark, options.sales, line_breaks=options.line_breaks)
+    SalesStore(spark, options.out).add_export(sales, options.name)
 
 
 def sales_publish(spark: SparkSession, options: Options) -> None:
     """Replace the thirteen report tables from the loaded tables."""
-    SalesStore(spark, options.out).publish_reports()
+    SalesStore(spark, options.out).publish_reports(options.period)
 
 
 def sales_run(spark: SparkSession, options: Options) -> None:
     """Load sales and targets, then publish the reports."""
-    run_sales(spark, options.sales, options.targets, options.out)
+    files = options.sales, options.targets
+    run_sales(spark, *files, options.out, options.period, options.line_breaks)
 
 
 def users_load(spark: SparkSession, options: Options) -> None:
@@ -106,6 +111,11 @@ def payments_run(spark: SparkSession, options: Options) -> None:
         raise RejectedInput(" ".join(map(describe_failure, failed)))
 
 
+def payments_archive(spark: SparkSession, options: Options) -> None:
+    """Only check and archive the weekend files of a day or a range of days."""
+    PaymentsJob(spark, options.landing, options.out).archive_weekends(_days(options))
+
+
 def payments_watch(spark: SparkSession, options: Options) -> None:
     """Process each payment file when it arrives."""
     job = _payments_job(spark, options)
@@ -126,6 +136,19 @@ def stream(spark: SparkSession, options: Options) -> None:
     running.awaitTermination()
 
 
+def model_train(spark: SparkSession, options: Options) -> None:
+    """Train a model on what happened before a day, and save it."""
+    model = MODELS[options.name]
+    model.train(model.rows(spark, options.data), options.as_of, options.model)
+
+
+def model_score(spark: SparkSession, options: Options) -> None:
+    """Apply a saved model to what happens from a day on, and store the scores."""
+    model = MODELS[options.name]
+    scores = model.score(model.rows(spark, options.data), options.as_of, options.model)
+    refresh_table(scores, f"{options.out}/{options.name}_scores")
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a query on raw Parquet tables; print its first rows or store all of them."""
     result = QUERIES[options.name](spark, options.data)
@@ -143,6 +166,11 @@ def _pages(spark: SparkSession, options: Options) -> DataFrame:
     return Table(spark, options.pages, USER_PAGES).read()
 
 
+def _period(closed_month: str) -> ReportPeriod:
+    closed = datetime.strptime(closed_month, "%Y-%m")
+    return ReportPeriod.closing(closed.year, closed.month)
+
+
 def _days(options: Options) -> list[date]:
     span = (options.until or options.date) - options.date
     if span.days < 0:
@@ -169,12 +197,26 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return added
 
-    command(sales_run, "sales", "targets", "out")
-    command(sales_load, "sales", "targets", "out")
-    command(targets_load, "targets", "out")
+    running = command(sales_run, "sales", "targets", "out")
     adding = command(sales_add, "sales", "out")
     adding.add_argument("--name", required=True, help="names the export, such as by its date")
-    command(sales_publish, "out")
+    for reading in (running, command(sales_load, "sales", "targets", "out"), adding):
+        reading.add_argument(
+            "--no-line-breaks",
+            dest="line_breaks",
+            action="store_false",
+            help="promises that no field spans lines, which makes very large files faster to read",
+        )
+    for reporting in (running, command(sales_publish, "out")):
+        reporting.add_argument(
+            "--closed-month",
+            dest="period",
+            metavar="YYYY-MM",
+            type=_period,
+            default=USUAL_PERIOD,
+            help="the last month of actuals, from which the reports' years follow (2026-06)",
+        )
+    command(targets_load, "targets", "out")
 
     whole = command(users_run, "out")
     for reading in (whole, command(users_load, "out"), command(users_merge, "out")):
@@ -191,7 +233,8 @@ def build_parser() -> argparse.ArgumentParser:
         loading.add_argument("--jdbc-url", help="load into this database instead of Parquet")
         loading.add_argument("--jdbc-table", default=COLLECTIONS_TABLE)
         loading.add_argument("--only-valid", action="store_true", help="do not load pending rows")
-    for dated in (daily, command(ledger_merge, "landing", "out")):
+    archiving = command(payments_archive, "landing", "out")
+    for dated in (daily, archiving, command(ledger_merge, "landing", "out")):
         dated.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
         dated.add_argument("--until", type=date.fromisoformat, help="the last run date of a range")
 
@@ -201,6 +244,11 @@ def build_parser() -> argparse.ArgumentParser:
     for streaming in (watching, following):
         streaming.add_argument("--every", help='keep watching at an interval such as "5 minutes"')
 
+    training = command(model_train, "data", "model")
+    for modelling in (training, command(model_score, "data", "model", "out")):
+        modelling.add_argument("name", choices=MODELS)
+        modelling.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+
     asking = command(query, "data")
     asking.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     asking.add_argument("--out", help="store the result as a table in this folder")

@@ -23,7 +23,7 @@ def publish_distinct_sales(raw: DataFrame, out: str) -> DataFrame:
 
 
 def publish_customer_sketches(sales: DataFrame, out: str) -> DataFrame:
-    """Replace ``customer_sketches``, from which any total of distinct customers can be estimated."""
+    """Replace ``customer_sketches``, from which totals of distinct customers are estimated."""
     return refresh_table(estimates.customer_sketches(sales), f"{out}/customer_sketches")
 
 

@@ -1,9 +1,9 @@
 """The daily payments job: check each file, validate its rows, then load or archive it.
 
-Files land in ``<landing>/run_date=YYYY-MM-DD/``. Any number of days is processed in one set of
+Files land in ``<landing>/run_date=YYYY-MM-DD/``. Small days are processed together in one set of
 Spark jobs. Every output is partitioned by run date, so a rerun replaces just its own days:
 
-- ``validated``: headed CSV files with all rows in file order, their reasons and their status.
+- ``validated``: headed CSV files with all rows, their reasons and their status.
 - ``regua_cobranca``: the collections table, which gets the rows of weekdays.
 - ``archive``: the raw text of weekend files.
 - ``runs``: each day's verdict and counts. It is written last, so it lists finished days only.
@@ -11,16 +11,18 @@ Spark jobs. Every output is partitioned by run date, so a rerun replaces just it
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tillbook.functions.columns import quoted
+from tillbook.functions.text import marker_to_null
 from tillbook.operators.validation import (
     REASONS,
     STATUS,
@@ -28,13 +30,13 @@ from tillbook.operators.validation import (
     RejectedInput,
     validation_summary,
 )
-from tillbook.plans.payments.files import ARCHIVE, EMPTY, OK, is_weekday, judge_files
+from tillbook.plans.payments.files import ARCHIVE, EMPTY, OK, SATURDAY, is_weekday, judge_files
 from tillbook.plans.payments.validation import validate_payments
 from tillbook.session import run_together
 from tillbook.sources.daily_files import (
     DailyFile,
-    days_with_blank_files,
     list_daily_files,
+    list_days,
     read_daily_files,
     read_payments_csv,
     shared_headers,
@@ -44,14 +46,16 @@ from tillbook.sources.daily_files import (
 from tillbook.sources.jdbc import JdbcTable, append_days_once
 from tillbook.sources.schemas import DATE, LONG, PAYMENT_COLUMNS, PAYMENTS, TEXT, extended, record
 from tillbook.sources.tables import Table, local_frame
-from tillbook.storage import temporary_scratch
+from tillbook.storage import size_in_bytes, temporary_scratch
 
 log = logging.getLogger(__name__)
 
 COLLECTIONS_TABLE = "regua_cobranca"
 
 _BY_DAY = ("run_date",)
-_ARCHIVE = record(run_date=DATE, **dict.fromkeys(PAYMENT_COLUMNS, TEXT), extra=MapType(TEXT, TEXT))
+_ARCHIVE = record(
+    run_date=DATE, **dict.fromkeys(PAYMENT_COLUMNS, TEXT), extra=MapType(TEXT, TEXT), row_id=LONG
+)
 _VERDICTS = record(run_date=DATE, n_rows=LONG, outcome=TEXT, missing=TEXT, route=TEXT)
 _RUNS = extended(_VERDICTS, n_valid=LONG, n_pending=LONG)
 _OWN_COLUMNS = (*PAYMENT_COLUMNS, REASONS, STATUS, "row_id", "run_date")
@@ -63,7 +67,7 @@ class PaymentsJob:
 
     With ``database``, weekday rows are appended there instead of to the Parquet table, each day
     only the first time that it is run. Pending rows are loaded like all others unless
-    ``only_valid`` is set.
+    ``only_valid`` is set. Days are taken together up to ``batch_bytes``, and a larger day alone.
     """
 
     spark: SparkSession
@@ -71,6 +75,7 @@ class PaymentsJob:
     out: str
     database: JdbcTable | None = None
     only_valid: bool = False
+    batch_bytes: int = 4 * 2**30
 
     def run(self, days: Collection[date] | None = None) -> list[Row]:
         """Process the delivered files of the days, or of all days, and return their ``runs`` rows.
@@ -79,23 +84,16 @@ class PaymentsJob:
         without a file is skipped.
         """
         files = list_daily_files(self.spark, self.landing, days)
-        if not files:
-            return []
-        with temporary_scratch(self.spark):
-            rows = read_payments_csv(self.spark, files)
-            verdicts = judge_files(shared_headers(self.spark, files), rows).collect()
-            passed = {day.run_date for day in verdicts if day.outcome == OK}
-            weekend = [day.run_date for day in verdicts if day.route == ARCHIVE]
-            writes = [
-                partial(self.write_validated_csv, _of_days(rows, layout_days), extras)
-                for extras, layout_days in _days_by_extra_columns(files, passed).items()
-            ]
-            run_together(self.spark, [*writes, partial(self.archive_raw, _of_days(rows, weekend))])
+        return [run for batch in _batches(files, self.batch_bytes) for run in self._process(batch)]
 
-        validated = self.validated(passed)
-        counting = validation_summary(validated, _BY_DAY).collect
-        counts, _ = run_together(self.spark, [counting, partial(self.load, validated)])
-        return self._report(verdicts, counts)
+    def archive_weekends(self, days: Collection[date] | None = None) -> list[Row]:
+        """The weekend branch alone: check and archive those files, and return their verdicts."""
+        days = list_days(self.spark, self.landing) if days is None else days
+        weekends = [day for day in days if day.weekday() >= SATURDAY]
+        with temporary_scratch(self.spark):
+            rows, verdicts = self._check(list_daily_files(self.spark, self.landing, weekends))
+            self.archive_raw(rows)
+        return verdicts
 
     def run_day(self, day: date) -> Row:
         """Process one day for a scheduler: anything but a good file raises."""
@@ -107,21 +105,24 @@ class PaymentsJob:
         return runs[0]
 
     def unreported_blanks(self) -> set[date]:
-        """The days with a file without bytes that no run has reported yet."""
-        blanks = days_with_blank_files(self.spark, self.landing)
-        return {day for day in blanks if not self._runs.partition(day.isoformat()).exists()}
+        """The days whose folder holds no bytes, and that no run has reported yet."""
+        waiting = list_days(self.spark, self.landing) - list_days(self.spark, self._runs.path)
+        return {d for d in waiting if not size_in_bytes(self.spark, f"{self.landing}/run_date={d}")}
+
+    def write_validated_csv(self, validated: DataFrame, extras: Sequence[str]) -> None:
+        """Replace the validated files of days that have the same extra columns.
 
-    def write_validated_csv(self, rows: DataFrame, extras: Sequence[str]) -> None:
-        """Validate days that have the same extra columns, and replace their validated files."""
+        The rows of each written file are in the order in which they were delivered.
+        """
         names = unique_names(extras, taken=_OWN_COLUMNS)
-        spread = rows.select(
-            "row_id",
+        rows = validated.sortWithinPartitions("run_date", "row_id").select(
             "run_date",
             *PAYMENT_COLUMNS,
-            *(F.col("extra")[extra].alias(name) for extra, name in zip(extras, names)),
+            *(marker_to_null(F.col("extra")[e]).alias(name) for e, name in zip(extras, names)),
+            REASONS,
+            STATUS,
         )
-        in_file_order = validate_payments(spread).orderBy("run_date", "row_id").drop("row_id")
-        as_text = in_file_order.withColumn("data_pagamento", F.col("data_pagamento").cast(TEXT))
+        as_text = rows.withColumn("data_pagamento", F.col("data_pagamento").cast(TEXT))
         write_daily_files(as_text, f"{self.out}/validated")
 
     def validated(
@@ -172,16 +173,42 @@ class PaymentsJob:
             days = days.join(found, "run_date", "left").withColumn(name, F.zeroifnull(name))
         return days.select("run_date", "route", "n_valid", "n_pending", "n_loaded", "n_archived")
 
+    def _check(self, files: Sequence[DailyFile]) -> tuple[DataFrame, list[Row]]:
+        """The rows of the days that pass the file checks, and the verdict on every day."""
+        rows = read_payments_csv(self.spark, files)
+        verdicts = sorted(judge_files(shared_headers(self.spark, files), rows).collect())
+        for day in verdicts:
+            if day.outcome != OK:
+                log.warning(describe_failure(day))
+        return _of_days(rows, [day.run_date for day in verdicts if day.outcome == OK]), verdicts
+
+    def _process(self, files: Sequence[DailyFile]) -> list[Row]:
+        with temporary_scratch(self.spark):
+            rows, verdicts = self._check(files)
+            passed = {day.run_date for day in verdicts if day.outcome == OK}
+            weekend = _of_days(rows, [day.run_date for day in verdicts if day.route == ARCHIVE])
+            validating = partial(self._validate, rows, _days_by_extra_columns(files, passed))
+            run_together(self.spark, [validating, partial(self.archive_raw, weekend)])
+
+        validated = self.validated(passed)
+        counting = validation_summary(validated, _BY_DAY).collect
+        counts, _ = run_together(self.spark, [counting, partial(self.load, validated)])
+        return self._report(verdicts, counts)
+
+    def _validate(self, rows: DataFrame, layouts: dict[tuple[str, ...], list[date]]) -> None:
+        validated = validate_payments(rows)
+        writes = [
+            partial(self.write_validated_csv, _of_days(validated, days), extras)
+            for extras, days in layouts.items()
+        ]
+        run_together(self.spark, writes)
+
     def _report(self, verdicts: list[Row], counts: list[Row]) -> list[Row]:
+        for day in sorted(counts):
+            log.info("%s: %d rows, %d valid, %d pending", *day)
         counted = {day.run_date: (day.valid, day.pending) for day in counts}
         as_run = Row(*_RUNS.names)
-        runs = [as_run(*day, *counted.get(day.run_date, (0, 0))) for day in sorted(verdicts)]
-        for run in runs:
-            if run.outcome == OK:
-                summary = "%(run_date)s: %(n_rows)d rows, %(n_valid)d valid, %(n_pending)d pending"
-                log.info(summary, run.asDict())
-            else:
-                log.warning(describe_failure(run))
+        runs = [as_run(*day, *counted.get(day.run_date, (0, 0))) for day in verdicts]
         self._runs.replace_partitions(local_frame(self.spark, runs, _RUNS))
         return runs
 
@@ -205,6 +232,19 @@ def describe_failure(run: Row) -> str:
     return f"The payments file of {run.run_date} {fault}."
 
 
+def _batches(files: Sequence[DailyFile], most_bytes: int) -> Iterator[list[DailyFile]]:
+    """Runs of whole days; the files come in the order of their days."""
+    batch: list[DailyFile] = []
+    for _, of_day in groupby(files, lambda file: file.run_date):
+        day = list(of_day)
+        if batch and sum(file.size for file in batch + day) > most_bytes:
+            yield batch
+            batch = []
+        batch = batch + day
+    if batch:
+        yield batch
+
+
 def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return rows.where(f"run_date IN ({listed})" if days else "false")

@@ -10,6 +10,7 @@ Under the output folder:
 - ``metas`` has the targets, and ``reports/<name>`` one table per report.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tillbook.operators.validation import rejecting_unreadable
 from tillbook.plans.sales import reports
 from tillbook.plans.sales.forecast import revenue_forecast
 from tillbook.plans.sales.prepare import clean_sales, parse_dates, price_sales
+from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_sales_csv, read_targets_csv
 from tillbook.sources.schemas import DOUBLE, INT, LONG, SALES, TARGETS, TEXT, extended, record
@@ -80,37 +82,43 @@ class SalesStore:
             blanked = blanked.withColumn("valor_unitario", F.lit(None).cast(DOUBLE))
             self._sales.rewrite_partitions(price_sales(blanked, means))
 
-    def publish_reports(self) -> dict[str, DataFrame]:
+    def publish_reports(self, period: ReportPeriod = USUAL_PERIOD) -> dict[str, DataFrame]:
         """Compute the thirteen reports from the stored tables and replace their tables."""
-        sales, targets = self.sales(), self.targets()
-        plans = [
-            partial(reports.revenue_vs_target, sales, targets),
-            partial(reports.total_revenue, sales),
-            partial(reports.total_target, targets),
-            partial(reports.best_month, sales, targets),
-            partial(reports.state_ranking, sales, targets),
-            partial(reports.state_ranking_12m, sales, targets),
-            partial(reports.growth_by_category, sales),
-            partial(reports.growth_by_channel, sales),
-            partial(reports.category_margin, sales),
-            partial(reports.single_order_share, sales),
-            partial(reports.delivery_status_share, sales),
-            partial(reports.negative_feedback_rate, sales),
-            partial(revenue_forecast, sales),
-        ]
-
-        def publish(plan: partial) -> tuple[str, DataFrame]:
-            name = plan.func.__name__
-            return name, refresh_table(plan(), f"{self.out}/reports/{name}")
-
-        with temporary_scratch(self.spark):
-            return dict(run_together(self.spark, [partial(publish, plan) for plan in plans]))
 
+        def publish(report: Callable[..., DataFrame], *arguments) -> tuple[str, DataFrame]:
+            name = report.__name__
+            return name, refresh_table(report(*arguments), f"{self.out}/reports/{name}")
 
-def load_sales(spark: SparkSession, sales_csv: str, targets_csv: str, out: str) -> SalesStore:
+        sales, targets = self.sales(), self.targets()
+        years = period.base_year, period.current_year
+        last_twelve_months = period.recent_sales_from, period.recent_target_months
+        with temporary_scratch(self.spark):
+            money = materialize(reports.money_summary(sales, period.recent_sales_from), "money")
+            calls = [
+                (reports.single_order_share, sales),
+                (reports.delivery_status_share, sales),
+                (reports.negative_feedback_rate, sales),
+                (revenue_forecast, money, *years, period.forecast_months),
+                (reports.revenue_vs_target, money, targets),
+                (reports.total_revenue, money),
+                (reports.total_target, targets),
+                (reports.best_month, money, targets),
+                (reports.state_ranking, money, targets),
+                (reports.state_ranking_12m, money, targets, *last_twelve_months),
+                (reports.growth_by_category, money, *years),
+                (reports.growth_by_channel, money, *years),
+                (reports.category_margin, money),
+            ]
+            return dict(run_together(self.spark, [partial(publish, *call) for call in calls]))
+
+
+def load_sales(
+    spark: SparkSession, sales_csv: str, targets_csv: str, out: str, line_breaks: bool = True
+) -> SalesStore:
     """Replace ``vendas`` and ``metas`` from their CSV files."""
     store = SalesStore(spark, out)
-    store.replace(read_sales_csv(spark, sales_csv), read_targets_csv(spark, targets_csv))
+    sales = read_sales_csv(spark, sales_csv, line_breaks=line_breaks)
+    store.replace(sales, read_targets_csv(spark, targets_csv))
     return store
 
 
@@ -122,10 +130,15 @@ def load_targets(spark: SparkSession, targets_csv: str, out: str) -> SalesStore:
 
 
 def run_sales(
-    spark: SparkSession, sales_csv: str, targets_csv: str, out: str
+    spark: SparkSession,
+    sales_csv: str,
+    targets_csv: str,
+    out: str,
+    period: ReportPeriod = USUAL_PERIOD,
+    line_breaks: bool = True,
 ) -> dict[str, DataFrame]:
     """The whole job, from the CSV files to the published reports."""
-    return load_sales(spark, sales_csv, targets_csv, out).publish_reports()
+    return load_sales(spark, sales_csv, targets_csv, out, line_breaks).publish_reports(period)
 
 
 def report_cells(published: dict[str, DataFrame]) -> DataFrame:

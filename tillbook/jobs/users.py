@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
-from tillbook.operators.constraints import check_constraints, require_constraints
+from tillbook.operators.constraints import require_constraints
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import last_per_group
 from tillbook.operators.validation import RejectedInput
@@ -94,7 +94,7 @@ class UserStore:
             supplying = broadcast_if_small(verdicts.where("supplies").select(*EXTRACTION))
             records = unpacked.where(F.col("position").isNotNull())
             records = records.join(supplying, list(EXTRACTION), "left_semi")
-            _require_sound(split_records(records))
+            require_constraints(split_records(records).constraints())
             self.replace(records)
 
     def merge(self, pages: DataFrame) -> None:
@@ -157,7 +157,9 @@ class UserStore:
         self._set_aside.rewrite_partitions(self.set_aside().union(unusable).distinct())
 
 
-def run_users(pages: DataFrame, out: str, by_source: bool = False, strict: bool = False) -> DataFrame:
+def run_users(
+    pages: DataFrame, out: str, by_source: bool = False, strict: bool = False
+) -> DataFrame:
     """The whole job: load the pages, then rebuild and return ``indicadores``."""
     store = UserStore(pages.sparkSession, out)
     store.load(pages, strict)
@@ -175,12 +177,3 @@ def _by_block(rows: DataFrame) -> DataFrame:
 
 def _split(records: DataFrame) -> dict[str, DataFrame]:
     return {**split_records(records)._asdict(), "origins": records.to(_ORIGINS)}
-
-
-def _require_sound(tables: UserTables) -> None:
-    children = tables._asdict()
-    users = children.pop("users")
-    checks = {"users": check_constraints(users, "id", not_null=["first_name", "last_name"])}
-    for name, child in children.items():
-        checks[name] = check_constraints(child, "user_id", parent_keys=users.select("id"))
-    require_constraints(checks)

@@ -65,7 +65,9 @@ def _statements(raw: DataFrame) -> DataFrame:
         "n_good": F.count_if(~is_complaint() & on_time),
     }
     pieces = F.split(F.lower("feedback_cliente"), _STATEMENT_END)
-    tidied = F.transform(pieces, lambda p: F.array_join(F.regexp_extract_all(p, F.lit(_WORD), 0), " "))
+    tidied = F.transform(
+        pieces, lambda piece: F.array_join(F.regexp_extract_all(piece, F.lit(_WORD), 0), " ")
+    )
     words = F.array_distinct(F.split("statement", " "))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))), " ")
     telling = F.array_except(words, stop_words)

@@ -6,17 +6,22 @@ cut-off, using the records as they stood when that month began.
 """
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import clamp
 from tillbook.models.linear import fit_classifier, with_probability
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.plans.payments.contracts import days_late
+from tillbook.session import run_together
 from tillbook.sources.tables import refresh_table
 
 _PARTIES = ("cpf", "id_contrato")
 _LEARNING_PERIOD = timedelta(days=30)
+# Due dates further than these weeks from the cut-off count as that far.
+_DUE_WEEKS = (-3, 5)
 FEATURES = ("due_week", *(f"{party}_{trait}" for party in _PARTIES for trait in ("odds", "delay")))
 
 
@@ -27,6 +32,7 @@ def instalments(valid: DataFrame) -> DataFrame:
         "run_date",
         *_PARTIES,
         "due_date",
+        "valor_pago",
         days_late().alias("days_late"),
         (days_late() > 0).alias("late"),
     )
@@ -35,15 +41,20 @@ def instalments(valid: DataFrame) -> DataFrame:
 def train(paid: DataFrame, cutoff: date, model_dir: str) -> None:
     """Learn from the :func:`instalments` delivered before ``cutoff``, and save the records too."""
     run_date, began = F.col("run_date"), cutoff - _LEARNING_PERIOD
-    earlier = {party: _records(paid.where(run_date < began), party) for party in _PARTIES}
-    examples = _describe(paid.where((run_date >= began) & (run_date < cutoff)), earlier, began)
-    fit_classifier(examples, FEATURES, "late", f"{model_dir}/classifier")
-    for party in _PARTIES:
+
+    def fit() -> None:
+        earlier = {party: _records(paid.where(run_date < began), party) for party in _PARTIES}
+        examples = _describe(paid.where((run_date >= began) & (run_date < cutoff)), earlier, began)
+        fit_classifier(examples, FEATURES, "late", f"{model_dir}/classifier")
+
+    def save_records(party: str) -> None:
         refresh_table(_records(paid.where(run_date < cutoff), party), f"{model_dir}/{party}")
 
+    run_together(paid.sparkSession, [fit, *(partial(save_records, party) for party in _PARTIES)])
+
 
 def score(due: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
-    """Add the ``probability`` of lateness to rows with ``cpf``, ``id_contrato`` and ``due_date``."""
+    """Add the ``probability`` of lateness, given ``cpf``, ``id_contrato`` and ``due_date``."""
     records = {party: due.sparkSession.read.parquet(f"{model_dir}/{party}") for party in _PARTIES}
     scored = with_probability(_describe(due, records, cutoff), f"{model_dir}/classifier")
     return scored.drop(*FEATURES)
@@ -65,7 +76,7 @@ def _records(paid: DataFrame, party: str) -> DataFrame:
 
 def _describe(rows: DataFrame, records: dict[str, DataFrame], cutoff: date) -> DataFrame:
     week = F.floor(F.datediff("due_date", F.lit(cutoff)) / 7)
-    rows = rows.withColumn("due_week", F.greatest(F.lit(-3), F.least(week, F.lit(5))).cast("string"))
+    rows = rows.withColumn("due_week", clamp(week, *_DUE_WEEKS).cast("string"))
     for party, record in records.items():
         rows = rows.join(broadcast_if_small(record), party, "left")
     return rows

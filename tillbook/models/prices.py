@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number_of, parse_timestamp
+from tillbook.functions.numbers import clamp
 from tillbook.models.linear import fit_regression, with_prediction
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.projection import compute_once
@@ -59,4 +60,4 @@ def _with_month(raw: DataFrame) -> DataFrame:
 
 def _with_years(rows: DataFrame) -> DataFrame:
     years = F.zeroifnull((F.col("month") - F.col("middle_month")) / 12)
-    return rows.withColumn("years", F.greatest(F.lit(-_MAX_YEARS), F.least(years, F.lit(_MAX_YEARS))))
+    return rows.withColumn("years", clamp(years, -_MAX_YEARS, _MAX_YEARS))

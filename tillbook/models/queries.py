@@ -4,27 +4,19 @@ Where there is something to predict, the result has the prediction beside the he
 Models are saved to a new scratch folder and scored from there.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import parse_timestamp, start_of
 from tillbook.functions.numbers import nan_to_null
-from tillbook.models import (
-    complaints,
-    feedback,
-    lateness,
-    prices,
-    recommendations,
-    repurchase,
-    revenue,
-    segments,
-)
-from tillbook.plans.payments.validation import valid_payments
+from tillbook.models import feedback, lateness, prices, recommendations, revenue, segments
+from tillbook.models.saved import MODELS, SavedModel
+from tillbook.plans.payments.files import last_run_date
 from tillbook.plans.sales.inputs import dated, dated_and_priced
 from tillbook.sources.tables import read_raw
-from tillbook.storage import materialize, scratch_folder
+from tillbook.storage import scratch_folder
 
 # Models learn from what happened before these days.
 SALES_CUTOFF, PAYMENTS_CUTOFF = date(2026, 1, 1), date(2026, 12, 1)
@@ -32,6 +24,14 @@ SALES_CUTOFF, PAYMENTS_CUTOFF = date(2026, 1, 1), date(2026, 12, 1)
 HELD_OUT_DAYS = (10, 20, 30)
 
 
+def _train_and_score(
+    model: SavedModel, spark: SparkSession, data_dir: str, cutoff: date
+) -> DataFrame:
+    rows, model_dir = model.rows(spark, data_dir), scratch_folder(spark, "model")
+    model.train(rows, cutoff, model_dir)
+    return model.score(rows, cutoff, model_dir)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments from recency, order count and revenue."""
     return segments.customer_segments(dated_and_priced(spark, data_dir))
@@ -46,38 +46,35 @@ def negative_feedback_model(
     spark: SparkSession, data_dir: str, cutoff: date = SALES_CUTOFF
 ) -> DataFrame:
     """The chance of a complaint for each online order from the cut-off on."""
-    orders = materialize(complaints.online_orders(dated(spark, data_dir)), "orders")
-    model_dir, is_past = scratch_folder(spark, "model"), F.col("ordered_at") < start_of(cutoff)
-    complaints.train(orders.where(is_past), model_dir)
-    scored = complaints.score(orders.where(~is_past), model_dir)
-    return scored.select("id_venda", "complained", "probability")
+    return _train_and_score(MODELS["complaints"], spark, data_dir, cutoff)
 
 
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, cutoff: date = SALES_CUTOFF
 ) -> DataFrame:
     """The chance that each customer buys again in the six months after the cut-off."""
-    days = materialize(repurchase.customer_days(dated(spark, data_dir)), "customer-days")
-    model_dir = scratch_folder(spark, "model")
-    repurchase.train(days, cutoff, model_dir)
-    return repurchase.score(days, cutoff, model_dir)
+    return _train_and_score(MODELS["repurchase"], spark, data_dir, cutoff)
 
 
 def late_payment_model(
     spark: SparkSession, data_dir: str, cutoff: date = PAYMENTS_CUTOFF
 ) -> DataFrame:
     """The chance of lateness for each instalment delivered from the cut-off on."""
-    valid = valid_payments(read_raw(spark, data_dir, "raw_payments"))
-    paid = materialize(lateness.instalments(valid), "instalments")
-    model_dir = scratch_folder(spark, "model")
+    paid, model_dir = MODELS["lateness"].rows(spark, data_dir), scratch_folder(spark, "model")
     lateness.train(paid, cutoff, model_dir)
     scored = lateness.score(paid.where(F.col("run_date") >= cutoff), cutoff, model_dir)
     return scored.select("row_id", "late", "probability")
 
 
+def next_instalment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reminder list: each instalment that falls due after the last file, with its risk."""
+    tomorrow = last_run_date(read_raw(spark, data_dir, "raw_payments")) + timedelta(days=1)
+    return _train_and_score(MODELS["lateness"], spark, data_dir, tomorrow)
+
+
 def price_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted prices for the rows that lack one and for the held-out days."""
-    rows = read_raw(spark, data_dir, "raw_sales").where(F.col("produto").isNotNull())
+    rows = MODELS["prices"].rows(spark, data_dir)
     held_out = F.coalesce(F.dayofmonth(parse_timestamp("data")).isin(*HELD_OUT_DAYS), F.lit(False))
     actual, model_dir = nan_to_null("valor_unitario"), scratch_folder(spark, "model")
     prices.train(rows.where(~held_out), model_dir)

@@ -1,13 +1,13 @@
-"""New products to offer each customer, learnt from what others bought around the same products.
+"""New products to offer each customer, from a mixture of tastes.
 
-Two products count as companions when they are close in one customer's sequence of first
-purchases. Each purchase meets a fixed number of others, so the work grows with the purchases and
-a catch-all account weighs no more than its distinct products.
+A taste is a probability distribution over the products, and every customer is taken to shop by
+one of them. Expectation maximisation learns the tastes in a few passes over the purchases; products
+are never paired. Each customer is then offered the likeliest products of their likeliest taste.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
@@ -16,97 +16,102 @@ from tillbook.operators.ranking import top_per_group
 from tillbook.plans.sales.prepare import kept
 from tillbook.storage import materialize
 
-# How many purchases apart two products may be, and how many companions of each the model keeps.
-REACH, COMPANIONS = 5, 15
-# A product's companions are blended with this many imaginary ones that follow general popularity.
-_PRIOR_WEIGHT = 30
-# Scales popularity to below any companion's score, so that it only fills empty places.
-_FILLER_WEIGHT = 1e-9
+# While tastes are learnt, products are hashed to this many slots, which bounds the model's size.
+_SLOTS = 2**16
+# Every taste also has this many imaginary purchases, which follow general popularity.
+_PRIOR_PURCHASES = 200
+# Each taste starts as general popularity, with one best seller this many times as likely.
+_SEED_BOOST = 8
+# No customer weighs more than this many purchases, so a catch-all account shapes no taste.
+_FULL_WEIGHT = 10
 
 
-def recommend(sales: DataFrame, n: int = 5) -> DataFrame:
+def recommend(sales: DataFrame, n: int = 5, tastes: int = 32, passes: int = 3) -> DataFrame:
     """The ``n`` best products that each customer has not bought; fewer only if fewer exist."""
-    purchases = materialize(_purchase_sequences(sales), "purchases")
-    popularity = materialize(_popularity(purchases), "popularity")
-    offers = F.flatten(F.array_compact(F.array("companions", "fillers", _offer_never("produto"))))
-    scores = (
-        # Offers outnumber purchases many times, so the purchases are shuffled and not the offers.
-        purchases.select("id_cliente", "produto", "number")
-        .repartition("id_cliente")
-        .join(broadcast_if_small(_fillers(popularity, n)), "number", "left")
-        .join(broadcast_if_small(_companions(purchases, popularity)), "produto", "left")
-        .select("id_cliente", F.inline(offers))
-        .groupBy("id_cliente", "offer")
-        .agg(F.sum("score").cast("float").alias("score"))
-        .where(F.col("score") > -math.inf)
+    customers = materialize(_purchases(sales), "purchases")
+    slots, model = _learn(customers, tastes, passes)
+    customers = materialize(_with_tastes(customers, slots, model).drop("slots"), "tastes")
+    ranking = broadcast_if_small(_rank_products(customers, tastes))
+
+    # Someone with k products has at least n new ones among the first k + n of any ranking.
+    places = customers.select(
+        "id_cliente",
+        (F.array_position("tastes", F.array_max("tastes")) - 1).cast("int").alias("taste"),
+        F.explode(F.sequence(F.lit(1), F.size("products") + n)).alias("rank"),
     )
-    best = top_per_group(scores, ["id_cliente"], [F.desc("score"), "offer"], n, "position")
-    return best.select("id_cliente", "position", F.col("offer").alias("produto"))
-
-
-def _offer(product: str, score: Column) -> Column:
-    return F.struct(F.col(product).alias("offer"), score.alias("score"))
-
-
-def _offer_never(product: str) -> Column:
-    return F.array(_offer(product, F.lit(-math.inf)))
+    bought = customers.select("id_cliente", F.explode("products").alias("produto"))
+    offers = places.join(ranking, ["taste", "rank"])
+    new = offers.join(bought.hint("merge"), ["id_cliente", "produto"], "left_anti")
+    best = top_per_group(new, ["id_cliente"], ["rank"], n, "position")
+    return best.select("id_cliente", "position", "produto")
 
 
-def _purchase_sequences(sales: DataFrame) -> DataFrame:
-    """Each customer's distinct products, numbered in time, with the ones bought next."""
-    shuffled = F.xxhash64("id_cliente", "produto")
-    sequence = Window.partitionBy("id_cliente").orderBy("first_bought", shuffled)
+def _purchases(sales: DataFrame) -> DataFrame:
+    """Each customer's distinct products: never more than the catalogue, however many rows."""
     return (
         kept(sales)
         .where(all_present("id_cliente", "produto", "data"))
-        .groupBy("id_cliente", "produto")
-        .agg(F.min("data").alias("first_bought"))
-        .select(
-            "id_cliente",
-            "produto",
-            F.row_number().over(sequence).alias("number"),
-            F.collect_list("produto").over(sequence.rowsBetween(1, REACH)).alias("next"),
-        )
+        .groupBy("id_cliente")
+        .agg(F.sort_array(F.collect_set("produto")).alias("products"))
+        .withColumn("slots", F.transform("products", lambda p: F.pmod(F.hash(p), F.lit(_SLOTS))))
     )
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """The catalogue, with each product's share of all purchases and its rank by that."""
-    return (
-        purchases.groupBy("produto")
-        .count()
-        .select(
-            F.col("produto").alias("offer"),
-            (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("share"),
-            F.row_number().over(Window.orderBy(F.desc("count"), "produto")).alias("rank"),
-        )
-    )
+def _learn(customers: DataFrame, tastes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots in use, and each one's log probability under every taste."""
 
+    def buyers(weighted: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+        table = _buyers(weighted, "slots", width).toArrow().sort_by("item")
+        counts = table["buyers"].combine_chunks().flatten().to_numpy()
+        return table["item"].to_numpy(), counts.reshape(-1, width)
 
-def _companions(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """For each product, the likeliest ones to be bought near it."""
-    one_way = purchases.select("produto", F.explode("next").alias("offer"))
-    near = (
-        one_way.groupBy("produto", "offer")
-        .count()
-        .selectExpr("stack(2, produto, offer, offer, produto) AS (produto, offer)", "count")
-        .groupBy("produto", "offer")
-        .agg(F.sum("count").alias("times"))
-    )
-    all_times = F.sum("times").over(Window.partitionBy("produto"))
-    chance = (F.col("times") + _PRIOR_WEIGHT * F.col("share")) / (all_times + _PRIOR_WEIGHT)
-    chances = near.join(popularity, "offer").withColumn("chance", chance)
-    likeliest = top_per_group(chances, ["produto"], [F.desc("chance"), "offer"], COMPANIONS, "place")
-    return likeliest.groupBy("produto").agg(
-        F.collect_list(_offer("offer", F.col("chance"))).alias("companions")
-    )
+    def normalized(weights: np.ndarray) -> np.ndarray:
+        return np.log(weights / weights.sum(axis=0))
 
+    slots, popularity = buyers(customers.withColumn("tastes", F.lit([1.0])), 1)
+    prior = _PRIOR_PURCHASES * popularity / popularity.sum()
+    best_sellers = np.argsort(-popularity[:, 0].round(6), kind="stable")[:tastes]
+    seeded = np.tile(prior, tastes)
+    seeded[best_sellers, np.arange(len(best_sellers))] *= _SEED_BOOST
+    model = normalized(seeded)
+    for _ in range(passes):
+        model = normalized(buyers(_with_tastes(customers, slots, model), tastes)[1] + prior)
+    return slots, model
 
-def _fillers(popularity: DataFrame, n: int) -> DataFrame:
-    """Popular products by purchase number, such that ``k`` purchases bring the top ``k + n``.
 
-    At most ``k`` of those are bought already, so ``n`` offers always remain.
-    """
-    return popularity.groupBy(F.greatest(F.col("rank") - n, F.lit(1)).alias("number")).agg(
-        F.collect_list(_offer("offer", _FILLER_WEIGHT * F.col("share"))).alias("fillers")
+def _with_tastes(customers: DataFrame, slots: np.ndarray, model: np.ndarray) -> DataFrame:
+    """Add ``tastes``: the probability of each one, given the customer's products."""
+
+    @F.arrow_udf("array<double>")
+    def posterior(bought: pa.Array) -> pa.Array:
+        sizes = bought.value_lengths().to_numpy()
+        evidence = model[np.searchsorted(slots, bought.flatten().to_numpy())]
+        fit = np.add.reduceat(evidence, np.cumsum(sizes) - sizes)
+        odds = np.exp(fit - fit.max(axis=1, keepdims=True))
+        chances = odds / odds.sum(axis=1, keepdims=True)
+        starts = np.arange(0, chances.size + 1, model.shape[1])
+        return pa.ListArray.from_arrays(starts, chances.ravel())
+
+    return customers.withColumn("tastes", posterior("slots"))
+
+
+def _buyers(customers: DataFrame, items: str, tastes: int) -> DataFrame:
+    """For each of the ``items``, the weight of its buyers under every taste."""
+    weight = F.least(F.lit(1.0), _FULL_WEIGHT / F.size(items))
+    sums = ", ".join(f"sum(weight * tastes[{taste}])" for taste in range(tastes))
+    return (
+        customers.withColumn("weight", weight)
+        .select("weight", "tastes", F.explode(items).alias("item"))
+        .groupBy("item")
+        .agg(F.expr(f"array({sums})").alias("buyers"))
+    )
+
+
+def _rank_products(customers: DataFrame, tastes: int) -> DataFrame:
+    """The whole catalogue, ranked for each taste."""
+    by_buyers = Window.partitionBy("taste").orderBy(F.round("buyers", 6).desc(), "produto")
+    return (
+        _buyers(customers, "products", tastes)
+        .select(F.col("item").alias("produto"), F.posexplode("buyers").alias("taste", "buyers"))
+        .select("taste", F.row_number().over(by_buyers).alias("rank"), "produto")
     )

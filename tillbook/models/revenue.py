@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label
-from tillbook.functions.numbers import add_present, money_sum, ratio
+from tillbook.functions.numbers import add_present, clamp, money_sum, ratio
 from tillbook.plans.sales.forecast import years_side_by_side
 from tillbook.plans.sales.rules import BASE_YEAR, CURRENT_YEAR
 
@@ -23,7 +23,8 @@ def forecast_states(
     sales: DataFrame, base: int = BASE_YEAR, current: int = CURRENT_YEAR
 ) -> DataFrame:
     """Twelve forecasts a state, beside the ``actual`` so far and a flat ``baseline``."""
-    months = F.map_from_entries(F.collect_list(F.struct("mes", F.struct("base", "current", "actual"))))
+    revenues = F.struct("base", "current", "actual")
+    months = F.map_from_entries(F.collect_list(F.struct("mes", revenues)))
     grid = (
         years_side_by_side(sales, ["estado"], base, current)
         .groupBy("estado")
@@ -43,7 +44,7 @@ def forecast_states(
     (all_before, all_after), (before, after), in_month = sums(), sums("estado"), sums("mes")
     both_years = (all_before > 0) & (all_after > 0)
     growth = ratio(after + _POOLING_SHARE * all_after, before + _POOLING_SHARE * all_before)
-    growth = F.greatest(F.lit(1 / _MAX_GROWTH), F.least(growth, F.lit(_MAX_GROWTH)))
+    growth = clamp(growth, 1 / _MAX_GROWTH, _MAX_GROWTH)
     # Years that grow by g hold 1 and g parts of their sum, and the next one g squared.
     next_year = (before + after) * F.when(both_years, growth * growth / (1 + growth)).otherwise(1.0)
     season = F.zeroifnull(ratio(in_month[0] + in_month[1], all_before + all_after))

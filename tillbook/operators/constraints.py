@@ -1,6 +1,8 @@
 """Primary key, NOT NULL and foreign key checks, which Parquet tables do not enforce."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,46 +10,50 @@ from pyspark.sql import functions as F
 from tillbook.operators.validation import RejectedInput
 
 
-def check_constraints(
-    frame: DataFrame,
-    key: str,
-    not_null: Sequence[str] = (),
-    parent_keys: DataFrame | None = None,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Count the violations in each group of ``by``, or in the whole table.
+@dataclass(frozen=True)
+class Constrained:
+    """Rows with their key, their required columns and the table that their key refers to."""
 
-    ``null_keys`` counts rows without a key, ``repeated_keys`` the keys on several rows, and
-    ``null_<column>`` the gaps in each required column. ``orphans`` counts rows whose key is not
-    in the one-column frame ``parent_keys``, if that is given.
+    rows: DataFrame
+    key: str
+    not_null: tuple[str, ...] = ()
+    parent: str | None = None
+
+
+def check_constraints(tables: Mapping[str, Constrained]) -> DataFrame:
+    """Count the violations in tables that share one kind of key, all in a single shuffle.
+
+    For each table, ``<table>_null_keys`` counts rows without a key, ``<table>_repeated_keys`` the
+    keys on several rows, ``<table>_null_<column>`` the gaps in a required column, and
+    ``<table>_orphans`` the rows whose key the parent lacks.
     """
-    gaps = [f"null_{name}" for name in not_null]
-    per_key = frame.groupBy(*by, key).agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(F.col(name).isNull()).alias(gap) for name, gap in zip(not_null, gaps)),
-    )
-    rows, keyed = F.col("n_rows"), F.col(key).isNotNull()
-    counts = {
-        "n_rows": F.sum(rows),
-        "null_keys": F.sum(F.when(~keyed, rows)),
-        "repeated_keys": F.count_if(keyed & (rows > 1)),
-        **{gap: F.sum(gap) for gap in gaps},
-    }
-    if parent_keys is not None:
-        parents = parent_keys.toDF("_parent").distinct().hint("merge")
-        per_key = per_key.join(parents, F.col(key) == F.col("_parent"), "left")
-        counts["orphans"] = F.sum(F.when(keyed & F.col("_parent").isNull(), rows))
-    return per_key.groupBy(*by).agg(*(F.zeroifnull(n).alias(name) for name, n in counts.items()))
-
-
-def require_constraints(checks: Mapping[str, DataFrame]) -> None:
-    """Refuse a load if any of the whole-table results of :func:`check_constraints` has findings."""
-    findings = None
-    for table, counts in checks.items():
-        named = counts.drop("n_rows").withColumn("table", F.lit(table))
-        listed = named.unpivot("table", None, "check", "violations")
-        findings = listed if findings is None else findings.union(listed)
-    broken = sorted(findings.where(F.col("violations") > 0).collect())
+    tallies, checks = [], {}
+    for name, table in tables.items():
+        gaps = {f"{name}_null_{column}": column for column in table.not_null}
+        marks = (f"int({column} IS NULL) AS {gap}" for gap, column in gaps.items())
+        tallies.append(table.rows.selectExpr(f"{table.key} AS _key", f"1 AS in_{name}", *marks))
+
+        checks[f"{name}_null_keys"] = f"sum(in_{name}) FILTER (WHERE _key IS NULL)"
+        checks[f"{name}_repeated_keys"] = f"count(_key) FILTER (WHERE in_{name} > 1)"
+        checks |= {gap: f"sum({gap})" for gap in gaps}
+        if table.parent:
+            orphaned = f"_key IS NOT NULL AND in_{table.parent} IS NULL"
+            checks[f"{name}_orphans"] = f"sum(in_{name}) FILTER (WHERE {orphaned})"
+
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    per_key = together.groupBy("_key").agg(*(F.sum(c).alias(c) for c in together.columns[1:]))
+    counts = (f"zeroifnull({count}) AS {name}" for name, count in checks.items())
+    return as_findings(per_key.selectExpr(*counts))
+
+
+def as_findings(counts: DataFrame) -> DataFrame:
+    """Turn one row of counts into a ``check_name`` and its ``violations`` per row."""
+    return counts.unpivot([], None, "check_name", "violations")
+
+
+def require_constraints(tables: Mapping[str, Constrained]) -> None:
+    """Refuse a load if :func:`check_constraints` finds anything."""
+    broken = sorted(check_constraints(tables).where(F.col("violations") > 0).collect())
     if broken:
-        listing = ", ".join(f"{row.table} has {row.violations} {row.check}" for row in broken)
+        listing = ", ".join(f"{row.check_name} ({row.violations})" for row in broken)
         raise RejectedInput(f"Constraints are violated: {listing}.")

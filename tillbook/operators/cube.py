@@ -46,15 +46,14 @@ def _distinct_by_footprint(
         .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("_cells"))
         .groupBy("_cells")
         .agg(F.min(column).alias("_footprint"), F.count("*").alias(name))
+        # With each footprint in one task, its expanded rows need no shuffle to be made distinct.
+        .repartition("_footprint")
         .select("_footprint", name, F.inline("_cells"))
     )
-    bits = {dimension: 1 << i for i, dimension in enumerate(reversed(dimensions))}
+    masked = {
+        dimension: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(dimension))
+        for bit, dimension in enumerate(reversed(dimensions))
+    }
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
-    return (
-        footprints.withColumn("rolled_up", subsets)
-        .withColumns(
-            {d: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(d)) for d, bit in bits.items()}
-        )
-        .distinct()
-        .drop("_footprint")
-    )
+    expanded = footprints.withColumn("rolled_up", subsets).withColumns(masked)
+    return expanded.distinct().drop("_footprint")

@@ -46,7 +46,7 @@ def edit_distance_join(
     return (
         probes.join(indexed, [*on, "_length", "_piece", "_text"])
         .where(condition & (distance >= 0))
-        .select(*left.columns, *(c for c in right.columns if c not in on), distance.alias("distance"))
+        .select(*left.columns, *right.drop(*on).columns, distance.alias("distance"))
         .distinct()
     )
 

@@ -59,7 +59,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each linked node, whichever of itself and its neighbours has the lowest hash."""
     ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.least(*ends).alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
+    offers = links.select(F.least(*ends), F.explode(F.array("a", "b"))).toDF("lowest", "node")
     return offers.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 
 

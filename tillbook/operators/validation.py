@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName
+from tillbook.operators.joins import broadcast_if_small
 
 # The columns and labels that validation adds, and the text that follows each reason.
 REASONS, STATUS = "motivo_validacao", "status_validacao"
@@ -69,13 +70,20 @@ def flag_repeats(
 ) -> DataFrame:
     """Add ``flag``: true if a row with a lower ``row_id`` has the same keys; nulls match.
 
-    The first row of each key comes from an aggregate and is joined back on the unique
-    ``row_id``, so no task ever receives all copies of a key.
+    An aggregate finds the first row of each key, so no task receives all copies of one. The firsts
+    are joined back by the unique ``row_id``, as one bit each. In that form those of a hundred
+    million neighbouring ids can still be broadcast, and the rows themselves stay where they are.
     """
-    firsts = frame.groupBy(*keys).agg(F.min(row_id).alias("_first")).select("_first")
-    # The first rows are nearly all rows, however small the optimizer's estimate of them.
-    joined = frame.join(firsts.hint("merge"), F.col(row_id) == F.col("_first"), "left")
-    return joined.withColumn(flag, F.col("_first").isNull()).drop("_first")
+    word, bit = F.expr(f"shiftright({row_id}, 6)"), F.expr(f"shiftleft(1L, int({row_id} & 63))")
+    firsts = (
+        frame.groupBy(*keys)
+        .agg(F.min(row_id).alias(row_id))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bit).alias("_firsts"))
+    )
+    joined = frame.join(broadcast_if_small(firsts), word == F.col("_word"), "left")
+    is_repeat = F.zeroifnull("_firsts").bitwiseAND(bit) == 0
+    return joined.withColumn(flag, is_repeat).drop("_word", "_firsts")
 
 
 def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -88,13 +96,10 @@ def apply_rules(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return frame.withColumn(REASONS, reasons).withColumn(STATUS, status)
 
 
-def validation_summary(
-    validated: DataFrame, by: Sequence[str] = (), rules: Sequence[Rule] = ()
-) -> DataFrame:
-    """Count all, valid and pending rows, and the rows that carry the reason of each rule."""
+def validation_summary(validated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count all, valid and pending rows."""
     return validated.groupBy(*by).agg(
         F.count("*").alias("total"),
         F.count_if(F.col(STATUS) == VALID).alias("valid"),
         F.count_if(F.col(STATUS) == PENDING).alias("pending"),
-        *(F.count_if(F.col(REASONS).contains(r.reason + REASON_END)).alias(r.name) for r in rules),
     )

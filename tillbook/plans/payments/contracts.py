@@ -22,6 +22,8 @@ from tillbook.storage import materialize
 # Lateness bands, each with the most days it takes in, and the band for anything later.
 LATENESS_BANDS = {"on_time": 0, "1_7": 7, "8_30": 30, "31_60": 60}
 LAST_BAND = "over_60"
+# Stands in for the band of an instalment for which no payment has come.
+UNPAID = "unpaid"
 
 
 def days_late() -> Column:
@@ -35,6 +37,11 @@ def lateness_band(days: Column) -> Column:
     return F.coalesce(*bands, F.lit(LAST_BAND))
 
 
+def _paying_instalments(valid: DataFrame) -> DataFrame:
+    """The rows that pay something towards a known instalment of a known contract."""
+    return valid.where(all_present("id_contrato", "due_date") & (F.col("valor_pago") > 0))
+
+
 def lateness_aging(valid: DataFrame) -> DataFrame:
     """Payments, contracts and amounts by due month and lateness band."""
     month_total = money_sum("amount", Window.partitionBy("due_month"))
@@ -79,7 +86,7 @@ def contract_missed_months(valid: DataFrame) -> DataFrame:
     """Runs of due months without a payment, between two months of a contract that have one."""
     month, earlier = F.col("month"), F.col("earlier")
     return (
-        valid.where(all_present("id_contrato", "due_date") & (F.col("valor_pago") > 0))
+        _paying_instalments(valid)
         .select("id_contrato", month_number_of("due_date").alias("month"))
         .distinct()
         .withColumn("earlier", F.lag(month).over(Window.partitionBy("id_contrato").orderBy(month)))
@@ -93,23 +100,49 @@ def contract_missed_months(valid: DataFrame) -> DataFrame:
     )
 
 
-def overdue_contracts(valid: DataFrame, as_of: date | None) -> DataFrame:
-    """The contracts to chase: those whose next monthly instalment fell due before ``as_of``.
+def roll_rates(valid: DataFrame) -> DataFrame:
+    """How contracts move between lateness bands from one month's instalment to the next.
 
-    That is the month after the latest instalment paid, whose payer and amount are shown.
+    An instalment is in the band of its least late payment. ``share`` is taken of the contracts
+    that were in ``band`` in ``due_month``.
+    """
+    next_month = Window.partitionBy("id_contrato").orderBy("due_month").rangeBetween(1, 1)
+    in_band = F.sum("n_contracts").over(Window.partitionBy("due_month", "band"))
+    return (
+        _paying_instalments(valid)
+        .groupBy("id_contrato", month_number_of("due_date").alias("due_month"))
+        .agg(lateness_band(F.min(days_late())).alias("band"))
+        .withColumn("next_band", F.coalesce(F.max("band").over(next_month), F.lit(UNPAID)))
+        .groupBy("due_month", "band", "next_band")
+        .agg(F.count("*").alias("n_contracts"))
+        .withColumn("share", ratio("n_contracts", in_band))
+        .withColumn("due_month", month_number_label("due_month"))
+    )
+
+
+def next_instalments(valid: DataFrame, as_of: date) -> DataFrame:
+    """Each contract's next ``due_date``, as far as the files up to ``as_of`` tell.
+
+    That is a month after the latest instalment paid, whose payer and amount are shown.
     """
-    today = F.lit(as_of).cast("date")
-    counts = all_present("id_contrato", "due_date") & (F.col("valor_pago") > 0)
     latest = F.max(F.struct("due_date", "run_date", "row_id", "cpf", "valor_pago"))
-    overdue = F.datediff(today, "next_due")
     return (
-        valid.where(counts & (F.col("run_date") <= today))
+        _paying_instalments(valid.where(F.col("run_date") <= as_of))
         .groupBy("id_contrato")
         .agg(
             latest["cpf"].alias("cpf"),
             latest["valor_pago"].alias("last_amount"),
-            F.add_months(latest["due_date"], 1).alias("next_due"),
+            F.add_months(latest["due_date"], 1).alias("due_date"),
         )
+    )
+
+
+def overdue_contracts(valid: DataFrame, as_of: date) -> DataFrame:
+    """The contracts to chase: those whose next instalment fell due before ``as_of``."""
+    overdue = F.datediff(F.lit(as_of), "next_due")
+    return (
+        next_instalments(valid, as_of)
+        .withColumnRenamed("due_date", "next_due")
         .where(overdue > 0)
         .withColumns({"days_overdue": overdue, "band": lateness_band(overdue)})
     )
@@ -128,7 +161,7 @@ def payer_contract_groups(raw: DataFrame) -> DataFrame:
     )
     paid = materialize(paid.where(F.col("id_contrato").isNotNull()).distinct(), "payers")
     hubs = broadcast_if_small(paid.dropna().groupBy("payer").agg(F.min("id_contrato").alias("hub")))
-    links = paid.join(hubs, "payer").select(F.col("hub").alias("a"), F.col("id_contrato").alias("b"))
+    links = paid.join(hubs, "payer").select("hub", "id_contrato").toDF("a", "b")
     # Counting each payer at their hub contract counts them once in their group.
     contracts = (
         paid.select("id_contrato", F.lit(0).alias("payers"))

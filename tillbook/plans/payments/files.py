@@ -1,5 +1,7 @@
 """Verdicts on whole daily files: whether they came, may be processed, and where they go."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from tillbook.sources.schemas import PAYMENT_COLUMNS
 LOAD, ARCHIVE = "carregar_banco", "arquivar_log"
 # The verdicts on a day's file, in the order in which they are tested.
 ABSENT, EMPTY, MISSING_COLUMNS, OK = "absent", "empty", "missing_columns", "ok"
+# The first day of the weekend, with Monday as 0.
+SATURDAY = 5
 
 
 def is_weekday(run_date: str = "run_date") -> Column:
     """True from Monday to Friday; holidays make no difference."""
-    return F.weekday(run_date) < 5
+    return F.weekday(run_date) < SATURDAY
 
 
 def route_by_weekday(frame: DataFrame, run_date: str = "run_date") -> DataFrame:
@@ -21,6 +25,11 @@ def route_by_weekday(frame: DataFrame, run_date: str = "run_date") -> DataFrame:
     return frame.withColumn("route", F.when(is_weekday(run_date), LOAD).otherwise(ARCHIVE))
 
 
+def last_run_date(rows: DataFrame) -> date:
+    """The day of the latest file that has rows; the start of 1970 if there is none."""
+    return rows.agg(F.max("run_date")).first()[0] or date(1970, 1, 1)
+
+
 def judge_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The verdict on each of ``files`` (``run_date``, ``header``), given all their ``rows``.
 

@@ -1,7 +1,6 @@
 """Payment queries straight from a folder of raw Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.plans.payments import contracts, files, recovery, repeats, validation
 from tillbook.sources.tables import read_raw
@@ -26,7 +25,7 @@ def payments_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of valid and pending payments and of each reason."""
-    return validation.daily_summary(payments_validate(spark, data_dir))
+    return validation.daily_summary(_raw(spark, data_dir))
 
 
 def payments_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +63,11 @@ def payments_lateness_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.lateness_aging(_valid(spark, data_dir))
 
 
+def payments_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How contracts move between lateness bands from one instalment to the next."""
+    return contracts.roll_rates(_valid(spark, data_dir))
+
+
 def contract_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's payments in order, with the running total."""
     return contracts.contract_statement(_valid(spark, data_dir))
@@ -76,8 +80,8 @@ def contract_missed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contracts_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts whose next instalment is overdue on the last run date."""
-    last_run_date = _raw(spark, data_dir).agg(F.max("run_date")).first()[0]
-    return contracts.overdue_contracts(_valid(spark, data_dir), last_run_date)
+    as_of = files.last_run_date(_raw(spark, data_dir))
+    return contracts.overdue_contracts(_valid(spark, data_dir), as_of)
 
 
 def payer_contract_groups(spark: SparkSession, data_dir: str) -> DataFrame:

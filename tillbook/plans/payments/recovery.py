@@ -37,10 +37,7 @@ def recoverable_payments(raw: DataFrame) -> DataFrame:
     A row that would then duplicate an earlier row of its file is not proposed.
     """
     pending = validate_payments(raw).where(F.col(STATUS) != VALID).select("row_id", REASONS)
-    return (
-        valid_payments(rewrite_local_formats(raw))
-        .join(pending, "row_id")
-        .select(
-            "row_id", "run_date", REASONS, "cpf_cliente", "id_contrato", "data_pagamento", "valor_pago"
-        )
+    recovered = valid_payments(rewrite_local_formats(raw)).join(pending.hint("merge"), "row_id")
+    return recovered.select(
+        "row_id", "run_date", REASONS, "cpf_cliente", "id_contrato", "data_pagamento", "valor_pago"
     )

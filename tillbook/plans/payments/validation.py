@@ -17,14 +17,7 @@ from tillbook.functions.text import digits
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import compute_once
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.validation import (
-    REASONS,
-    STATUS,
-    Rule,
-    apply_rules,
-    flag_repeats,
-    validation_summary,
-)
+from tillbook.operators.validation import REASONS, STATUS, Rule, apply_rules, flag_repeats
 from tillbook.storage import materialize
 
 # A Brazilian taxpayer number (CPF) has this many digits.
@@ -80,6 +73,10 @@ def payment_rules() -> list[Rule]:
     ]
 
 
+def _passes(*rules: Rule) -> Column:
+    return all_of(~rule.broken for rule in rules)
+
+
 def parse_payments(raw: DataFrame) -> DataFrame:
     """Null the missing-value markers and parse date and amount; unreadable values become null."""
     parsed = compute_once(raw, "data_pagamento", parse_timestamp(F.trim("data_pagamento")))
@@ -102,25 +99,36 @@ def valid_payments(raw: DataFrame) -> DataFrame:
     Only the first row of a key can be valid, so one aggregation finds them all, without the
     second scan and the join that marking every row takes.
     """
-
-    def passes(*rules: Rule) -> Column:
-        return all_of(~rule.broken for rule in rules)
-
     values = ("valor_pago", "data_vencimento", "due_date")
     return (
         parse_payments(raw)
-        .where(passes(rule_invalid_date(), rule_future_date(), rule_digit_count()))
+        .where(_passes(rule_invalid_date(), rule_future_date(), rule_digit_count()))
         .withColumn("due_date", parse_date("data_vencimento"))
         .groupBy("run_date", *DUPLICATE_KEY)
         .agg(F.min("row_id").alias("row_id"), *(F.min_by(v, "row_id").alias(v) for v in values))
-        .where(passes(rule_invalid_amount(), rule_negative_amount()))
+        .where(_passes(rule_invalid_amount(), rule_negative_amount()))
         .withColumn("cpf", digits("cpf_cliente"))
     )
 
 
-def daily_summary(validated: DataFrame) -> DataFrame:
-    """For each run date, the counts of valid and pending rows and of each reason."""
-    return validation_summary(validated, ["run_date"], payment_rules())
+def daily_summary(raw: DataFrame) -> DataFrame:
+    """For each run date, the counts of valid and pending rows and of each reason.
+
+    All rows of a key but one are duplicates, so counting by key needs no row to be marked.
+    """
+    checks = [rule for rule in payment_rules() if rule.name != "duplicate"]
+    first_is_sound = F.min("row_id").eqNullSafe(F.min(F.when(_passes(*checks), F.col("row_id"))))
+    rows, valid = F.count("*"), first_is_sound.cast("long")
+    counts = {"total": rows, "valid": valid, "pending": rows - valid}
+    for rule in payment_rules():
+        counts[rule.name] = rows - 1 if rule.name == "duplicate" else F.count_if(rule.broken)
+    return (
+        parse_payments(raw)
+        .groupBy("run_date", *DUPLICATE_KEY)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("run_date")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
 
 
 def audit_sample(validated: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:

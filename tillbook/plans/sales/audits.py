@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_present
 from tillbook.functions.numbers import money_mean, money_sum, nan_to_null, ratio
 from tillbook.functions.text import plain_form
+from tillbook.operators.constraints import as_findings
 from tillbook.operators.fuzzy import edit_distance_join
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import first_per_group
@@ -20,6 +21,8 @@ from tillbook.plans.sales.prepare import (
     kept,
     parse_dates,
     price_sales,
+    price_sums,
+    sum_unpriced,
 )
 from tillbook.sources.schemas import SALES_EXPORT
 from tillbook.storage import materialize
@@ -118,13 +121,14 @@ def price_fill_last_known(raw: DataFrame) -> DataFrame:
 def quantity_outlier_audit(raw: DataFrame) -> DataFrame:
     """Per channel: how often quantities look mistyped, and the revenue left out for that."""
     outlier = F.col("flag_outlier_qtd") == 1
+    n_outliers = F.sum(F.col("n_rows") * F.col("flag_outlier_qtd"))
     return (
-        price_sales(flag_quantities(raw))
+        price_sums(sum_unpriced(flag_quantities(raw), "canal"))
         .groupBy("canal")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(outlier).alias("n_outliers"),
-            ratio(F.count_if(outlier), F.count("*")).alias("outlier_share"),
+            F.sum("n_rows").alias("n_rows"),
+            n_outliers.alias("n_outliers"),
+            ratio(n_outliers, F.sum("n_rows")).alias("outlier_share"),
             F.zeroifnull(money_sum(F.when(outlier, F.col("receita")))).alias("outlier_revenue"),
             F.zeroifnull(money_sum(F.when(~outlier, F.col("receita")))).alias("kept_revenue"),
         )
@@ -194,8 +198,7 @@ def sales_targets_integrity(raw: DataFrame, targets: DataFrame) -> DataFrame:
         "sales_without_target": F.sum(F.when(complete & n_targets.isNull(), n_sales)),
     }
     counted = per_key.agg(*(F.zeroifnull(n).alias(name) for name, n in key_checks.items()))
-    first, last = (f.unpivot([], None, "check_name", "violations") for f in (counted, shared_orders))
-    return first.union(last)
+    return as_findings(counted).union(as_findings(shared_orders))
 
 
 def late_exports(raw: DataFrame, closing_days: int = 5) -> DataFrame:

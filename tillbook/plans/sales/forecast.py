@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import all_present
 from tillbook.functions.dates import month_label
 from tillbook.functions.numbers import money_mean, money_sum, ratio, rounded
-from tillbook.plans.sales.prepare import kept, monthly_revenue
+from tillbook.plans.sales.prepare import kept, monthly_revenue, revenue_in
 from tillbook.plans.sales.rules import BASE_YEAR, CURRENT_YEAR, FORECAST_MONTHS
 from tillbook.storage import materialize
 
 
-def _revenue_in(*years: int) -> Column:
-    return F.when(F.col("ano").isin(*years), F.col("receita"))
-
-
 def _unless_negligible(amount: Column) -> Column:
     """Null for an amount that rounds to 0.00, which would blow up a ratio."""
     return F.when(rounded(amount, 2) != 0, amount)
@@ -29,7 +25,7 @@ def annual_growth(
     monthly: DataFrame, base: int = BASE_YEAR, current: int = CURRENT_YEAR
 ) -> DataFrame:
     """One row with ``taxa``, the unrounded growth of all revenue; null if a year is missing."""
-    factor = ratio(money_sum(_revenue_in(current)), money_sum(_revenue_in(base)))
+    factor = ratio(money_sum(revenue_in(current)), money_sum(revenue_in(base)))
     return monthly.agg((factor - 1).alias("taxa"))
 
 
@@ -40,8 +36,8 @@ def seasonal_mean(
     return (
         monthly.groupBy("mes")
         .agg(
-            F.count(_revenue_in(*years)).cast("int").alias("n_years"),
-            money_mean(_revenue_in(*years)).alias("media_historica"),
+            F.count(revenue_in(*years)).cast("int").alias("n_years"),
+            money_mean(revenue_in(*years)).alias("media_historica"),
             F.bool_or(F.col("ano").isin(*years)).alias("has_rows"),
         )
         .where("has_rows")
@@ -97,15 +93,15 @@ def seasonal_profile(
 
 
 def years_side_by_side(sales: DataFrame, by: Sequence[str], base: int, current: int) -> DataFrame:
-    """Revenue by segment and calendar month in ``base``, ``current`` and the next year, ``actual``."""
+    """Revenue by segment and calendar month: ``base``, ``current`` and next year's ``actual``."""
     return (
         kept(sales)
         .where(F.col("ano").isin(base, current, current + 1) & all_present(*by))
         .groupBy(*by, "mes")
         .agg(
-            money_sum(_revenue_in(base)).alias("base"),
-            money_sum(_revenue_in(current)).alias("current"),
-            money_sum(_revenue_in(current + 1)).alias("actual"),
+            money_sum(revenue_in(base)).alias("base"),
+            money_sum(revenue_in(current)).alias("current"),
+            money_sum(revenue_in(current + 1)).alias("actual"),
         )
     )
 

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.sales.prepare import flag_quantities, parse_dates, price_sales
+from tillbook.plans.sales.prepare import (
+    flag_quantities,
+    parse_dates,
+    price_sales,
+    price_sums,
+    sum_unpriced,
+)
 from tillbook.sources.tables import read_raw
 
 
@@ -24,3 +30,8 @@ def priced(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_and_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both. Prices come first, so that the scan for their means does not parse dates."""
     return parse_dates(priced(spark, data_dir))
+
+
+def summed(sales: DataFrame, *keys: str) -> DataFrame:
+    """Revenue and margin of :func:`flagged` or :func:`dated` sales by the keys and product."""
+    return price_sums(sum_unpriced(sales, *keys))

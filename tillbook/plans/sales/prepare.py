@@ -6,11 +6,11 @@ can skip those it has no use for: parsing dates and filling prices are the costl
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
-from tillbook.functions.numbers import money_sum, nan_to_null
+from tillbook.functions.numbers import add_present, money_sum, nan_to_null, ratio
 from tillbook.operators.cleaning import (
     add_calendar,
     canonicalize_values,
@@ -57,6 +57,41 @@ def price_sales(sales: DataFrame, mean_prices: DataFrame | None = None) -> DataF
     return add_financials(fill_from(sales, "valor_unitario", "produto", mean_prices))
 
 
+def sum_unpriced(sales: DataFrame, *keys: str) -> DataFrame:
+    """Sum flagged sales by the keys and product, keeping apart the units that lack a price.
+
+    :func:`price_sums` values those afterwards. Together they give the totals of
+    :func:`price_sales` from one scan instead of two, which pays off when the keys have few values.
+    """
+    price, units = nan_to_null("valor_unitario"), F.col("quantidade")
+    revenue, cost = units * price, units * nan_to_null("custo_unitario")
+    unpriced = price.isNull()
+    return sales.groupBy(*keys, "produto", "flag_outlier_qtd").agg(
+        F.count("*").alias("n_rows"),
+        F.count(price).alias("n_prices"),
+        money_sum(price).alias("price_total"),
+        money_sum(revenue).alias("priced_revenue"),
+        money_sum(revenue - cost).alias("priced_margin"),
+        F.sum(F.when(unpriced, units)).alias("unpriced_units"),
+        F.sum(F.when(unpriced & cost.isNotNull(), units)).alias("unpriced_units_with_cost"),
+        money_sum(F.when(unpriced, cost)).alias("unpriced_cost"),
+    )
+
+
+def price_sums(sums: DataFrame) -> DataFrame:
+    """Add ``receita`` and ``margem`` to :func:`sum_unpriced`; reports then sum them like rows."""
+    product = Window.partitionBy("produto")
+    mean = ratio(money_sum("price_total", product), F.sum("n_prices").over(product))
+    filled_revenue = F.expr("unpriced_units * mean_price")
+    filled_margin = F.expr("unpriced_units_with_cost * mean_price - unpriced_cost")
+    return sums.withColumn("mean_price", F.when(F.col("produto").isNotNull(), mean)).withColumns(
+        {
+            "receita": add_present(F.col("priced_revenue"), filled_revenue),
+            "margem": add_present(F.col("priced_margin"), filled_margin),
+        }
+    )
+
+
 def clean_sales(
     raw: DataFrame, mean_prices: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
@@ -84,6 +119,11 @@ def is_complaint(phrases: Sequence[str] = rules.NEGATIVE_FEEDBACK) -> Column:
     return F.coalesce(F.col("feedback_cliente").isin(*phrases), F.lit(False))
 
 
+def revenue_in(*years: int) -> Column:
+    """A row's ``receita`` if it lies in one of the years, otherwise null."""
+    return F.when(F.col("ano").isin(*years), F.col("receita"))
+
+
 def revenue_by(sales: DataFrame, *keys: str) -> DataFrame:
     """Unrounded ``receita`` of the kept rows for each group; null is a group."""
     return kept(sales).groupBy(*keys).agg(money_sum("receita").alias("receita"))

@@ -50,7 +50,10 @@ def monthly_category_growth(sales: DataFrame) -> DataFrame:
 
 
 def growth_bridge(
-    sales: DataFrame, by: str = "categoria_produto", base: int = BASE_YEAR, current: int = CURRENT_YEAR
+    sales: DataFrame,
+    by: str = "categoria_produto",
+    base: int = BASE_YEAR,
+    current: int = CURRENT_YEAR,
 ) -> DataFrame:
     """Explain each group's change in revenue between two years; the three effects add up to it.
 

@@ -12,7 +12,7 @@ from tillbook.plans.sales import (
     products,
     reports,
 )
-from tillbook.plans.sales.inputs import dated, dated_and_priced, flagged, priced
+from tillbook.plans.sales.inputs import dated, dated_and_priced, flagged, priced, summed
 from tillbook.sources.tables import read_raw
 
 
@@ -24,14 +24,22 @@ def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "raw_targets")
 
 
+def _by_month(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return summed(dated(spark, data_dir), *keys, "ano", "mes")
+
+
+def _by_year(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return summed(dated(spark, data_dir), *keys, "ano")
+
+
 def revenue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue against the summed targets of all states."""
-    return reports.revenue_vs_target(dated_and_priced(spark, data_dir), _targets(spark, data_dir))
+    return reports.revenue_vs_target(_by_month(spark, data_dir), _targets(spark, data_dir))
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue without quantity outliers."""
-    return reports.total_revenue(priced(spark, data_dir))
+    return reports.total_revenue(summed(flagged(spark, data_dir)))
 
 
 def total_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,32 +49,34 @@ def total_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month with the highest target attainment."""
-    return reports.best_month(dated_and_priced(spark, data_dir), _targets(spark, data_dir))
+    return reports.best_month(_by_month(spark, data_dir), _targets(spark, data_dir))
 
 
 def state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attainment and gap of the ten states with most revenue."""
-    return reports.state_ranking(priced(spark, data_dir), _targets(spark, data_dir))
+    sales = summed(flagged(spark, data_dir), "estado")
+    return reports.state_ranking(sales, _targets(spark, data_dir))
 
 
 def state_ranking_12m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attainment and gap of the ten states with most revenue in the last twelve months."""
-    return reports.state_ranking_12m(dated_and_priced(spark, data_dir), _targets(spark, data_dir))
+    sales = summed(reports.coarsen_time(dated(spark, data_dir)), "estado", "ano", "data")
+    return reports.state_ranking_12m(sales, _targets(spark, data_dir))
 
 
 def growth_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual revenue growth by product category."""
-    return reports.growth_by_category(dated_and_priced(spark, data_dir))
+    return reports.growth_by_category(_by_year(spark, data_dir, "categoria_produto"))
 
 
 def growth_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual revenue growth by sales channel."""
-    return reports.growth_by_channel(dated_and_priced(spark, data_dir))
+    return reports.growth_by_channel(_by_year(spark, data_dir, "canal"))
 
 
 def category_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, margin and share of all revenue by product category."""
-    return reports.category_margin(priced(spark, data_dir))
+    return reports.category_margin(summed(flagged(spark, data_dir), "categoria_produto"))
 
 
 def single_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +96,12 @@ def negative_feedback_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue history followed by its seasonal projection."""
-    return forecast.revenue_forecast(dated_and_priced(spark, data_dir))
+    return forecast.revenue_forecast(_by_month(spark, data_dir))
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal means and the growth rate behind the forecast."""
-    return forecast.seasonal_profile(dated_and_priced(spark, data_dir))
+    return forecast.seasonal_profile(_by_month(spark, data_dir))
 
 
 def forecast_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +145,7 @@ def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each state and year."""
-    return products.top_products_by_state(dated_and_priced(spark, data_dir))
+    return products.top_products_by_state(_by_year(spark, data_dir, "estado"))
 
 
 def coupon_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Money is rounded to 2 places and ratios to 4, always from unrounded sums. Ratios are fractions
 even where their name starts with ``pct_``. Totals come from windows over the few grouped rows,
-so each report scans the sales once.
+so each report scans the sales once. Those about money give the same result on
+:func:`money_summary`, through which they share one scan.
 """
 
 from collections.abc import Sequence
@@ -21,6 +22,7 @@ from tillbook.plans.sales.prepare import (
     monthly_revenue,
     online,
     revenue_by,
+    revenue_in,
     target_by,
 )
 
@@ -39,6 +41,21 @@ def _months_with_targets(sales: DataFrame, targets: DataFrame) -> DataFrame:
     return monthly_revenue(sales).join(target_by(targets, "ano", "mes"), ["ano", "mes"])
 
 
+def coarsen_time(sales: DataFrame, sales_from: date = rules.RECENT_SALES_FROM) -> DataFrame:
+    """Reduce ``data`` to what the twelve-month ranking asks: ``sales_from``, or null if earlier."""
+    start = start_of(sales_from)
+    return sales.withColumn("data", F.when(F.col("data") >= start, start))
+
+
+def money_summary(sales: DataFrame, sales_from: date = rules.RECENT_SALES_FROM) -> DataFrame:
+    """Revenue and margin by everything that any of the money reports groups or filters on."""
+    return (
+        coarsen_time(kept(sales), sales_from)
+        .groupBy("ano", "mes", "data", "estado", "canal", "categoria_produto", "flag_outlier_qtd")
+        .agg(money_sum("receita").alias("receita"), money_sum("margem").alias("margem"))
+    )
+
+
 def revenue_vs_target(sales: DataFrame, targets: DataFrame) -> DataFrame:
     """Revenue against the targets of all states, for each month that has both, in time order."""
     return (
@@ -104,7 +121,8 @@ def state_ranking_12m(
 ) -> DataFrame:
     """:func:`state_ranking` over the sales from a day on and the targets of a range of months."""
     # The bound on the year lets the scan of a stored table skip whole partitions.
-    recent = sales.where((F.col("ano") >= sales_from.year) & (F.col("data") >= start_of(sales_from)))
+    recent = sales.where(F.col("ano") >= sales_from.year)
+    recent = recent.where(F.col("data") >= start_of(sales_from))
     if sales_before is not None:
         recent = recent.where(F.col("data") < start_of(sales_before))
     first, last = (year * 100 + month for year, month in target_months)
@@ -117,7 +135,7 @@ def growth_by(
 ) -> DataFrame:
     """Revenue growth between two years for each value of ``key`` that has rows in both."""
     compared = sales.where(F.col("ano").isin(base, current) & F.col(key).isNotNull())
-    before, after = (money_sum(F.when(F.col("ano") == y, F.col("receita"))) for y in (base, current))
+    before, after = money_sum(revenue_in(base)), money_sum(revenue_in(current))
     return (
         kept(compared)
         .groupBy(key)

@@ -1,6 +1,7 @@
 """The business's fixed values for sales. Every plan takes them as overridable defaults."""
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 # Known misspellings of city names, with the name that each stands for.
 CITY_CORRECTIONS = {
@@ -37,3 +38,29 @@ RECENT_TARGET_MONTHS = ((2025, 7), (2026, 6))
 
 # How many states the rankings show.
 RANKED_STATES = 10
+
+
+@dataclass(frozen=True)
+class ReportPeriod:
+    """The years and months that the published reports look at."""
+
+    base_year: int = BASE_YEAR
+    current_year: int = CURRENT_YEAR
+    forecast_months: tuple[int, ...] = FORECAST_MONTHS
+    recent_sales_from: date = RECENT_SALES_FROM
+    recent_target_months: tuple[tuple[int, int], tuple[int, int]] = RECENT_TARGET_MONTHS
+
+    @classmethod
+    def closing(cls, year: int, month: int) -> "ReportPeriod":
+        """The period once a month has been closed; the defaults are those of June 2026."""
+        next_year, next_month = year + month // 12, month % 12 + 1
+        return cls(
+            base_year=next_year - 2,
+            current_year=next_year - 1,
+            forecast_months=tuple(range(next_month, 13)),
+            recent_sales_from=date(next_year - 1, next_month, 1) - timedelta(days=1),
+            recent_target_months=((next_year - 1, next_month), (year, month)),
+        )
+
+
+USUAL_PERIOD = ReportPeriod()

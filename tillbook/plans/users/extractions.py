@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.sources.paged_api import EXTRACTION
 from tillbook.sources.pages import page_records, parse_pages
 from tillbook.sources.schemas import USER
+from tillbook.storage import materialize
 
 # The fields that every record must have.
 REQUIRED_FIELDS = ("id", "firstName", "lastName")
@@ -44,9 +46,9 @@ def _count(unpacked: DataFrame) -> DataFrame:
         F.max(total).alias("greatest_total"),
     )
     records = F.sum("n_records")
+    complete = (F.min("least_total") == records) & (F.max("greatest_total") == records)
     return per_id.groupBy(*EXTRACTION).agg(
-        *(F.sum(name).alias(name) for name in counts),
-        ((F.min("least_total") == records) & (F.max("greatest_total") == records)).alias("complete"),
+        *(F.sum(name).alias(name) for name in counts), complete.alias("complete")
     )
 
 
@@ -71,3 +73,36 @@ def judge_extractions(unpacked: DataFrame) -> DataFrame:
         .withColumn("refusal", F.nullif("refusal", F.lit("")))
         .withColumn("supplies", F.col("extraction_id").eqNullSafe(latest))
     )
+
+
+def directory_turnover(unpacked: DataFrame) -> DataFrame:
+    """Who joined, left and stayed between each sound extraction and the sound one before it.
+
+    A load replaces a source's users, so this shows beforehand how many it would drop.
+    """
+    unpacked = materialize(unpacked, "records")
+    in_order = Window.partitionBy("source_id").orderBy("extraction_id")
+    this = F.col("extraction_id")
+    steps = (
+        judge_extractions(unpacked)
+        .where(F.col("refusal").isNull())
+        .select("source_id", F.lag(this).over(in_order).alias("earlier"), this.alias("later"))
+        .dropna()
+        .withColumn("extraction_id", F.explode(F.array("earlier", "later")))
+    )
+    was, is_now, known = F.col("was"), F.col("is_now"), F.col("id").isNotNull()
+    return (
+        unpacked.join(broadcast_if_small(steps), list(EXTRACTION))
+        .groupBy("source_id", "earlier", "later", "id")
+        .agg(
+            F.bool_or(known & (this == F.col("earlier"))).alias("was"),
+            F.bool_or(known & (this == F.col("later"))).alias("is_now"),
+        )
+        .groupBy("source_id", "later", "earlier")
+        .agg(
+            F.count_if(is_now & ~was).alias("n_joined"),
+            F.count_if(was & ~is_now).alias("n_left"),
+            F.count_if(was & is_now).alias("n_stayed"),
+        )
+        .withColumnsRenamed({"later": "extraction_id", "earlier": "previous_extraction_id"})
+    )

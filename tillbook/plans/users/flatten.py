@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
+from tillbook.operators.constraints import Constrained
 from tillbook.operators.projection import select_paths
 from tillbook.sources.schemas import USER, record
 
@@ -78,6 +79,15 @@ class UserTables(NamedTuple):
     company: DataFrame
     bank: DataFrame
 
+    def constraints(self) -> dict[str, Constrained]:
+        """The tables with the keys, required names and foreign keys that they must satisfy."""
+        return {
+            "users": Constrained(self.users, "id", not_null=("first_name", "last_name")),
+            "address": Constrained(self.address, "user_id", parent="users"),
+            "company": Constrained(self.company, "user_id", parent="users"),
+            "bank": Constrained(self.bank, "user_id", parent="users"),
+        }
+
 
 def flatten_users(records: DataFrame) -> DataFrame:
     """Each user's own fields."""

@@ -49,8 +49,9 @@ def duplicate_groups(records: DataFrame, placeholder_above: int = 50) -> DataFra
     ).toDF("id", "field", "value")
     contact = ["field", "value"]
     holders = Window.partitionBy(*contact)
+    filled = contacts.where(F.col("value") != "")
     links = (
-        top_per_group(contacts.where(F.col("value") != ""), contact, ["id"], placeholder_above + 1, "n")
+        top_per_group(filled, contact, ["id"], placeholder_above + 1, "n")
         .withColumns({"a": F.min("id").over(holders), "n": F.max("n").over(holders)})
         .where(F.col("n") <= placeholder_above)
         .select("a", F.col("id").alias("b"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.users import extractions, identity, kpis
+from tillbook.operators.constraints import check_constraints
+from tillbook.plans.users import extractions, flatten, identity, kpis
 from tillbook.sources.tables import read_raw
 
 
@@ -21,6 +22,17 @@ def user_extraction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extractions.judge_extractions(_unpacked(spark, data_dir))
 
 
+def user_directory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users joined, left and stayed between the sound extractions of each source."""
+    return extractions.directory_turnover(_unpacked(spark, data_dir))
+
+
+def user_tables_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of keys, required names and foreign keys in the tables of the exported users."""
+    tables = flatten.split_records(read_raw(spark, data_dir, "user_docs"))
+    return check_constraints(tables.constraints())
+
+
 def user_kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four audience indicators by home country, home state and department."""
     return kpis.kpis_by_segment(read_raw(spark, data_dir, "user_docs"))

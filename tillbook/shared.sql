@@ -113,17 +113,16 @@ user_records AS (
         FROM read_pages
     )
 ),
+sound_extractions AS (
+    SELECT source_id, extraction_id FROM read_pages GROUP BY ALL
+    HAVING count(records) = count(*) AND count(total) = count(*)
+        AND min(total) = max(total) AND sum(len(records)) = min(total)
+    EXCEPT
+    SELECT source_id, extraction_id FROM user_records GROUP BY ALL
+    HAVING least(count(DISTINCT id), count(firstName), count(lastName)) < count(*)
+),
 accepted_extractions AS (
-    SELECT source_id, max(extraction_id) AS extraction_id
-    FROM (
-        SELECT source_id, extraction_id FROM read_pages GROUP BY ALL
-        HAVING count(records) = count(*) AND count(total) = count(*)
-            AND min(total) = max(total) AND sum(len(records)) = min(total)
-        EXCEPT
-        SELECT source_id, extraction_id FROM user_records GROUP BY ALL
-        HAVING least(count(DISTINCT id), count(firstName), count(lastName)) < count(*)
-    )
-    GROUP BY ALL
+    SELECT source_id, max(extraction_id) AS extraction_id FROM sound_extractions GROUP BY ALL
 ),
 accepted_users AS (
     SELECT * FROM user_records JOIN accepted_extractions USING (source_id, extraction_id)

@@ -1,8 +1,4 @@
-"""The CSV dialect of all files, and the readers of the sales and targets exports.
-
-A file whose quoted fields hold line breaks cannot be split, so one task reads it. Deliver a
-large export as a folder of files, or pass ``line_breaks=False`` if it has none.
-"""
+"""The CSV dialect of all files, and the readers of the sales and targets exports."""
 
 from collections.abc import Sequence
 
@@ -14,9 +10,10 @@ from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import conform_columns
 from tillbook.operators.validation import require_columns, required
+from tillbook.sources.large_csv import cut_into_pieces, file_limit
 from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, record
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The headers of the sales export. Each one's column is its lower case, with "_" for a space.
 SALES_HEADERS = (
@@ -67,8 +64,12 @@ def read_sales_csv(
 ) -> DataFrame:
     """Read the sales export by header name, dropping extra columns; ``data`` stays text.
 
-    The files of a folder must agree in their column order, or the read fails.
+    The files of a folder must agree in their column order, or the read fails. A very large file
+    is first cut into pieces, which ``line_breaks=False`` saves where no field spans lines.
     """
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if line_breaks and sizes.where(F.col("length") > file_limit(spark)).count():
+        path = cut_into_pieces(spark, [path])
     text = csv_reader(spark, line_breaks).csv(path, enforceSchema=False)
     text = text.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in text.columns))
     require_columns(text, SALES_HEADERS, path)

@@ -2,7 +2,7 @@
 
 Spark's CSV reader assumes one column order for all files. So the header lines are read first,
 and all files that share one are scanned together, however many days they span. A large day may
-come as several files, which count as one in the order of their names.
+come as several files, which count as one in the order of their names, shorter names first.
 """
 
 import csv
@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from tillbook import storage
+from tillbook.functions.columns import quoted
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
+from tillbook.sources.large_csv import cut_into_pieces, file_limit, file_order
 from tillbook.sources.schemas import DATE, LONG, PAYMENT_COLUMNS, TEXT, record
 from tillbook.sources.tables import local_frame
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _DATED_FILE = re.compile(r"/run_date=(\d{4}-\d\d-\d\d)/[^/_.][^/]*$")
-# Spark numbers the rows that one task reads in this many low bits.
-_ROW_BITS = 33
+# A row's id is its day, counted from 1970, times this, plus its place in that day.
+ROWS_PER_DAY = 10**12
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class DailyFile:
 
     path: str
     run_date: date
+    size: int
     header: tuple[str, ...]
 
 
@@ -45,13 +48,19 @@ def list_daily_files(
     if days is not None and not days:
         return []
     folders = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-    paths = sorted(filter(_run_date_of, storage.glob(spark, f"{root}/run_date={folders}/*")))
+    sizes = storage.glob(spark, f"{root}/run_date={folders}/*")
     return [
-        DailyFile(path, _run_date_of(path), _header_names(line))
-        for path, line in storage.first_lines(spark, paths).items()
+        DailyFile(path, _run_date_of(path), sizes[path], _header_names(line))
+        for path, line in storage.first_lines(spark, sorted(filter(_run_date_of, sizes))).items()
     ]
 
 
+def list_days(spark: SparkSession, root: str) -> set[date]:
+    """The days that have a folder; the folders are not looked into."""
+    folders = storage.glob(spark, f"{root}/run_date=*")
+    return {_run_date_of(f"{folder}/any") for folder in folders} - {None}
+
+
 def shared_headers(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
     """Each day with the names that all of its files have, leaving aside files without bytes."""
     headers: dict[date, list[set[str]]] = {file.run_date: [] for file in files}
@@ -62,13 +71,9 @@ def shared_headers(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame
     return local_frame(spark, shared, record(run_date=DATE, header=ArrayType(TEXT)))
 
 
-def days_with_blank_files(spark: SparkSession, root: str) -> set[date]:
-    """The days that have a file without bytes."""
-    sizes = storage.glob(spark, f"{root}/run_date=*/*")
-    return {_run_date_of(path) for path, size in sizes.items() if size == 0} - {None}
-
-
-def stream_arrivals(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_arrivals(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream with the ``run_date`` of each file that appears. The files are not opened."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     if files_per_batch:
@@ -97,12 +102,23 @@ def read_daily_files(
 
 
 def read_payments_csv(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
-    """Parse payment files once, and give their rows a ``row_id`` that rises in file order."""
+    """Parse payment files once, and give their rows a ``row_id`` that rises in file order.
+
+    A row gets the same id whichever other days are read with it.
+    """
+    if max((file.size for file in files), default=0) > file_limit(spark):
+        paths = [file.path for file in files]
+        files = list_daily_files(spark, cut_into_pieces(spark, paths, _root_of(paths[0])))
     rows = storage.materialize(read_daily_files(spark, files, PAYMENT_COLUMNS), "payments")
-    file_number = F.row_number().over(Window.orderBy("_file")).cast("long")
-    starts = rows.select("_file").distinct().withColumn("_start", F.shiftleft(file_number, _ROW_BITS))
-    return rows.join(broadcast_if_small(starts), "_file").select(
-        (F.col("_start") + F.col("_row")).alias("row_id"), "run_date", *PAYMENT_COLUMNS, "extra"
+    day_start = F.unix_date("run_date").cast("long") * ROWS_PER_DAY
+    rows_so_far = F.sum("n").over(Window.partitionBy("run_date").orderBy(*file_order()))
+    shifts = (
+        rows.groupBy("run_date", "_file")
+        .agg(F.count("*").alias("n"), F.max("_row").alias("last"))
+        .select("_file", (day_start + rows_so_far - F.col("last")).alias("_shift"))
+    )
+    return rows.join(broadcast_if_small(shifts), "_file").selectExpr(
+        "_row + _shift AS row_id", "run_date", *PAYMENT_COLUMNS, "extra"
     )
 
 
@@ -123,6 +139,10 @@ def unique_names(names: Sequence[str], taken: Collection[str] = ()) -> list[str]
     return unique
 
 
+def _root_of(path: str) -> str:
+    return path.rsplit("/", 2)[0]
+
+
 def _run_date_of(path: str) -> date | None:
     """The day of a visible file in a dated folder."""
     found = _DATED_FILE.search(path)
@@ -147,17 +167,17 @@ def _scan(
 ) -> DataFrame:
     field = {name: f"_c{index}" for index, name in enumerate(header)}
     schema = record(**dict.fromkeys(field.values(), TEXT), run_date=DATE)
-    root = paths[0].rsplit("/", 2)[0]
     extra = [part for n in header if n not in columns for part in (F.lit(n), F.col(field[n]))]
     return (
         csv_reader(spark)
-        .option("basePath", root)
+        .option("basePath", _root_of(paths[0]))
         .csv(paths, schema)
-        .select(
+        .withColumn("extra", F.create_map(*extra))
+        .selectExpr(
             "run_date",
-            *(F.expr(field.get(name, "string(NULL)")).alias(name) for name in columns),
-            F.create_map(*extra).cast("map<string,string>").alias("extra"),
-            F.col("_metadata.file_path").alias("_file"),
-            (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("_row"),
+            *(f"string({field.get(name, 'NULL')}) AS {quoted(name)}" for name in columns),
+            "CAST(extra AS map<string, string>) AS extra",
+            "_metadata.file_path AS _file",
+            "monotonically_increasing_id() AS _row",
         )
     )

@@ -46,7 +46,8 @@ def append_days_once(rows: DataFrame, target: JdbcTable, columns: Sequence[str])
     append_jdbc(rows.where(F.lit(False)), days, ["run_date"])
     _write(rows.select(*columns, "run_date"), stage, "overwrite")
 
-    quote = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(target.url).quoteIdentifier
+    dialects = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects")
+    quote = dialects.get(target.url).quoteIdentifier
     spelling = {name.lower(): name for name in target.read(spark).columns}
     into = ", ".join(quote(spelling[name.lower()]) for name in columns)
     picked, day = ", ".join(map(quote, columns)), quote("run_date")
@@ -60,7 +61,7 @@ def append_days_once(rows: DataFrame, target: JdbcTable, columns: Sequence[str])
         staged = statement.executeQuery(f"SELECT COUNT(*) FROM {stage.table}")
         # A task that is lost just after its commit runs again and stages its rows twice.
         if staged.next() and staged.getLong(1) != expected:
-            raise RuntimeError(f"{stage.table} does not hold the {expected} rows; run the job again.")
+            raise RuntimeError(f"{stage.table} should hold {expected} rows; run the job again.")
         statement.executeUpdate(f"INSERT INTO {target.table} ({into}) SELECT {picked} {new_rows}")
         statement.executeUpdate(f"INSERT INTO {days.table} SELECT DISTINCT {day} {new_rows}")
         connection.commit()

@@ -145,7 +145,7 @@ def read_paged_json(
     spark: SparkSession, source: PageSource, landing: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """The pages of one fresh extraction of a single directory; any failed request aborts."""
-    extraction = spark.createDataFrame([(1, 1)], "source_id long, extraction_id long")
+    extraction = spark.sql("SELECT 1L AS source_id, 1L AS extraction_id")
     landed = fetch_extractions(source, extraction, landing, page_size)
     failure = landed.where(F.col("outcome") != OK).drop("body").orderBy("page_skip").first()
     if failure:

@@ -67,7 +67,8 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = tuple(USER.names)) ->
     counted = readable & (F.schema_of_variant(total) == "BIGINT")
     return (
         parsed.withColumn("problem", problem)
-        .withColumns({"users": F.when(readable, users), "total": F.when(counted, total.cast("long"))})
+        .withColumn("users", F.when(readable, users))
+        .withColumn("total", F.when(counted, total.cast("long")))
         .drop("_parsed")
     )
 

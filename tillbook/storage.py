@@ -7,12 +7,15 @@ storage.
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Opening a file in object storage is mostly waiting, so several are opened at once.
+_OPEN_FILES = 16
 
 _folders_of_block: ContextVar[list[str]] = ContextVar("scratch folders")
 
@@ -76,7 +79,8 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
         finally:
             reader.close()
 
-    return {path: first_line(path) for path in paths}
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return dict(zip(paths, pool.map(first_line, paths)))
 
 
 def _shared_root(spark: SparkSession) -> str:

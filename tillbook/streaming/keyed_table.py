@@ -90,5 +90,5 @@ class KeyedTable:
     def _current(self, end: int) -> DataFrame:
         if end == 0:
             return local_frame(self.spark, [], self.schema)
-        history = self._history(end)
-        return history.drop("batch") if len(self._since_snapshot(end)) == 1 else self._latest(history)
+        history, only_snapshot = self._history(end), len(self._since_snapshot(end)) == 1
+        return history.drop("batch") if only_snapshot else self._latest(history)

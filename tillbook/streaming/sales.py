@@ -4,13 +4,15 @@ Exports can be months late and must still count, so there is no watermark. The f
 need none: their state grows with months, states and products, not with rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.columns import all_present
 from tillbook.functions.dates import month_label
-from tillbook.functions.numbers import add_present, money_sum, nan_to_null, ratio
+from tillbook.functions.numbers import ratio
 from tillbook.plans.sales.attainment import STATE_MONTH, state_month_targets
 from tillbook.plans.sales.prepare import (
     deliveries,
@@ -18,6 +20,8 @@ from tillbook.plans.sales.prepare import (
     monthly_revenue,
     online,
     parse_dates,
+    price_sums,
+    sum_unpriced,
 )
 from tillbook.plans.sales.reports import delivery_counts
 from tillbook.sources.schemas import DATE, DOUBLE, LONG, TEXT, record
@@ -45,31 +49,16 @@ class RevenueStream:
         self, raw: DataFrame, targets: DataFrame, progress: str, every: str | None = None
     ) -> StreamingQuery:
         """Follow a stream of raw sales against static targets."""
-        price, quantity = nan_to_null("valor_unitario"), F.col("quantidade")
-        sums = (
-            _prepared(raw)
-            .groupBy(*STATE_MONTH, "produto", "flag_outlier_qtd")
-            .agg(
-                money_sum(price).alias("price_total"),
-                F.count(price).alias("n_prices"),
-                money_sum(quantity * price).alias("priced_revenue"),
-                F.sum(F.when(price.isNull(), quantity)).alias("unpriced_units"),
-            )
-        )
-        return start(sums, lambda state, _: self._publish(state, targets), progress, every, "complete")
+        sums = sum_unpriced(_prepared(raw), *STATE_MONTH)
+        return start(sums, partial(self._publish, targets), progress, every, "complete")
 
     def result(self) -> DataFrame:
         """The table as of the last batch."""
         return self._table.read_or_empty()
 
-    def _publish(self, sums: DataFrame, targets: DataFrame) -> None:
-        product = Window.partitionBy("produto")
-        mean = ratio(money_sum("price_total", product), F.sum("n_prices").over(product))
-        filled = F.when(F.col("produto").isNotNull(), F.col("unpriced_units") * F.col("mean_price"))
-        valued = sums.withColumn("mean_price", mean)
-        valued = valued.withColumn("receita", add_present(F.col("priced_revenue"), filled))
+    def _publish(self, targets: DataFrame, sums: DataFrame, batch_id: int) -> None:
         self._table.replace(
-            monthly_revenue(valued, "estado")
+            monthly_revenue(price_sums(sums), "estado")
             .join(state_month_targets(targets), STATE_MONTH, "left")
             .withColumn("ano_mes", month_label("ano", "mes"))
             .withColumn("atingimento", ratio("receita", "meta"))
@@ -134,7 +123,8 @@ class CustomerOrdersStream:
     def result(self) -> DataFrame:
         """The customers as of the last batch."""
         single = (F.col("n_orders") == 1).alias("single_order")
-        return self._customers.read().select("id_cliente", "n_orders", single, "first_day", "last_day")
+        customers = self._customers.read()
+        return customers.select("id_cliente", "n_orders", single, "first_day", "last_day")
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
         days = {"first_day": F.min("first_day"), "last_day": F.max("last_day")}
