@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook.expected import with_shared_inputs
 from tillbook.sources.schemas import RAW_TABLES
 
 
@@ -21,6 +22,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def exact_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the prepared inputs of ``shared.sql``."""
+    table = run_sql(with_shared_inputs(statement), data_dir)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

@@ -4,15 +4,19 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_shared_inputs(statement: str) -> str:
+    """Put the common table expressions of ``shared.sql`` in front of a statement."""
+    shared = (files("tillbook") / "shared.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def expected_sql(query: Callable) -> str | None:
     """The statement ``sql/<name of the query>.sql`` beside the query's module, if there is one.
 
-    It reads the raw tables under their own names; the common table expressions of
-    ``shared.sql`` are put in front of it.
+    It reads the raw tables under their own names.
     """
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     if not statement.is_file():
         return None
-    shared = (files("tillbook") / "shared.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return with_shared_inputs(statement.read_text(encoding="utf-8"))

@@ -37,7 +37,7 @@ def scan_groups(
     ranged = frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     # The cuts come from a sample, so both uses below must read one written copy.
     sliced = materialize(ranged, "slices").withColumn("_group", F.struct(*by or [F.lit(0)]))
-    carried = _carried_state(sliced, order, running, total, previous, following)
+    carried = _carried_state(sliced, by, order, running, total, previous, following)
 
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -65,6 +65,7 @@ def scan_groups(
 
 def _carried_state(
     sliced: DataFrame,
+    by: Sequence[str],
     order: Sequence[str],
     running: Mapping[str, str],
     total: Mapping[str, str],
@@ -72,12 +73,13 @@ def _carried_state(
     following: Mapping[str, str],
 ) -> DataFrame:
     """What each piece of a cut group needs from its other pieces: two rows a slice at most."""
-    # Only the last group of a slice can go on in the next one.
-    last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
+    if by:
+        # Only the last group of a slice can go on in the next one.
+        last_groups = sliced.groupBy("_slice").agg(F.max("_group").alias("_group"))
+        sliced = sliced.join(F.broadcast(last_groups.drop("_slice")), "_group", "left_semi")
     place = F.struct(*order)
     pieces = (
-        sliced.join(F.broadcast(last_groups), "_group", "left_semi")
-        .groupBy("_group", "_slice")
+        sliced.groupBy("_group", "_slice")
         .agg(
             F.count("*").alias("_rows"),
             *(money_sum(source).alias(name) for name, source in {**running, **total}.items()),

@@ -2,7 +2,9 @@ WITH cells AS (
     FROM (SELECT COLUMNS(* EXCLUDE (sold_at, city))::TEXT FROM typed_sales)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
-SELECT column_name, sum(n)::BIGINT AS n_rows,
+SELECT column_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS n_missing, count(cell) AS n_distinct,
     coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
-FROM (SELECT column_name, cell, count(*) AS n FROM cells GROUP BY ALL) GROUP BY ALL
+FROM (SELECT column_name FROM (DESCRIBE raw_sales))
+LEFT JOIN (SELECT column_name, cell, count(*) AS n FROM cells GROUP BY ALL) USING (column_name)
+GROUP BY ALL

@@ -1,9 +1,9 @@
 """Cutting very large CSV files into headed pieces that can be parsed in parallel.
 
 Spark gives a file whose quoted fields may hold line breaks to a single task, because a task that
-starts in the middle cannot know whether it is inside quotes. Most lines that have a quote settle
-this on their own, though: they end outside quotes wherever they began. So the files are read as
-plain lines, block by block, and cut before each block whose start is certain to be that of a row.
+starts in the middle cannot know whether it is inside quotes. Here the files are read as plain
+lines, block by block. Each block reports what it does to the quoting, and following those few
+reports in order tells exactly which blocks start at the start of a row. The cuts are made there.
 """
 
 from collections.abc import Sequence
@@ -40,7 +40,7 @@ def cut_into_pieces(spark: SparkSession, paths: Sequence[str], root: str | None
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
-        _may_end_in_quotes(F.col("value")).alias("_in_quotes"),
+        *_quoting(F.col("value")),
     )
     # Blocks and line numbers depend on the size of the cluster, so they are fixed in writing.
     lines = materialize(numbered, "lines")
@@ -67,32 +67,53 @@ def file_order(path: str = "_file") -> list[Column]:
     return [F.length(path), F.col(path)]
 
 
-def _may_end_in_quotes(line: Column) -> Column:
-    """False if the line surely ends outside quotes, null if it ends as it began, else true."""
-    from_outside = line.rlike(_ENDS_IN_QUOTES)
-    from_inside = F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    return F.when(line.contains('"'), F.when(from_outside, True).when(~from_inside, False))
+def _quoting(line: Column) -> list[Column]:
+    """Whether the line ends in quotes if it starts outside them, and if it starts inside."""
+    has_quote = line.contains('"')
+    return [
+        (has_quote & line.rlike(_ENDS_IN_QUOTES)).alias("_from_outside"),
+        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("_from_inside"),
+    ]
+
+
+def _block_effects(lines: DataFrame) -> DataFrame:
+    """What each block with quotes does to the state, which is odd inside quotes and even outside.
+
+    A line keeps the state, flips it, or settles it whatever it was. ``flips`` counts the second
+    kind. ``settled`` is the state after the last of the third kind, less the flips before it.
+    """
+    flip = F.expr("int(_from_outside AND NOT _from_inside)")
+    state = F.expr("if(_from_outside = _from_inside, int(_from_outside), NULL)")
+    so_far = Window.partitionBy("_file", "_block").orderBy("_line")
+    return (
+        lines.where("_from_outside OR NOT _from_inside")
+        .withColumn("settled", state - F.sum(flip).over(so_far))
+        .groupBy("_file", "_block")
+        .agg(
+            F.sum(flip).alias("flips"),
+            F.expr("max_by(settled, _line) FILTER (WHERE settled IS NOT NULL) AS settled"),
+        )
+    )
 
 
 def _assign_pieces(lines: DataFrame) -> DataFrame:
-    """One row per block, with its piece; a block that may start in quotes joins the one before."""
+    """One row per block, with its piece; a block that starts in quotes joins the one before."""
     of_file = Window.partitionBy("_file")
     earlier = of_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_piece = ~F.last("_in_quotes", ignorenulls=True).over(earlier).eqNullSafe(True)
-    piece = F.count_if("_starts").over(Window.orderBy(*file_order(), "_block")) - 1
+    last_settled = F.last(F.col("settled") - F.col("flips_before"), ignorenulls=True).over(earlier)
+    piece = F.count_if("starts_row").over(Window.orderBy(*file_order(), "_block")) - 1
     return (
         lines.groupBy("_file", "_block")
-        .agg(
-            F.expr("max_by(_in_quotes, _line) FILTER (WHERE _in_quotes IS NOT NULL) AS _in_quotes"),
-            F.expr("min(_line) FILTER (WHERE value NOT IN ('', '\\r')) AS _first_line"),
-        )
-        .withColumn("_starts", starts_piece)
+        .agg(F.min(F.when(~F.col("value").isin("", "\r"), F.col("_line"))).alias("first_line"))
+        .join(_block_effects(lines), ["_file", "_block"], "left")
+        .withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
+        .withColumn("starts_row", (F.zeroifnull(last_settled) + F.col("flips_before")) % 2 == 0)
         .withColumn("_piece", piece.cast("int"))
         .select(
             "_file",
             "_block",
             "_piece",
             F.max("_piece").over(of_file).alias("_last_piece"),
-            F.min_by("_first_line", "_block").over(of_file).alias("_header_line"),
+            F.min_by("first_line", "_block").over(of_file).alias("_header_line"),
         )
     )
