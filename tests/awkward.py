@@ -6,6 +6,7 @@ some dates, amounts and JSON bodies are corrupted on purpose.
 
 import json
 from datetime import date, datetime, timedelta
+from math import nan
 from pathlib import Path
 from random import Random
 
@@ -24,7 +25,7 @@ BAD_DATES = ["2025-02-30", "2025-7-1", "01/07/2025", "2025-07", "2025-07-01 24:0
 TIMES = ["", " 00:00:00", "T02:30:00", " 23:59:59.999"]
 FEEDBACK = [*NEGATIVE_FEEDBACK, "a entrega atrasou muito.", 'Ótimo, "nota dez"\nmas caro', " ", "!"]
 CPFS = ["11122233344", "111.222.333-44", "01234567890", "00000000000", "123", "NA", " 98765432100"]
-AMOUNTS = ["10", "10.0", "0", "-0", "-5", " 7.25 ", "1.5e2", ".50", "3.", "1,5", "inf", "30d", "NaN"]
+AMOUNTS = ["10.0", "0", "-0", "-5", " 7.25 ", "1.5e2", ".50", "3.", "1,5", "inf", "30d", "NaN"]
 FIRST_RUN = date(2026, 11, 20)
 
 
@@ -73,7 +74,7 @@ def _sale(dice: _Dice) -> dict:
     year = dice.choice([2023, 2024, 2024, 2025, 2025, 2026])
     moment = f"{year}-{dice.choice(['01-01', '03-09', '06-29', '06-30', '07-10', '12-31'])}"
     product = dice.pick(PRODUCTS)
-    prices = [float("nan")] if product == "unpriced" else [0.0, 0.1, 0.2, 19.99, 250.0, float("nan")]
+    prices = [nan] if product == "unpriced" else [0.0, 0.1, 0.2, 19.99, 250.0, nan]
     return {
         "id_venda": dice.pick(["big"] * 30 + [f"o{n}" for n in range(300)]),
         "data": dice.pick([moment + time for time in TIMES] * 12 + BAD_DATES),
@@ -84,7 +85,7 @@ def _sale(dice: _Dice) -> dict:
         "produto": product,
         "quantidade": dice.pick([1, 1, 1, 2, 2, 3, 0, -1, 40, 99, 100]),
         "valor_unitario": dice.pick(prices),
-        "custo_unitario": dice.pick([0.0, 0.3, 12.5, float("nan")]),
+        "custo_unitario": dice.pick([0.0, 0.3, 12.5, nan]),
         "categoria_produto": dice.pick(["X", "Y", "x "]),
         "id_parceiro": dice.pick(["p1", "p2", None]),
         "id_cliente": dice.pick(["everyone"] * 100 + [f"c{n}" for n in range(200)]),
@@ -101,7 +102,7 @@ def _target(dice: _Dice) -> dict:
         "ano": dice.pick([2024, 2025, 2026]),
         "mes": dice.pick([1, 2, 3, 6, 7, 12]),
         "estado": dice.pick(state for state in STATES if state != "RJ"),
-        "meta_faturamento_mensal": dice.pick([0.0, 0.3, 500.0, 4000.25, -10.0, float("nan")]),
+        "meta_faturamento_mensal": dice.pick([0.0, 0.3, 500.0, 4000.25, -10.0, nan]),
     }
 
 
@@ -115,7 +116,7 @@ def _payments(dice: _Dice, days: list[date]) -> list[dict]:
             "data_vencimento": dice.pick(
                 ["2025-12-31", "2026-08-01", "2026-10-20", "2026-11-19", "2026-11-31", "20/11/2026"]
             ),
-            "valor_pago": dice.pick(AMOUNTS + ["10"] * 12),
+            "valor_pago": dice.pick(AMOUNTS + ["10"] * 13),
             "observacao": dice.pick([None] * 9 + ['a, "b"\nc ', "N/A"]),
         }
 

@@ -80,15 +80,15 @@ def test_learnt_prices_beat_the_product_mean(spark, medium_dir):
     rows = queries.price_imputation_model(spark, medium_dir).toPandas()
     assert np.isfinite(rows["predicted"]).all() and (rows["predicted"] >= 0).all()
     rows = rows.assign(mean=rows["produto"].map(dict(means))).dropna(subset=["actual", "mean"])
-    model_error, mean_error = ((rows[c] - rows["actual"]).abs().mean() for c in ("predicted", "mean"))
-    assert model_error <= 0.9 * mean_error
+    errors = rows[["predicted", "mean"]].sub(rows["actual"], axis=0).abs().mean()
+    assert errors["predicted"] <= 0.9 * errors["mean"]
 
 
 def test_the_forecast_beats_a_flat_line(spark, large_dir):
     rows = queries.revenue_model_forecast(spark, large_dir).toPandas()
     assert (rows.groupby("estado").size() == 12).all() and (rows["forecast"] >= 0).all()
-    errors = [(rows[column] - rows["actual"]).abs().sum() for column in ("forecast", "baseline")]
-    assert errors[0] < errors[1]
+    errors = rows[["forecast", "baseline"]].sub(rows["actual"], axis=0).abs().sum()
+    assert errors["forecast"] < errors["baseline"]
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
@@ -126,7 +126,11 @@ def test_offers_are_new_and_hit_more_often_than_best_sellers(spark, large_dir):
 
 def test_offers_run_out_only_with_the_catalogue(spark):
     bought = {"all": "abcd", "most": "abc", "one": "a"}
-    rows = [{"id_cliente": c, "produto": p, "data": "2025-01-01"} for c in bought for p in bought[c]]
+    rows = [
+        {"id_cliente": customer, "produto": product, "data": "2025-01-01"}
+        for customer, products in bought.items()
+        for product in products
+    ]
     offers = recommend(parse_dates(flag_quantities(raw(spark, "raw_sales", rows))))
     assert ordered(offers, "id_cliente", "produto") == [("most", "d"), *(("one", p) for p in "bcd")]
 

@@ -37,7 +37,8 @@ def test_replacements_match_whole_values_and_are_not_chained(spark):
 @pytest.mark.usefixtures("either_join")
 def test_gaps_take_the_mean_of_a_known_group(spark):
     known = [("a", 1.0), ("a", 4.0), (None, 9.0)]
-    prices = frame(spark, "item string, price double", [*known, *((k, None) for k in ("a", "b", None))])
+    gaps = [("a", None), ("b", None), (None, None)]
+    prices = frame(spark, "item string, price double", known + gaps)
     filled = impute_group_mean(prices, "price", "item")
     assert ordered(filled) == in_order([*known, ("a", 2.5), ("b", None), (None, None)])
 

@@ -13,6 +13,7 @@ from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import COLLECTIONS_TABLE, PaymentsJob, describe_failure
 from tillbook.jobs.sales import SalesStore, load_sales, load_targets, run_sales
 from tillbook.jobs.users import UserStore, run_users
+from tillbook.jobs.views import register_views
 from tillbook.models.saved import MODELS
 from tillbook.operators.validation import RejectedInput
 from tillbook.plans.payments.files import OK
@@ -155,7 +156,13 @@ def query(spark: SparkSession, options: Options) -> None:
     if options.out:
         refresh_table(result, f"{options.out}/{options.name}")
     else:
-        result.show(truncate=False)
+        result.show(options.rows, truncate=False)
+
+
+def sql(spark: SparkSession, options: Options) -> None:
+    """Print the first rows of a Spark SQL statement over the stored tables."""
+    register_views(spark, options.out)
+    spark.sql(options.statement).show(options.rows, truncate=False)
 
 
 def _pages(spark: SparkSession, options: Options) -> DataFrame:
@@ -252,6 +259,10 @@ def build_parser() -> argparse.ArgumentParser:
     asking = command(query, "data")
     asking.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     asking.add_argument("--out", help="store the result as a table in this folder")
+    stating = command(sql, "out")
+    stating.add_argument("statement", help='such as "SELECT count(*) FROM vendas"')
+    for printing in (asking, stating):
+        printing.add_argument("--rows", type=int, default=50, help="how many rows to print")
     return parser
 
 

@@ -16,7 +16,9 @@ MISSING_MARKERS = ("", "NA", "N/A", "null", "None", "NaN")
 def marker_to_null(text: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """Null where the whole text is a missing-value marker; padded markers stay text."""
     text = as_column(text)
-    return F.when(~text.isin(*markers), text)
+    # Most values are settled by their length, which is far cheaper than the comparisons.
+    longest = max((len(marker.encode()) for marker in markers), default=-1)
+    return F.when((F.octet_length(text) > longest) | ~text.isin(*markers), text)
 
 
 def digits(text: ColumnOrName) -> Column:

@@ -147,7 +147,7 @@ class PaymentsJob:
         if self.database:
             append_days_once(rows, self.database, PAYMENT_COLUMNS)
         else:
-            self._collections.replace_partitions(rows)
+            collections_table(self.spark, self.out).replace_partitions(rows)
 
     def archive_raw(self, rows: DataFrame) -> None:
         """Keep rows exactly as they were delivered."""
@@ -155,7 +155,7 @@ class PaymentsJob:
 
     def collections(self) -> DataFrame:
         """The Parquet collections table, with the run date that brought each row."""
-        return self._collections.read_or_empty()
+        return collections_table(self.spark, self.out).read_or_empty()
 
     def archive(self, extras: Sequence[str] = ()) -> DataFrame:
         """The archived rows, with the named extra columns taken out of the map ``extra``."""
@@ -212,11 +212,6 @@ class PaymentsJob:
         self._runs.replace_partitions(local_frame(self.spark, runs, _RUNS))
         return runs
 
-    @property
-    def _collections(self) -> Table:
-        schema = extended(PAYMENTS, run_date=DATE)
-        return Table(self.spark, f"{self.out}/{COLLECTIONS_TABLE}", schema, _BY_DAY)
-
     @property
     def _archive(self) -> Table:
         return Table(self.spark, f"{self.out}/archive", _ARCHIVE, _BY_DAY)
@@ -226,6 +221,11 @@ class PaymentsJob:
         return Table(self.spark, f"{self.out}/runs", _RUNS, _BY_DAY)
 
 
+def collections_table(spark: SparkSession, out: str) -> Table:
+    """The Parquet collections table under an output folder."""
+    return Table(spark, f"{out}/{COLLECTIONS_TABLE}", extended(PAYMENTS, run_date=DATE), _BY_DAY)
+
+
 def describe_failure(run: Row) -> str:
     """Why the day of a row of ``runs`` was not processed."""
     fault = "is empty" if run.outcome == EMPTY else f"lacks the columns {run.missing}"

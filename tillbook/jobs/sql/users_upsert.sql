@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT * FROM user_records WHERE id IS NOT NULL AND firstName IS NOT NULL AND lastName IS NOT NULL
+    SELECT * FROM user_records
+    WHERE id IS NOT NULL AND firstName IS NOT NULL AND lastName IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY id ORDER BY fetched_at DESC, page_id DESC, position DESC
     ) = 1

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SETTINGS = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 40, "tol": 1e-5}
+_SETTINGS = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 40}
 _HASH_SLOTS = 2**14
 
 
@@ -24,12 +24,13 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, pat
     coarse features the solver passes over thousands of rows instead of billions.
     """
     merged = examples.groupBy(*features, F.col(label).cast("double").alias("label"))
-    _fit(LogisticRegression(**_SETTINGS), merged.agg(F.count("*").alias("weight")), features, path)
+    weighted = merged.agg(F.count("*").alias("weight"))
+    _fit(LogisticRegression(tol=1e-3, **_SETTINGS), weighted, features, path)
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str], path: str) -> None:
     """Fit a least-squares regression to examples with a ``label`` and a ``weight``, and save it."""
-    _fit(LinearRegression(solver="l-bfgs", **_SETTINGS), examples, features, path)
+    _fit(LinearRegression(solver="l-bfgs", tol=1e-5, **_SETTINGS), examples, features, path)
 
 
 def with_probability(rows: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH RECURSIVE paid AS (
         CASE WHEN length(cpf) = 11 AND cpf <> repeat(cpf[1], 11) THEN cpf END AS payer
     FROM parsed_payments WHERE id_contrato IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.id_contrato AS a, b.id_contrato AS b FROM paid AS a JOIN paid AS b USING (payer)
+    SELECT DISTINCT a.id_contrato AS a, b.id_contrato AS b
+    FROM paid AS a JOIN paid AS b USING (payer)
 ), reached(id_contrato, origin) AS (
     SELECT id_contrato, id_contrato FROM paid
     UNION

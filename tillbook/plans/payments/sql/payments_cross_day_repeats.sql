@@ -1,5 +1,6 @@
 SELECT later.row_id, later.run_date, original.row_id AS original_row_id,
-    original.run_date AS original_run_date, later.valor_pago <> original.valor_pago AS amount_changed
+    original.run_date AS original_run_date,
+        later.valor_pago <> original.valor_pago AS amount_changed
 FROM valid_payments AS later
 JOIN (
     SELECT * FROM valid_payments QUALIFY row_number() OVER (

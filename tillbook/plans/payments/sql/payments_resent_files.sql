@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run_date, count(*) AS n_rows,
+    SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS previous_run_date,
+        count(*) AS n_rows,
         lag(count(*)) OVER (ORDER BY run_date) AS previous_rows
     FROM raw_payments GROUP BY run_date
 ), lines AS (

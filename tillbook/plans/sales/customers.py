@@ -14,6 +14,7 @@ from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ordered import scan_groups
 from tillbook.plans.sales.prepare import deliveries, is_complaint, kept, online, revenue_by
 from tillbook.plans.sales.reports import delivery_counts, has_single_order
+from tillbook.storage import materialize
 
 # The answers that the till records for "is this a first purchase?".
 FIRST_PURCHASE, LATER_PURCHASE = "Sim", "Não"
@@ -58,14 +59,12 @@ def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
 
 def partner_delivery_scorecard(sales: DataFrame) -> DataFrame:
     """Each partner's delivery statuses and complaint rates, beside the shares of all deliveries."""
-    delivered = deliveries(sales)
-    overall = delivery_counts(delivered).select(
-        "status_entrega",
-        ratio("pedidos", F.sum("pedidos").over(Window.partitionBy())).alias("overall_share"),
-    )
+    counts = materialize(delivery_counts(deliveries(sales), "id_parceiro"), "deliveries")
+    share = ratio(F.sum("pedidos"), F.sum(F.sum("pedidos")).over(Window.partitionBy()))
+    overall = counts.groupBy("status_entrega").agg(share.alias("overall_share"))
     of_partner = F.sum("pedidos").over(Window.partitionBy("id_parceiro"))
     return (
-        delivery_counts(delivered.where(F.col("id_parceiro").isNotNull()), "id_parceiro")
+        counts.where(F.col("id_parceiro").isNotNull())
         .join(broadcast_if_small(overall), "status_entrega")
         .select(
             "id_parceiro",

@@ -1,7 +1,8 @@
 WITH baskets AS (
     SELECT *, count(*) OVER (PARTITION BY produto) AS n
     FROM (
-        SELECT DISTINCT id_venda, produto FROM kept WHERE id_venda IS NOT NULL AND produto IS NOT NULL
+        SELECT DISTINCT id_venda, produto FROM kept
+        WHERE id_venda IS NOT NULL AND produto IS NOT NULL
     )
 )
 SELECT a.produto AS produto_a, b.produto AS produto_b, count(*) AS n_both, a.n AS n_a, b.n AS n_b,

@@ -6,6 +6,7 @@ SELECT ano_mes AS periodo, earned AS receita_realizada,
 FROM months
 UNION ALL
 SELECT strftime(make_date(2026, mes, 1), '%Y-%m'), NULL, round((avg(earned) * (
-    SELECT fsum(earned) FILTER (ano = 2025) / nullif(fsum(earned) FILTER (ano = 2024), 0) FROM months
+    SELECT fsum(earned) FILTER (ano = 2025) / nullif(fsum(earned) FILTER (ano = 2024), 0)
+    FROM months
 ))::DECIMAL(28, 7), 2)::DOUBLE
 FROM months WHERE ano BETWEEN 2024 AND 2025 AND mes >= 7 GROUP BY mes

@@ -1,5 +1,6 @@
 SELECT categoria_produto, fsum(earlier) AS base_revenue,
-    fsum(if(comparable, (later_units - earlier_units) * earlier / earlier_units, 0)) AS volume_effect,
+    fsum(if(comparable, (later_units - earlier_units) * earlier / earlier_units, 0))
+        AS volume_effect,
     fsum(if(comparable, (later / later_units - earlier / earlier_units) * later_units, 0))
         AS price_effect,
     fsum(if(comparable, 0, later - earlier)) AS range_effect, fsum(later) AS current_revenue

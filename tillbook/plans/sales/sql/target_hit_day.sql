@@ -1,7 +1,8 @@
 WITH days AS (
     SELECT *, fsum(earned) OVER (PARTITION BY ano, mes, estado ORDER BY day) AS so_far
     FROM (
-        SELECT ano, mes, estado, sold_at::DATE AS day, fsum(revenue) AS earned FROM kept GROUP BY ALL
+        SELECT ano, mes, estado, sold_at::DATE AS day, fsum(revenue) AS earned
+        FROM kept GROUP BY ALL
     )
 )
 SELECT ano, mes, estado, meta, fsum(earned) AS receita,
