@@ -28,6 +28,26 @@ CPFS = ["11122233344", "111.222.333-44", "01234567890", "00000000000", "123", "N
 AMOUNTS = ["10.0", "0", "-0", "-5", " 7.25 ", "1.5e2", ".50", "3.", "1,5", "inf", "30d", "NaN"]
 FIRST_RUN = date(2026, 11, 20)
 
+ODD_TEXTS = ["", " ", '"', "\\", "a\rb", "a\r\nb", "\n", "#x", "a\x00b", "x" * 3000]
+FAR_DATES = ["0000-01-01", "0001-01-08", "1582-10-10", "9999-12-31", "1899-12-30T01:02:03.1234567"]
+# Values at the edge of what a column can hold; each goes into two rows.
+EXTREMES = {
+    "raw_sales": {
+        "data": [*FAR_DATES, "2025-07-01 10:60:00", "2025-07-01 10:00:60"],
+        "quantidade": [2**31 - 1, -1000],
+        "valor_unitario": [-3.5, 1e-7, 123456.789, -0.0],
+        **dict.fromkeys(["id_venda", "produto", "id_cliente", "estado", "cidade"], ODD_TEXTS),
+    },
+    "raw_targets": {"ano": [2**31 - 1, -1], "mes": [0, 13, 103, 2**31 - 1]},
+    "raw_payments": {
+        "data_pagamento": [*FAR_DATES, "\t2026-11-01"],
+        "data_vencimento": FAR_DATES,
+        "valor_pago": ["1e9", "1e-9", "1e400", "1e", "\t1", "\u0661"],
+        **dict.fromkeys(["cpf_cliente", "id_contrato", "observacao"], ODD_TEXTS),
+    },
+    "user_docs": {"age": [2**31 - 1, -1]},
+}
+
 
 class _Dice(Random):
     def pick(self, values):
@@ -41,7 +61,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     sales = [_sale(dice) for _ in range(900)]
     copies = [row | {"exportado_em": _export_time(dice)} for row in dice.choices(sales, k=90)]
     days = [FIRST_RUN + timedelta(days=n) for n in range(18) if n != 4]
-    return {
+    rows = {
         "raw_sales": sales + copies,
         "raw_targets": [_target(dice) for _ in range(150)],
         "raw_payments": _payments(dice, days[1:]),
@@ -49,6 +69,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "user_docs": [_user(dice, id) for id in dice.sample(range(-5, 400), 120)],
         "user_pages": _pages(dice),
     }
+    for table, columns in EXTREMES.items():
+        first_half = rows[table][: len(rows[table]) // 2]
+        for column, values in columns.items():
+            for row, value in zip(dice.sample(first_half, 2 * len(values)), 2 * values):
+                row[column] = value
+    return rows
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:

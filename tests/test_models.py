@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -16,6 +17,7 @@ from tillbook.models import queries
 from tillbook.models.feedback import discover_complaints
 from tillbook.models.recommendations import recommend
 from tillbook.plans.sales.prepare import flag_quantities, parse_dates
+from tillbook.session import run_together
 from tillbook.sources.tables import read_raw
 
 
@@ -62,10 +64,11 @@ CLASSIFIERS = [
 def test_a_classifier_predicts_without_seeing_the_answer(
     spark, medium_dir, tmp_path, model, label, least_area, change
 ):
-    scored = model(spark, medium_dir).toPandas()
+    folders = medium_dir, with_other_future(spark, medium_dir, tmp_path, *change)
+    runs = run_together(spark, [partial(model, spark, folder) for folder in folders])
+    scored, again = (run.toPandas() for run in runs)
     assert area_under_curve(scored, label) >= least_area
 
-    again = model(spark, with_other_future(spark, medium_dir, tmp_path, *change)).toPandas()
     both = scored.merge(again, on=scored.columns[0], validate="one_to_one")
     assert both[f"{label}_x"].sum() > both[f"{label}_y"].sum()
     assert np.allclose(both["probability_x"], both["probability_y"], atol=1e-6)

@@ -24,6 +24,7 @@ from tillbook.plans.users.extractions import (
     RECENCY,
     REQUIRED_FIELDS,
     judge_extractions,
+    supplying_extractions,
     unpack_pages,
 )
 from tillbook.plans.users.flatten import TABLE_SCHEMAS, UserTables, split_records
@@ -91,7 +92,7 @@ class UserStore:
             unpacked = materialize(unpack_pages(pages), "records")
             verdicts = materialize(judge_extractions(unpacked), "verdicts")
             self._report_refusals(verdicts.where(F.col("refusal").isNotNull()), strict)
-            supplying = broadcast_if_small(verdicts.where("supplies").select(*EXTRACTION))
+            supplying = broadcast_if_small(supplying_extractions(verdicts))
             records = unpacked.where(F.col("position").isNotNull())
             records = records.join(supplying, list(EXTRACTION), "left_semi")
             require_constraints(split_records(records).constraints())

@@ -21,7 +21,7 @@ def scan_groups(
     frame: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    number: str,
+    number: str = "number",
     running: Mapping[str, str] = _NONE,
     total: Mapping[str, str] = _NONE,
     previous: Mapping[str, str] = _NONE,

@@ -3,8 +3,8 @@ WITH days AS (
     FROM payment_files
 ), checked AS (
     SELECT run_date, coalesce(n, 0) AS n_rows, received_at, [
-        name
-        FOR name IN ['cpf_cliente', 'data_pagamento', 'data_vencimento', 'id_contrato', 'valor_pago']
+        name FOR name
+        IN ['cpf_cliente', 'data_pagamento', 'data_vencimento', 'id_contrato', 'valor_pago']
         IF NOT coalesce(list_contains(header, name), false)
     ] AS lacking
     FROM days LEFT JOIN payment_files USING (run_date)

@@ -125,8 +125,8 @@ def state_ranking_12m(
     recent = recent.where(F.col("data") >= start_of(sales_from))
     if sales_before is not None:
         recent = recent.where(F.col("data") < start_of(sales_before))
-    first, last = (year * 100 + month for year, month in target_months)
-    in_range = (F.col("ano").cast("long") * 100 + F.col("mes")).between(first, last)
+    first, last = (F.lit(list(month)) for month in target_months)
+    in_range = F.array("ano", "mes").between(first, last) & F.col("mes").isNotNull()
     return state_ranking(recent, targets.where(in_range), n)
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.ordered import scan_groups
 from tillbook.sources.paged_api import EXTRACTION
 from tillbook.sources.pages import page_records, parse_pages
 from tillbook.sources.schemas import USER
@@ -61,18 +62,28 @@ def judge_extractions(unpacked: DataFrame) -> DataFrame:
     """Each extraction with the ``refusal`` that lists what is wrong with it, or null.
 
     Besides passing :func:`check_extractions` it must hold as many records as each of its pages
-    announced. ``supplies`` marks the latest accepted extraction of each source.
+    announced.
     """
     faults = [F.when(F.col(name) > 0, name.removeprefix("n_")) for name in _VIOLATIONS]
     faults.append(F.when(~F.col("complete"), "count_differs_from_total"))
-    accepted = F.when(F.col("refusal").isNull(), F.col("extraction_id"))
-    latest = F.max(accepted).over(Window.partitionBy("source_id"))
-    return (
-        _count(unpacked)
-        .select(*EXTRACTION, "n_records", F.concat_ws(",", *faults).alias("refusal"))
-        .withColumn("refusal", F.nullif("refusal", F.lit("")))
-        .withColumn("supplies", F.col("extraction_id").eqNullSafe(latest))
-    )
+    refusal = F.nullif(F.concat_ws(",", *faults), F.lit(""))
+    return _count(unpacked).select(*EXTRACTION, "n_records", refusal.alias("refusal"))
+
+
+def _sound(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("refusal").isNull()).select(*EXTRACTION)
+
+
+def supplying_extractions(verdicts: DataFrame) -> DataFrame:
+    """The latest extraction of each source that :func:`judge_extractions` does not refuse."""
+    return _sound(verdicts).groupBy("source_id").agg(F.max("extraction_id").alias("extraction_id"))
+
+
+def preview_load(unpacked: DataFrame) -> DataFrame:
+    """The verdict on each extraction, and whether it ``supplies`` the users of its source."""
+    verdicts = materialize(judge_extractions(unpacked), "verdicts")
+    chosen = supplying_extractions(verdicts).withColumn("supplies", F.lit(True))
+    return verdicts.join(chosen, list(EXTRACTION), "left").fillna({"supplies": False})
 
 
 def directory_turnover(unpacked: DataFrame) -> DataFrame:
@@ -81,12 +92,10 @@ def directory_turnover(unpacked: DataFrame) -> DataFrame:
     A load replaces a source's users, so this shows beforehand how many it would drop.
     """
     unpacked = materialize(unpacked, "records")
-    in_order = Window.partitionBy("source_id").orderBy("extraction_id")
-    this = F.col("extraction_id")
+    sound, this = _sound(judge_extractions(unpacked)), F.col("extraction_id")
     steps = (
-        judge_extractions(unpacked)
-        .where(F.col("refusal").isNull())
-        .select("source_id", F.lag(this).over(in_order).alias("earlier"), this.alias("later"))
+        scan_groups(sound, ["source_id"], ["extraction_id"], previous={"earlier": "extraction_id"})
+        .select("source_id", "earlier", this.alias("later"))
         .dropna()
         .withColumn("extraction_id", F.explode(F.array("earlier", "later")))
     )

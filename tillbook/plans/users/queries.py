@@ -19,7 +19,7 @@ def user_constraints_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_extraction_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which extraction a load would take from each source, and why it would refuse others."""
-    return extractions.judge_extractions(_unpacked(spark, data_dir))
+    return extractions.preview_load(_unpacked(spark, data_dir))
 
 
 def user_directory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ WITH typed_sales AS (
         if(isnan(custo_unitario), NULL, custo_unitario) AS custo_unitario
     ),
     CASE WHEN regexp_full_match(data, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)?')
-        THEN try_cast(left(data, 19) AS TIMESTAMP) END AS sold_at,
+        AND data >= '0001' THEN try_cast(left(data, 19) AS TIMESTAMP) END AS sold_at,
     CASE
         WHEN cidade IN ('Belo Horisonte', 'BH') THEN 'Belo Horizonte'
         WHEN cidade IN ('Brasilia') THEN 'Brasília'
@@ -50,13 +50,14 @@ parsed_payments AS (
     SELECT * REPLACE (
         CASE WHEN regexp_full_match(
             data_pagamento, ' *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?)? *'
-        ) THEN try_cast(trim(data_pagamento) AS TIMESTAMP) END AS data_pagamento,
+        ) AND trim(data_pagamento) >= '0001'
+            THEN try_cast(trim(data_pagamento) AS TIMESTAMP) END AS data_pagamento,
         CASE WHEN regexp_full_match(valor_pago, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             AND isfinite(try_cast(valor_pago AS DOUBLE))
             THEN try_cast(valor_pago AS DOUBLE) END AS valor_pago
     ),
     regexp_replace(cpf_cliente, '[^0-9]', '', 'g') AS cpf,
-    CASE WHEN regexp_full_match(data_vencimento, '\d{4}-\d\d-\d\d')
+    CASE WHEN regexp_full_match(data_vencimento, '\d{4}-\d\d-\d\d') AND data_vencimento >= '0001'
         THEN try_cast(data_vencimento AS DATE) END AS due
     FROM unmarked_payments
 ),
