@@ -40,6 +40,7 @@ def cut_into_pieces(spark: SparkSession, paths: Sequence[str], root: str | None
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_line"),
+        F.col("value").isin("", "\r").alias("_blank"),
         *_quoting(F.col("value")),
     )
     # Blocks and line numbers depend on the size of the cluster, so they are fixed in writing.
@@ -104,7 +105,7 @@ def _assign_pieces(lines: DataFrame) -> DataFrame:
     piece = F.count_if("starts_row").over(Window.orderBy(*file_order(), "_block")) - 1
     return (
         lines.groupBy("_file", "_block")
-        .agg(F.min(F.when(~F.col("value").isin("", "\r"), F.col("_line"))).alias("first_line"))
+        .agg(F.min(F.when(~F.col("_blank"), F.col("_line"))).alias("first_line"))
         .join(_block_effects(lines), ["_file", "_block"], "left")
         .withColumn("flips_before", F.zeroifnull(F.sum("flips").over(earlier)))
         .withColumn("starts_row", (F.zeroifnull(last_settled) + F.col("flips_before")) % 2 == 0)
