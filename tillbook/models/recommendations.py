@@ -7,12 +7,11 @@ are never paired. Each customer is then offered the likeliest products of their
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.operators.ranking import top_per_group
 from tillbook.plans.sales.prepare import kept
 from tillbook.storage import materialize
 
@@ -31,19 +30,17 @@ def recommend(sales: DataFrame, n: int = 5, tastes: int = 32, passes: int = 3) -
     customers = materialize(_purchases(sales), "purchases")
     slots, model = _learn(customers, tastes, passes)
     customers = materialize(_with_tastes(customers, slots, model).drop("slots"), "tastes")
-    ranking = broadcast_if_small(_rank_products(customers, tastes))
+    rankings = broadcast_if_small(_rank_products(customers, tastes))
 
     # Someone with k products has at least n new ones among the first k + n of any ranking.
-    places = customers.select(
-        "id_cliente",
-        (F.array_position("tastes", F.array_max("tastes")) - 1).cast("int").alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.size("products") + n)).alias("rank"),
+    enough = F.slice("ranked", 1, F.size("products") + n)
+    offers = F.slice(F.array_except(enough, "products"), 1, n)
+    return (
+        customers.withColumn("taste", F.array_position("tastes", F.array_max("tastes")) - 1)
+        .join(rankings, "taste")
+        .select("id_cliente", F.posexplode(offers).alias("position", "produto"))
+        .withColumn("position", F.col("position") + 1)
     )
-    bought = customers.select("id_cliente", F.explode("products").alias("produto"))
-    offers = places.join(ranking, ["taste", "rank"])
-    new = offers.join(bought.hint("merge"), ["id_cliente", "produto"], "left_anti")
-    best = top_per_group(new, ["id_cliente"], ["rank"], n, "position")
-    return best.select("id_cliente", "position", "produto")
 
 
 def _purchases(sales: DataFrame) -> DataFrame:
@@ -109,9 +106,10 @@ def _buyers(customers: DataFrame, items: str, tastes: int) -> DataFrame:
 
 def _rank_products(customers: DataFrame, tastes: int) -> DataFrame:
     """The whole catalogue, ranked for each taste."""
-    by_buyers = Window.partitionBy("taste").orderBy(F.round("buyers", 6).desc(), "produto")
+    place = F.struct(-F.round("buyers", 6), "item")
     return (
         _buyers(customers, "products", tastes)
-        .select(F.col("item").alias("produto"), F.posexplode("buyers").alias("taste", "buyers"))
-        .select("taste", F.row_number().over(by_buyers).alias("rank"), "produto")
+        .select("item", F.posexplode("buyers").alias("taste", "buyers"))
+        .groupBy("taste")
+        .agg(F.sort_array(F.collect_list(place))["item"].alias("ranked"))
     )

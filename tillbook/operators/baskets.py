@@ -1,12 +1,15 @@
 """Exact counts of items that occur together in baskets."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import all_present
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.storage import materialize
 
-TILE_SIZE = 256
+TILE_SIZE = 64
+# Each basket that is not expanded takes one bit of a long.
+_MOST_UNEXPANDED = 63
 
 
 def frequent_pairs(
@@ -14,49 +17,55 @@ def frequent_pairs(
 ) -> DataFrame:
     """Pairs of items that share at least ``min_support`` baskets, with counts and lift.
 
-    Returns ``item_a < item_b``, ``n_both``, ``n_a``, ``n_b`` and ``lift``. No basket is capped or
-    skipped, yet large ones stay affordable:
+    Returns ``item_a < item_b``, ``n_both``, ``n_a``, ``n_b`` and ``lift``. A basket is reduced to
+    its distinct items, so it is never larger than the catalogue. Pairs are summed in the task in
+    which they arise. No basket is capped or skipped, yet large ones stay affordable:
 
-    - An item in too few baskets is in no frequent pair, so it is never paired.
     - The ``min_support - 1`` largest baskets cannot make a pair frequent on their own. They are
       not expanded; their share of a count is looked up for the pairs found elsewhere.
-    - Any other large basket is cut into tiles that different tasks expand.
+    - Any other large basket loses the items that are too rare to be in a frequent pair, and is
+      cut into tiles that different tasks expand.
     """
-    members = frame.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
-    # After the distinct, a basket has at most one row for each item of the catalogue.
-    in_basket = Window.partitionBy("basket")
-    members = materialize(
-        members.distinct().withColumn("size", F.count("*").over(in_basket)), "baskets"
+    baskets = materialize(
+        frame.where(all_present(basket, item))
+        .groupBy(F.col(basket).alias("basket"))
+        .agg(F.sort_array(F.collect_set(item)).alias("items"))
+        .withColumn("size", F.size("items")),
+        "baskets",
     )
-    rows_by_size = members.groupBy("size").count()
-    n_baskets = rows_by_size.select(F.sum(F.col("count") / F.col("size"))).scalar()
-
-    shared = members.where(F.col("size") > 1)
-    largest = shared.select("size", "basket").distinct().orderBy(F.desc("size"), "basket")
-    is_largest = F.col("basket").isin([row.basket for row in largest.take(min_support - 1)])
+    by_size = baskets.orderBy(F.desc("size"), "basket").select("basket")
+    largest = by_size.take(min(min_support - 1, _MOST_UNEXPANDED))
+    bits = (F.when(F.col("basket") == row.basket, 1 << i) for i, row in enumerate(largest))
+    baskets = baskets.withColumn("bit", F.coalesce(*bits, F.lit(0)))
+    members = baskets.select("basket", "size", "bit", F.explode("items").alias("item"))
     items = broadcast_if_small(
         members.groupBy("item")
-        .agg(
-            F.count("*").alias("n"),
-            F.collect_list(F.when(is_largest, F.col("basket"))).alias("largest"),
-        )
+        .agg(F.count("*").alias("n"), F.bit_or("bit").alias("bits"))
         .where(F.col("n") >= min_support)
     )
 
-    expandable = shared.where(~is_largest).join(items, "item", "left_semi")
-    in_largest = F.size(F.array_intersect("largest_a", "largest_b"))
+    expanded, is_small = F.col("bit") == 0, F.col("size") <= tile_size
+    of_large = members.where(expanded & ~is_small).join(items, "item", "left_semi")
+    pairs = _pairs_in_row(baskets.where(expanded & is_small))
+    n_both = F.col("count") + F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
     return (
-        _count_pairs(expandable, tile_size)
-        .join(items.toDF("item_a", "n_a", "largest_a"), "item_a")
-        .join(items.toDF("item_b", "n_b", "largest_b"), "item_b")
-        .select("item_a", "item_b", (F.col("count") + in_largest).alias("n_both"), "n_a", "n_b")
+        pairs.union(_pairs_by_tile(of_large, tile_size))
+        .groupBy("item_a", "item_b")
+        .count()
+        .join(items.toDF("item_a", "n_a", "bits_a"), "item_a")
+        .join(items.toDF("item_b", "n_b", "bits_b"), "item_b")
+        .select("item_a", "item_b", n_both.alias("n_both"), "n_a", "n_b")
         .where(F.col("n_both") >= min_support)
-        .withColumn("lift", F.col("n_both") * n_baskets / F.col("n_a") / F.col("n_b"))
+        .withColumn("lift", F.col("n_both") * float(baskets.count()) / F.col("n_a") / F.col("n_b"))
     )
 
 
-def _count_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    """Count pairs tile by tile; they are summed where they arise and never shuffled singly."""
+def _pairs_in_row(baskets: DataFrame) -> DataFrame:
+    firsts = baskets.select("items", "size", F.posexplode("items").alias("place", "item_a"))
+    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size)) AS item_b")
+
+
+def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
     tiles = F.ceil(F.col("size") / tile_size)
     first = members.select(
         "basket", F.col("item").alias("item_a"), F.pmod(F.xxhash64("item"), tiles).alias("tile")
@@ -68,4 +77,4 @@ def _count_pairs(members: DataFrame, tile_size: int) -> DataFrame:
     )
     # A broadcast join would leave all tiles of a basket in the task that read it.
     paired = first.join(second.hint("merge"), ["basket", "tile"])
-    return paired.where(F.col("item_a") < F.col("item_b")).groupBy("item_a", "item_b").count()
+    return paired.where(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
