@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.build import frame, listed
-from tillbook.functions.dates import month_number, month_number_label, parse_date, parse_timestamp
+from tillbook.functions.dates import (
+    as_iso,
+    month_number,
+    month_number_label,
+    parse_date,
+    parse_timestamp,
+)
 from tillbook.functions.numbers import money_sum, parse_number, ratio, rounded
 from tillbook.functions.text import contains_any, digits, marker_to_null, plain_form
 
@@ -41,6 +47,12 @@ def test_a_date_has_nothing_after_it(spark):
     assert_maps(spark, parse_date, cases)
 
 
+def test_another_pattern_is_rewritten_and_other_text_stays(spark):
+    unchanged = {text: text for text in ("31/02/2026", "2026-01-05", "soon", None)}
+    rewritten = {" 05/01/2026": "2026-01-05 00:00:00", "08/03/2026 02:30": "2026-03-08 02:30:00"}
+    assert_maps(spark, lambda text: as_iso(text, "dd/MM/yyyy[ HH:mm]"), unchanged | rewritten)
+
+
 def test_month_numbers_run_on_across_years(spark):
     cases = {1: "2024-12", 12: "2025-11", None: None}
     assert_maps(spark, lambda m: month_number_label(month_number(F.lit(2025), m) - 1), cases, "int")

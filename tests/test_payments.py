@@ -161,6 +161,14 @@ def test_a_rerun_replaces_its_own_day_only(spark, tmp_path):
     assert ordered(job.validated(), "id_contrato") == [("kept",), ("new",), ("pending",)]
 
 
+def test_a_rerun_without_valid_rows_unloads_the_day(spark, tmp_path):
+    land(tmp_path / "in", MONDAY, [payment(paid="09/08/2026")])
+    for date_format, loaded in (("dd/MM/yyyy", [(datetime(2026, 8, 9),)]), (None, [])):
+        job = new_job(spark, tmp_path, only_valid=True, date_format=date_format)
+        job.run()
+        assert listed(job.collections(), "data_pagamento") == loaded
+
+
 def test_the_weekend_branch_runs_alone_and_forgives_a_missing_file(spark, tmp_path):
     job = new_job(spark, tmp_path)
     command = ["payments-archive", "--landing", job.landing, "--out", job.out, "--date"]
@@ -183,7 +191,7 @@ def test_a_range_goes_on_after_a_bad_day_but_reports_failure(spark, tmp_path, ca
     assert listed(job.collections(), "run_date") == [(TUESDAY,)]
 
 
-def test_a_database_gets_each_day_once(spark, tmp_path):
+def test_a_database_gets_each_day_once(spark, tmp_path, caplog):
     # Derby comes with Spark and runs inside its process.
     database = JdbcTable("jdbc:derby:memory:collections;create=true", "regua_cobranca")
     job = new_job(spark, tmp_path, database=database)
@@ -193,6 +201,7 @@ def test_a_database_gets_each_day_once(spark, tmp_path):
     job.run()
     stored = listed(database.read(spark), "id_contrato", "valor_pago")
     assert len(stored) == len(ROWS) + 1
+    assert f"{len(ROWS)} row(s) are skipped" in caplog.text
     assert {("t", 10.0), ("k1", 100.5), ("k5", None)} < set(stored)
 
 

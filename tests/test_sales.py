@@ -13,7 +13,7 @@ from tillbook.plans.sales import products, reports
 from tillbook.plans.sales.forecast import revenue_forecast
 from tillbook.plans.sales.prepare import clean_sales
 from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
-from tillbook.sources.csv_files import SALES_RENAMES
+from tillbook.sources.csv_files import SALES_RENAMES, ExportFormat, read_sales_csv
 from tillbook.sources.schemas import SALES, TARGETS
 from tillbook.sources.tables import Table, local_frame
 
@@ -188,6 +188,19 @@ def test_a_bad_export_replaces_nothing(spark, tmp_path):
     assert (store.sales().count(), ordered(store.targets())) == (len(ROWS), TARGET_ROWS)
 
 
+def test_an_export_may_write_dates_and_gaps_its_own_way(spark, tmp_path):
+    path = sales_file(tmp_path, [sale("31/12/2025", "?", estado="NA")])
+    sales = read_sales_csv(spark, path, ExportFormat("dd/MM/yyyy", False, markers=["?"]))
+    (row,) = listed(sales, "data", "valor_unitario", "estado")
+    assert row == ("2025-12-31 00:00:00", None, "NA")
+
+
+def test_a_missing_export_ends_the_command_with_a_failure(spark, tmp_path):
+    files = ["--sales", str(tmp_path / "absent.csv"), "--targets", targets_file(tmp_path)]
+    assert main(["sales-load", *files, "--out", str(tmp_path / "out")]) == 1
+    assert not (tmp_path / "out").exists()
+
+
 def test_reloaded_targets_leave_nothing_of_the_old_ones(spark, tmp_path):
     revised = [("", "NA", " sp", "NaN"), (2026, 1, "None", 0), (2026, 1, "None", 0)]
     for rows in (TARGET_ROWS, revised):

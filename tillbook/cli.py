@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import QUERIES
@@ -19,7 +20,7 @@ from tillbook.operators.validation import RejectedInput
 from tillbook.plans.payments.files import OK
 from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
 from tillbook.session import build_session
-from tillbook.sources.csv_files import read_sales_csv
+from tillbook.sources.csv_files import ExportFormat, read_sales_csv
 from tillbook.sources.jdbc import JdbcTable
 from tillbook.sources.paged_api import HttpPages, read_paged_json
 from tillbook.sources.pages import read_page_files
@@ -33,6 +34,7 @@ from tillbook.streaming.users import IndicatorStream
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 # Each stream with the raw table that it follows and any that it reads as they are.
 STREAMS = {
@@ -54,11 +56,13 @@ _LOCATIONS = {
     "model": "the folder of the saved model",
     "out": "the folder of the output tables",
 }
+_DATE_FORMAT = "a Spark pattern such as dd/MM/yyyy, accepted besides ISO dates"
+_EVERY = 'keep watching at an interval such as "5 minutes"'
 
 
 def sales_load(spark: SparkSession, options: Options) -> None:
     """Replace tables vendas and metas from their CSV files."""
-    load_sales(spark, options.sales, options.targets, options.out, options.line_breaks)
+    load_sales(spark, options.sales, options.targets, options.out, _format(options))
 
 
 def targets_load(spark: SparkSession, options: Options) -> None:
@@ -68,7 +72,7 @@ def targets_load(spark: SparkSession, options: Options) -> None:
 
 def sales_add(spark: SparkSession, options: Options) -> None:
     """Add one more export to table vendas."""
-    sales = read_sales_csv(spark, options.sales, line_breaks=options.line_breaks)
+    sales = read_sales_csv(spark, options.sales, _format(options))
     SalesStore(spark, options.out).add_export(sales, options.name)
 
 
@@ -79,8 +83,7 @@ def sales_publish(spark: SparkSession, options: Options) -> None:
 
 def sales_run(spark: SparkSession, options: Options) -> None:
     """Load sales and targets, then publish the reports."""
-    files = options.sales, options.targets
-    run_sales(spark, *files, options.out, options.period, options.line_breaks)
+    run_sales(spark, options.sales, options.targets, options.out, options.period, _format(options))
 
 
 def users_load(spark: SparkSession, options: Options) -> None:
@@ -125,7 +128,7 @@ def payments_watch(spark: SparkSession, options: Options) -> None:
 
 def ledger_merge(spark: SparkSession, options: Options) -> None:
     """Merge the valid payments of a day or a range of days into the ledger."""
-    Ledger(spark, options.out).merge_files(options.landing, _days(options))
+    Ledger(spark, options.out, options.date_format).merge_files(options.landing, _days(options))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -173,6 +176,10 @@ def _pages(spark: SparkSession, options: Options) -> DataFrame:
     return Table(spark, options.pages, USER_PAGES).read()
 
 
+def _format(options: Options) -> ExportFormat:
+    return ExportFormat(options.date_format, options.line_breaks)
+
+
 def _period(closed_month: str) -> ReportPeriod:
     closed = datetime.strptime(closed_month, "%Y-%m")
     return ReportPeriod.closing(closed.year, closed.month)
@@ -188,26 +195,17 @@ def _days(options: Options) -> list[date]:
 def _payments_job(spark: SparkSession, options: Options) -> PaymentsJob:
     login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
     database = JdbcTable(options.jdbc_url, options.jdbc_table, login) if options.jdbc_url else None
-    return PaymentsJob(spark, options.landing, options.out, database, options.only_valid)
+    return PaymentsJob(
+        spark, options.landing, options.out, database, options.only_valid, options.date_format
+    )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(action: Callable, *locations: str) -> argparse.ArgumentParser:
-        name, summary = action.__name__.replace("_", "-"), action.__doc__
-        added = commands.add_parser(name, help=summary, description=summary)
-        added.set_defaults(action=action)
-        for location in locations:
-            added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        return added
-
+def _add_sales_commands(command: AddCommand) -> None:
     running = command(sales_run, "sales", "targets", "out")
     adding = command(sales_add, "sales", "out")
     adding.add_argument("--name", required=True, help="names the export, such as by its date")
     for reading in (running, command(sales_load, "sales", "targets", "out"), adding):
+        reading.add_argument("--date-format", help=_DATE_FORMAT)
         reading.add_argument(
             "--no-line-breaks",
             dest="line_breaks",
@@ -225,6 +223,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
     command(targets_load, "targets", "out")
 
+
+def _add_user_commands(command: AddCommand) -> None:
     whole = command(users_run, "out")
     for reading in (whole, command(users_load, "out"), command(users_merge, "out")):
         source = reading.add_mutually_exclusive_group(required=True)
@@ -234,22 +234,28 @@ def build_parser() -> argparse.ArgumentParser:
     for counting in (whole, command(users_indicators, "out")):
         counting.add_argument("--by-source", action="store_true", help="indicators per source")
 
+
+def _add_payment_commands(command: AddCommand) -> None:
     daily = command(payments_run, "landing", "out")
+    merging = command(ledger_merge, "landing", "out")
     watching = command(payments_watch, "landing", "progress", "out")
+    watching.add_argument("--every", help=_EVERY)
     for loading in (daily, watching):
         loading.add_argument("--jdbc-url", help="load into this database instead of Parquet")
         loading.add_argument("--jdbc-table", default=COLLECTIONS_TABLE)
         loading.add_argument("--only-valid", action="store_true", help="do not load pending rows")
-    archiving = command(payments_archive, "landing", "out")
-    for dated in (daily, archiving, command(ledger_merge, "landing", "out")):
+    for validating in (daily, watching, merging):
+        validating.add_argument("--date-format", help=_DATE_FORMAT)
+    for dated in (daily, merging, command(payments_archive, "landing", "out")):
         dated.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
         dated.add_argument("--until", type=date.fromisoformat, help="the last run date of a range")
 
+
+def _add_analysis_commands(command: AddCommand) -> None:
     following = command(stream, "data", "progress", "out")
     following.add_argument("name", choices=STREAMS)
+    following.add_argument("--every", help=_EVERY)
     following.add_argument("--files-per-batch", type=int)
-    for streaming in (watching, following):
-        streaming.add_argument("--every", help='keep watching at an interval such as "5 minutes"')
 
     training = command(model_train, "data", "model")
     for modelling in (training, command(model_score, "data", "model", "out")):
@@ -263,6 +269,25 @@ def build_parser() -> argparse.ArgumentParser:
     stating.add_argument("statement", help='such as "SELECT count(*) FROM vendas"')
     for printing in (asking, stating):
         printing.add_argument("--rows", type=int, default=50, help="how many rows to print")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="tillbook", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(action: Callable, *locations: str) -> argparse.ArgumentParser:
+        name, summary = action.__name__.replace("_", "-"), action.__doc__
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(action=action)
+        for location in locations:
+            added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        return added
+
+    _add_sales_commands(command)
+    _add_payment_commands(command)
+    _add_user_commands(command)
+    _add_analysis_commands(command)
     return parser
 
 
@@ -273,7 +298,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         options.action(build_session(f"tillbook {options.action.__name__}"), options)
-    except (RejectedInput, FileNotFoundError) as refusal:
+    except (RejectedInput, FileNotFoundError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     return 0

@@ -29,6 +29,17 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def as_iso(text: ColumnOrName, pattern: str | None) -> Column:
+    """Rewrite text that fits a Spark pattern such as ``dd/MM/yyyy`` as ISO; other text stays."""
+    text = as_column(text)
+    if pattern is None:
+        return text
+    # Read as UTC, a time cannot fall into a daylight saving gap of the session's zone.
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), start_of(date(1970, 1, 1)))
+    return F.coalesce(moment.cast("string"), text)
+
+
 def month_label(year: ColumnOrName, month: ColumnOrName) -> Column:
     """``YYYY-MM``, or null if either part is null."""
     return F.concat(

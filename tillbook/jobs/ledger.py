@@ -41,8 +41,8 @@ _QUARANTINE = extended(
 class Ledger:
     """The ledger and its quarantine under one output folder."""
 
-    def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, out: str, date_format: str | None = None):
+        self.spark, self.date_format = spark, date_format
         stored = extended(_ENTRIES, last_row_id=LONG, month=TEXT)
         self._entries = Table(spark, f"{out}/ledger", stored, ("month",))
         self._quarantine = Table(spark, f"{out}/quarantine", _QUARANTINE, ("run_date",))
@@ -67,9 +67,8 @@ class Ledger:
         self._entries.recover()
         with temporary_scratch(self.spark):
             delivered = raw.withColumns({copy: F.col(name) for copy, name in _AS_DELIVERED.items()})
-            validated = materialize(
-                validate_payments(delivered).select(*_QUARANTINE.names, STATUS), "validated"
-            )
+            validated = validate_payments(delivered, date_format=self.date_format)
+            validated = materialize(validated.select(*_QUARANTINE.names, STATUS), "validated")
             is_valid = F.col(STATUS) == VALID
             pending = validated.where(~is_valid).hint("rebalance", "run_date")
             run_together(

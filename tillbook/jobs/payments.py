@@ -75,6 +75,7 @@ class PaymentsJob:
     out: str
     database: JdbcTable | None = None
     only_valid: bool = False
+    date_format: str | None = None
     batch_bytes: int = 4 * 2**30
 
     def run(self, days: Collection[date] | None = None) -> list[Row]:
@@ -166,7 +167,7 @@ class PaymentsJob:
         return self._runs.read_or_empty()
 
     def reconcile(self) -> DataFrame:
-        """For each passing day, its counts beside the rows really found in table and archive."""
+        """For each passing day, its counts beside the rows found in the Parquet outputs."""
         days = self.runs().where(F.col("outcome") == OK)
         for name, rows in (("n_loaded", self.collections()), ("n_archived", self.archive())):
             found = rows.groupBy("run_date").agg(F.count("*").alias(name))
@@ -193,10 +194,19 @@ class PaymentsJob:
         validated = self.validated(passed)
         counting = validation_summary(validated, _BY_DAY).collect
         counts, _ = run_together(self.spark, [counting, partial(self.load, validated)])
+        if self.only_valid:
+            self._unload([day.run_date for day in counts if not day.valid])
         return self._report(verdicts, counts)
 
+    def _unload(self, days: Collection[date]) -> None:
+        """Empty what earlier runs loaded for days that now bring no row to replace it."""
+        for day in days:
+            loaded = collections_table(self.spark, self.out).partition(day.isoformat())
+            if loaded.exists():
+                loaded.replace(local_frame(self.spark, [], loaded.schema))
+
     def _validate(self, rows: DataFrame, layouts: dict[tuple[str, ...], list[date]]) -> None:
-        validated = validate_payments(rows)
+        validated = validate_payments(rows, date_format=self.date_format)
         writes = [
             partial(self.write_validated_csv, _of_days(validated, days), extras)
             for extras, days in layouts.items()

@@ -23,7 +23,7 @@ from tillbook.plans.sales.forecast import revenue_forecast
 from tillbook.plans.sales.prepare import clean_sales, parse_dates, price_sales
 from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
 from tillbook.session import run_together
-from tillbook.sources.csv_files import read_sales_csv, read_targets_csv
+from tillbook.sources.csv_files import USUAL_FORMAT, ExportFormat, read_sales_csv, read_targets_csv
 from tillbook.sources.schemas import DOUBLE, INT, LONG, SALES, TARGETS, TEXT, extended, record
 from tillbook.sources.tables import Table, refresh_table
 from tillbook.storage import materialize, temporary_scratch
@@ -113,12 +113,15 @@ class SalesStore:
 
 
 def load_sales(
-    spark: SparkSession, sales_csv: str, targets_csv: str, out: str, line_breaks: bool = True
+    spark: SparkSession,
+    sales_csv: str,
+    targets_csv: str,
+    out: str,
+    form: ExportFormat = USUAL_FORMAT,
 ) -> SalesStore:
     """Replace ``vendas`` and ``metas`` from their CSV files."""
     store = SalesStore(spark, out)
-    sales = read_sales_csv(spark, sales_csv, line_breaks=line_breaks)
-    store.replace(sales, read_targets_csv(spark, targets_csv))
+    store.replace(read_sales_csv(spark, sales_csv, form), read_targets_csv(spark, targets_csv))
     return store
 
 
@@ -135,10 +138,10 @@ def run_sales(
     targets_csv: str,
     out: str,
     period: ReportPeriod = USUAL_PERIOD,
-    line_breaks: bool = True,
+    form: ExportFormat = USUAL_FORMAT,
 ) -> dict[str, DataFrame]:
     """The whole job, from the CSV files to the published reports."""
-    return load_sales(spark, sales_csv, targets_csv, out, line_breaks).publish_reports(period)
+    return load_sales(spark, sales_csv, targets_csv, out, form).publish_reports(period)
 
 
 def report_cells(published: dict[str, DataFrame]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import ColumnOrName, all_of
-from tillbook.functions.dates import parse_date, parse_timestamp
+from tillbook.functions.dates import as_iso, parse_date, parse_timestamp
 from tillbook.functions.numbers import parse_number, ratio
 from tillbook.functions.text import digits
 from tillbook.operators.cleaning import null_markers
@@ -77,9 +77,10 @@ def _passes(*rules: Rule) -> Column:
     return all_of(~rule.broken for rule in rules)
 
 
-def parse_payments(raw: DataFrame) -> DataFrame:
+def parse_payments(raw: DataFrame, date_format: str | None = None) -> DataFrame:
     """Null the missing-value markers and parse date and amount; unreadable values become null."""
-    parsed = compute_once(raw, "data_pagamento", parse_timestamp(F.trim("data_pagamento")))
+    paid_at = parse_timestamp(as_iso(F.trim("data_pagamento"), date_format))
+    parsed = compute_once(raw, "data_pagamento", paid_at)
     return null_markers(parsed.withColumn("valor_pago", parse_number("valor_pago")))
 
 
@@ -87,9 +88,14 @@ def validate_payments(
     raw: DataFrame,
     duplicate_key: Sequence[ColumnOrName] = DUPLICATE_KEY,
     extra_rules: Sequence[Rule] = (),
+    date_format: str | None = None,
 ) -> DataFrame:
-    """Every row, parsed, with the reasons against it and its status."""
-    flagged = flag_repeats(parse_payments(raw), ["run_date", *duplicate_key], "row_id", _REPEAT)
+    """Every row, parsed, with the reasons against it and its status.
+
+    ``date_format`` is a Spark pattern that is accepted for the payment date besides ISO.
+    """
+    parsed = parse_payments(raw, date_format)
+    flagged = flag_repeats(parsed, ["run_date", *duplicate_key], "row_id", _REPEAT)
     return apply_rules(flagged, [*payment_rules(), *extra_rules]).drop(_REPEAT)
 
 

@@ -1,11 +1,13 @@
 """The CSV dialect of all files, and the readers of the sales and targets exports."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.dates import as_iso
 from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import conform_columns
@@ -40,6 +42,22 @@ SALES_HEADERS = (
 SALES_RENAMES = {header: header.lower().replace(" ", "_") for header in SALES_HEADERS}
 
 
+@dataclass(frozen=True)
+class ExportFormat:
+    """How the sales export is written.
+
+    ``date_format`` is a Spark pattern that is accepted besides ISO dates. ``line_breaks=False``
+    promises that no field spans lines, so a very large file need not be cut into pieces first.
+    """
+
+    date_format: str | None = None
+    line_breaks: bool = True
+    markers: Sequence[str] = MISSING_MARKERS
+
+
+USUAL_FORMAT = ExportFormat()
+
+
 def csv_reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
     """A reader of headed UTF-8 files in which a quote is escaped by doubling it."""
     return spark.read.options(header=True, escape='"', multiLine=line_breaks)
@@ -56,24 +74,20 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
     )
 
 
-def read_sales_csv(
-    spark: SparkSession,
-    path: str,
-    markers: Sequence[str] = MISSING_MARKERS,
-    line_breaks: bool = True,
-) -> DataFrame:
+def read_sales_csv(spark: SparkSession, path: str, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
     """Read the sales export by header name, dropping extra columns; ``data`` stays text.
 
-    The files of a folder must agree in their column order, or the read fails. A very large file
-    is first cut into pieces, which ``line_breaks=False`` saves where no field spans lines.
+    The files of a folder must agree in their column order, or the read fails.
     """
     sizes = spark.read.format("binaryFile").load(path).select("length")
-    if line_breaks and sizes.where(F.col("length") > file_limit(spark)).count():
+    if form.line_breaks and sizes.where(F.col("length") > file_limit(spark)).count():
         path = cut_into_pieces(spark, [path])
-    text = csv_reader(spark, line_breaks).csv(path, enforceSchema=False)
+    text = csv_reader(spark, form.line_breaks).csv(path, enforceSchema=False)
     text = text.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in text.columns))
-    require_columns(text, SALES_HEADERS, path)
-    return _typed(conform_columns(text, SALES_RENAMES, SALES_EXPORT.names), SALES_EXPORT, markers)
+    require_columns(text, SALES_HEADERS, "The sales export")
+    text = conform_columns(text, SALES_RENAMES, SALES_EXPORT.names)
+    typed = _typed(text, SALES_EXPORT, form.markers)
+    return typed.withColumn("data", as_iso("data", form.date_format))
 
 
 def read_targets_csv(

@@ -1,6 +1,8 @@
 """Appending rows to a table of a relational database."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.storage import java_class
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -37,7 +41,8 @@ def append_days_once(rows: DataFrame, target: JdbcTable, columns: Sequence[str])
     """Append the rows of each ``run_date`` exactly once, however often the call is repeated.
 
     Executors fill ``<table>_stage`` in parallel. One transaction then copies the days that
-    ``<table>_days`` does not list yet, and lists them. Calls must not overlap.
+    ``<table>_days`` does not list yet, and lists them. A listed day is skipped with a warning,
+    even if its rows have changed. Calls must not overlap.
     """
     spark = rows.sparkSession
     stage, days = (replace(target, table=f"{target.table}_{end}") for end in ("stage", "days"))
@@ -51,23 +56,18 @@ def append_days_once(rows: DataFrame, target: JdbcTable, columns: Sequence[str])
     spelling = {name.lower(): name for name in target.read(spark).columns}
     into = ", ".join(quote(spelling[name.lower()]) for name in columns)
     picked, day = ", ".join(map(quote, columns)), quote("run_date")
-    new_rows = f"FROM {stage.table} WHERE {day} NOT IN (SELECT {day} FROM {days.table})"
+    listed = f"(SELECT {day} FROM {days.table})"
+    new_rows = f"FROM {stage.table} WHERE {day} NOT IN {listed}"
     expected = rows.count()
 
-    connection = _connect(spark, target)
-    try:
-        connection.setAutoCommit(False)
-        statement = connection.createStatement()
-        staged = statement.executeQuery(f"SELECT COUNT(*) FROM {stage.table}")
+    with _transaction(spark, target) as statement:
         # A task that is lost just after its commit runs again and stages its rows twice.
-        if staged.next() and staged.getLong(1) != expected:
+        if _count(statement, stage.table) != expected:
             raise RuntimeError(f"{stage.table} should hold {expected} rows; run the job again.")
+        if skipped := _count(statement, f"{stage.table} WHERE {day} IN {listed}"):
+            log.warning("%d row(s) are skipped; %s has their days already.", skipped, target.table)
         statement.executeUpdate(f"INSERT INTO {target.table} ({into}) SELECT {picked} {new_rows}")
         statement.executeUpdate(f"INSERT INTO {days.table} SELECT DISTINCT {day} {new_rows}")
-        connection.commit()
-    finally:
-        connection.rollback()
-        connection.close()
 
 
 def _write(rows: DataFrame, target: JdbcTable, mode: str) -> None:
@@ -75,8 +75,23 @@ def _write(rows: DataFrame, target: JdbcTable, mode: str) -> None:
     writer.jdbc(target.url, target.table, mode=mode, properties=dict(target.properties))
 
 
-def _connect(spark: SparkSession, target: JdbcTable):
+@contextmanager
+def _transaction(spark: SparkSession, target: JdbcTable) -> Iterator:
+    """A JDBC statement whose changes are committed only if the block ends without an error."""
     properties = java_class(spark, "java.util.Properties")()
     for name, value in target.properties.items():
         properties.setProperty(name, value)
-    return java_class(spark, "java.sql.DriverManager").getConnection(target.url, properties)
+    connection = java_class(spark, "java.sql.DriverManager").getConnection(target.url, properties)
+    connection.setAutoCommit(False)
+    try:
+        yield connection.createStatement()
+        connection.commit()
+    finally:
+        connection.rollback()
+        connection.close()
+
+
+def _count(statement, rows: str) -> int:
+    result = statement.executeQuery(f"SELECT COUNT(*) FROM {rows}")
+    result.next()
+    return result.getLong(1)

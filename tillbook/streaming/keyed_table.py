@@ -42,7 +42,7 @@ class KeyedTable:
         Returns the change, for tables further on: the rows that the touched keys had before with
         ``sign`` -1, and the rows that they have now with ``sign`` 1.
         """
-        if self._batches_written() not in (batch_id, batch_id + 1):
+        if self._has_batch(batch_id + 1) or (batch_id and not self._has_batch(batch_id - 1)):
             raise ValueError(f"{self.path} does not belong to this stream's progress folder.")
 
         def combined(rows: DataFrame) -> DataFrame:
@@ -72,6 +72,9 @@ class KeyedTable:
         storage.touch(self.spark, f"{batch.path}/_COMMITTED")
         return batch.read()
 
+    def _has_batch(self, number: int) -> bool:
+        return storage.exists(self.spark, f"{self.path}/batch={number}/_COMMITTED")
+
     def _batches_written(self) -> int:
         markers = storage.glob(self.spark, f"{self.path}/batch=*/_COMMITTED")
         return max((int(re.search(r"(\d+)/_COMMITTED$", m)[1]) + 1 for m in markers), default=0)
