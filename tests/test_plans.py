@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.build import in_order
 from tests.compare import plan_of
 from tillbook.catalog import QUERIES
 from tillbook.jobs.sales import SalesStore
@@ -78,3 +79,14 @@ def test_a_hot_group_is_numbered_by_many_tasks(one_hot_key):
 def test_the_copies_of_one_payment_are_marked_by_many_tasks(one_hot_key):
     flagged = flag_repeats(one_hot_key, ["key"], "id", "repeat")
     assert largest_task_share(flagged.where("repeat")) < 0.25
+
+
+@pytest.mark.parametrize("name", ["contract_statement", "user_duplicate_groups"])
+def test_a_result_outlives_everything_that_executors_hold(spark, small_dir, name):
+    result = QUERIES[name](spark, small_dir)
+    before = in_order(result.collect())
+    held = spark._jsc.sc().env()
+    held.mapOutputTracker().removeOutputsOnExecutor(held.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        held.blockManager().master().removeRdd(cached, True)
+    assert in_order(result.collect()) == before

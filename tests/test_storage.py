@@ -52,6 +52,12 @@ def test_a_stopped_rewrite_is_finished_once(table):
     assert ordered(table.read()) == [(1, 20), (2, 20)]
 
 
+def test_a_stopped_rewrite_is_not_staged_over(table):
+    stop_during_a_rewrite(table)
+    with pytest.raises(RuntimeError, match="recovered first"):
+        table.rewrite_partitions(table.read())
+
+
 def test_a_stopped_rewrite_does_not_outlive_its_table(spark, table):
     stop_during_a_rewrite(table)
     table.replace(frame(spark, "part int, n int", [(3, 30)]))

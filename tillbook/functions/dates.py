@@ -36,8 +36,12 @@ def as_iso(text: ColumnOrName, pattern: str | None) -> Column:
         return text
     # Read as UTC, a time cannot fall into a daylight saving gap of the session's zone.
     instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
-    moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), start_of(date(1970, 1, 1)))
-    return F.coalesce(moment.cast("string"), text)
+    return F.coalesce(in_utc(instant).cast("string"), text)
+
+
+def in_utc(instant: ColumnOrName) -> Column:
+    """The zoneless time that a clock in UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), start_of(date(1970, 1, 1)))
 
 
 def month_label(year: ColumnOrName, month: ColumnOrName) -> Column:

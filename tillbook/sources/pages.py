@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
 
+from tillbook.functions.dates import in_utc
 from tillbook.operators.projection import compute_once
 from tillbook.sources.schemas import TEXT, USER, record
 
@@ -17,11 +18,12 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fla
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as one JSON file each, as one extraction of one source."""
-    return spark.read.text(folder, wholetext=True).selectExpr(
+    files = spark.read.text(folder, wholetext=True)
+    return files.withColumn("fetched_at", in_utc("_metadata.file_modification_time")).selectExpr(
         "xxhash64(_metadata.file_path) AS page_id",
         "1L AS source_id",
         "1L AS extraction_id",
-        "to_timestamp_ntz(_metadata.file_modification_time) AS fetched_at",
+        "fetched_at",
         "try_cast(get_json_object(value, '$.skip') AS BIGINT) AS page_skip",
         "200 AS http_status",
         "value AS body",

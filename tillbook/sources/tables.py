@@ -50,7 +50,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table; an unfinished rewrite of the old one is given up."""
         if self._rewrite_is_pending():
-            storage.touch(self.spark, f"{self._stage}/_DONE")
+            self._add_mark()
         self._write(rows, self.path, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -63,23 +63,31 @@ class Table:
         A stop in the middle of an overwrite would lose rows that exist nowhere else. So they are
         first staged in full beside the table, from where :meth:`recover` can finish the job.
         """
+        if self._rewrite_is_pending():
+            raise RuntimeError(f"An earlier rewrite of {self.path} has to be recovered first.")
         self._write(rows, self._stage, "static")
-        storage.touch(self.spark, f"{self._stage}/_STAGED")
+        self._add_mark()
         self.recover()
 
     def recover(self) -> None:
         """Finish a rewrite that was staged but not applied. Call this before deriving another."""
         if self._rewrite_is_pending():
             self.replace_partitions(self._read(self._stage))
-            storage.touch(self.spark, f"{self._stage}/_DONE")
+            self._add_mark()
+
+    def _marks(self) -> int:
+        """Staging a rewrite adds an empty file, and ending it another. None is ever taken away."""
+        return len(storage.glob(self.spark, f"{self.path}.stage/marks/*"))
+
+    def _add_mark(self) -> None:
+        storage.touch(self.spark, f"{self.path}.stage/marks/{self._marks()}")
 
     def _rewrite_is_pending(self) -> bool:
-        staged, done = (f"{self._stage}/{marker}" for marker in ("_STAGED", "_DONE"))
-        return storage.exists(self.spark, staged) and not storage.exists(self.spark, done)
+        return self._marks() % 2 == 1
 
     @property
     def _stage(self) -> str:
-        return f"{self.path}.stage"
+        return f"{self.path}.stage/rows"
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).to(self.schema)
