@@ -24,10 +24,11 @@ from tests.build import (
 )
 from tillbook.cli import main
 from tillbook.jobs.ledger import Ledger
-from tillbook.jobs.payments import PaymentsJob
+from tillbook.jobs.payments import PaymentsJob, check_files
 from tillbook.operators.validation import REASONS, STATUS, RejectedInput, Rule
 from tillbook.plans.payments.recovery import recoverable_payments
 from tillbook.plans.payments.validation import validate_payments
+from tillbook.sources.daily_files import list_daily_files
 from tillbook.sources.jdbc import JdbcTable
 from tillbook.sources.schemas import PAYMENT_COLUMNS
 from tillbook.sources.tables import Table
@@ -150,6 +151,15 @@ def test_a_single_day_fails_loudly(week):
         week.run_day(SUNDAY)
 
 
+def test_a_row_with_too_many_fields_fails_its_file_but_a_short_one_does_not(spark, tmp_path):
+    header = [*PAYMENT_COLUMNS, "observacao"]
+    land(tmp_path, MONDAY, [(*payment(), None), (*payment(amount="1"), "50", None)], header)
+    land(tmp_path, TUESDAY, [payment("a,b,c,d,e,\nf")[:3]], header)
+    rows, verdicts = check_files(spark, list_daily_files(spark, str(tmp_path)))
+    assert [day.outcome for day in verdicts] == ["surplus_fields", "ok"]
+    assert listed(rows, "run_date", "valor_pago") == [(TUESDAY, None)]
+
+
 def test_a_rerun_replaces_its_own_day_only(spark, tmp_path):
     job = new_job(spark, tmp_path, only_valid=True, batch_bytes=1)
     land(tmp_path / "in", MONDAY, [payment("old")])

@@ -7,7 +7,7 @@ import pytest
 
 from tests.build import listed, ordered, raw, write_csv
 from tillbook.cli import main
-from tillbook.jobs.sales import SalesStore, load_sales, report_cells, run_sales
+from tillbook.jobs.sales import SalesStore, load_sales, load_targets, report_cells, run_sales
 from tillbook.operators.validation import RejectedInput
 from tillbook.plans.sales import products, reports
 from tillbook.plans.sales.forecast import revenue_forecast
@@ -181,10 +181,15 @@ def test_a_bad_export_replaces_nothing(spark, tmp_path):
         "Unreadable data: 31/12/2025": sales_file(tmp_path, [sale("31/12/2025", 1)], "date.csv"),
         "Unreadable quantidade: 1.5": sales_file(tmp_path, [sale(None, 1, 1.5)], "units.csv"),
         "lacks the columns Canal, ": write_csv(tmp_path / "narrow.csv", ["Data"], [["2025-01-01"]]),
+        "Too many fields": write_csv(tmp_path / "wide.csv", SALES_RENAMES, [["o1"] + [""] * 19]),
     }
     for message, path in refused.items():
         with pytest.raises(RejectedInput, match=message):
             load_sales(spark, path, targets_file(tmp_path, []), out)
+    with pytest.raises(RejectedInput, match="Too many fields"):
+        load_targets(spark, targets_file(tmp_path, [(2026, 1, "SP", 80, 50)]), out)
+    with pytest.raises(RejectedInput, match="3 columns"):
+        load_targets(spark, write_csv(tmp_path / "three.csv", "abc", [(2026, 1, 80)]), out)
     assert (store.sales().count(), ordered(store.targets())) == (len(ROWS), TARGET_ROWS)
 
 

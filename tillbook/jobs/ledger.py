@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label
 from tillbook.functions.text import digits
+from tillbook.jobs.payments import check_files
 from tillbook.operators.validation import REASONS, STATUS, VALID
-from tillbook.plans.payments.files import rows_of_passing_files
 from tillbook.plans.payments.repeats import as_ledger_entries, combine_ledger_entries
 from tillbook.plans.payments.validation import validate_payments
 from tillbook.session import run_together
-from tillbook.sources.daily_files import list_daily_files, read_payments_csv, shared_headers
+from tillbook.sources.daily_files import list_daily_files
 from tillbook.sources.schemas import DATE, DOUBLE, LONG, PAYMENTS, TEXT, TIMESTAMP, extended, record
 from tillbook.sources.tables import Table
 from tillbook.storage import materialize, temporary_scratch
@@ -56,11 +56,11 @@ class Ledger:
         return self._quarantine.read_or_empty()
 
     def merge_files(self, landing: str, days: Collection[date] | None = None) -> None:
-        """Merge the landed CSV files of the days; files that lack columns are left out."""
+        """Merge the landed CSV files of the days; those that fail the checks are left out."""
         files = list_daily_files(self.spark, landing, days)
         with temporary_scratch(self.spark):
-            rows = read_payments_csv(self.spark, files)
-            self.merge(rows_of_passing_files(shared_headers(self.spark, files), rows))
+            rows, _ = check_files(self.spark, files)
+            self.merge(rows)
 
     def merge(self, raw: DataFrame) -> None:
         """Merge the rows of whole days. Days may come in any order, and more than once."""

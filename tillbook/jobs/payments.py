@@ -30,7 +30,16 @@ from tillbook.operators.validation import (
     RejectedInput,
     validation_summary,
 )
-from tillbook.plans.payments.files import ARCHIVE, EMPTY, OK, SATURDAY, is_weekday, judge_files
+from tillbook.plans.payments.files import (
+    ARCHIVE,
+    EMPTY,
+    MISSING_COLUMNS,
+    OK,
+    SATURDAY,
+    SURPLUS_FIELDS,
+    is_weekday,
+    judge_files,
+)
 from tillbook.plans.payments.validation import validate_payments
 from tillbook.session import run_together
 from tillbook.sources.daily_files import (
@@ -92,7 +101,8 @@ class PaymentsJob:
         days = list_days(self.spark, self.landing) if days is None else days
         weekends = [day for day in days if day.weekday() >= SATURDAY]
         with temporary_scratch(self.spark):
-            rows, verdicts = self._check(list_daily_files(self.spark, self.landing, weekends))
+            files = list_daily_files(self.spark, self.landing, weekends)
+            rows, verdicts = check_files(self.spark, files)
             self.archive_raw(rows)
         return verdicts
 
@@ -174,18 +184,9 @@ class PaymentsJob:
             days = days.join(found, "run_date", "left").withColumn(name, F.zeroifnull(name))
         return days.select("run_date", "route", "n_valid", "n_pending", "n_loaded", "n_archived")
 
-    def _check(self, files: Sequence[DailyFile]) -> tuple[DataFrame, list[Row]]:
-        """The rows of the days that pass the file checks, and the verdict on every day."""
-        rows = read_payments_csv(self.spark, files)
-        verdicts = sorted(judge_files(shared_headers(self.spark, files), rows).collect())
-        for day in verdicts:
-            if day.outcome != OK:
-                log.warning(describe_failure(day))
-        return _of_days(rows, [day.run_date for day in verdicts if day.outcome == OK]), verdicts
-
     def _process(self, files: Sequence[DailyFile]) -> list[Row]:
         with temporary_scratch(self.spark):
-            rows, verdicts = self._check(files)
+            rows, verdicts = check_files(self.spark, files)
             passed = {day.run_date for day in verdicts if day.outcome == OK}
             weekend = _of_days(rows, [day.run_date for day in verdicts if day.route == ARCHIVE])
             validating = partial(self._validate, rows, _days_by_extra_columns(files, passed))
@@ -236,10 +237,24 @@ def collections_table(spark: SparkSession, out: str) -> Table:
     return Table(spark, f"{out}/{COLLECTIONS_TABLE}", extended(PAYMENTS, run_date=DATE), _BY_DAY)
 
 
+def check_files(spark: SparkSession, files: Sequence[DailyFile]) -> tuple[DataFrame, list[Row]]:
+    """The rows of the days that pass the file checks, and the verdict on every day."""
+    rows = read_payments_csv(spark, files)
+    verdicts = sorted(judge_files(shared_headers(spark, files), rows).collect())
+    for day in verdicts:
+        if day.outcome != OK:
+            log.warning(describe_failure(day))
+    return _of_days(rows, [day.run_date for day in verdicts if day.outcome == OK]), verdicts
+
+
 def describe_failure(run: Row) -> str:
     """Why the day of a row of ``runs`` was not processed."""
-    fault = "is empty" if run.outcome == EMPTY else f"lacks the columns {run.missing}"
-    return f"The payments file of {run.run_date} {fault}."
+    faults = {
+        EMPTY: "is empty",
+        MISSING_COLUMNS: f"lacks the columns {run.missing}",
+        SURPLUS_FIELDS: "has rows with more fields than its header",
+    }
+    return f"The payments file of {run.run_date} {faults[run.outcome]}."
 
 
 def _batches(files: Sequence[DailyFile], most_bytes: int) -> Iterator[list[DailyFile]]:

@@ -10,7 +10,8 @@ from tillbook.sources.schemas import PAYMENT_COLUMNS
 # Where a file goes: to the collections table on weekdays, to the archive on weekends.
 LOAD, ARCHIVE = "carregar_banco", "arquivar_log"
 # The verdicts on a day's file, in the order in which they are tested.
-ABSENT, EMPTY, MISSING_COLUMNS, OK = "absent", "empty", "missing_columns", "ok"
+ABSENT, EMPTY, MISSING_COLUMNS = "absent", "empty", "missing_columns"
+SURPLUS_FIELDS, OK = "surplus_fields", "ok"
 # The first day of the weekend, with Monday as 0.
 SATURDAY = 5
 
@@ -33,7 +34,8 @@ def last_run_date(rows: DataFrame) -> date:
 def judge_files(files: DataFrame, rows: DataFrame) -> DataFrame:
     """The verdict on each of ``files`` (``run_date``, ``header``), given all their ``rows``.
 
-    ``missing`` names the lacking columns, and only a file that passes has a ``route``.
+    One row marked ``surplus`` fails its file. ``missing`` names the lacking columns, and only a
+    file that passes has a ``route``.
     """
     return _judge(files.withColumn("delivered", F.lit(True)), rows)
 
@@ -44,7 +46,8 @@ def file_gates(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.explode("days").alias("run_date")
     )
     delivered = files.withColumn("delivered", F.lit(True))
-    return _judge(calendar.join(delivered, "run_date", "left"), rows)
+    in_fields = rows.withColumn("surplus", F.lit(False))
+    return _judge(calendar.join(delivered, "run_date", "left"), in_fields)
 
 
 def _judge(days: DataFrame, rows: DataFrame) -> DataFrame:
@@ -53,9 +56,13 @@ def _judge(days: DataFrame, rows: DataFrame) -> DataFrame:
         F.when(F.col("delivered").isNull(), ABSENT)
         .when(F.col("count").isNull(), EMPTY)
         .when(F.size(lacking) > 0, MISSING_COLUMNS)
+        .when(F.col("surplus"), SURPLUS_FIELDS)
         .otherwise(OK)
     )
-    return route_by_weekday(days.join(rows.groupBy("run_date").count(), "run_date", "left")).select(
+    counts = rows.groupBy("run_date").agg(
+        F.count("*").alias("count"), F.bool_or("surplus").alias("surplus")
+    )
+    return route_by_weekday(days.join(counts, "run_date", "left")).select(
         "run_date",
         F.zeroifnull("count").alias("n_rows"),
         outcome.alias("outcome"),

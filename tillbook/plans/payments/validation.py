@@ -27,38 +27,51 @@ DUPLICATE_KEY = ("cpf_cliente", "id_contrato", "data_pagamento")
 # Across files a payment is known by these; ``cpf`` is the digits of ``cpf_cliente``.
 PAYMENT_KEY = ("cpf", "id_contrato", "data_pagamento")
 
+# What each rule writes into motivo_validacao.
+REASON_TEXTS = {
+    "bad_date": "data_pagamento ausente ou invalida",
+    "future_date": "data_pagamento no futuro",
+    "bad_amount": "valor_pago ausente ou invalido",
+    "negative_amount": "valor_pago negativo",
+    "duplicate": "pagamento duplicado",
+    "bad_cpf": "cpf com formato estranho",
+}
+
 _REPEAT = "_repeat"
 
 
+def _rule(name: str, broken: Column) -> Rule:
+    return Rule(name, REASON_TEXTS[name], broken)
+
+
 def rule_invalid_date(column: str = "data_pagamento") -> Rule:
     """The parsed date is missing."""
-    return Rule("bad_date", f"{column} ausente ou invalida", F.col(column).isNull())
+    return _rule("bad_date", F.col(column).isNull())
 
 
 def rule_future_date(column: str = "data_pagamento", run_date: str = "run_date") -> Rule:
     """The payment's day is later than the day of its file."""
-    return Rule("future_date", f"{column} no futuro", F.to_date(column) > F.col(run_date))
+    return _rule("future_date", F.to_date(column) > F.col(run_date))
 
 
 def rule_invalid_amount(column: str = "valor_pago") -> Rule:
     """The parsed amount is missing."""
-    return Rule("bad_amount", f"{column} ausente ou invalido", F.col(column).isNull())
+    return _rule("bad_amount", F.col(column).isNull())
 
 
 def rule_negative_amount(column: str = "valor_pago") -> Rule:
     """The amount is below zero; zero itself is valid."""
-    return Rule("negative_amount", f"{column} negativo", F.col(column) < 0)
+    return _rule("negative_amount", F.col(column) < 0)
 
 
 def rule_duplicate(flag: str = _REPEAT) -> Rule:
     """An earlier row of the file, valid or not, is the same payment; see ``flag_repeats``."""
-    return Rule("duplicate", "pagamento duplicado", F.col(flag))
+    return _rule("duplicate", F.col(flag))
 
 
 def rule_digit_count(column: str = "cpf_cliente", count: int = CPF_DIGITS) -> Rule:
     """The CPF is missing or has another number of digits. Check digits are not verified."""
-    wrong = ~F.length(digits(column)).eqNullSafe(count)
-    return Rule("bad_cpf", "cpf com formato estranho", wrong)
+    return _rule("bad_cpf", ~F.length(digits(column)).eqNullSafe(count))
 
 
 def payment_rules() -> list[Rule]:

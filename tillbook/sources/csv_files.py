@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,11 +11,13 @@ from tillbook.functions.dates import as_iso
 from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import conform_columns
-from tillbook.operators.validation import require_columns, required
+from tillbook.operators.validation import RejectedInput, require_columns, required
 from tillbook.sources.large_csv import cut_into_pieces, file_limit
-from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, record
+from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, extended, record
 
 BYTE_ORDER_MARK = "\ufeff"
+# In a schema, this column gets the text of each row that has more or fewer fields than the header.
+MISFIT = "_misfit"
 
 # The headers of the sales export. Each one's column is its lower case, with "_" for a space.
 SALES_HEADERS = (
@@ -60,7 +62,23 @@ USUAL_FORMAT = ExportFormat()
 
 def csv_reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
     """A reader of headed UTF-8 files in which a quote is escaped by doubling it."""
-    return spark.read.options(header=True, escape='"', multiLine=line_breaks)
+    return spark.read.options(
+        header=True,
+        escape='"',
+        multiLine=line_breaks,
+        columnNameOfCorruptRecord=MISFIT,
+        # A parser that skips unused columns does not notice how many a row has.
+        columnPruning=False,
+    )
+
+
+def has_surplus_fields(width: int) -> Column:
+    """True for a row with more than ``width`` fields, as after an unquoted decimal comma.
+
+    Its values would land in the wrong columns. A short row merely ends in nulls.
+    """
+    commas = F.regexp_count(F.regexp_replace(MISFIT, '"[^"]*+"', ""), F.lit(","))
+    return F.zeroifnull(commas) >= width
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -82,11 +100,14 @@ def read_sales_csv(spark: SparkSession, path: str, form: ExportFormat = USUAL_FO
     sizes = spark.read.format("binaryFile").load(path).select("length")
     if form.line_breaks and sizes.where(F.col("length") > file_limit(spark)).count():
         path = cut_into_pieces(spark, [path])
-    text = csv_reader(spark, form.line_breaks).csv(path, enforceSchema=False)
+    reader = csv_reader(spark, form.line_breaks)
+    header = reader.csv(path).schema
+    text = reader.csv(path, extended(header, **{MISFIT: TEXT}), enforceSchema=False)
     text = text.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in text.columns))
     require_columns(text, SALES_HEADERS, "The sales export")
-    text = conform_columns(text, SALES_RENAMES, SALES_EXPORT.names)
-    typed = _typed(text, SALES_EXPORT, form.markers)
+
+    text = conform_columns(text, SALES_RENAMES, [*SALES_EXPORT.names, MISFIT])
+    typed = _typed(_refusing_surplus(text, "data", len(header)), SALES_EXPORT, form.markers)
     return typed.withColumn("data", as_iso("data", form.date_format))
 
 
@@ -94,10 +115,21 @@ def read_targets_csv(
     spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Read year, month, state and target by position, whatever the header calls them."""
-    text = csv_reader(spark).csv(path, record(**dict.fromkeys(TARGETS.names, TEXT)))
+    text = csv_reader(spark).csv(path)
+    if len(text.columns) != len(TARGETS):
+        raise RejectedInput(f"The targets have {len(text.columns)} columns, not {len(TARGETS)}.")
+    schema = record(**dict.fromkeys([*TARGETS.names, MISFIT], TEXT))
+    text = _refusing_surplus(csv_reader(spark).csv(path, schema), "ano", len(TARGETS))
     return _typed(text, TARGETS, markers)
 
 
+def _refusing_surplus(text: DataFrame, column: str, width: int) -> DataFrame:
+    """Make any job that reads ``column`` fail on a row with too many fields."""
+    refusal = F.raise_error(F.concat(F.lit("Too many fields in the row "), MISFIT))
+    checked = F.when(has_surplus_fields(width), refusal).otherwise(F.col(column))
+    return text.withColumn(column, checked).drop(MISFIT)
+
+
 def _typed(text: DataFrame, schema: StructType, markers: Sequence[str]) -> DataFrame:
     """Convert the number columns. Text that is neither a number nor a marker fails the job."""
     numbers = {}

@@ -15,12 +15,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, BooleanType, MapType
 
 from tillbook import storage
 from tillbook.functions.columns import quoted
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.sources.csv_files import BYTE_ORDER_MARK, csv_reader, csv_writer
+from tillbook.sources.csv_files import (
+    BYTE_ORDER_MARK,
+    MISFIT,
+    csv_reader,
+    csv_writer,
+    has_surplus_fields,
+)
 from tillbook.sources.large_csv import cut_into_pieces, file_limit, file_order
 from tillbook.sources.schemas import DATE, LONG, PAYMENT_COLUMNS, TEXT, record
 from tillbook.sources.tables import local_frame
@@ -87,15 +93,16 @@ def read_daily_files(
 ) -> DataFrame:
     """The files' rows as text: ``run_date``, the named columns and all others in map ``extra``.
 
-    A column that a file lacks is null. ``_file`` and ``_row`` tell where each row stood.
+    A column that a file lacks is null. ``surplus`` marks rows with more fields than the header, and
+    ``_file`` and ``_row`` tell where each row stood.
     """
     by_header = defaultdict(list)
     for file in files:
         if file.header:
             by_header[file.header].append(file.path)
     if not by_header:
-        named = dict.fromkeys(columns, TEXT)
-        schema = record(run_date=DATE, **named, extra=MapType(TEXT, TEXT), _file=TEXT, _row=LONG)
+        fields = dict.fromkeys(columns, TEXT) | {"extra": MapType(TEXT, TEXT)}
+        schema = record(run_date=DATE, **fields, surplus=BooleanType(), _file=TEXT, _row=LONG)
         return local_frame(spark, [], schema)
     scans = (_scan(spark, paths, header, columns) for header, paths in by_header.items())
     return reduce(DataFrame.union, scans)
@@ -118,7 +125,7 @@ def read_payments_csv(spark: SparkSession, files: Sequence[DailyFile]) -> DataFr
         .select("_file", (day_start + rows_so_far - F.col("last")).alias("_shift"))
     )
     return rows.join(broadcast_if_small(shifts), "_file").selectExpr(
-        "_row + _shift AS row_id", "run_date", *PAYMENT_COLUMNS, "extra"
+        "_row + _shift AS row_id", "run_date", *PAYMENT_COLUMNS, "extra", "surplus"
     )
 
 
@@ -166,17 +173,18 @@ def _scan(
     spark: SparkSession, paths: list[str], header: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     field = {name: f"_c{index}" for index, name in enumerate(header)}
-    schema = record(**dict.fromkeys(field.values(), TEXT), run_date=DATE)
+    schema = record(**dict.fromkeys([*field.values(), MISFIT], TEXT), run_date=DATE)
     extra = [part for n in header if n not in columns for part in (F.lit(n), F.col(field[n]))]
     return (
         csv_reader(spark)
         .option("basePath", _root_of(paths[0]))
         .csv(paths, schema)
-        .withColumn("extra", F.create_map(*extra))
+        .withColumns({"extra": F.create_map(*extra), "surplus": has_surplus_fields(len(header))})
         .selectExpr(
             "run_date",
             *(f"string({field.get(name, 'NULL')}) AS {quoted(name)}" for name in columns),
             "CAST(extra AS map<string, string>) AS extra",
+            "surplus",
             "_metadata.file_path AS _file",
             "monotonically_increasing_id() AS _row",
         )
