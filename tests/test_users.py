@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.parse
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -37,12 +38,19 @@ INDICATORS = {
 
 
 def fake_api(totals: dict[str, int]) -> HttpPages:
-    """An API that opens no connection. Directory 2 fails at offset 30 and times out at 60."""
+    """An API that opens no connection and turns down every first try.
+
+    Directory 2 always fails at offset 30, and times out at 60.
+    """
+    tried = set()
 
     def opener(url, timeout):
         parts = urllib.parse.urlsplit(url)
         asked = {name: int(value) for name, value in urllib.parse.parse_qsl(parts.query)}
         assert timeout == 30
+        if url not in tried:
+            tried.add(url)
+            raise urllib.error.HTTPError(url, 429, "slow down", {}, None)
         if (parts.path, asked["skip"]) == ("/2", 30):
             raise urllib.error.HTTPError(url, 503, "busy", {}, None)
         if (parts.path, asked["skip"]) == ("/2", 60):
@@ -53,7 +61,7 @@ def fake_api(totals: dict[str, int]) -> HttpPages:
         answer.status = 200
         return answer
 
-    return HttpPages("https://api.invalid/{source_id}", connections=2, opener=opener)
+    return HttpPages("https://api.invalid/{source_id}", retry_pauses=(0,), opener=opener)
 
 
 def test_each_indicator_can_be_had_alone(spark):
@@ -112,7 +120,7 @@ def test_one_directory_is_read_whole_or_not_at_all(spark, tmp_path):
     pages = read_paged_json(spark, api, str(tmp_path), page_size=10)
     assert ordered(decode_pages(pages), "id") == [(id,) for id in range(25)]
     with pytest.raises(RejectedInput, match="offset 30 is http_error"):
-        read_paged_json(spark, HttpPages("https://api.invalid/2", opener=api.opener), str(tmp_path))
+        read_paged_json(spark, replace(api, url="https://api.invalid/2"), str(tmp_path))
 
 
 def test_the_command_goes_from_page_files_to_indicators(spark, tmp_path):

@@ -263,7 +263,9 @@ def _add_analysis_commands(command: AddCommand) -> None:
         modelling.add_argument("--as-of", type=date.fromisoformat, default=date.today())
 
     asking = command(query, "data")
-    asking.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    asking.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    asking.formatter_class = argparse.RawDescriptionHelpFormatter
+    asking.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in sorted(QUERIES.items()))
     asking.add_argument("--out", help="store the result as a table in this folder")
     stating = command(sql, "out")
     stating.add_argument("statement", help='such as "SELECT count(*) FROM vendas"')

@@ -6,6 +6,7 @@ all other offsets, which the executors then fetch in parallel.
 
 import http.client
 import logging
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -35,6 +36,8 @@ SHORT, OK = "short", "ok"
 
 LANDED_PAGES = extended(USER_PAGES, outcome=TEXT, n_users=INT, planned_total=LONG)
 _PAGES_PER_BLOCK = 1_000
+# No answer at all, and the statuses with which a server asks to be tried again.
+_PASSING_FAULTS = (None, 429, 500, 502, 503, 504)
 
 
 class PageSource(Protocol):
@@ -66,19 +69,21 @@ class RecordedPages:
 class HttpPages:
     """Answers from ``url``, in which ``{source_id}`` may stand for the directory.
 
-    ``connections`` is the number of tasks that call the API at once. ``opener`` has the
-    signature of ``urlopen`` and is the place to add credentials or retries.
+    ``connections`` is the number of tasks that call the API at once. One lost page spoils a whole
+    extraction, so a request that meets a passing fault is repeated after each of ``retry_pauses``,
+    in seconds. ``opener`` has the signature of ``urlopen`` and is the place to add credentials.
     """
 
     url: str
     timeout: float = TIMEOUT_SECONDS
     connections: int = 8
+    retry_pauses: tuple[float, ...] = (1, 5)
     opener: Callable = urllib.request.urlopen
 
     def fetch(self, requests: DataFrame, page_size: int) -> DataFrame:
-        url, timeout, opener = self.url, self.timeout, self.opener
+        url, timeout, pauses, opener = self.url, self.timeout, self.retry_pauses, self.opener
 
-        def answer(source_id: int, skip: int) -> tuple[int | None, str | None]:
+        def attempt(source_id: int, skip: int) -> tuple[int | None, str | None]:
             query = urllib.parse.urlencode({"limit": page_size, "skip": skip})
             address = url.replace("{source_id}", str(source_id)) + ("&" if "?" in url else "?")
             try:
@@ -89,6 +94,14 @@ class HttpPages:
             except (OSError, http.client.HTTPException):
                 return None, None
 
+        def answer(source_id: int, skip: int) -> tuple[int | None, str | None]:
+            for pause in pauses:
+                status, body = attempt(source_id, skip)
+                if status not in _PASSING_FAULTS:
+                    return status, body
+                time.sleep(pause)
+            return attempt(source_id, skip)
+
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 # Bodies are large, so each is handed back before the next is fetched.
