@@ -6,17 +6,17 @@ import pytest
 
 from tests.compare import assert_matches_sql, plan_of
 from tillbook.catalog import QUERIES
-from tillbook.expected import expected_sql
+from tillbook.expected import expected_facts_sql, expected_sql
 from tillbook.operators.validation import RejectedInput
 from tillbook.storage import temporary_scratch
 
-# Estimates and models have no statement. They have tests of their own, and here only have to cope.
-CASES = [
-    (name, tables)
-    for name, query in QUERIES.items()
-    for tables in ("medium_dir", "awkward_dir", "empty_dir")
-    if expected_sql(query) or tables != "medium_dir"
-]
+# What a model learns, where that is no probability. Its quality is tested with the models.
+LEARNT_COLUMNS = {
+    "customer_segments": "segment",
+    "revenue_model_forecast": "forecast",
+    "price_imputation_model": "predicted",
+    "product_recommendations": "produto",
+}
 
 
 def check(spark, name, data_dir):
@@ -24,6 +24,10 @@ def check(spark, name, data_dir):
         result = QUERIES[name](spark, data_dir)
         if sql := expected_sql(QUERIES[name]):
             assert_matches_sql(result, sql, data_dir)
+        elif sql := expected_facts_sql(QUERIES[name]):
+            learnt = LEARNT_COLUMNS.get(name, "probability")
+            assert_matches_sql(result.drop(learnt), sql, data_dir)
+            assert result.select(learnt).toPandas()[learnt].notna().all()
         else:
             result.collect()
         plan = plan_of(result)
@@ -42,7 +46,8 @@ def checks(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "tables"), CASES)
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, tables):
     if (name, tables) == ("sales_incremental_load", "awkward_dir"):
         with pytest.raises(RejectedInput, match="Unreadable data"):

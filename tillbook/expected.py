@@ -15,8 +15,16 @@ def expected_sql(query: Callable) -> str | None:
 
     It reads the raw tables under their own names.
     """
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    return _beside(query, query.__name__)
+
+
+def expected_facts_sql(query: Callable) -> str | None:
+    """For a model, the statement of its rows without the columns that are learnt."""
+    return _beside(query, f"{query.__name__}_facts")
+
+
+def _beside(query: Callable, name: str) -> str | None:
+    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{name}.sql"
     if not statement.is_file():
         return None
     return with_shared_inputs(statement.read_text(encoding="utf-8"))
