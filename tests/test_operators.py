@@ -15,7 +15,7 @@ from tillbook.operators.constraints import Constrained, check_constraints, requi
 from tillbook.operators.cube import cube_with_distinct
 from tillbook.operators.fuzzy import edit_distance_join
 from tillbook.operators.graph import with_component
-from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
+from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, salted_join
 from tillbook.operators.ordered import scan_groups
 from tillbook.operators.projection import conform_columns
 from tillbook.operators.validation import RejectedInput, flag_repeats, require_columns, require_rows
@@ -123,8 +123,25 @@ def test_groups_that_span_slices_are_walked_in_order(spark, configure, by):
     assert ordered(walked) == in_order(expected)
 
 
-@pytest.mark.parametrize("finish_below", [0, 1000])
-def test_chains_and_stars_are_followed_to_their_ends(spark, finish_below):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = frame(spark, "n long, key long", [(n, [7, 7, n, None][n % 4]) for n in range(4000)])
+    lookup = frame(spark, "key long, salt string", [(7, "a"), (7, "b"), (2, "c"), (None, "d")])
+    plain = rows.join(lookup, "key", how)
+    assert ordered(salted_join(rows, lookup, ["key"], how), *plain.columns) == ordered(plain)
+
+
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(8000).withColumn("key", F.col("id") - F.col("id"))
+    joined = salted_join(rows, frame(spark, "key long, name string", [(0, "hot")]), ["key"])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 4000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_chains_and_stars_are_followed_to_their_ends(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
     ids = Random(3).sample(range(1000), 200)
     chain, star, alone = ids[:80], ids[80:190], ids[190:]
     links = [*pairwise(chain), *((leaf, star[0]) for leaf in star), (alone[0], None)]
@@ -132,7 +149,6 @@ def test_chains_and_stars_are_followed_to_their_ends(spark, finish_below):
         frame(spark, "id long", [(id,) for id in ids]),
         "id",
         frame(spark, "a long, b long", links * 2),
-        finish_below,
     )
     found = defaultdict(set)
     for id, component in listed(labelled):

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -20,6 +20,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds; true everywhere if there is none."""
     return reduce(and_, conditions, F.lit(True))

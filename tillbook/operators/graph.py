@@ -1,54 +1,60 @@
 """Connected components by randomised contraction.
 
-In each step every node joins the neighbour (or itself) with the lowest hash, and the links are
-rewritten between the nodes that are left. The graph shrinks by a constant factor a step, so a
-chain of any length takes a logarithmic number of ever smaller steps. See Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020.
+In each step every node joins the lowest of itself and its neighbours, and the links are rewritten
+between the nodes that are left, until there are none. With the nodes ordered by a fresh hash the
+graph shrinks by a constant factor a step, so a chain of any length takes a logarithmic number of
+ever smaller steps. See Bögeholz, Brand and Todor, "In-database connected component analysis",
+ICDE 2020.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import Lookup
 from tillbook.storage import materialize
 
-FINISH_BELOW = 200_000
-
 
-def with_component(
-    nodes: DataFrame, node: str, links: DataFrame, finish_below: int = FINISH_BELOW
-) -> DataFrame:
-    """Add ``component``, equal for nodes that are connected through any number of links.
+def component_labels(links: DataFrame) -> DataFrame:
+    """``_node`` and ``_label`` for each linked node; connected nodes have equal labels.
 
-    ``links`` has the two ends as its columns ``a`` and ``b``. A component is named after an
-    arbitrary one of its nodes. Once contraction has left at most ``finish_below`` links, one
-    task resolves that remainder, which saves the many small steps at the end.
+    ``links`` has the two ends as its columns ``a`` and ``b``. A label is an arbitrary one of the
+    component's nodes.
     """
     links = materialize(_distinct_links(links), "links")
-    merges = []
-    while True:
-        # Using each seed twice collapses a star of any size in those two steps.
-        merges.append(materialize(_lowest_neighbours(links, seed=len(merges) // 2), "merges"))
-        links = materialize(_contract(links, merges[-1]), "links")
-        if links.count() <= finish_below:
-            break
-
-    labels = _resolve_remainder(links)
+    merges: list[Lookup] = []
+    while not links.isEmpty():
+        merges.append(Lookup(_lowest_neighbours(links, step=len(merges))))
+        contracted = _follow(_follow(links, "a", merges[-1]), "b", merges[-1])
+        links = materialize(_distinct_links(contracted), "links")
+    if not merges:
+        return links.toDF("_node", "_label")
+
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = _follow(merge, "component", labels)
+        labels = Lookup(_follow(merge.rows.toDF("a", "b"), "b", labels).toDF("_node", "_label"))
+    return labels.rows
+
+
+def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    """Add ``component``, equal for nodes that are connected through any number of links."""
+    labels = Lookup(component_labels(links))
     return _follow(nodes.withColumn("component", F.col(node)), "component", labels)
 
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node of its component, for each linked node."""
+    labels = component_labels(links)
+    smallest = Lookup(labels.groupBy("_label").agg(F.min("_node").alias("component")))
+    return smallest.join_to(labels, ["_label"]).select(F.col("_node").alias("node"), "component")
+
+
 def describe_components(
     nodes: DataFrame, node: str, links: DataFrame, **aggregates: Column
 ) -> DataFrame:
     """Add to each node the named aggregates over all nodes of its component."""
     members = materialize(with_component(nodes, node, links), "components")
     summary = members.groupBy("component").agg(*(a.alias(name) for name, a in aggregates.items()))
-    return members.join(broadcast_if_small(summary), "component").drop("component")
+    return Lookup(summary).join_to(members, ["component"]).drop("component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -56,42 +62,20 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, whichever of itself and its neighbours has the lowest hash."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.least(*ends), F.explode(F.array("a", "b"))).toDF("lowest", "node")
-    return offers.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
+def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
+    """For each linked node, the lowest of itself and its neighbours in this step's order."""
+    if step == 0:
+        # Groups mostly arrive as stars around their smallest member, which this ends at once.
+        lowest = F.min("other")
+    else:
+        # Using each seed twice collapses any other star in those two steps.
+        lowest = F.min_by("other", F.xxhash64(F.lit((step + 1) // 2), "other"))
+    ends = F.array("a", "b")
+    offers = links.withColumn("_node", F.explode(ends)).withColumn("other", F.explode(ends))
+    return offers.groupBy("_node").agg(lowest.alias("_label"))
 
 
-def _follow(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _follow(frame: DataFrame, column: str, labels: Lookup) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without one stays."""
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = frame.join(labels, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*frame.columns)
-
-
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    return _distinct_links(_follow(_follow(links, "a", merge), "b", merge))
-
-
-def _resolve_remainder(links: DataFrame) -> DataFrame:
-    """Union-find over a set of links whose size the caller has checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
-
-    kind = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInPandas(label, f"node {kind}, component {kind}")
+    labelled = labels.join_to(frame.withColumn("_node", F.col(column)), ["_node"], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)

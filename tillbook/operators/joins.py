@@ -1,26 +1,74 @@
-"""Choosing a join strategy from a measured size instead of an estimate."""
+"""Joins to a lookup: broadcast where its measured size allows, and salted where keys are hot."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import storage
+from tillbook.functions.columns import quoted, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # Without compression or dictionaries, the size on disk follows the size in memory.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Only this many keys are salted, so any other holds under a ten-thousandth of the rows.
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 256
+
+
+class Lookup:
+    """The lookup side of one or more joins, computed once and measured.
+
+    Spark cannot estimate the size of an aggregate, and by the time adaptive execution has
+    measured it, the large side has been shuffled already.
+    """
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        path = f"{storage.scratch_folder(spark, 'lookup')}/rows"
+        self.rows = storage.write_and_reread(rows, path, **_PLAIN_PARQUET)
+        limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        self.is_small = storage.size_in_bytes(spark, path) <= limit
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """``rows`` joined to the lookup, by broadcast or else by :func:`salted_join`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(rows, self.rows, on, how)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute the lookup side of a join once, and mark it for broadcast only if it is small.
 
-    Spark cannot estimate the size of an aggregate, and by the time adaptive execution has
-    measured it, the large side has been shuffled already. Beyond the limit the join is an
-    ordinary shuffle of two scans, the shape in which adaptive execution splits a hot key.
+    Beyond the limit the join is an ordinary shuffle; use :class:`Lookup` where a key can be hot.
+    """
+    measured = Lookup(lookup)
+    return F.broadcast(measured.rows) if measured.is_small else measured.rows
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which the rows of a hot key are dealt over many tasks.
+
+    The keys of ``rows`` are counted first, so ``rows`` is computed twice. Each lookup row of a
+    hot key is repeated once per salt. ``how`` is an inner or any kind of left join.
     """
-    spark = lookup.sparkSession
-    path = f"{storage.scratch_folder(spark, 'lookup')}/rows"
-    lookup.write.options(**_PLAIN_PARQUET).parquet(path)
-    stored = spark.read.schema(lookup.schema).parquet(path)
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if storage.size_in_bytes(spark, path) <= limit else stored
+    salt = unused_name("salt", rows, lookup)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = (
+        rows.groupBy(*on)
+        .agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias(salt))
+        .where(F.col(salt) > 1)
+        .orderBy(F.desc(salt))
+        .limit(_HOT_KEYS)
+    )
+    hot = F.broadcast(storage.materialize(hot, "hot-keys"))
+    salts = F.least(F.coalesce(salt, F.lit(1)), F.lit(tasks))
+    # A salt that depends on the row alone is the same when a lost task is run again.
+    of_row = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    dealt = rows.join(hot, list(on), "left").withColumn(salt, F.pmod(of_row, salts))
+    repeated = lookup.join(hot, list(on), "left")
+    repeated = repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*on, salt], how).drop(salt)

@@ -6,7 +6,7 @@ storage.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,6 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Opening a file in object storage is mostly waiting, so several are opened at once.
 _OPEN_FILES = 16
 
@@ -87,7 +88,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
@@ -120,13 +121,35 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             files.cancelDeleteOnExit(located)
 
 
+def write_and_reread(frame: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write a new Parquet table and return it as stored.
+
+    Nothing needs the shuffle files of the write afterwards, so Spark is asked to release them at
+    once, unless the session has a setting of its own for that.
+    """
+    spark = frame.sparkSession
+    undecided = spark.conf.get(_RELEASE_SHUFFLES_SETTING, None) is None
+    if undecided:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        frame.write.options(**options).parquet(path)
+    finally:
+        if undecided:
+            spark.conf.unset(_RELEASE_SHUFFLES_SETTING)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into shared scratch space and continue from the written table.
 
     This cuts the lineage, survives the loss of any executor, and lets each later reader prune
     columns.
     """
-    spark = frame.sparkSession
+    return write_and_reread(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
+
+
+def materialize_steps(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the result of ``steps``, then remove the scratch tables that led to it."""
     path = f"{scratch_folder(spark, label)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with temporary_scratch(spark):
+        return write_and_reread(steps(), path)
