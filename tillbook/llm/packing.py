@@ -84,7 +84,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(stored.groupBy("length").count().limit(capacity + 1).collect())
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
-    places = local_frame(spark, _places(plan(histogram, capacity)), StructType.fromDDL(_PLACES))
+    places = _places(best_plan(histogram, capacity))
+    places = local_frame(spark, places, StructType.fromDDL(_PLACES))
 
     # One length may be that of most pieces, so each is numbered in many lanes side by side.
     earlier = Window.partitionBy("length").orderBy("lane")
@@ -121,14 +122,35 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Combinations of lengths that use up a histogram, each with its number of sequences."""
+def best_plan(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """The exact :func:`plan`, unless one with a little tolerance needs fewer sequences.
+
+    In a small corpus, filling the first sequences to the last token can use up the short pieces
+    that the later ones need (Fleszar and Hindi, "New heuristics for one-dimensional bin-packing").
+    """
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for tolerance in (0, capacity // 512, capacity // 128, capacity // 32):
+        combinations = list(plan(histogram, capacity, tolerance))
+        plans.setdefault(sum(sequences for _, sequences in combinations), combinations)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
+
+
+def plan(
+    histogram: Mapping[int, int], capacity: int, tolerance: int = 0
+) -> Iterator[tuple[Counter, int]]:
+    """Combinations of lengths that use up a histogram, each with its number of sequences.
+
+    Each is the fullest that its longest piece allows, or leaves at most ``tolerance`` free.
+    """
     left = Counter(histogram)
     lengths = sorted(+left)
     while lengths:
         longest = lengths[-1]
         left[longest] -= 1
-        combination = Counter([longest, *_fullest(capacity - longest, lengths, left)])
+        combination = Counter([longest, *_fullest(capacity - longest, tolerance, lengths, left)])
         left[longest] += 1
         sequences = min(left[length] // times for length, times in combination.items())
         for length, times in combination.items():
@@ -138,7 +160,7 @@ def plan(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter,
         yield combination, sequences
 
 
-def _fullest(room: int, lengths: Sequence[int], left: Mapping[int, int]) -> list[int]:
+def _fullest(room: int, tolerance: int, lengths: Sequence[int], left: Counter) -> list[int]:
     """The available pieces whose sum comes closest to ``room`` from below.
 
     Bit ``s`` of ``sums`` says that some pieces add up to ``s``. Long pieces are tried first, which
@@ -150,7 +172,7 @@ def _fullest(room: int, lengths: Sequence[int], left: Mapping[int, int]) -> list
     for length in pieces:
         steps.append((length, sums))
         sums |= (sums << length) & within_room
-        if sums >> room:
+        if sums >> max(room - tolerance, 0):
             break
 
     total, chosen = sums.bit_length() - 1, []
@@ -161,7 +183,7 @@ def _fullest(room: int, lengths: Sequence[int], left: Mapping[int, int]) -> list
     return chosen
 
 
-def _places(combinations: Iterator[tuple[Counter, int]]) -> Iterator[tuple]:
+def _places(combinations: Sequence[tuple[Counter, int]]) -> Iterator[tuple]:
     """For each length in each combination, which of its pieces go where."""
     placed, first_sequence = Counter(), 0
     for combination, sequences in combinations:
