@@ -13,6 +13,7 @@ Then every tile is compared with two of its residents, which connects most near
 exhaustive second pass only compares members that are still in different classes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import quoted, unused_name
-from tillbook.llm.batches import map_slices, run_starts
+from tillbook.llm.batches import map_slices, run_starts, slices
 from tillbook.llm.words import Words, gram_hashes, scramble
 from tillbook.operators.graph import smallest_reachable
 from tillbook.operators.joins import Lookup, salted_join
 from tillbook.storage import materialize, materialize_steps
 
-# So many of the commonest shingles are moved to the end of the order; this affects speed only.
+# At most so many common shingles are moved to the end of the order; this affects speed only.
 _COMMON_SHINGLES = 500_000
 _CELL_MEMBERS = 1024
 _WIDEST_BITMAP = 8192
@@ -122,19 +123,22 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     boilerplate without shuffling the mass of shingles that occur once.
     """
 
-    def repeated(column: pa.Array) -> list[list]:
-        found = np.sort(np.concatenate(similarity.shingle_sets(column))).view(np.int64)
-        starts = run_starts(found)
-        counts = np.diff(starts, append=len(found))
-        other_rows = [None] * (len(column) - 1)
-        return [[values[counts >= 3], *other_rows] for values in (found[starts], counts)]
-
-    reports = map_slices(texts.select("text"), ["text"], repeated, "s array<long>, n array<long>")
-    counted = reports.select(F.inline(F.arrays_zip("s", "n"))).groupBy("s").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "s").limit(_COMMON_SHINGLES).toArrow()
-    shingles = top["s"].to_numpy().view(np.uint64)
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for column in (batch["text"][rows] for batch in batches for rows in slices(batch.columns)):
+            found = np.sort(np.concatenate(similarity.shingle_sets(column))).view(np.int64)
+            starts = run_starts(found)
+            counts = np.diff(starts, append=len(found))
+            yield pa.record_batch([found[starts], counts], ["shingle", "n"]).filter(counts >= 3)
+
+    reports = texts.select("text").mapInArrow(repeated, "shingle long, n long")
+    level = F.floor(F.log2(F.sum("n"))).alias("level")
+    counted = materialize(reports.groupBy("shingle").agg(level), "common-shingles")
+    sizes = dict(counted.groupBy("level").count().collect())
+    fitting = [x for x in sizes if sum(n for y, n in sizes.items() if y >= x) <= _COMMON_SHINGLES]
+    top = counted.where(F.col("level").isin(fitting)).toArrow()
+    shingles = top["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], np.log2(top["n"].to_numpy()[order]).astype(np.uint8)
+    return shingles[order], top["level"].to_numpy()[order].astype(np.uint8)
 
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,7 +170,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bitmap(shingles: np.ndarray) -> bytes:
-    """Each shingle flips one bit, so every bit in which two bitmaps differ takes an unshared one."""
+    """Each shingle flips a bit, so each bit in which two bitmaps differ takes an unshared one."""
     bits = min(max(2 << len(shingles).bit_length(), 64), _WIDEST_BITMAP)
     flips = np.bincount(shingles.view(np.int64) & (bits - 1), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1).tobytes()
@@ -191,7 +195,8 @@ def _shared_tiles(sets: DataFrame) -> DataFrame:
     entries = sets.select("*", F.posexplode("tiles").alias("place", "tile")).select(
         "tile", "doc_id", (F.col("place") < F.col("n_resident")).alias("resident"), "typical"
     )
-    tiles = entries.groupBy("tile").agg(((F.count("*") > 1) & F.bool_or("resident")).alias("shared"))
+    shared = (F.count("*") > 1) & F.bool_or("resident")
+    tiles = entries.groupBy("tile").agg(shared.alias("shared"))
     members = Lookup(tiles.where("shared").select("tile")).join_to(entries, ["tile"], "left_semi")
     members = materialize(members.distinct(), "members")
 
