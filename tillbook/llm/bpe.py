@@ -47,7 +47,8 @@ class BytePairCodec:
         vocabulary, byte_of = described["model"]["vocab"], _byte_alphabet()
         added = {token["content"]: token["id"] for token in described["added_tokens"]}
 
-        spelling = {id: bytes(map(byte_of.get, t)) for t, id in vocabulary.items() if t not in added}
+        ordinary = vocabulary.keys() - added.keys()
+        spelling = {vocabulary[token]: bytes(map(byte_of.get, token)) for token in ordinary}
         spelling |= {id: content.encode() for content, id in added.items()}
         # One id beyond the vocabulary is spelt with no bytes and merges with nothing.
         self._blank = max(spelling) + 1

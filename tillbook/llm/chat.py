@@ -130,8 +130,8 @@ class Template:
         """The formatted text, and the spans of code points on which a model is to be trained."""
         pieces, spans, length = [self._begin], [], len(self._begin)
         for role, text in turns:
-            named, says, closing = self._other
-            opening, closing = self._markers.get(role) or (named + self.escape(role) + says, closing)
+            named, says, ends = self._other
+            opening, closing = self._markers.get(role) or (named + self.escape(role) + says, ends)
             pieces.append(opening + self.escape(text) + closing)
             if role == self._learnt_role:
                 spans.append((length + len(opening), length + len(pieces[-1]) - len(closing)))
@@ -181,7 +181,8 @@ def format_chats(
             selected[fingerprint] = next((x for x in layouts if paths.issuperset(x.requires)), None)
         if not (layout := selected[fingerprint]):
             return fingerprint, None, None, None
-        formatted, spans = template.render([t for turns in layout.turns for t in turns.read(parsed)])
+        turns = [turn for mapping in layout.turns for turn in mapping.read(parsed)]
+        formatted, spans = template.render(turns)
         # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
         return fingerprint, layout.name, formatted.encode(errors="replace"), spans
 

@@ -79,7 +79,8 @@ def near_duplicate_vectors(
 
         totals = found.groupBy("key").agg(F.sum("n").alias("n_links"), F.min("a").alias("first"))
         counted = Lookup(totals.where("n_links > 0")).join_to(rows.drop("unit"), ["key"], "left")
-        classes = smallest_reachable(found.select("a", "b").union(counted.select("vec_id", "first")))
+        to_copies = counted.select("vec_id", "first")
+        classes = smallest_reachable(found.select("a", "b").union(to_copies))
         component = F.coalesce("component", "vec_id")
         return counted.join(classes.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
             "vec_id",
@@ -148,12 +149,14 @@ def _join_in_grid_order(
     rows = max(grid.interval_values // length, 2)
     member = F.struct("number", "key", "vec_id", "copies", "unit", "point")
     intervals = ordered.groupBy(F.expr(f"(number - 1) div {rows}").alias("interval")).agg(
-        F.sort_array(F.collect_list(member)).alias("members"), *_box("point", "point", axes.shape[1])
+        F.sort_array(F.collect_list(member)).alias("members"),
+        *_box("point", "point", axes.shape[1]),
     )
     intervals = materialize(intervals, "intervals")
     pairs = close_intervals(intervals.drop("members"), -(-count // rows), axes.shape[1], epsilon)
     for side in ("left", "right"):
-        pairs = pairs.join(intervals.select("interval", "members").toDF(side, f"{side}_members"), side)
+        members = intervals.select("interval", "members").toDF(side, f"{side}_members")
+        pairs = pairs.join(members, side)
 
     def join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,7 +236,8 @@ def _close_leaves(
     longer, shorter = (one, other) if len(ours) >= len(theirs) else (other, one)
     middle = (longer.start + longer.stop) // 2
     low, high = slice(longer.start, middle), slice(middle, longer.stop)
-    halves = [(low, low), (low, high), (high, high)] if one == other else [(low, shorter), (high, shorter)]
+    with_itself = [(low, low), (low, high), (high, high)]
+    halves = with_itself if one == other else [(low, shorter), (high, shorter)]
     for pair in halves:
         yield from _close_leaves(points, *pair, epsilon, leaf_rows)
 

@@ -47,7 +47,8 @@ class Extractor:
             return []
         outside, inside, came_from_inside = 0.0, scores[0], []
         for score in scores[1:]:
-            ways_out, ways_in = (outside + stay_out, inside + leave), (outside + enter, inside + stay_in)
+            ways_out = outside + stay_out, inside + leave
+            ways_in = outside + enter, inside + stay_in
             came_from_inside.append((ways_out[1] > ways_out[0], ways_in[1] > ways_in[0]))
             outside, inside = max(ways_out), max(ways_in) + score
         labels = [inside > outside]
@@ -125,7 +126,8 @@ def _fit(features: pa.Array, labels: pa.Array, steps: int = 150, ridge: float =
     if not len(labels):
         return Extractor({}, [[0, 0], [0, 0]])
     names = features.flatten().flatten().dictionary_encode()
-    columns, blocks = names.indices.to_numpy(), pc.list_parent_indices(features.flatten()).to_numpy()
+    columns = names.indices.to_numpy()
+    blocks = pc.list_parent_indices(features.flatten()).to_numpy()
     present = np.arange(_CHAIN_BLOCKS) < labels.value_lengths().to_numpy()[:, None]
     truth = np.zeros(present.shape, int)
     truth[present] = labels.flatten().to_numpy(zero_copy_only=False)
@@ -165,6 +167,7 @@ def expectations(
         backward[:, at - 1] = np.where(present[:, at, None], onward, 1)
 
     later = present[:, 1:]
-    pairs = forward[:, :-1][later][:, :, None] * moving * (emitted * backward)[:, 1:][later][:, None]
+    before, after = forward[:, :-1][later], (emitted * backward)[:, 1:][later]
+    pairs = before[:, :, None] * moving * after[:, None, :]
     expected_moves = normalised(pairs.reshape(-1, 4)).sum(axis=0).reshape(2, 2)
     return normalised(forward * backward)[..., 1], expected_moves

@@ -113,7 +113,7 @@ RULES = (
     LicenseRule("Zlib", "permissive", ("zlib_grant", "zlib_origin")),
     *(LicenseRule(f"{gnu}-or-later", "copyleft", (gnu, "or_later")) for gnu in _GNU_LICENSES),
     *(LicenseRule(f"{gnu}-only", "copyleft", (gnu,)) for gnu in _GNU_LICENSES),
-    *(LicenseRule(name, terms, (name,)) for name, (_, terms) in _NAMED.items() if "GPL" not in name),
+    *(LicenseRule(name, _NAMED[name][1], (name,)) for name in _NAMED if name not in _GNU_LICENSES),
     LicenseRule("LicenseRef-Unknown", "unknown", ("some_license",), fallback=True),
     LicenseRule("LicenseRef-AllRightsReserved", "restricted", ("rights_reserved",), fallback=True),
     LicenseRule("LicenseRef-PublicDomain", "public_domain", ("public_domain",), fallback=True),

@@ -86,11 +86,14 @@ def _matching_rules(ids: Column, rules: Sequence[LicenseRule]) -> Column:
     """Try the rules in order, blanking the sentences of each one that matches."""
 
     def attempt(rule: LicenseRule, state: Column) -> Column:
-        pattern = rf"((?: \S+){{0,{MAX_GAP}}}?)".join(f" {re.escape(s)}(?= )" for s in rule.sentences)
+        others = rf"((?: \S+){{0,{MAX_GAP}}}?)"
+        pattern = others.join(f" {re.escape(sentence)}(?= )" for sentence in rule.sentences)
         blanked = "".join(f" {_OTHER}${gap}" for gap in range(1, len(rule.sentences)))
         strictness = F.lit(TERMS.index(rule.terms)).alias("strictness")
         finding = F.struct(F.lit(rule.license).alias("license"), strictness)
-        applies = state["rest"].rlike(pattern) & (F.lit(not rule.fallback) | (F.size(state.found) == 0))
+        applies = state["rest"].rlike(pattern)
+        if rule.fallback:
+            applies &= F.size(state["found"]) == 0
         matched = F.struct(
             F.regexp_replace(state["rest"], pattern, f"{blanked} {_OTHER}").alias("rest"),
             F.array_append(state["found"], finding).alias("found"),

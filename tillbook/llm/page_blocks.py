@@ -175,5 +175,6 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._first_place))
+                link_share = min(self._link_chars / len(text), 1)
+                self.blocks.append(Block(text, link_share, self._first_place))
             self._pieces, self._link_chars, self._first_place = [], 0, None

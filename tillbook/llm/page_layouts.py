@@ -43,7 +43,8 @@ class _Composer:
                 "<div>{}{}{}</div>",
                 "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>",
                 *["<main>{}{}{}</main>", '<div id="content">{}{}{}</div>'] * self._announces,
-                *['<div class="with-sidebar">{}{}{}</div>', "<form>{}{}{}</form>"] * self._announces,
+                *['<div class="with-sidebar">{}{}{}</div>'] * self._announces,
+                *["<form>{}{}{}</form>"] * self._announces,
             ]
         )
         top = self._some("notice", "header", "menu", "advert", "")
@@ -57,7 +58,8 @@ class _Composer:
     def _article(self) -> tuple[str, list[str]]:
         random = self._random
         lines = [self._words(1, 12)]
-        titles = ["<h1>{}</h1>"] * 3 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>"] * self._announces
+        titles = ["<h1>{}</h1>"] * 3
+        titles += ["<h2>{}</h2>", "<header><h1>{}</h1></header>"] * self._announces
         parts = [random.choice(titles).format(lines[0])]
         for _ in range(random.choice([0, 1, 1, 2, 3, 5, 8, 13])):
             lines.append(self._words(1, random.choice([4, 20, 90])) + random.choice([".", ".", ""]))
@@ -65,7 +67,8 @@ class _Composer:
             linked = f'<a href="/">{head}</a>{space}{tail}' if random.random() < 0.25 else lines[-1]
             parts.append(random.choice(_TEXT_MARKUP).format(linked))
             if self._announces and random.random() < 0.15:
-                parts.append(self._part(random.choice(["advert", "extras", "side", "notice", "menu"])))
+                intruder = random.choice(["advert", "extras", "side", "notice", "menu"])
+                parts.append(self._part(intruder))
         if self._announces and random.random() < 0.5:
             parts.append(self._some("extras", "footer", "form", "comments"))
         return self._wrapped("article", "".join(parts)), lines
@@ -77,11 +80,13 @@ class _Composer:
         random = self._random
         links = [f'<a href="/">{self._words(1, 5)}</a>' for _ in range(random.randint(1, 6))]
         link_list = f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
-        prose = [f"{self._words(2, random.choice([8, 25, 60]))}." for _ in range(random.randint(1, 3))]
+        lengths = (random.choice([8, 25, 60]) for _ in range(random.randint(1, 3)))
+        prose = [f"{self._words(2, length)}." for length in lengths]
         heading = random.choice(["", "<h1>{}</h1>" if region == "header" else "<h3>{}</h3>"])
         if region == "comments":
             forms = ["<p>{}</p>", "<div>{}</div>", "<ol><li><p>{}</p></li></ol>"]
-            forms += ["<article><p>{}</p></article>", '<div class="text">{}</div>'] * self._announces
+            if self._announces:
+                forms += ["<article><p>{}</p></article>", '<div class="text">{}</div>']
             inner = "".join(map(random.choice(forms).format, prose))
         elif region == "menu":
             inner = random.choice([link_list, " | ".join(links)])
@@ -98,7 +103,8 @@ class _Composer:
         if region == "form" or (self._style == "tags" and region in tags):
             return "<{0}>{1}</{0}>".format(tags.get(region, region), inner)
         # Even a site that names its other parts may leave the article unnamed.
-        if not (region and self._announces) or (region == "article" and self._random.random() < 0.2):
+        unnamed = region == "article" and self._random.random() < 0.2
+        if unnamed or not (region and self._announces):
             return f"<div>{inner}</div>"
         tag = self._random.choice(["div", "div", "section"])
         return f'<{tag} class="{self._random.choice(REGION_WORDS[region].split())}">{inner}</{tag}>'

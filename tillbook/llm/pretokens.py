@@ -48,7 +48,8 @@ class WordCutter:
         for contraction in _CONTRACTIONS:
             found = apostrophes[cut[apostrophes]]
             for step, letter in enumerate(contraction[1:], 1):
-                found = found[~wall[found + step] & (data.take(found + step, mode="clip") == letter)]
+                at = found + step
+                found = found[~wall[at] & (data.take(at, mode="clip") == letter)]
             cut[found + 1], cut[found + len(contraction)] = False, True
         for start, end in special:
             cut[start + 1 : end] = False
@@ -59,7 +60,7 @@ class WordCutter:
         if not self._special or not pattern.search(data):
             return []
         texts = zip(text_offsets, text_offsets[1:])
-        return [found.span() for start, end in texts for found in pattern.finditer(data, start, end)]
+        return [found.span() for text in texts for found in pattern.finditer(data, *text)]
 
     def _kinds(self, data: np.ndarray) -> np.ndarray:
         """For each byte, the kind of the character to which it belongs."""
@@ -80,5 +81,5 @@ class WordCutter:
         split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         samples = {_LETTER: "a", _NUMBER: "1", _SPACE: "\n"}
         for point in points:
-            joins = (kind for kind, before in samples.items() if len(split(before + chr(point))) == 1)
+            joins = (kind for kind in samples if len(split(samples[kind] + chr(point))) == 1)
             self._kind_of[point] = next(joins, _OTHER)

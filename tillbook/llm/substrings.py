@@ -91,7 +91,7 @@ def duplicate_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         pairs = materialize(pairs.where(F.col("source_id").isNotNull()).distinct(), "references")
         pairs = salted_join(pairs, blocks.toDF(*source, "reference"), source).join(blocks, _BLOCK)
         parsed = map_slices(
-            pairs, ["text", "reference"], lambda *both: _parse(*both, min_words), f"factors {_SPANS}"
+            pairs, ["text", "reference"], lambda *two: _parse(*two, min_words), f"factors {_SPANS}"
         )
         first_word = _position(F.col("block"))
         return parsed.select("*", F.inline("factors")).select(
@@ -189,7 +189,8 @@ def _block_texts(texts: DataFrame, stretches: DataFrame, min_words: int) -> Data
         F.collect_set(_position(F.col("block"))).alias("position")
     )
     holders = Lookup(wanted).join_to(texts, ["doc_id", "text_hash"])
-    cuts = map_slices(holders, ["text", "position"], cut, "position array<long>, text array<string>")
+    outputs = "position array<long>, text array<string>"
+    cuts = map_slices(holders, ["text", "position"], cut, outputs)
     blocks = cuts.select("doc_id", "text_hash", F.inline(F.arrays_zip("position", "text")))
     block = F.shiftleft("text_hash", _POSITION_BITS) + F.col("position")
     return blocks.select("doc_id", block.alias("block"), "text").distinct()
@@ -204,13 +205,15 @@ def _windows(stretches: DataFrame, blocks: DataFrame, min_words: int) -> DataFra
         before = np.cumsum(sizes) - sizes
         positions = np.repeat(words.first[rows] + starts - before, sizes) + np.arange(sizes.sum())
         contents = gram_hashes(words.hashes(), min_words)[positions].view(np.int64)
-        entries = pa.StructArray.from_arrays([anchors.repeat(sizes), contents], ["anchor", "content"])
+        fields = {"anchor": anchors.repeat(sizes), "content": contents}
+        entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return [lists_by_row(rows.repeat(sizes), entries, len(texts))]
 
     wanted = F.collect_set(F.struct("anchor", "start", "size")).alias("wanted")
     holders = stretches.groupBy(*_BLOCK).agg(wanted).join(blocks, _BLOCK)
     outputs = "found array<struct<anchor long, content long>>"
-    return map_slices(holders, ["text", "wanted"], expand, outputs).select(*_BLOCK, F.inline("found"))
+    expanded = map_slices(holders, ["text", "wanted"], expand, outputs)
+    return expanded.select(*_BLOCK, F.inline("found"))
 
 
 def _parse(texts: pa.Array, references: pa.Array, min_words: int) -> list[list]:

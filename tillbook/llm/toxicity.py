@@ -176,7 +176,7 @@ def _with_terms(docs: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The terms whose share of toxic texts is furthest from the overall one, by likelihood ratio."""
+    """The terms whose share of toxic texts differs most from the usual, by likelihood ratio."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     overall = (n_toxic + 0.5) / (n_all + 1)
 
