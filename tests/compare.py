@@ -1,24 +1,25 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillbook.expected import with_shared_inputs
-from tillbook.sources.schemas import RAW_TABLES
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the raw tables of a folder."""
     with duckdb.connect() as database:
-        for name in RAW_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+                database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -33,6 +34,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(on_plan: Callable[[str], object]) -> Iterator[None]:
+    """Show the plan of every Parquet table that is written, scratch tables included."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        on_plan(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

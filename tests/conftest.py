@@ -42,19 +42,25 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import storage
-from tillbook.functions.columns import quoted, unused_name
+from tillbook.functions.columns import all_present, quoted, unused_name
 
 BROADCAST_LIMIT_SETTING = "spark.tillbook.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -50,7 +50,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join in which the rows of a hot key are dealt over many tasks.
+    """A shuffle join in which the rows of a hot or null key are dealt over many tasks.
 
     The keys of ``rows`` are counted first, so ``rows`` is computed twice. Each lookup row of a
     hot key is repeated once per salt. ``how`` is an inner or any kind of left join.
@@ -68,7 +68,8 @@ def salted_join(
     salts = F.least(F.coalesce(salt, F.lit(1)), F.lit(tasks))
     # A salt that depends on the row alone is the same when a lost task is run again.
     of_row = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
-    dealt = rows.join(hot, list(on), "left").withColumn(salt, F.pmod(of_row, salts))
+    spread = F.when(all_present(*on), salts).otherwise(tasks)
+    dealt = rows.join(hot, list(on), "left").withColumn(salt, F.pmod(of_row, spread))
     repeated = lookup.join(hot, list(on), "left")
     repeated = repeated.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(repeated, [*on, salt], how).drop(salt)

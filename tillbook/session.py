@@ -1,7 +1,8 @@
 """Starting a Spark session and submitting actions to it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not chosen."""
+    undecided = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in undecided:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in undecided:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions side by side, so that small ones share the cluster.
 

@@ -57,6 +57,17 @@ class Table:
         """Replace the partitions in which ``rows`` fall and leave the others alone."""
         self._write(rows, self.path, "dynamic")
 
+    def empty_partitions(self, values: Iterable[str]) -> None:
+        """Leave no rows under these values of the first partition column."""
+        folders = storage.glob(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        for value in {folder.rpartition("=")[2] for folder in folders}.intersection(values):
+            stale = self.partition(value)
+            stale.replace(local_frame(self.spark, [], stale.schema))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the table."""
+        rows.to(self.schema).write.parquet(self.path, "append", list(self.partition_by))
+
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """:meth:`replace_partitions` for rows that were derived from this very table.
 
