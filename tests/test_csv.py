@@ -16,7 +16,7 @@ from tillbook.sources.schemas import PAYMENT_COLUMNS
 def hard_texts(seed: int, count: int) -> list[str]:
     """Made-up jumbles of everything that means something in CSV, among plain words."""
     dice = Random(seed)
-    parts = ['"', '""', ",", "\n", "\n\n", '","', " ", "\\", "#", "é😊", "a line of plain words\n"]
+    parts = ['"', '""', ",", "\n", "\n\n", "\r\n", '","', " ", "\\", "#", "é😊", "a plain line\n"]
     jumbles = ("".join(dice.choices(parts, k=dice.randrange(1, 12))) for _ in range(count))
     return [dice.choice([jumble, "plain"]) for jumble in jumbles]
 
@@ -28,7 +28,7 @@ def tiny_blocks(configure):
 
 
 def read_landing(spark, landing, days=None):
-    return read_payments_csv(spark, list_daily_files(spark, str(landing), days))
+    return read_payments_csv(spark, list_daily_files(spark, str(landing), days))[0]
 
 
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
@@ -78,3 +78,21 @@ def test_the_files_of_a_day_count_as_one(spark, tmp_path):
     places = [(row_id % ROWS_PER_DAY, text) for row_id, text in alone]
     assert places == list(enumerate(["first", "second", "third", "fourth"], 1))
     assert ordered(read_landing(spark, tmp_path), "row_id", "id_contrato")[1:] == alone
+
+
+def test_quoted_line_ends_survive_in_a_file_whose_own_are_crlf(spark, tmp_path):
+    day = tmp_path / f"run_date={MONDAY}"
+    day.mkdir()
+    header = "id_contrato,cpf_cliente,valor_pago"
+    lines = ["", header, '"a\r\nb",,"c\r\n"', "", "d,,", "e,f", "g,, 1 "]
+    (day / "payments.csv").write_bytes("\r\n".join([*lines, ""]).encode())
+    rows = read_landing(spark, tmp_path).orderBy("row_id")
+    assert listed(rows, "id_contrato", "cpf_cliente", "valor_pago") == [
+        ("a\r\nb", None, "c\r\n"),
+        ("d", None, None),
+        ("e", "f", None),
+        ("g", None, " 1 "),
+    ]
+    sale = ["a\r\nb"] + [""] * 18
+    path = write_csv(tmp_path / "sales.csv", SALES_HEADERS, [sale], line_end="\r\n")
+    assert listed(read_sales_csv(spark, path), "id_venda") == [("a\r\nb",)]

@@ -22,16 +22,19 @@ from tests.build import (
     payment,
     raw_payments,
 )
+from tests.compare import watching_writes
 from tillbook.cli import main
 from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import PaymentsJob, check_files
+from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tillbook.operators.validation import REASONS, STATUS, RejectedInput, Rule
 from tillbook.plans.payments.recovery import recoverable_payments
 from tillbook.plans.payments.validation import validate_payments
+from tillbook.sources.csv_files import read_headers
 from tillbook.sources.daily_files import list_daily_files
-from tillbook.sources.jdbc import JdbcTable
-from tillbook.sources.schemas import PAYMENT_COLUMNS
-from tillbook.sources.tables import Table
+from tillbook.sources.jdbc import JdbcTable, append_jdbc
+from tillbook.sources.schemas import PAYMENT_COLUMNS, PAYMENTS
+from tillbook.sources.tables import Table, local_frame
 from tillbook.streaming.payments import ingest_on_arrival
 
 BAD_DATE, FUTURE = "data_pagamento ausente ou invalida| ", "data_pagamento no futuro| "
@@ -107,15 +110,49 @@ def week(spark, tmp_path_factory):
 
 def test_every_delivered_day_gets_a_verdict(week):
     assert ordered(week.runs()) == [
-        (MONDAY, 8, "ok", None, "carregar_banco", 3, 5),
-        (TUESDAY, 1, "ok", None, "carregar_banco", 1, 0),
-        (WEDNESDAY, 0, "empty", None, None, 0, 0),
-        (THURSDAY, 1, "missing_columns", "cpf_cliente,valor_pago", None, 0, 0),
-        (FRIDAY, 0, "empty", None, None, 0, 0),
-        (SATURDAY, 8, "ok", None, "arquivar_log", 3, 5),
+        (MONDAY, 8, "ok", None, "carregar_banco", 3, 5, False),
+        (TUESDAY, 1, "ok", None, "carregar_banco", 1, 0, False),
+        (WEDNESDAY, 0, "empty", None, None, 0, 0, False),
+        (THURSDAY, 1, "missing_columns", "cpf_cliente,valor_pago", None, 0, 0, False),
+        (FRIDAY, 0, "empty", None, None, 0, 0, False),
+        (SATURDAY, 8, "ok", None, "arquivar_log", 3, 5, False),
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_the_files_of_a_large_day_keep_its_order(spark, configure, tmp_path, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    land(tmp_path / "in", MONDAY, [payment(str(n)) for n in range(1000)])
+    new_job(spark, tmp_path, rows_per_file=300).run()
+    files = sorted((tmp_path / "out" / "validated").glob("*/part-*"))
+    written = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
+    assert len(files) == 4
+    assert [int(row["id_contrato"]) for row in written] == list(range(1000))
+
+
+def test_the_delivered_and_the_validated_file_are_each_parsed_once(spark, tmp_path):
+    land(tmp_path / "in", MONDAY, ROWS)
+    plans = []
+    headers = patch("tillbook.sources.daily_files.read_headers", wraps=read_headers)
+    with watching_writes(plans.append), headers as reading:
+        new_job(spark, tmp_path).run()
+    staging, loading = (plan for plan in plans if "FileScan csv" in plan)
+    assert staging.count("FileScan csv") == 1 and "InMemoryRelation" in loading
+    assert [len(call.args[1]) for call in reading.call_args_list] == [1, 0]
+
+
+def test_a_refused_correction_keeps_the_earlier_rows_and_says_so(spark, tmp_path, caplog):
+    job = new_job(spark, tmp_path)
+    for rows in (ROWS, []):
+        land(tmp_path / "in", MONDAY, rows)
+        job.run()
+    assert listed(job.runs()) == [(MONDAY, 0, "empty", None, None, 3, 5, True)]
+    assert listed(job.stored_days()) == [(MONDAY, "empty", 3, 5, 8, 0, 205.5)]
+    assert "the 8 rows of an earlier file are kept" in caplog.text
+
+
 def test_the_validated_file_is_plain_csv_in_delivered_order(week):
     (path,) = week.validated([MONDAY]).inputFiles()
     with open(path.removeprefix("file:"), newline="", encoding="utf-8") as file:
@@ -201,19 +238,35 @@ def test_a_range_goes_on_after_a_bad_day_but_reports_failure(spark, tmp_path, ca
     assert listed(job.collections(), "run_date") == [(TUESDAY,)]
 
 
-def test_a_database_gets_each_day_once(spark, tmp_path, caplog):
+def test_a_corrected_day_replaces_its_rows_in_a_database(spark, tmp_path):
     # Derby comes with Spark and runs inside its process.
     database = JdbcTable("jdbc:derby:memory:collections;create=true", "regua_cobranca")
     job = new_job(spark, tmp_path, database=database)
     land(tmp_path / "in", MONDAY, ROWS)
-    job.run()
     land(tmp_path / "in", TUESDAY, [payment("t")])
     job.run()
     stored = listed(database.read(spark), "id_contrato", "valor_pago")
     assert len(stored) == len(ROWS) + 1
-    assert f"{len(ROWS)} row(s) are skipped" in caplog.text
     assert {("t", 10.0), ("k1", 100.5), ("k5", None)} < set(stored)
 
+    land(tmp_path / "in", MONDAY, [payment("corrected")])
+    land(tmp_path / "in", MONDAY, [payment("late part")], name="second part.csv")
+    job.run([MONDAY])
+    assert ordered(database.read(spark), "id_contrato") == [("corrected",), ("late part",), ("t",)]
+
+
+def test_a_table_without_run_dates_gets_a_day_once_and_refuses_its_change(spark, tmp_path):
+    database = JdbcTable("jdbc:derby:memory:undated;create=true", "regua_cobranca")
+    append_jdbc(local_frame(spark, [], PAYMENTS), database, PAYMENT_COLUMNS)
+    job = new_job(spark, tmp_path, database=database)
+    land(tmp_path / "in", MONDAY, [payment()])
+    job.run()
+    job.run()
+    land(tmp_path / "in", MONDAY, [payment(amount="11")])
+    with pytest.raises(RejectedInput, match="have changed"):
+        job.run()
+    assert listed(database.read(spark), "valor_pago") == [(10,)]
+
 
 def test_arriving_files_are_processed_once_across_a_stop(spark, tmp_path):
     job, progress = new_job(spark, tmp_path), str(tmp_path / "progress")
@@ -254,3 +307,7 @@ def test_the_ledger_ignores_order_repeats_and_stops(spark, tmp_path):
     ]
     set_aside = listed(ledger.quarantine(), "run_date", "valor_pago_text", REASONS)
     assert set_aside == [(MONDAY, "1,5", BAD_AMOUNT)]
+
+    land(landing, MONDAY, [payment(amount="1.5")])
+    ledger.merge_files(str(landing), [MONDAY])
+    assert listed(ledger.quarantine()) == []

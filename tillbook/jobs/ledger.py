@@ -71,6 +71,8 @@ class Ledger:
             validated = materialize(validated.select(*_QUARANTINE.names, STATUS), "validated")
             is_valid = F.col(STATUS) == VALID
             pending = validated.where(~is_valid).hint("rebalance", "run_date")
+            days = validated.groupBy("run_date").agg(F.bool_and(is_valid)).collect()
+            self._quarantine.empty_partitions(str(day) for day, all_valid in days if all_valid)
             run_together(
                 self.spark,
                 [

@@ -6,22 +6,25 @@ Spark jobs. Every output is partitioned by run date, so a rerun replaces just it
 - ``validated``: headed CSV files with all rows, their reasons and their status.
 - ``regua_cobranca``: the collections table, which gets the rows of weekdays.
 - ``archive``: the raw text of weekend files.
-- ``runs``: each day's verdict and counts. It is written last, so it lists finished days only.
+- ``runs``: the verdict on each day's last file, and the counts of its stored rows. If that file was
+  refused, the rows of an earlier one stay, and ``kept_earlier`` says so. ``runs`` is written last,
+  so it lists finished days only.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import BooleanType, MapType
 
 from tillbook.functions.columns import quoted
+from tillbook.functions.numbers import money_sum
 from tillbook.functions.text import marker_to_null
 from tillbook.operators.validation import (
     REASONS,
@@ -37,12 +40,14 @@ from tillbook.plans.payments.files import (
     OK,
     SATURDAY,
     SURPLUS_FIELDS,
-    is_weekday,
     judge_files,
+    route_by_weekday,
 )
 from tillbook.plans.payments.validation import validate_payments
 from tillbook.session import run_together
+from tillbook.sources.csv_files import Header
 from tillbook.sources.daily_files import (
+    ROWS_PER_DAY,
     DailyFile,
     list_daily_files,
     list_days,
@@ -52,7 +57,7 @@ from tillbook.sources.daily_files import (
     unique_names,
     write_daily_files,
 )
-from tillbook.sources.jdbc import JdbcTable, append_days_once
+from tillbook.sources.jdbc import JdbcTable, replace_days
 from tillbook.sources.schemas import DATE, LONG, PAYMENT_COLUMNS, PAYMENTS, TEXT, extended, record
 from tillbook.sources.tables import Table, local_frame
 from tillbook.storage import size_in_bytes, temporary_scratch
@@ -66,17 +71,20 @@ _ARCHIVE = record(
     run_date=DATE, **dict.fromkeys(PAYMENT_COLUMNS, TEXT), extra=MapType(TEXT, TEXT), row_id=LONG
 )
 _VERDICTS = record(run_date=DATE, n_rows=LONG, outcome=TEXT, missing=TEXT, route=TEXT)
-_RUNS = extended(_VERDICTS, n_valid=LONG, n_pending=LONG)
+_RUNS = extended(_VERDICTS, n_valid=LONG, n_pending=LONG, kept_earlier=BooleanType())
 _OWN_COLUMNS = (*PAYMENT_COLUMNS, REASONS, STATUS, "row_id", "run_date")
 
+# Days, each with its number of rows, by the extra columns that their files have.
+Layouts = dict[tuple[str, ...], dict[date, int]]
+
 
 @dataclass(frozen=True)
 class PaymentsJob:
     """The job and its outputs under ``out``.
 
-    With ``database``, weekday rows are appended there instead of to the Parquet table, each day
-    only the first time that it is run. Pending rows are loaded like all others unless
-    ``only_valid`` is set. Days are taken together up to ``batch_bytes``, and a larger day alone.
+    With ``database``, weekday rows go there instead of to the Parquet table. Pending rows are
+    loaded like all others unless ``only_valid`` is set. Days are taken together up to
+    ``batch_bytes``, and a larger day alone. A validated file has at most ``rows_per_file``.
     """
 
     spark: SparkSession
@@ -86,6 +94,7 @@ class PaymentsJob:
     only_valid: bool = False
     date_format: str | None = None
     batch_bytes: int = 4 * 2**30
+    rows_per_file: int = 2_000_000
 
     def run(self, days: Collection[date] | None = None) -> list[Row]:
         """Process the delivered files of the days, or of all days, and return their ``runs`` rows.
@@ -120,13 +129,22 @@ class PaymentsJob:
         waiting = list_days(self.spark, self.landing) - list_days(self.spark, self._runs.path)
         return {d for d in waiting if not size_in_bytes(self.spark, f"{self.landing}/run_date={d}")}
 
-    def write_validated_csv(self, validated: DataFrame, extras: Sequence[str]) -> None:
-        """Replace the validated files of days that have the same extra columns.
+    def write_validated_csv(
+        self, validated: DataFrame, n_rows: Mapping[date, int], extras: Sequence[str]
+    ) -> Header:
+        """Replace the validated files of days with the same extra columns; returns their header.
 
-        The rows of each written file are in the order in which they were delivered.
+        A day's files, in the order of their names, have its rows in the order of delivery.
         """
+        n_files = (-(-count // self.rows_per_file) for count in n_rows.values())
+        *first_files, all_files = accumulate(n_files, initial=0)
+        first_of = ", ".join(f"DATE '{day}', {first}" for day, first in zip(n_rows, first_files))
+        place = f"pmod(row_id - 1, {ROWS_PER_DAY})"
+        file = F.expr(f"int(map({first_of})[run_date] + {place} div {self.rows_per_file})")
+
         names = unique_names(extras, taken=_OWN_COLUMNS)
-        rows = validated.sortWithinPartitions("run_date", "row_id").select(
+        dealt = _of_days(validated, n_rows).repartitionById(all_files, file)
+        rows = dealt.sortWithinPartitions("run_date", "row_id").select(
             "run_date",
             *PAYMENT_COLUMNS,
             *(marker_to_null(F.col("extra")[e]).alias(name) for e, name in zip(extras, names)),
@@ -135,12 +153,16 @@ class PaymentsJob:
         )
         as_text = rows.withColumn("data_pagamento", F.col("data_pagamento").cast(TEXT))
         write_daily_files(as_text, f"{self.out}/validated")
+        return Header(tuple(rows.columns[1:]))
 
     def validated(
-        self, days: Collection[date] | None = None, extras: Sequence[str] = ()
+        self,
+        days: Collection[date] | None = None,
+        extras: Sequence[str] = (),
+        headers: Mapping[date, Header] | None = None,
     ) -> DataFrame:
         """Read the validated files back with their declared types, and any extra columns named."""
-        files = list_daily_files(self.spark, f"{self.out}/validated", days)
+        files = list_daily_files(self.spark, f"{self.out}/validated", days, headers)
         text = read_daily_files(self.spark, files, [*PAYMENT_COLUMNS, *extras, REASONS, STATUS])
         return text.select(
             "run_date",
@@ -150,15 +172,20 @@ class PaymentsJob:
             STATUS,
         )
 
-    def load(self, validated: DataFrame) -> None:
-        """Add the weekday rows to the collections table, keeping the days that are there."""
-        rows = validated.where(is_weekday())
+    def load(self, validated: DataFrame, days: Collection[date]) -> None:
+        """Put the rows of those days that are weekdays in place of any that were loaded before."""
+        weekdays = {day for day in days if day.weekday() < SATURDAY}
+        rows = _of_days(validated, weekdays)
         if self.only_valid:
             rows = rows.where(F.col(STATUS) == VALID)
         if self.database:
-            append_days_once(rows, self.database, PAYMENT_COLUMNS)
-        else:
-            collections_table(self.spark, self.out).replace_partitions(rows)
+            replace_days(rows, weekdays, self.database, PAYMENT_COLUMNS)
+            return
+        table = collections_table(self.spark, self.out)
+        table.replace_partitions(rows)
+        if self.only_valid:
+            with_rows = {row.run_date for row in rows.select("run_date").distinct().collect()}
+            table.empty_partitions(map(str, weekdays - with_rows))
 
     def archive_raw(self, rows: DataFrame) -> None:
         """Keep rows exactly as they were delivered."""
@@ -177,49 +204,53 @@ class PaymentsJob:
         return self._runs.read_or_empty()
 
     def reconcile(self) -> DataFrame:
-        """For each passing day, its counts beside the rows found in the Parquet outputs."""
-        days = self.runs().where(F.col("outcome") == OK)
+        """Each day with stored rows, from ``runs``, beside those found in the Parquet outputs."""
+        days = route_by_weekday(self.runs().where((F.col("outcome") == OK) | F.col("kept_earlier")))
         for name, rows in (("n_loaded", self.collections()), ("n_archived", self.archive())):
             found = rows.groupBy("run_date").agg(F.count("*").alias(name))
             days = days.join(found, "run_date", "left").withColumn(name, F.zeroifnull(name))
         return days.select("run_date", "route", "n_valid", "n_pending", "n_loaded", "n_archived")
 
+    def stored_days(self) -> DataFrame:
+        """:meth:`reconcile` with the verdict on each day's last file and the amount loaded."""
+        outcomes = self.runs().select("run_date", F.col("outcome").alias("last_outcome"))
+        amount = money_sum("valor_pago").alias("amount_loaded")
+        amounts = self.collections().groupBy("run_date").agg(amount)
+        days = outcomes.join(self.reconcile().drop("route"), "run_date")
+        return days.join(amounts, "run_date", "left")
+
     def _process(self, files: Sequence[DailyFile]) -> list[Row]:
         with temporary_scratch(self.spark):
             rows, verdicts = check_files(self.spark, files)
-            passed = {day.run_date for day in verdicts if day.outcome == OK}
+            passed = {day.run_date: day.n_rows for day in verdicts if day.outcome == OK}
             weekend = _of_days(rows, [day.run_date for day in verdicts if day.route == ARCHIVE])
             validating = partial(self._validate, rows, _days_by_extra_columns(files, passed))
-            run_together(self.spark, [validating, partial(self.archive_raw, weekend)])
-
-        validated = self.validated(passed)
-        counting = validation_summary(validated, _BY_DAY).collect
-        counts, _ = run_together(self.spark, [counting, partial(self.load, validated)])
-        if self.only_valid:
-            self._unload([day.run_date for day in counts if not day.valid])
+            headers, _ = run_together(self.spark, [validating, partial(self.archive_raw, weekend)])
+
+        stored = self.validated([day.run_date for day in verdicts], headers=headers).persist()
+        try:
+            counts = validation_summary(stored, _BY_DAY).collect()
+            self.load(stored, passed)
+        finally:
+            stored.unpersist()
         return self._report(verdicts, counts)
 
-    def _unload(self, days: Collection[date]) -> None:
-        """Empty what earlier runs loaded for days that now bring no row to replace it."""
-        for day in days:
-            loaded = collections_table(self.spark, self.out).partition(day.isoformat())
-            if loaded.exists():
-                loaded.replace(local_frame(self.spark, [], loaded.schema))
-
-    def _validate(self, rows: DataFrame, layouts: dict[tuple[str, ...], list[date]]) -> None:
+    def _validate(self, rows: DataFrame, layouts: Layouts) -> dict[date, Header]:
         validated = validate_payments(rows, date_format=self.date_format)
-        writes = [
-            partial(self.write_validated_csv, _of_days(validated, days), extras)
-            for extras, days in layouts.items()
-        ]
-        run_together(self.spark, writes)
+        writes = [partial(self.write_validated_csv, validated, d, e) for e, d in layouts.items()]
+        headers = run_together(self.spark, writes)
+        return {day: header for header, days in zip(headers, layouts.values()) for day in days}
 
     def _report(self, verdicts: list[Row], counts: list[Row]) -> list[Row]:
-        for day in sorted(counts):
-            log.info("%s: %d rows, %d valid, %d pending", *day)
         counted = {day.run_date: (day.valid, day.pending) for day in counts}
+        kept = counted.keys() - {day.run_date for day in verdicts if day.outcome == OK}
+        for day in sorted(counts):
+            if day.run_date in kept:
+                log.warning("%s: the %d rows of an earlier file are kept.", day.run_date, day.total)
+            else:
+                log.info("%s: %d rows, %d valid, %d pending", *day)
         as_run = Row(*_RUNS.names)
-        runs = [as_run(*day, *counted.get(day.run_date, (0, 0))) for day in verdicts]
+        runs = [as_run(*v, *counted.get(v.run_date, (0, 0)), v.run_date in kept) for v in verdicts]
         self._runs.replace_partitions(local_frame(self.spark, runs, _RUNS))
         return runs
 
@@ -239,8 +270,8 @@ def collections_table(spark: SparkSession, out: str) -> Table:
 
 def check_files(spark: SparkSession, files: Sequence[DailyFile]) -> tuple[DataFrame, list[Row]]:
     """The rows of the days that pass the file checks, and the verdict on every day."""
-    rows = read_payments_csv(spark, files)
-    verdicts = sorted(judge_files(shared_headers(spark, files), rows).collect())
+    rows, counts = read_payments_csv(spark, files)
+    verdicts = sorted(judge_files(shared_headers(spark, files), counts).collect())
     for day in verdicts:
         if day.outcome != OK:
             log.warning(describe_failure(day))
@@ -275,13 +306,11 @@ def _of_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
     return rows.where(f"run_date IN ({listed})" if days else "false")
 
 
-def _days_by_extra_columns(
-    files: Sequence[DailyFile], days: Collection[date]
-) -> dict[tuple[str, ...], list[date]]:
+def _days_by_extra_columns(files: Sequence[DailyFile], n_rows: Mapping[date, int]) -> Layouts:
     extras = defaultdict(set)
     for file in files:
-        extras[file.run_date] |= set(file.header) - set(PAYMENT_COLUMNS)
-    grouped = defaultdict(list)
-    for day in days:
-        grouped[tuple(sorted(extras[day]))].append(day)
+        extras[file.run_date] |= set(file.header.names) - set(PAYMENT_COLUMNS)
+    grouped = defaultdict(dict)
+    for day, count in n_rows.items():
+        grouped[tuple(sorted(extras[day]))][day] = count
     return grouped

@@ -26,18 +26,25 @@ def route_by_weekday(frame: DataFrame, run_date: str = "run_date") -> DataFrame:
     return frame.withColumn("route", F.when(is_weekday(run_date), LOAD).otherwise(ARCHIVE))
 
 
+def observed_days(rows: DataFrame) -> tuple[date, date]:
+    """The days of the first and the last file that have rows; the start of 1970 if none has."""
+    first, last = rows.agg(F.min("run_date"), F.max("run_date")).first()
+    return first or date(1970, 1, 1), last or date(1970, 1, 1)
+
+
 def last_run_date(rows: DataFrame) -> date:
-    """The day of the latest file that has rows; the start of 1970 if there is none."""
-    return rows.agg(F.max("run_date")).first()[0] or date(1970, 1, 1)
+    """The later of the two :func:`observed_days`."""
+    return observed_days(rows)[1]
 
 
-def judge_files(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """The verdict on each of ``files`` (``run_date``, ``header``), given all their ``rows``.
+def judge_files(files: DataFrame, counts: DataFrame) -> DataFrame:
+    """The verdict on each of ``files`` (``run_date``, ``header``).
 
-    One row marked ``surplus`` fails its file. ``missing`` names the lacking columns, and only a
-    file that passes has a ``route``.
+    ``counts`` has the ``count`` of each day that has rows, and whether any has ``surplus`` fields,
+    which fails the file. ``missing`` names the lacking columns, and only a file that passes has a
+    ``route``.
     """
-    return _judge(files.withColumn("delivered", F.lit(True)), rows)
+    return _judge(files.withColumn("delivered", F.lit(True)), counts)
 
 
 def file_gates(files: DataFrame, rows: DataFrame) -> DataFrame:
@@ -46,11 +53,11 @@ def file_gates(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.explode("days").alias("run_date")
     )
     delivered = files.withColumn("delivered", F.lit(True))
-    in_fields = rows.withColumn("surplus", F.lit(False))
-    return _judge(calendar.join(delivered, "run_date", "left"), in_fields)
+    counts = rows.groupBy("run_date").count().withColumn("surplus", F.lit(False))
+    return _judge(calendar.join(delivered, "run_date", "left"), counts)
 
 
-def _judge(days: DataFrame, rows: DataFrame) -> DataFrame:
+def _judge(days: DataFrame, counts: DataFrame) -> DataFrame:
     lacking = F.array_except(F.lit(sorted(PAYMENT_COLUMNS)), F.coalesce("header", F.array()))
     outcome = (
         F.when(F.col("delivered").isNull(), ABSENT)
@@ -59,9 +66,6 @@ def _judge(days: DataFrame, rows: DataFrame) -> DataFrame:
         .when(F.col("surplus"), SURPLUS_FIELDS)
         .otherwise(OK)
     )
-    counts = rows.groupBy("run_date").agg(
-        F.count("*").alias("count"), F.bool_or("surplus").alias("surplus")
-    )
     return route_by_weekday(days.join(counts, "run_date", "left")).select(
         "run_date",
         F.zeroifnull("count").alias("n_rows"),

@@ -1,23 +1,30 @@
 """The CSV dialect of all files, and the readers of the sales and targets exports."""
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.dates import as_iso
+from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import conform_columns
-from tillbook.operators.validation import RejectedInput, require_columns, required
+from tillbook.operators.validation import RejectedInput, missing_columns, required
 from tillbook.sources.large_csv import cut_into_pieces, file_limit
-from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, extended, record
+from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, record
 
 BYTE_ORDER_MARK = "\ufeff"
 # In a schema, this column gets the text of each row that has more or fewer fields than the header.
 MISFIT = "_misfit"
+_LONGEST_HEADER = 2**20
 
 # The headers of the sales export. Each one's column is its lower case, with "_" for a space.
 SALES_HEADERS = (
@@ -60,6 +67,72 @@ class ExportFormat:
 USUAL_FORMAT = ExportFormat()
 
 
+@dataclass(frozen=True)
+class Header:
+    """The names in a header line, whether it ends in CR LF, and whether blank ones precede."""
+
+    names: tuple[str, ...] = ()
+    crlf: bool = False
+    after_blanks: bool = False
+
+
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, Header]:
+    """The first non-blank line of each file under the paths, by the file's :func:`plain_path`.
+
+    Executors read the files as plain lines. A file without such a line is left out.
+    """
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths), lineSep="\n").where(F.col("value") != "")
+    lines = lines.where("_metadata.file_block_start = 0").select(
+        "_metadata.file_path",
+        F.substring("value", 1, _LONGEST_HEADER).alias("line"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    blank = F.col("line") == "\r"
+    # A collecting aggregate also has Spark hash the lines by file instead of sorting them.
+    firsts = lines.groupBy("file_path").agg(
+        F.min_by("line", F.when(~blank, F.col("number"))),
+        F.array_contains(F.collect_set(blank), True) & F.min_by(blank, "number"),
+    )
+    return {plain_path(unquote(uri)): _header(*top) for uri, *top in firsts.collect() if top[0]}
+
+
+def plain_path(path: str) -> str:
+    """A qualified path in one spelling, whether it came as ``file:/`` or as ``file:///``."""
+    return re.sub(r"^(\w+):///", r"\1:/", path)
+
+
+def read_fields(
+    spark: SparkSession, paths: Sequence[str], header: Header, line_breaks: bool = True
+) -> DataFrame:
+    """The rows of files with one header, as ``_c0``, ``_c1``, ..., :data:`MISFIT` and ``_file``.
+
+    Left to itself, Spark's reader turns a quoted CR LF in a CR LF file into LF. So such a file is
+    split at LF, and the CR that this leaves is taken off each row's last field.
+    """
+    fields = [f"_c{place}" for place in range(len(header.names))]
+    reader = csv_reader(spark, line_breaks).option("recursiveFileLookup", True)
+    keeps_returns = header.crlf and line_breaks
+    schema = record(**dict.fromkeys([*fields, MISFIT], TEXT))
+    rows = reader.csv(list(paths), schema, lineSep="\n" if keeps_returns else None)
+    rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+    if not keeps_returns:
+        return rows
+    if header.after_blanks:
+        # The reader has taken the first of them for the header.
+        rows = rows.where(~F.col("_c0").eqNullSafe(header.names[0]))
+    last = F.coalesce(_commas(), F.lit(len(fields) - 1))
+    return rows.where((last > 0) | ~F.col("_c0").eqNullSafe("\r")).withColumns(
+        {
+            name: F.when(last != place, F.col(name)).otherwise(
+                F.nullif(F.regexp_replace(name, r"\r\z", ""), F.lit(""))
+            )
+            for place, name in enumerate(fields)
+        }
+    )
+
+
 def csv_reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
     """A reader of headed UTF-8 files in which a quote is escaped by doubling it."""
     return spark.read.options(
@@ -77,8 +150,7 @@ def has_surplus_fields(width: int) -> Column:
 
     Its values would land in the wrong columns. A short row merely ends in nulls.
     """
-    commas = F.regexp_count(F.regexp_replace(MISFIT, '"[^"]*+"', ""), F.lit(","))
-    return F.zeroifnull(commas) >= width
+    return F.zeroifnull(_commas()) >= width
 
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
@@ -93,21 +165,28 @@ def csv_writer(frame: DataFrame) -> DataFrameWriter:
 
 
 def read_sales_csv(spark: SparkSession, path: str, form: ExportFormat = USUAL_FORMAT) -> DataFrame:
-    """Read the sales export by header name, dropping extra columns; ``data`` stays text.
+    """Read the sales export, a file or a folder of them, by header name.
 
-    The files of a folder must agree in their column order, or the read fails.
+    Extra columns are dropped, and ``data`` stays text.
     """
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if form.line_breaks and sizes.where(F.col("length") > file_limit(spark)).count():
-        path = cut_into_pieces(spark, [path])
-    reader = csv_reader(spark, form.line_breaks)
-    header = reader.csv(path).schema
-    text = reader.csv(path, extended(header, **{MISFIT: TEXT}), enforceSchema=False)
-    text = text.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in text.columns))
-    require_columns(text, SALES_HEADERS, "The sales export")
-
-    text = conform_columns(text, SALES_RENAMES, [*SALES_EXPORT.names, MISFIT])
-    typed = _typed(_refusing_surplus(text, "data", len(header)), SALES_EXPORT, form.markers)
+    sizes = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+    limit = file_limit(spark)
+    large = {file for file, size in sizes.items() if form.line_breaks and size > limit}
+    pieces = [cut_into_pieces(spark, sorted(large))] if large else []
+    by_header = defaultdict(list)
+    for file, header in read_headers(spark, [*sizes.keys() - large, *pieces]).items():
+        by_header[header].append(file)
+
+    def named(header: Header, files: list[str]) -> DataFrame:
+        if missing := missing_columns(header.names, SALES_HEADERS):
+            raise RejectedInput(f"The sales export lacks the columns {', '.join(missing)}.")
+        renames = {f"_c{header.names.index(name)}": new for name, new in SALES_RENAMES.items()}
+        fields = read_fields(spark, files, header, form.line_breaks)
+        text = conform_columns(fields, renames, [*SALES_EXPORT.names, MISFIT])
+        return _refusing_surplus(text, "data", len(header.names))
+
+    scans = (named(*layout) for layout in (by_header or {Header(): []}).items())
+    typed = _typed(reduce(DataFrame.union, scans), SALES_EXPORT, form.markers)
     return typed.withColumn("data", as_iso("data", form.date_format))
 
 
@@ -123,6 +202,22 @@ def read_targets_csv(
     return _typed(text, TARGETS, markers)
 
 
+def _header(line: str, after_blanks: bool) -> Header:
+    """An exact repeat of a name gets an underscore."""
+    text, ending, rest = line.removeprefix(BYTE_ORDER_MARK).lstrip("\r").partition("\r")
+    names: list[str] = []
+    for name in next(csv.reader([text]), []):
+        while name in names:
+            name += "_"
+        names.append(name)
+    return Header(tuple(names), bool(ending and not rest), after_blanks)
+
+
+def _commas() -> Column:
+    """The separators in a row that does not fit its header; null for one that does."""
+    return F.regexp_count(F.regexp_replace(MISFIT, '"[^"]*+"', ""), F.lit(","))
+
+
 def _refusing_surplus(text: DataFrame, column: str, width: int) -> DataFrame:
     """Make any job that reads ``column`` fail on a row with too many fields."""
     refusal = F.raise_error(F.concat(F.lit("Too many fields in the row "), MISFIT))
@@ -135,7 +230,7 @@ def _typed(text: DataFrame, schema: StructType, markers: Sequence[str]) -> DataF
     numbers = {}
     for field in schema:
         if field.dataType != TEXT:
-            number = F.col(field.name).try_cast(DOUBLE)
+            number = parse_number(field.name)
             if field.dataType != DOUBLE:
                 # Spreadsheets write whole numbers as 3.0 in a column that has gaps.
                 number = F.when(number == F.rint(number), number.try_cast(field.dataType))

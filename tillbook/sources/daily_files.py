@@ -1,33 +1,33 @@
 """CSV files in dated folders, ``<root>/run_date=YYYY-MM-DD/``, each with a header of its own.
 
-Spark's CSV reader assumes one column order for all files. So the header lines are read first,
-and all files that share one are scanned together, however many days they span. A large day may
-come as several files, which count as one in the order of their names, shorter names first.
+Spark's CSV reader assumes one column order for all files. So executors read the header lines
+first, and all files that share one are scanned together, however many days they span. A large day
+may come as several files, which count as one in the order of their names, shorter names first.
 """
 
-import csv
 import re
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, MapType
 
 from tillbook import storage
 from tillbook.functions.columns import quoted
-from tillbook.operators.joins import broadcast_if_small
 from tillbook.sources.csv_files import (
-    BYTE_ORDER_MARK,
-    MISFIT,
-    csv_reader,
+    Header,
     csv_writer,
     has_surplus_fields,
+    plain_path,
+    read_fields,
+    read_headers,
 )
-from tillbook.sources.large_csv import cut_into_pieces, file_limit, file_order
+from tillbook.sources.large_csv import cut_into_pieces, file_limit
 from tillbook.sources.schemas import DATE, LONG, PAYMENT_COLUMNS, TEXT, record
 from tillbook.sources.tables import local_frame
 
@@ -44,20 +44,28 @@ class DailyFile:
     path: str
     run_date: date
     size: int
-    header: tuple[str, ...]
+    header: Header
 
 
 def list_daily_files(
-    spark: SparkSession, root: str, days: Collection[date] | None = None
+    spark: SparkSession,
+    root: str,
+    days: Collection[date] | None = None,
+    known: Mapping[date, Header] | None = None,
 ) -> list[DailyFile]:
-    """The files of the given days, or of all days; hidden files are left out."""
+    """The visible files of the given days, or of all days, in the order in which they count.
+
+    The files of a day whose header is ``known`` are not opened.
+    """
     if days is not None and not days:
         return []
     folders = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-    sizes = storage.glob(spark, f"{root}/run_date={folders}/*")
+    sizes, known = storage.glob(spark, f"{root}/run_date={folders}/*"), known or {}
+    dated = sorted((_run_date_of(path), len(path), path) for path in filter(_run_date_of, sizes))
+    read = read_headers(spark, [path for day, _, path in dated if day not in known])
     return [
-        DailyFile(path, _run_date_of(path), sizes[path], _header_names(line))
-        for path, line in storage.first_lines(spark, sorted(filter(_run_date_of, sizes))).items()
+        DailyFile(path, day, sizes[path], known.get(day) or read.get(plain_path(path), Header()))
+        for day, _, path in dated
     ]
 
 
@@ -71,8 +79,8 @@ def shared_headers(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame
     """Each day with the names that all of its files have, leaving aside files without bytes."""
     headers: dict[date, list[set[str]]] = {file.run_date: [] for file in files}
     for file in files:
-        if file.header:
-            headers[file.run_date].append(set(file.header))
+        if file.header.names:
+            headers[file.run_date].append(set(file.header.names))
     shared = [(day, sorted(set.intersection(*names or [set()]))) for day, names in headers.items()]
     return local_frame(spark, shared, record(run_date=DATE, header=ArrayType(TEXT)))
 
@@ -98,7 +106,7 @@ def read_daily_files(
     """
     by_header = defaultdict(list)
     for file in files:
-        if file.header:
+        if file.header.names:
             by_header[file.header].append(file.path)
     if not by_header:
         fields = dict.fromkeys(columns, TEXT) | {"extra": MapType(TEXT, TEXT)}
@@ -108,25 +116,33 @@ def read_daily_files(
     return reduce(DataFrame.union, scans)
 
 
-def read_payments_csv(spark: SparkSession, files: Sequence[DailyFile]) -> DataFrame:
-    """Parse payment files once, and give their rows a ``row_id`` that rises in file order.
+def read_payments_csv(
+    spark: SparkSession, files: Sequence[DailyFile]
+) -> tuple[DataFrame, DataFrame]:
+    """Parse payment files once. Returns their rows, and each day's ``count`` and ``surplus``.
 
-    A row gets the same id whichever other days are read with it.
+    The rows have a ``row_id`` that rises in file order, and is the same whichever other days are
+    read with them.
     """
-    if max((file.size for file in files), default=0) > file_limit(spark):
-        paths = [file.path for file in files]
-        files = list_daily_files(spark, cut_into_pieces(spark, paths, _root_of(paths[0])))
+    files = [piece for file in files for piece in _in_pieces(spark, file)]
     rows = storage.materialize(read_daily_files(spark, files, PAYMENT_COLUMNS), "payments")
-    day_start = F.unix_date("run_date").cast("long") * ROWS_PER_DAY
-    rows_so_far = F.sum("n").over(Window.partitionBy("run_date").orderBy(*file_order()))
-    shifts = (
-        rows.groupBy("run_date", "_file")
-        .agg(F.count("*").alias("n"), F.max("_row").alias("last"))
-        .select("_file", (day_start + rows_so_far - F.col("last")).alias("_shift"))
-    )
-    return rows.join(broadcast_if_small(shifts), "_file").selectExpr(
-        "_row + _shift AS row_id", "run_date", *PAYMENT_COLUMNS, "extra", "surplus"
-    )
+    tallies = rows.groupBy("_file").agg(F.count("*"), F.max("_row"), F.bool_or("surplus"))
+    tally_of = {plain_path(unquote(tally[0])): tally for tally in tallies.collect()}
+
+    counts, with_surplus, shifts = Counter(), set(), []
+    for file in files:
+        if tally := tally_of.get(plain_path(file.path)):
+            uri, count, last_row, surplus = tally
+            counts[file.run_date] += count
+            with_surplus |= {file.run_date} if surplus else set()
+            day_start = (file.run_date - date(1970, 1, 1)).days * ROWS_PER_DAY
+            shifts.append((uri, day_start + counts[file.run_date] - last_row))
+
+    shifted = rows.join(local_frame(spark, shifts, record(_file=TEXT, _shift=LONG)), "_file")
+    columns = "_row + _shift AS row_id", "run_date", *PAYMENT_COLUMNS, "extra", "surplus"
+    days = [(day, count, day in with_surplus) for day, count in counts.items()]
+    day_counts = record(run_date=DATE, count=LONG, surplus=BooleanType())
+    return shifted.selectExpr(*columns), local_frame(spark, days, day_counts)
 
 
 def write_daily_files(rows: DataFrame, root: str) -> None:
@@ -146,8 +162,12 @@ def unique_names(names: Sequence[str], taken: Collection[str] = ()) -> list[str]
     return unique
 
 
-def _root_of(path: str) -> str:
-    return path.rsplit("/", 2)[0]
+def _in_pieces(spark: SparkSession, file: DailyFile) -> list[DailyFile]:
+    """The file itself, or its pieces if it is too large for one task."""
+    if file.size <= file_limit(spark):
+        return [file]
+    pieces = cut_into_pieces(spark, [file.path], root=file.path.rsplit("/", 2)[0])
+    return list_daily_files(spark, pieces, known={file.run_date: file.header})
 
 
 def _run_date_of(path: str) -> date | None:
@@ -159,33 +179,20 @@ def _run_date_of(path: str) -> date | None:
         return None
 
 
-def _header_names(line: str) -> tuple[str, ...]:
-    """The names in a header line; an exact repeat of a name gets an underscore."""
-    names: list[str] = []
-    for name in next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]), []):
-        while name in names:
-            name += "_"
-        names.append(name)
-    return tuple(names)
-
-
 def _scan(
-    spark: SparkSession, paths: list[str], header: Sequence[str], columns: Sequence[str]
+    spark: SparkSession, paths: list[str], header: Header, columns: Sequence[str]
 ) -> DataFrame:
-    field = {name: f"_c{index}" for index, name in enumerate(header)}
-    schema = record(**dict.fromkeys([*field.values(), MISFIT], TEXT), run_date=DATE)
-    extra = [part for n in header if n not in columns for part in (F.lit(n), F.col(field[n]))]
+    field = {name: f"_c{index}" for index, name in enumerate(header.names)}
+    extra = [part for n in field if n not in columns for part in (F.lit(n), F.col(field[n]))]
     return (
-        csv_reader(spark)
-        .option("basePath", _root_of(paths[0]))
-        .csv(paths, schema)
-        .withColumns({"extra": F.create_map(*extra), "surplus": has_surplus_fields(len(header))})
+        read_fields(spark, paths, header)
+        .withColumns({"extra": F.create_map(*extra), "surplus": has_surplus_fields(len(field))})
         .selectExpr(
-            "run_date",
+            "date(right(substring_index(substring_index(_file, '/', -2), '/', 1), 10)) AS run_date",
             *(f"string({field.get(name, 'NULL')}) AS {quoted(name)}" for name in columns),
             "CAST(extra AS map<string, string>) AS extra",
             "surplus",
-            "_metadata.file_path AS _file",
+            "_file",
             "monotonically_increasing_id() AS _row",
         )
     )

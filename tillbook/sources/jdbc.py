@@ -1,16 +1,19 @@
-"""Appending rows to a table of a relational database."""
+"""Loading rows into a table of a relational database."""
 
-import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.validation import RejectedInput
+from tillbook.sources.schemas import DATE, LONG, record
+from tillbook.sources.tables import local_frame
 from tillbook.storage import java_class
 
-log = logging.getLogger(__name__)
+_DAYS = record(run_date=DATE, n_rows=LONG, checksum=LONG)
 
 
 @dataclass(frozen=True)
@@ -32,42 +35,60 @@ def append_jdbc(rows: DataFrame, target: JdbcTable, columns: Sequence[str]) -> N
     """Insert the columns in batches over a bounded number of connections.
 
     Each connection commits on its own, so a job that fails halfway leaves some rows behind and
-    running it again inserts them a second time. :func:`append_days_once` does not.
+    running it again inserts them a second time. :func:`replace_days` does not.
     """
     _write(rows.select(*columns), target, "append")
 
 
-def append_days_once(rows: DataFrame, target: JdbcTable, columns: Sequence[str]) -> None:
-    """Append the rows of each ``run_date`` exactly once, however often the call is repeated.
+def replace_days(
+    rows: DataFrame, days: Collection[date], target: JdbcTable, columns: Sequence[str]
+) -> None:
+    """Make the table hold exactly ``rows`` for the ``days``, however often the call is repeated.
 
-    Executors fill ``<table>_stage`` in parallel. One transaction then copies the days that
-    ``<table>_days`` does not list yet, and lists them. A listed day is skipped with a warning,
-    even if its rows have changed. Calls must not overlap.
+    Executors fill ``<table>_stage`` in parallel. One transaction then deletes the days' earlier
+    rows and copies the new ones. For that the table has a ``run_date`` beside the columns, and it
+    is created with one if it is not there. Calls must not overlap.
+
+    In a table without ``run_date`` a day's rows cannot be found again. Such days are listed in
+    ``<table>_days``; loading one again does nothing, or is refused if its rows have changed.
     """
     spark = rows.sparkSession
-    stage, days = (replace(target, table=f"{target.table}_{end}") for end in ("stage", "days"))
-    # Appending nothing creates a table that is not there yet.
-    append_jdbc(rows.where(F.lit(False)), target, columns)
-    append_jdbc(rows.where(F.lit(False)), days, ["run_date"])
+    stage, undated = (replace(target, table=f"{target.table}_{end}") for end in ("stage", "days"))
+    # This creates the tables that are not there yet, and leaves alone those that are.
+    _write(local_frame(spark, [], _DAYS), undated, "ignore")
+    _write(rows.select(*columns, "run_date").where(F.lit(False)), target, "ignore")
+
+    checksum = F.sum(F.hash(F.to_json(F.struct(*columns))))
+    tallies = dict.fromkeys(days, (0, 0))
+    tallies |= {t[0]: t[1:] for t in rows.groupBy("run_date").agg(F.count("*"), checksum).collect()}
+    for day, *loaded in undated.read(spark).collect():
+        if day in tallies and tallies.pop(day) != tuple(loaded):
+            raise RejectedInput(
+                f"The rows of {day} have changed, but {target.table} has no run_date for that day "
+                "by which to replace them."
+            )
+    rows = rows.where(F.col("run_date").isin(*tallies))
     _write(rows.select(*columns, "run_date"), stage, "overwrite")
 
     dialects = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects")
     quote = dialects.get(target.url).quoteIdentifier
-    spelling = {name.lower(): name for name in target.read(spark).columns}
-    into = ", ".join(quote(spelling[name.lower()]) for name in columns)
-    picked, day = ", ".join(map(quote, columns)), quote("run_date")
-    listed = f"(SELECT {day} FROM {days.table})"
-    new_rows = f"FROM {stage.table} WHERE {day} NOT IN {listed}"
-    expected = rows.count()
+    spelling = {name.lower(): quote(name) for name in target.read(spark).columns}
+    copied = [*columns, "run_date"] if "run_date" in spelling else columns
+    into, picked = ", ".join(spelling[c.lower()] for c in copied), ", ".join(map(quote, copied))
+    expected = sum(count for count, _ in tallies.values())
 
     with _transaction(spark, target) as statement:
         # A task that is lost just after its commit runs again and stages its rows twice.
         if _count(statement, stage.table) != expected:
             raise RuntimeError(f"{stage.table} should hold {expected} rows; run the job again.")
-        if skipped := _count(statement, f"{stage.table} WHERE {day} IN {listed}"):
-            log.warning("%d row(s) are skipped; %s has their days already.", skipped, target.table)
-        statement.executeUpdate(f"INSERT INTO {target.table} ({into}) SELECT {picked} {new_rows}")
-        statement.executeUpdate(f"INSERT INTO {days.table} SELECT DISTINCT {day} {new_rows}")
+        for day, (count, digest) in tallies.items():
+            statement.executeUpdate(
+                f"DELETE FROM {target.table} WHERE {spelling['run_date']} = {{d '{day}'}}"
+                if "run_date" in spelling
+                else f"INSERT INTO {undated.table} VALUES ({{d '{day}'}}, {count}, {digest})"
+            )
+        copy = f"INSERT INTO {target.table} ({into}) SELECT {picked} FROM {stage.table}"
+        statement.executeUpdate(copy)
 
 
 def _write(rows: DataFrame, target: JdbcTable, mode: str) -> None:

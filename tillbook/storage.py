@@ -6,17 +6,16 @@ storage.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import defaulting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Opening a file in object storage is mostly waiting, so several are opened at once.
-_OPEN_FILES = 16
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _folders_of_block: ContextVar[list[str]] = ContextVar("scratch folders")
 
@@ -55,35 +54,6 @@ def glob(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {found.getPath().toString(): found.getLen() for found in files.globStatus(located) or ()}
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
-    """The first non-blank line of each UTF-8 file, compressed or not; empty if it has none.
-
-    Only the start of each file is read. All paths must be on one file system.
-    """
-    if not paths:
-        return {}
-    files, _ = _locate(spark, paths[0])
-    as_path = java_class(spark, "org.apache.hadoop.fs.Path")
-    decoder = java_class(spark, "java.io.InputStreamReader")
-    buffered = java_class(spark, "java.io.BufferedReader")
-    codecs = java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(
-        files.getConf()
-    )
-
-    def first_line(path: str) -> str:
-        located = as_path(path)
-        codec = codecs.getCodec(located)
-        stream = files.open(located)
-        reader = buffered(decoder(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-        try:
-            return next((line for line in iter(reader.readLine, None) if line), "")
-        finally:
-            reader.close()
-
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        return dict(zip(paths, pool.map(first_line, paths)))
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -128,14 +98,8 @@ def write_and_reread(frame: DataFrame, path: str, **options: str) -> DataFrame:
     once, unless the session has a setting of its own for that.
     """
     spark = frame.sparkSession
-    undecided = spark.conf.get(_RELEASE_SHUFFLES_SETTING, None) is None
-    if undecided:
-        spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
-    try:
+    with defaulting(spark, _RELEASE_SHUFFLES):
         frame.write.options(**options).parquet(path)
-    finally:
-        if undecided:
-            spark.conf.unset(_RELEASE_SHUFFLES_SETTING)
     return spark.read.schema(frame.schema).parquet(path)
 
 
