@@ -1,15 +1,17 @@
 """The sales job and its reports, on a few rows whose results were worked out by hand."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
 
 from tests.build import listed, ordered, raw, write_csv
+from tests.compare import watching_writes
 from tillbook.cli import main
 from tillbook.jobs.sales import SalesStore, load_sales, load_targets, report_cells, run_sales
 from tillbook.operators.validation import RejectedInput
-from tillbook.plans.sales import products, reports
+from tillbook.plans.sales import audits, products, reports
 from tillbook.plans.sales.forecast import revenue_forecast
 from tillbook.plans.sales.prepare import clean_sales
 from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
@@ -132,9 +134,9 @@ def test_the_bridge_separates_volume_price_and_range(spark):
 
 
 def test_the_report_period_follows_from_the_closed_month():
-    assert ReportPeriod.closing(2026, 6) == USUAL_PERIOD
+    assert replace(ReportPeriod.closing(2026, 6), recent_sales_before=None) == USUAL_PERIOD
     assert ReportPeriod.closing(2026, 12) == ReportPeriod(
-        2025, 2026, tuple(range(1, 13)), date(2025, 12, 31), ((2026, 1), (2026, 12))
+        2025, 2026, (*range(1, 13),), date(2025, 12, 31), ((2026, 1), (2026, 12)), date(2027, 1, 1)
     )
 
 
@@ -180,6 +182,9 @@ def test_a_bad_export_replaces_nothing(spark, tmp_path):
     refused = {
         "Unreadable data: 31/12/2025": sales_file(tmp_path, [sale("31/12/2025", 1)], "date.csv"),
         "Unreadable quantidade: 1.5": sales_file(tmp_path, [sale(None, 1, 1.5)], "units.csv"),
+        "Unreadable quantidade: 30d": sales_file(tmp_path, [sale(None, 1, "30d")], "suffix.csv"),
+        "Unreadable valor_unitario: 12f": sales_file(tmp_path, [sale(None, "12f")], "float.csv"),
+        "Unreadable valor_unitario: inf": sales_file(tmp_path, [sale(None, "inf")], "endless.csv"),
         "lacks the columns Canal, ": write_csv(tmp_path / "narrow.csv", ["Data"], [["2025-01-01"]]),
         "Too many fields": write_csv(tmp_path / "wide.csv", SALES_RENAMES, [["o1"] + [""] * 19]),
     }
@@ -188,6 +193,8 @@ def test_a_bad_export_replaces_nothing(spark, tmp_path):
             load_sales(spark, path, targets_file(tmp_path, []), out)
     with pytest.raises(RejectedInput, match="Too many fields"):
         load_targets(spark, targets_file(tmp_path, [(2026, 1, "SP", 80, 50)]), out)
+    with pytest.raises(RejectedInput, match="Unreadable meta_faturamento_mensal: 80d"):
+        load_targets(spark, targets_file(tmp_path, [(2026, 1, "SP", "80d")]), out)
     with pytest.raises(RejectedInput, match="3 columns"):
         load_targets(spark, write_csv(tmp_path / "three.csv", "abc", [(2026, 1, 80)]), out)
     assert (store.sales().count(), ordered(store.targets())) == (len(ROWS), TARGET_ROWS)
@@ -240,3 +247,43 @@ def test_the_command_publishes_for_another_closed_month(spark, tmp_path):
         for name in ("growth_by_category", "state_ranking_12m")
     )
     assert (growth, ranking) == ([("X", -0.6667)], [])
+
+
+def test_a_past_month_compares_twelve_months_of_sales_with_twelve_of_targets(spark, tmp_path):
+    store = load_sales(spark, sales_file(tmp_path, ROWS), targets_file(tmp_path), str(tmp_path))
+    ranking = store.publish_reports(ReportPeriod.closing(2025, 6))["state_ranking_12m"]
+    assert listed(ranking) == [("SP", 160, 80, 2, -80), ("RJ", 100, 200, 0.5, 100)]
+
+
+def test_an_added_export_cannot_take_the_place_of_the_full_load(spark, tmp_path):
+    path = sales_file(tmp_path, ROWS)
+    store = load_sales(spark, path, targets_file(tmp_path), str(tmp_path))
+    assert main(["sales-add", "--sales", path, "--out", str(tmp_path), "--name", "initial"]) == 1
+    assert store.sales().count() == len(ROWS)
+
+
+def test_a_load_parses_the_export_once_and_lands_whole_or_not_at_all(spark, tmp_path):
+    def stop_at_the_targets(table):
+        if table == "metas":
+            raise OSError("Stopped for the test.")
+
+    def counts():
+        return [rows.count() for rows in SalesStore(spark, str(tmp_path)).tables().values()]
+
+    plans = []
+    with watching_writes(plans.append):
+        load_sales(spark, sales_file(tmp_path, ROWS), targets_file(tmp_path), str(tmp_path))
+    assert "".join(plans).count("FileScan csv") == 2
+    newer = sales_file(tmp_path, ROWS[:1]), targets_file(tmp_path, TARGET_ROWS[:2]), str(tmp_path)
+    with pytest.raises(OSError):
+        load_sales(spark, *newer, on_write=stop_at_the_targets)
+    assert counts() == [len(ROWS), len(TARGET_ROWS)]
+    load_sales(spark, *newer)
+    assert counts() == [1, 2]
+
+
+def test_revenue_is_late_once_its_month_has_been_closed(spark):
+    exports = [datetime(2026, 2, 5, 23), datetime(2026, 2, 6), None]
+    rows = [sale("2026-01-31", 10.0 * n, exportado_em=at) for n, at in enumerate(exports, 1)]
+    late = audits.late_exports(raw(spark, "raw_sales", rows))
+    assert listed(late) == [(2026, 1, 3, 1, 6, 60, 20, 1 / 3)]

@@ -10,14 +10,15 @@ from unittest.mock import patch
 import pytest
 
 from tests.build import frame, listed, ordered, page, raw, user
+from tests.compare import watching_writes
 from tillbook.cli import main
 from tillbook.jobs.exports import publish_audiences, publish_decoded_pages
 from tillbook.jobs.users import UserStore
 from tillbook.operators.validation import RejectedInput
-from tillbook.plans.users import kpis
+from tillbook.plans.users import extractions, kpis
 from tillbook.plans.users.flatten import split_records
 from tillbook.sources.paged_api import HttpPages, fetch_extractions, read_paged_json
-from tillbook.sources.pages import decode_pages
+from tillbook.sources.pages import decode_pages, parse_pages
 
 AMEX = "American Express"
 SEVEN = [
@@ -179,3 +180,60 @@ def test_a_merge_ignores_order_repeats_and_stops(spark, tmp_path):
     actions = dict(listed(store.tables("action").users, "id", "action"))
     assert actions == {1: "replaced", 2: "inserted", 3: "inserted", far: "kept"}
     assert listed(store.set_aside(), "page_id", "position", "reason") == [(2, 2, "null_id")]
+
+    before = [ordered(table) for table in store.tables("action")]
+    assert main(["users-compact", "--out", str(tmp_path)]) == 0
+    assert [ordered(table) for table in store.tables("action")] == before
+    assert not any("merges" in file for file in store.tables().bank.inputFiles())
+
+
+def test_a_small_merge_neither_reads_nor_rewrites_the_stored_users(spark, tmp_path):
+    store = UserStore(spark, str(tmp_path))
+    store.replace(raw(spark, "user_docs", [user(n) for n in range(5000)]))
+    stored = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"Corrupted for the test: reading this would fail.")
+    store.merge(raw(spark, "user_pages", [page(1, [user(7, age=70), user(-1)])]))
+    for file, content in stored.items():
+        assert file.read_bytes().startswith(b"Corrupted")
+        file.write_bytes(content)
+    assert listed(store.tables().users.selectExpr("count(*)", "sum(age)")) == [(5001, 70)]
+
+
+def test_a_load_needs_no_shuffle_per_table_and_lands_whole_or_not_at_all(spark, tmp_path):
+    def stop_at_the_cards(table):
+        if table == "bank":
+            raise OSError("Stopped for the test.")
+
+    def stored_ids():
+        return [listed(table)[0][0] for table in UserStore(spark, str(tmp_path)).tables()]
+
+    plans = []
+    with watching_writes(plans.append):
+        UserStore(spark, str(tmp_path)).replace(raw(spark, "user_docs", [user(1)]))
+    assert len(plans) == 5 and "Exchange" not in "".join(plans)
+    pages = raw(spark, "user_pages", [page(1, [user(2)])])
+    with pytest.raises(OSError):
+        UserStore(spark, str(tmp_path), stop_at_the_cards).load(pages)
+    assert stored_ids() == [1] * 4
+    UserStore(spark, str(tmp_path)).load(pages)
+    assert stored_ids() == [2] * 4
+
+
+def test_a_body_that_is_only_nearly_json_is_unreadable(spark):
+    # These bodies are corrupted on purpose.
+    sound = '{"users": [{"id": 1, "address": {"coordinates": {"lat": 1}}}]}'
+    bodies = [sound.replace('"lat": 1', f'"lat": {word}') for word in ("NaN", "Infinity")]
+    bodies += [sound + tail for tail in (',"x":1', f",{sound}", '],"x":[1', "]}")]
+    pages = [page(n, [], body=body) for n, body in enumerate([sound, *bodies])]
+    problems = ordered(parse_pages(raw(spark, "user_pages", pages)), "problem")
+    assert problems == [(None,)] + [("bad_body",)] * len(bodies)
+
+
+def test_verdicts_and_turnover_pass_over_a_broken_extraction(spark):
+    ids = {1: [1, 2, 3], 2: [4, 4], 3: [2, 3, 5, 6]}
+    pages = [page(n, list(map(user, users)), extraction=n) for n, users in ids.items()]
+    unpacked = extractions.unpack_pages(raw(spark, "user_pages", pages))
+    verdicts = ordered(extractions.preview_load(unpacked), "extraction_id", "refusal", "supplies")
+    assert verdicts == [(1, None, False), (2, "repeated_ids", False), (3, None, True)]
+    assert listed(extractions.directory_turnover(unpacked)) == [(1, 3, 1, 2, 1, 2)]

@@ -14,7 +14,7 @@ from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import COLLECTIONS_TABLE, PaymentsJob, describe_failure
 from tillbook.jobs.sales import SalesStore, load_sales, load_targets, run_sales
 from tillbook.jobs.users import UserStore, run_users
-from tillbook.jobs.views import register_views
+from tillbook.jobs.views import published_figures, register_views
 from tillbook.models.saved import MODELS
 from tillbook.operators.validation import RejectedInput
 from tillbook.plans.payments.files import OK
@@ -96,6 +96,11 @@ def users_merge(spark: SparkSession, options: Options) -> None:
     UserStore(spark, options.out).merge(_pages(spark, options))
 
 
+def users_compact(spark: SparkSession, options: Options) -> None:
+    """Fold the merges into a new load, which makes the user tables faster to read."""
+    UserStore(spark, options.out).compact()
+
+
 def users_indicators(spark: SparkSession, options: Options) -> None:
     """Replace table indicadores from the user tables."""
     UserStore(spark, options.out).refresh_indicators(options.by_source)
@@ -134,6 +139,8 @@ def ledger_merge(spark: SparkSession, options: Options) -> None:
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current as files are added to a raw table."""
     kind, followed, *static = STREAMS[options.name]
+    if options.files_per_batch and kind is BalanceStream:
+        raise RejectedInput("Payments are validated by whole days, which --files-per-batch splits.")
     source = stream_raw(spark, options.data, followed, options.files_per_batch)
     tables = [read_raw(spark, options.data, name) for name in static]
     running = kind(spark, options.out).start(source, *tables, options.progress, options.every)
@@ -168,6 +175,11 @@ def sql(spark: SparkSession, options: Options) -> None:
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def figures(spark: SparkSession, options: Options) -> None:
+    """Print the row counts, totals and indicators of the published sales and user loads."""
+    published_figures(spark, options.out).show(truncate=False, vertical=True)
+
+
 def _pages(spark: SparkSession, options: Options) -> DataFrame:
     if options.url:
         return read_paged_json(spark, HttpPages(options.url), f"{options.out}/landing")
@@ -233,6 +245,7 @@ def _add_user_commands(command: AddCommand) -> None:
         source.add_argument("--pages", help="a Parquet table of recorded pages of many sources")
     for counting in (whole, command(users_indicators, "out")):
         counting.add_argument("--by-source", action="store_true", help="indicators per source")
+    command(users_compact, "out")
 
 
 def _add_payment_commands(command: AddCommand) -> None:
@@ -267,6 +280,7 @@ def _add_analysis_commands(command: AddCommand) -> None:
     asking.formatter_class = argparse.RawDescriptionHelpFormatter
     asking.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in sorted(QUERIES.items()))
     asking.add_argument("--out", help="store the result as a table in this folder")
+    command(figures, "out")
     stating = command(sql, "out")
     stating.add_argument("statement", help='such as "SELECT count(*) FROM vendas"')
     for printing in (asking, stating):

@@ -1,13 +1,15 @@
 """The sales job: load the exports into ``vendas`` and ``metas``, and publish the reports.
 
-Under the output folder:
+Each load is a folder under ``<out>/sales``, whose tables become visible together:
 
 - ``vendas`` is partitioned by the export that brought a row, by whether its price was missing,
   and by year. A new export changes the mean prices, and this layout confines the restatement to
   the few rows that carry such a mean.
 - ``price_totals`` has each export's sum and count of prices per product, so that no earlier
   export is read again.
-- ``metas`` has the targets, and ``reports/<name>`` one table per report.
+- ``metas`` has the targets.
+
+The reports are tables under ``<out>/reports``.
 """
 
 from collections.abc import Callable
@@ -17,70 +19,90 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum, nan_to_null, ratio
-from tillbook.operators.validation import rejecting_unreadable
+from tillbook.operators.validation import RejectedInput, rejecting_unreadable
 from tillbook.plans.sales import reports
 from tillbook.plans.sales.forecast import revenue_forecast
-from tillbook.plans.sales.prepare import clean_sales, parse_dates, price_sales
+from tillbook.plans.sales.prepare import correct_cities, flag_quantities, parse_dates, price_sales
 from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
 from tillbook.session import run_together
 from tillbook.sources.csv_files import USUAL_FORMAT, ExportFormat, read_sales_csv, read_targets_csv
+from tillbook.sources.loads import Loads, log_write
 from tillbook.sources.schemas import DOUBLE, INT, LONG, SALES, TARGETS, TEXT, extended, record
 from tillbook.sources.tables import Table, refresh_table
 from tillbook.storage import materialize, temporary_scratch
 
 FIRST_EXPORT = "initial"
 
-_STORED_SALES = extended(SALES, export=TEXT, price_missing=INT)
-_PRICE_TOTALS = record(produto=TEXT, price_total=DOUBLE, n_prices=LONG, export=TEXT)
+# The schema and the partition columns of each table.
+_LAYOUTS = {
+    "vendas": (extended(SALES, export=TEXT, price_missing=INT), ("export", "price_missing", "ano")),
+    "price_totals": (
+        record(produto=TEXT, price_total=DOUBLE, n_prices=LONG, export=TEXT),
+        ("export",),
+    ),
+    "metas": (TARGETS, ()),
+}
 
 
 class SalesStore:
-    """The sales tables under one output folder."""
+    """The sales tables under one output folder. ``on_write`` hears of each table a load writes."""
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, on_write: Callable[[str], None] = log_write):
         self.spark, self.out = spark, out
-        layout = ("export", "price_missing", "ano")
-        self._sales = Table(spark, f"{out}/vendas", _STORED_SALES, layout)
-        self._price_totals = Table(spark, f"{out}/price_totals", _PRICE_TOTALS, ("export",))
-        self._targets = Table(spark, f"{out}/metas", TARGETS)
+        self._loads = Loads(spark, f"{out}/sales", on_write)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Those of ``vendas`` and ``metas`` that have been loaded, both as of one moment."""
+        columns = {"vendas": SALES.names, "metas": TARGETS.names}
+        loaded = zip(columns, self._loads.current(*columns))
+        return {n: self._table(n, path).read().select(*columns[n]) for n, path in loaded if path}
 
     def sales(self) -> DataFrame:
         """Table ``vendas``."""
-        return self._sales.read().select(*SALES.names)
+        return self._current("vendas")[0].read().select(*SALES.names)
 
     def targets(self) -> DataFrame:
         """Table ``metas``."""
-        return self._targets.read()
+        return self._current("metas")[0].read()
 
     def replace(self, sales: DataFrame | None = None, targets: DataFrame | None = None) -> None:
-        """Replace either table or both. An unreadable value is found before anything changes."""
-        writes = []
+        """Replace either table or both at once. After any failure, readers see what they did."""
+        frames = {}
         with temporary_scratch(self.spark):
             if targets is not None:
-                writes.append(partial(self._targets.replace, _checked_targets(targets)))
+                amount = "meta_faturamento_mensal"
+                frames["metas"] = _checked(targets.withColumn(amount, nan_to_null(amount)))
             if sales is not None:
-                totals = _checked_price_totals(sales)
+                sales = _checked(parse_dates(sales, strict=True))
+                totals, export = _price_totals(sales), F.lit(FIRST_EXPORT)
                 rows = _stored_rows(sales, _mean_prices(totals))
-                for table, frame in ((self._sales, rows), (self._price_totals, totals)):
-                    frame = frame.withColumn("export", F.lit(FIRST_EXPORT))
-                    writes.append(partial(table.replace, frame))
-            run_together(self.spark, writes)
+                frames["vendas"] = rows.withColumn("export", export)
+                frames["price_totals"] = totals.withColumn("export", export)
+
+            def write(name: str, path: str) -> None:
+                self._table(name, path).replace(frames[name])
+
+            self._loads.publish({name: partial(write, name) for name in frames})
 
     def add_export(self, sales: DataFrame, name: str) -> None:
-        """Add an export, after which ``vendas`` equals a full load of all exports together.
+        """Add an export to the current load, so that it equals a full load of all exports.
 
         An export that is added again under its name takes its own place, so repeating the call,
         also after a stop, changes nothing.
         """
-        self._sales.recover()
+        if name.lower() == FIRST_EXPORT:
+            raise RejectedInput(f"The name {FIRST_EXPORT!r} is that of the full load.")
+        stored, price_totals = self._current("vendas", "price_totals")
+        stored.recover()
         with temporary_scratch(self.spark):
-            self._price_totals.partition(name).replace(_checked_price_totals(sales))
-            means = _mean_prices(self._price_totals.read())
-            self._sales.partition(name).replace(_stored_rows(sales, means))
+            sales = _checked(parse_dates(sales, strict=True))
+            price_totals.partition(name).replace(_price_totals(sales))
+            means = _mean_prices(price_totals.read())
+            stored.partition(name).replace(_stored_rows(sales, means))
             filled_earlier = (F.col("price_missing") == 1) & (F.col("export") != name)
-            blanked = self._sales.read().where(filled_earlier)
+            blanked = stored.read().where(filled_earlier)
             blanked = blanked.withColumn("valor_unitario", F.lit(None).cast(DOUBLE))
-            self._sales.rewrite_partitions(price_sales(blanked, means))
+            stored.rewrite_partitions(price_sales(blanked, means))
 
     def publish_reports(self, period: ReportPeriod = USUAL_PERIOD) -> dict[str, DataFrame]:
         """Compute the thirteen reports from the stored tables and replace their tables."""
@@ -89,11 +111,12 @@ class SalesStore:
             name = report.__name__
             return name, refresh_table(report(*arguments), f"{self.out}/reports/{name}")
 
-        sales, targets = self.sales(), self.targets()
+        sales, targets = (table.read() for table in self._current("vendas", "metas"))
         years = period.base_year, period.current_year
         last_twelve_months = period.recent_sales_from, period.recent_target_months
         with temporary_scratch(self.spark):
-            money = materialize(reports.money_summary(sales, period.recent_sales_from), "money")
+            recent = period.recent_sales_from, period.recent_sales_before
+            money = materialize(reports.money_summary(sales, *recent), "money")
             calls = [
                 (reports.single_order_share, sales),
                 (reports.delivery_status_share, sales),
@@ -111,6 +134,15 @@ class SalesStore:
             ]
             return dict(run_together(self.spark, [partial(publish, *call) for call in calls]))
 
+    def _table(self, name: str, path: str) -> Table:
+        return Table(self.spark, path, *_LAYOUTS[name])
+
+    def _current(self, *names: str) -> list[Table]:
+        paths = self._loads.current(*names)
+        if None in paths:
+            raise FileNotFoundError(f"No {names[paths.index(None)]} is loaded under {self.out}.")
+        return list(map(self._table, names, paths))
+
 
 def load_sales(
     spark: SparkSession,
@@ -118,9 +150,10 @@ def load_sales(
     targets_csv: str,
     out: str,
     form: ExportFormat = USUAL_FORMAT,
+    on_write: Callable[[str], None] = log_write,
 ) -> SalesStore:
-    """Replace ``vendas`` and ``metas`` from their CSV files."""
-    store = SalesStore(spark, out)
+    """Replace ``vendas`` and ``metas`` from their CSV files, both or neither."""
+    store = SalesStore(spark, out, on_write)
     store.replace(read_sales_csv(spark, sales_csv, form), read_targets_csv(spark, targets_csv))
     return store
 
@@ -156,24 +189,16 @@ def report_cells(published: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (cells(name, report) for name, report in published.items()))
 
 
-def _checked_targets(targets: DataFrame) -> DataFrame:
-    amount = "meta_faturamento_mensal"
+def _checked(parsed: DataFrame) -> DataFrame:
+    """Parse an input this once, and refuse it if any value is unreadable."""
     with rejecting_unreadable():
-        return materialize(targets.withColumn(amount, nan_to_null(amount)), "targets")
+        return materialize(parsed, "parsed")
 
 
-def _checked_price_totals(sales: DataFrame) -> DataFrame:
-    """Sum and count of each product's prices, from a pass that also proves the export readable."""
+def _price_totals(sales: DataFrame) -> DataFrame:
     price = nan_to_null("valor_unitario")
-    # Counting a column makes this pass parse it, and so fail before any table is touched.
-    proofs = (F.count(name).alias(name) for name in ("data", "quantidade", "custo_unitario"))
-    totals = (
-        parse_dates(sales, strict=True)
-        .groupBy("produto")
-        .agg(money_sum(price).alias("price_total"), F.count(price).alias("n_prices"), *proofs)
-    )
-    with rejecting_unreadable():
-        return materialize(totals, "price-totals")
+    sums = money_sum(price).alias("price_total"), F.count(price).alias("n_prices")
+    return sales.groupBy("produto").agg(*sums)
 
 
 def _mean_prices(totals: DataFrame) -> DataFrame:
@@ -183,4 +208,5 @@ def _mean_prices(totals: DataFrame) -> DataFrame:
 
 def _stored_rows(sales: DataFrame, mean_prices: DataFrame) -> DataFrame:
     missing = nan_to_null("valor_unitario").isNull().cast(INT)
-    return clean_sales(sales.withColumn("price_missing", missing), mean_prices)
+    marked = flag_quantities(correct_cities(sales)).withColumn("price_missing", missing)
+    return price_sales(marked, mean_prices)

@@ -2,17 +2,19 @@
 
 Under the output folder:
 
-- ``users``, ``address``, ``company`` and ``bank`` have one row per user, and ``origins`` says where
-  each user's record came from. All five are partitioned by blocks of ids, so merging a few
-  directories rewrites only a few blocks.
+- ``users`` has a folder for each load, whose tables become visible together. ``users``,
+  ``address``, ``company`` and ``bank`` have one row per user, and ``origins`` says where each
+  user's record came from. A merge adds its rows to all five under the load's ``merges``, without
+  reading or rewriting the others, and readers take each user's latest row.
 - ``indicadores`` has the indicators.
 - ``refused_extractions`` and ``set_aside`` list what a load or a merge could not use, and why.
 """
 
 import logging
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
@@ -29,10 +31,10 @@ from tillbook.plans.users.extractions import (
 )
 from tillbook.plans.users.flatten import TABLE_SCHEMAS, UserTables, split_records
 from tillbook.plans.users.kpis import USUAL_AUDIENCE, Audience, kpi_table
-from tillbook.session import run_together
+from tillbook.sources.loads import Loads, log_write
 from tillbook.sources.paged_api import EXTRACTION
 from tillbook.sources.schemas import INT, LONG, TEXT, TIMESTAMP, extended, record
-from tillbook.sources.tables import Table, refresh_table
+from tillbook.sources.tables import Table, local_frame, refresh_table
 from tillbook.storage import materialize, temporary_scratch
 
 log = logging.getLogger(__name__)
@@ -40,33 +42,36 @@ log = logging.getLogger(__name__)
 # What has happened to a user since the last full load.
 KEPT, REPLACED, INSERTED = "kept", "replaced", "inserted"
 
-# Runs of 2^16 neighbouring ids share a block. Changing either number takes a full load.
-_RUN_BITS, _BLOCKS = 16, 256
 _PLACE = {"source_id": LONG, "extraction_id": LONG, "page_id": LONG, "position": INT}
-_ORIGINS = record(id=LONG, **_PLACE, fetched_at=TIMESTAMP, action=TEXT)
+_ORIGINS = record(id=LONG, source_id=LONG, extraction_id=LONG, action=TEXT)
+_STORED = {
+    name: extended(schema, fetched_at=TIMESTAMP, page_id=LONG, position=INT)
+    for name, schema in {**TABLE_SCHEMAS, "origins": _ORIGINS}.items()
+}
 _REFUSED = record(source_id=LONG, extraction_id=LONG, n_records=LONG, refusal=TEXT)
 _SET_ASIDE = record(**_PLACE, id=LONG, reason=TEXT)
 
 
 class UserStore:
-    """The user tables under one output folder."""
+    """The user tables under one output folder. ``on_write`` hears of each table a load writes."""
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, on_write: Callable[[str], None] = log_write):
         self.spark, self.out = spark, out
-        self._tables = {
-            name: Table(spark, f"{out}/{name}", extended(schema, id_block=INT), ("id_block",))
-            for name, schema in {**TABLE_SCHEMAS, "origins": _ORIGINS}.items()
-        }
+        self._loads = Loads(spark, f"{out}/users", on_write)
         self._refused = Table(spark, f"{out}/refused_extractions", _REFUSED)
         self._set_aside = Table(spark, f"{out}/set_aside", _SET_ASIDE)
 
+    def is_loaded(self) -> bool:
+        """Whether any load has been published."""
+        return bool(self._loads.published())
+
     def tables(self, *origin_columns: str) -> UserTables:
-        """The four tables, with any named columns of ``origins`` added to ``users``."""
-        tables = UserTables(*(self._read(name) for name in UserTables._fields))
+        """The four tables as of one moment, with any named columns of ``origins`` in ``users``."""
+        current = {name: rows.drop(*RECENCY) for name, rows in self._current().items()}
+        origins, tables = current.pop("origins"), UserTables(**current)
         if not origin_columns:
             return tables
-        origins = self._read("origins").select("id", *origin_columns)
-        return tables._replace(users=tables.users.join(origins, "id"))
+        return tables._replace(users=tables.users.join(origins.select("id", *origin_columns), "id"))
 
     def refused_extractions(self) -> DataFrame:
         """The extractions that the last load refused, with the reasons."""
@@ -74,13 +79,11 @@ class UserStore:
 
     def set_aside(self) -> DataFrame:
         """The unreadable pages and incomplete records that merges have met."""
-        return self._set_aside.read_or_empty()
+        return self._set_aside.read_or_empty().distinct()
 
     def replace(self, records: DataFrame) -> None:
-        """Replace the tables by nested records that have distinct ids."""
-        frames = _split(records.withColumn("action", F.lit(KEPT)))
-        writes = [partial(self._tables[n].replace, _by_block(rows)) for n, rows in frames.items()]
-        run_together(self.spark, writes)
+        """Replace all tables at once by nested records that have distinct ids."""
+        self._publish(self._loads, _split(records, KEPT))
 
     def load(self, pages: DataFrame, strict: bool = False) -> None:
         """Replace the tables by the latest sound extraction of each source.
@@ -95,33 +98,28 @@ class UserStore:
             supplying = broadcast_if_small(supplying_extractions(verdicts))
             records = unpacked.where(F.col("position").isNotNull())
             records = records.join(supplying, list(EXTRACTION), "left_semi")
-            require_constraints(split_records(records).constraints())
+            # The other tables get one row per row of users, so their keys and references follow.
+            require_constraints({"users": split_records(records).constraints()["users"]})
             self.replace(records)
 
     def merge(self, pages: DataFrame) -> None:
         """Insert or replace the users on readable pages; nobody is deleted.
 
         A record only replaces an older one, so pages may come in any order and more than once.
-        ``origins`` is written last: until then, a merge that was stopped finds the same winners.
+        All tables change at once, and the cost is that of the pages alone.
         """
-        for table in (*self._tables.values(), self._set_aside):
-            table.recover()
         with temporary_scratch(self.spark):
             unpacked = materialize(unpack_pages(pages), "records")
             changes = last_per_group(unpacked.where(all_present(*REQUIRED_FIELDS)), ["id"], RECENCY)
-            winners = materialize(self._newer_than_stored(changes), "winners")
-            blocks = [row[0] for row in winners.select(_block("id")).distinct().collect()]
-            ids = broadcast_if_small(winners.select("id"))
-
-            def merge_into(name: str, rows: DataFrame) -> None:
-                key, table = rows.columns[0], self._tables[name]
-                stored = table.read_or_empty().where(F.col("id_block").isin(blocks))
-                others = stored.join(ids.toDF(key), key, "left_anti").select(*rows.columns)
-                table.rewrite_partitions(_by_block(others.union(rows)))
+            changes = materialize(changes, "changes")
+            self._put_aside(unpacked)
+            loads = self._loads.published()
+            target = self._merges(loads[-1]) if loads else self._loads
+            self._publish(target, _split(changes, INSERTED))
 
-            *merges, last = (partial(merge_into, *entry) for entry in _split(winners).items())
-            run_together(self.spark, [*merges, partial(self._put_aside, unpacked)])
-            last()
+    def compact(self) -> None:
+        """Write the current rows as a new load, so that readers no longer have merges to apply."""
+        self._publish(self._loads, self._current())
 
     def refresh_indicators(
         self, by_source: bool = False, audience: Audience = USUAL_AUDIENCE
@@ -130,8 +128,25 @@ class UserStore:
         by = ["source_id"] if by_source else []
         return refresh_table(kpi_table(self.tables(*by), by, audience), f"{self.out}/indicadores")
 
-    def _read(self, name: str) -> DataFrame:
-        return self._tables[name].read_or_empty().drop("id_block")
+    def _merges(self, load: str) -> Loads:
+        return Loads(self.spark, f"{load}/merges", self._loads.on_write)
+
+    def _publish(self, loads: Loads, frames: Mapping[str, DataFrame]) -> None:
+        def write(name: str, path: str) -> None:
+            Table(self.spark, path, _STORED[name]).replace(frames[name])
+
+        loads.publish({name: partial(write, name) for name in frames})
+
+    def _current(self) -> dict[str, DataFrame]:
+        load = self._loads.published()[-1:]
+        if not load:
+            return {name: local_frame(self.spark, [], schema) for name, schema in _STORED.items()}
+        merges = self._merges(*load).published()
+        stored = {
+            name: self.spark.read.schema(schema).parquet(*(f"{f}/{name}" for f in load + merges))
+            for name, schema in _STORED.items()
+        }
+        return {name: _latest(rows) for name, rows in stored.items()} if merges else stored
 
     def _report_refusals(self, refused: DataFrame, strict: bool) -> None:
         self._refused.replace(refused)
@@ -141,21 +156,11 @@ class UserStore:
                 raise RejectedInput(message)
             log.warning(message)
 
-    def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
-        recency = F.struct(*RECENCY)
-        stored = self._read("origins").select("id", recency.alias("stored"), "action")
-        action = F.when(F.col("action").isin(KEPT, REPLACED), REPLACED).otherwise(INSERTED)
-        return (
-            changes.join(stored.hint("merge"), "id", "left")
-            .where(F.col("stored").isNull() | (recency > F.col("stored")))
-            .withColumn("action", action)
-        )
-
     def _put_aside(self, unpacked: DataFrame) -> None:
         gaps = (F.when(F.col(name).isNull(), f"null_{name}") for name in REQUIRED_FIELDS)
         reason = F.coalesce("problem", F.when(F.col("position").isNotNull(), F.coalesce(*gaps)))
         unusable = unpacked.withColumn("reason", reason).dropna(subset="reason").to(_SET_ASIDE)
-        self._set_aside.rewrite_partitions(self.set_aside().union(unusable).distinct())
+        self._set_aside.append(unusable)
 
 
 def run_users(
@@ -167,14 +172,21 @@ def run_users(
     return store.refresh_indicators(by_source)
 
 
-def _block(key: str) -> Column:
-    return F.pmod(F.shiftright(key, _RUN_BITS), F.lit(_BLOCKS)).cast(INT)
-
-
-def _by_block(rows: DataFrame) -> DataFrame:
-    """Arrange rows, whose first column is the id, for writing in few files of even size."""
-    return rows.withColumn("id_block", _block(rows.columns[0])).hint("rebalance", "id_block")
-
-
-def _split(records: DataFrame) -> dict[str, DataFrame]:
-    return {**split_records(records)._asdict(), "origins": records.to(_ORIGINS)}
+def _split(records: DataFrame, action: str) -> dict[str, DataFrame]:
+    """All five tables; a record that came from no page is older than any that did."""
+    recency = [name for name in RECENCY if name in records.columns]
+    origins = records.withColumn("action", F.lit(action))
+    return {**split_records(records, *recency)._asdict(), "origins": origins}
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each user's latest row of a table whose first column is the id."""
+    key = rows.columns[0]
+    if "action" not in rows.columns:
+        return last_per_group(rows, [key], RECENCY)
+    # A merge marks all its rows as inserted; those of a loaded user have in fact replaced one.
+    loaded = F.col("action") != INSERTED
+    replaces = ~loaded & F.bool_or(loaded).over(Window.partitionBy(key))
+    action = F.when(replaces, REPLACED).otherwise(F.col("action"))
+    ranked = rows.withColumns({"loaded": loaded, "action": action})
+    return last_per_group(ranked, [key], [*RECENCY, "loaded"]).drop("loaded")

@@ -1,29 +1,44 @@
-"""The stored tables as views, for questions in plain SQL."""
+"""What readers find in the stored tables: views for plain SQL, and control figures."""
 
-from pyspark.sql import SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import storage
 from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import COLLECTIONS_TABLE, collections_table
 from tillbook.jobs.sales import SalesStore
 from tillbook.jobs.users import UserStore
+from tillbook.plans.sales.reports import total_revenue, total_target
+from tillbook.plans.users.kpis import INDICATOR_NAMES, kpi_table
 
 
 def register_views(spark: SparkSession, out: str) -> list[str]:
     """Make a temporary view of each main table under ``out``, and return their names."""
-    sales, users = SalesStore(spark, out), UserStore(spark, out)
-    readers = {
-        "vendas": sales.sales,
-        "metas": sales.targets,
-        "users": lambda: users.tables().users,
-        "address": lambda: users.tables().address,
-        "company": lambda: users.tables().company,
-        "bank": lambda: users.tables().bank,
+    users = UserStore(spark, out)
+    tables = SalesStore(spark, out).tables()
+    if users.is_loaded():
+        tables |= users.tables()._asdict()
+    others = {
         "indicadores": lambda: spark.read.parquet(f"{out}/indicadores"),
         COLLECTIONS_TABLE: collections_table(spark, out).read,
         "ledger": Ledger(spark, out).entries,
     }
-    stored = [name for name in readers if storage.exists(spark, f"{out}/{name}")]
-    for name in stored:
-        readers[name]().createOrReplaceTempView(name)
-    return stored
+    tables |= {n: read() for n, read in others.items() if storage.exists(spark, f"{out}/{n}")}
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return list(tables)
+
+
+def published_figures(spark: SparkSession, out: str) -> DataFrame:
+    """One row to check the current loads by: each table's rows, the totals and the indicators."""
+    users, sales = UserStore(spark, out).tables(), SalesStore(spark, out).tables()
+    tables = sales | users._asdict()
+    figures = [rows.agg(F.count("*").alias(f"n_{name}")) for name, rows in tables.items()]
+    totals = {"vendas": total_revenue, "metas": total_target}
+    figures += [totals[name](rows) for name, rows in sales.items()]
+    by_name = kpi_table(users).groupBy().pivot("nm_indicador", list(INDICATOR_NAMES.values()))
+    figures.append(by_name.agg(F.max("vlr_indicador")))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_paths(frame: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Flatten nested fields into columns, given ``{column: dotted path}``.
+def select_paths(frame: DataFrame, paths: Mapping[str, str], *also: str) -> DataFrame:
+    """Flatten nested fields into columns, given ``{column: dotted path}``, and keep ``also``.
 
     A missing object on the way gives null.
     """
-    return frame.selectExpr(*(f"{path} AS {name}" for name, path in paths.items()))
+    return frame.selectExpr(*(f"{path} AS {name}" for name, path in paths.items()), *also)
 
 
 def conform_columns(

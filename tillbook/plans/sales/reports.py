@@ -41,16 +41,22 @@ def _months_with_targets(sales: DataFrame, targets: DataFrame) -> DataFrame:
     return monthly_revenue(sales).join(target_by(targets, "ano", "mes"), ["ano", "mes"])
 
 
-def coarsen_time(sales: DataFrame, sales_from: date = rules.RECENT_SALES_FROM) -> DataFrame:
-    """Reduce ``data`` to what the twelve-month ranking asks: ``sales_from``, or null if earlier."""
-    start = start_of(sales_from)
-    return sales.withColumn("data", F.when(F.col("data") >= start, start))
+def coarsen_time(
+    sales: DataFrame, sales_from: date = rules.RECENT_SALES_FROM, sales_before: date | None = None
+) -> DataFrame:
+    """Reduce ``data`` to what the twelve-month ranking asks: ``sales_from``, or null if outside."""
+    recent = F.col("data") >= start_of(sales_from)
+    if sales_before is not None:
+        recent &= F.col("data") < start_of(sales_before)
+    return sales.withColumn("data", F.when(recent, start_of(sales_from)))
 
 
-def money_summary(sales: DataFrame, sales_from: date = rules.RECENT_SALES_FROM) -> DataFrame:
+def money_summary(
+    sales: DataFrame, sales_from: date = rules.RECENT_SALES_FROM, sales_before: date | None = None
+) -> DataFrame:
     """Revenue and margin by everything that any of the money reports groups or filters on."""
     return (
-        coarsen_time(kept(sales), sales_from)
+        coarsen_time(kept(sales), sales_from, sales_before)
         .groupBy("ano", "mes", "data", "estado", "canal", "categoria_produto", "flag_outlier_qtd")
         .agg(money_sum("receita").alias("receita"), money_sum("margem").alias("margem"))
     )

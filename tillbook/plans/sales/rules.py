@@ -49,10 +49,14 @@ class ReportPeriod:
     forecast_months: tuple[int, ...] = FORECAST_MONTHS
     recent_sales_from: date = RECENT_SALES_FROM
     recent_target_months: tuple[tuple[int, int], tuple[int, int]] = RECENT_TARGET_MONTHS
+    recent_sales_before: date | None = None
 
     @classmethod
     def closing(cls, year: int, month: int) -> "ReportPeriod":
-        """The period once a month has been closed; the defaults are those of June 2026."""
+        """The period once a month has been closed, which later sales do not enter.
+
+        The defaults are those of June 2026, but with no end to the recent sales.
+        """
         next_year, next_month = year + month // 12, month % 12 + 1
         return cls(
             base_year=next_year - 2,
@@ -60,6 +64,7 @@ class ReportPeriod:
             forecast_months=tuple(range(next_month, 13)),
             recent_sales_from=date(next_year - 1, next_month, 1) - timedelta(days=1),
             recent_target_months=((next_year - 1, next_month), (year, month)),
+            recent_sales_before=date(next_year, next_month, 1),
         )
 
 

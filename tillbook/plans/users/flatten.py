@@ -89,33 +89,33 @@ class UserTables(NamedTuple):
         }
 
 
-def flatten_users(records: DataFrame) -> DataFrame:
+def flatten_users(records: DataFrame, *also: str) -> DataFrame:
     """Each user's own fields."""
-    return select_paths(records, USER_COLUMNS)
+    return select_paths(records, USER_COLUMNS, *also)
 
 
-def flatten_address(records: DataFrame) -> DataFrame:
+def flatten_address(records: DataFrame, *also: str) -> DataFrame:
     """Each user's home address and its coordinates."""
-    return select_paths(records, ADDRESS_COLUMNS)
+    return select_paths(records, ADDRESS_COLUMNS, *also)
 
 
-def flatten_company(records: DataFrame) -> DataFrame:
+def flatten_company(records: DataFrame, *also: str) -> DataFrame:
     """Each user's job, and where the employer is."""
-    return select_paths(records, COMPANY_COLUMNS)
+    return select_paths(records, COMPANY_COLUMNS, *also)
 
 
-def flatten_bank(records: DataFrame) -> DataFrame:
+def flatten_bank(records: DataFrame, *also: str) -> DataFrame:
     """Each user's card. The number is not masked."""
-    return select_paths(records, BANK_COLUMNS)
+    return select_paths(records, BANK_COLUMNS, *also)
 
 
-def split_records(records: DataFrame) -> UserTables:
-    """All four tables."""
+def split_records(records: DataFrame, *also: str) -> UserTables:
+    """All four tables, each with any further columns that are named."""
     return UserTables(
-        flatten_users(records),
-        flatten_address(records),
-        flatten_company(records),
-        flatten_bank(records),
+        flatten_users(records, *also),
+        flatten_address(records, *also),
+        flatten_company(records, *also),
+        flatten_bank(records, *also),
     )
 
 

@@ -4,16 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from tillbook.functions.dates import in_utc
 from tillbook.operators.projection import compute_once
-from tillbook.sources.schemas import TEXT, USER, record
+from tillbook.sources.schemas import LONG, TEXT, USER, record
 
 # Why a page is unreadable.
 MISSING, HTTP_ERROR, BAD_BODY = "missing", "http_error", "bad_body"
 
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,20 +53,26 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = tuple(USER.names)) ->
     cut-off body gives no records at all, while a value of the wrong type only becomes null.
     Spark does not prune inside a parse with options, so name the ``fields`` that are needed.
     """
-    page = record(users=ArrayType(_narrowed(USER, fields)), total=VariantType())
-    # The parser stops at the end of the first value. Inside an envelope, text after it is an error.
-    envelope = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"whole":true}'))
+    page = record(users=ArrayType(_narrowed(USER, fields)), total=VariantType(), seal=LONG)
+    # The parser stops at the end of the first value. So the body has to be the one element between
+    # two seals, which it cannot imitate because they hold its own hash.
+    digest = F.xxhash64("body")
+    seal = F.concat(F.lit('{"seal":'), digest.cast(TEXT), F.lit("}"))
+    elements = F.concat(seal, F.lit(","), "body", F.lit(","), seal)
+    envelope = F.concat(F.lit('{"parts":['), elements, F.lit("]}"))
     answered = F.when(F.col("http_status") == 200, envelope)
-    schema = record(page=page, whole=BooleanType(), flawed=TEXT)
+    schema = record(parts=ArrayType(page), flawed=TEXT)
     parsed = compute_once(pages, "_parsed", F.from_json(answered, schema, _JSON_OPTIONS))
 
+    opening, body, closing = (F.get("_parsed.parts", place) for place in range(3))
+    sealed = (opening["seal"] == digest) & (closing["seal"] == digest)
     # The second parse only runs for flawed pages, to tell broken syntax from a wrong type.
     well_formed = F.col("_parsed.flawed").isNull() | F.try_parse_json(envelope).isNotNull()
-    users, total = F.col("_parsed.page.users"), F.col("_parsed.page.total")
+    users, total = body["users"], body["total"]
     problem = (
         F.when(F.col("http_status").isNull(), MISSING)
         .when(F.col("http_status") != 200, HTTP_ERROR)
-        .when(F.col("_parsed.whole") & users.isNotNull() & well_formed, None)
+        .when(sealed & users.isNotNull() & well_formed, None)
         .otherwise(BAD_BODY)
     )
     readable = F.col("problem").isNull()
