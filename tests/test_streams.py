@@ -30,8 +30,8 @@ def deliveries(rows: list[dict]) -> list[list[dict]]:
     return [[row for row, place in zip(rows, places) if place % 2 == half] for half in (0, 1)]
 
 
-def replace_and_stop(table, rows, replace=Table.replace):
-    replace(table, rows)
+def write_and_stop(table, rows, *place, write=Table._write):
+    write(table, rows, *place)
     raise OSError("Stopped for the test.")
 
 
@@ -47,18 +47,41 @@ def test_a_stream_survives_a_stop_in_the_middle_of_a_batch(spark, tmp_path, name
     main(command)
     assert_matches_sql(kind(spark, out).result(), sql, str(data))
     awkward.write_part(data, followed, second, part=1)
-    with patch.object(Table, "replace", replace_and_stop), pytest.raises(StreamingQueryException):
+    with patch.object(Table, "_write", write_and_stop), pytest.raises(StreamingQueryException):
         main(command)
     main(command)
     assert_matches_sql(kind(spark, out).result(), sql, str(data))
 
 
-def test_a_keyed_table_is_right_across_snapshots_and_repeated_batches(spark, tmp_path):
-    batches = [[("a", 1), (None, 1)], [("b", 2), (None, 2)], [("a", 4), ("a", 4)], [("b", 16)]]
+def test_balances_are_not_taken_from_batches_that_may_split_a_day(spark, tmp_path):
+    places = [part for name in ("data", "out", "progress") for part in (f"--{name}", str(tmp_path))]
+    assert main(["stream", "contract-balances", *places, "--files-per-batch", "1"]) == 1
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_keyed_table_is_right_across_whole_copies_and_repeated_batches(spark, tmp_path):
+    batches = [[("a", 1), (None, 1)], [("b", 2), (None, 2), ("c", 0)], [("a", 4)] * 2, [("b", 16)]]
     updates = [frame(spark, "key string, n long", rows) for rows in batches]
-    table = KeyedTable(spark, str(tmp_path), updates[0].schema, ("key",), snapshot_every=2)
-    changes = [ordered(table.merge(n, updates[n], n=F.sum("n"))) for n in (0, 1, 2, 2, 3)]
+    sums = {"n": F.sum("n")}
+    table = KeyedTable(spark, str(tmp_path), updates[0].schema, ("key",), sums, fewest_to_fold=2)
+    changes = [ordered(table.merge(n, updates[n])) for n in (0, 1, 2, 2, 3)]
     assert changes[2] == changes[3] == [("a", 1, -1), ("a", 9, 1)]
-    assert ordered(table.read()) == [(None, 3), ("a", 9), ("b", 18)]
+    assert ordered(table.read()) == [(None, 3), ("a", 9), ("b", 18), ("c", 0)]
+    assert not any("batch=0" in file for file in table.read().inputFiles())
     with pytest.raises(ValueError, match="progress folder"):
-        table.merge(0, updates[0], n=F.sum("n"))
+        table.merge(0, updates[0])
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_the_parts_it_does_not_touch(spark, tmp_path):
+    state = spark.range(20_000).withColumn("n", F.lit(1).cast("long"))
+    schema, sums = state.schema.toNullable(), {"n": F.sum("n")}
+    table = KeyedTable(spark, str(tmp_path), schema, ("id",), sums, part="id div 1000")
+    table.add(0, state)
+    others = {f: f.read_bytes() for f in tmp_path.rglob("*.parquet") if "part=7/" not in str(f)}
+    for file in others:
+        file.write_bytes(b"Corrupted for the test: reading this would fail.")
+    assert ordered(table.merge(1, state.where("id = 7007"))) == [(7007, 1, -1), (7007, 2, 1)]
+    assert [folder.parent.name for folder in tmp_path.glob("*/batch=1")] == ["part=7"]
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert table.read().agg(F.sum("n")).first()[0] == 20_001

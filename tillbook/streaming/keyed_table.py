@@ -1,13 +1,18 @@
-"""A table with one row per key that micro-batches update without rewriting it.
+"""A table with one row per key that micro-batches update at the cost of the batch.
 
-Customers, payments and users never expire, so their state is too large to keep in executor
-memory or to write out again for every batch. Instead each batch writes only the rows it changed,
-to ``batch=<number>``, and the latest row of a key counts. A batch reads earlier batches only, so
-repeating it after a stop gives the same rows. Every so often a batch writes all rows, and
-readers start from there.
+Payments and users never expire, so their state is too large to read or write again for every
+batch. A batch only appends its own rows, and the row of a key is the aggregate of all its stored
+rows. The table is split into parts, such as days or blocks of ids, and a batch that needs the
+earlier rows of its keys reads just their parts. It reads earlier batches only, so repeating it
+after a stop gives the same rows.
+
+A part is written whole again once its appended rows outweigh the last whole copy, so that no row
+is rewritten more than a few times on average. Folders before that copy may be expired.
 """
 
 import re
+from collections import Counter, defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,82 +21,92 @@ from pyspark.sql.types import StructType
 
 from tillbook import storage
 from tillbook.functions.columns import all_of
-from tillbook.operators.joins import broadcast_if_small
-from tillbook.operators.ranking import last_per_group
-from tillbook.sources.schemas import LONG, extended
+from tillbook.sources.schemas import INT, LONG, extended
 from tillbook.sources.tables import Table, local_frame
 
+_FOLDER = re.compile(r"(.*/part=(-?\d+)/batch=(\d+)/whole=([01]))/[^/]+$")
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. ``snapshot_every`` must stay the same for as long as it lives."""
+    """The table at ``path``, with an aggregate in ``combine`` for each column besides the keys.
+
+    ``part`` is an SQL expression of the keys that gives a whole number, and must stay the same for
+    as long as the table lives. No part is written whole before it has ``fewest_to_fold`` batches.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: tuple[str, ...]
-    snapshot_every: int = 32
+    combine: Mapping[str, Column]
+    part: str = "0"
+    fewest_to_fold: int = 8
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self._batches_written())
+        marks = storage.glob(self.spark, f"{self.path}/_batches/*")
+        end = max((int(mark.rpartition("/")[2]) + 1 for mark in marks), default=0)
+        return self._combined(self._rows(self._live_folders("*", end).values()))
 
-    def merge(self, batch_id: int, updates: DataFrame, **combine: Column) -> DataFrame:
-        """Fold rows into the table, using the aggregate given for each column.
+    def add(self, batch_id: int, updates: DataFrame) -> None:
+        """Fold rows into the table without looking up their keys."""
+        self._append(batch_id, updates)
 
-        Returns the change, for tables further on: the rows that the touched keys had before with
-        ``sign`` -1, and the rows that they have now with ``sign`` 1.
-        """
-        if self._has_batch(batch_id + 1) or (batch_id and not self._has_batch(batch_id - 1)):
-            raise ValueError(f"{self.path} does not belong to this stream's progress folder.")
-
-        def combined(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*self.keys).agg(*(a.alias(name) for name, a in combine.items()))
+    def merge(self, batch_id: int, updates: DataFrame) -> DataFrame:
+        """Fold rows into the table, and return the change for tables further on.
 
-        batch = Table(self.spark, f"{self.path}/batch={batch_id}", self.schema)
-        if batch_id == 0:
-            return self._commit(batch, combined(updates)).withColumn("sign", F.lit(1))
-
-        updates = storage.materialize(combined(updates), "updates")
-        touched = broadcast_if_small(updates.select(*(F.col(k).alias(f"_{k}") for k in self.keys)))
+        That is the rows that the touched keys had before with ``sign`` -1, and the rows that they
+        have now with ``sign`` 1.
+        """
+        updates, earlier = self._append(batch_id, updates)
+        touched = updates.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
         is_touched = all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys)
-        history = self._history(batch_id)
-        before = self._latest(history.join(touched, is_touched, "left_semi"))
-        before = storage.materialize(before, "before")
-        after = combined(before.unionByName(updates))
-        if batch_id % self.snapshot_every:
-            after = self._commit(batch, after)
-        else:
-            others = self._latest(history.join(touched, is_touched, "left_anti"))
-            snapshot = self._commit(batch, after.unionByName(others))
-            after = snapshot.join(touched, is_touched, "left_semi")
+        before = self._combined(earlier.join(touched, is_touched, "left_semi"))
+        after = self._combined(before.unionByName(updates))
         return after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
 
-    def _commit(self, batch: Table, rows: DataFrame) -> DataFrame:
-        batch.replace(rows)
-        storage.touch(self.spark, f"{batch.path}/_COMMITTED")
-        return batch.read()
+    def _append(self, batch_id: int, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Store a batch; returns its combined rows, and the earlier rows of its parts."""
+        if self._has_batch(batch_id + 1) or (batch_id and not self._has_batch(batch_id - 1)):
+            raise ValueError(f"{self.path} does not belong to this stream's progress folder.")
+        updates, part = storage.materialize(self._combined(updates), "updates"), F.expr(self.part)
+        touched = ",".join(str(row[0]) for row in updates.select(part).distinct().collect())
+        live = self._live_folders(f"{{{touched}}}", batch_id) if touched else {}
+
+        folding = {number: sizes for number, sizes in live.items() if self._is_outweighed(sizes)}
+        rows = self._combined(updates.unionByName(self._rows(folding.values())))
+        place = {"part": part, "batch": F.lit(batch_id), "whole": part.isin(*folding).cast(INT)}
+        stored = extended(self.schema, part=LONG, batch=LONG, whole=INT)
+        table = Table(self.spark, self.path, stored, tuple(place))
+        table.replace_partitions(rows.withColumns(place).hint("rebalance", "part"))
+        storage.touch(self.spark, f"{self.path}/_batches/{batch_id}")
+        return updates, self._rows(live.values())
 
     def _has_batch(self, number: int) -> bool:
-        return storage.exists(self.spark, f"{self.path}/batch={number}/_COMMITTED")
-
-    def _batches_written(self) -> int:
-        markers = storage.glob(self.spark, f"{self.path}/batch=*/_COMMITTED")
-        return max((int(re.search(r"(\d+)/_COMMITTED$", m)[1]) + 1 for m in markers), default=0)
-
-    def _since_snapshot(self, end: int) -> range:
-        return range((end - 1) // self.snapshot_every * self.snapshot_every, end)
-
-    def _history(self, end: int) -> DataFrame:
-        folders = [f"{self.path}/batch={number}" for number in self._since_snapshot(end)]
-        reader = self.spark.read.schema(extended(self.schema, batch=LONG))
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def _latest(self, history: DataFrame) -> DataFrame:
-        return last_per_group(history, self.keys, ["batch"]).drop("batch")
-
-    def _current(self, end: int) -> DataFrame:
-        if end == 0:
+        return storage.exists(self.spark, f"{self.path}/_batches/{number}")
+
+    def _is_outweighed(self, sizes: Mapping[str, int]) -> bool:
+        oldest, *appended = sizes.values()
+        return len(sizes) >= self.fewest_to_fold and sum(appended) >= oldest
+
+    def _live_folders(self, parts: str, end: int) -> dict[int, Counter]:
+        """For each part, the sizes of its folders from its last whole copy up to batch ``end``."""
+        files = storage.glob(self.spark, f"{self.path}/part={parts}/batch=*/whole=*/*.parquet")
+        live = defaultdict(Counter)
+        for found in sorted(map(_FOLDER.match, files), key=lambda found: int(found[3])):
+            folder, part, batch, whole = found[1], *map(int, found.groups()[1:])
+            if batch < end:
+                if whole and folder not in live[part]:
+                    live[part].clear()
+                live[part][folder] += files[found.string]
+        return live
+
+    def _rows(self, parts: Collection[Collection[str]]) -> DataFrame:
+        if not parts:
             return local_frame(self.spark, [], self.schema)
-        history, only_snapshot = self._history(end), len(self._since_snapshot(end)) == 1
-        return history.drop("batch") if only_snapshot else self._latest(history)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder for folders in parts for folder in folders))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(a.alias(name) for name, a in self.combine.items()))

@@ -33,8 +33,8 @@ def ingest_on_arrival(
 class BalanceStream:
     """Keeps ``contracts``: each contract's paid total, counting every payment once.
 
-    ``payments`` remembers each payment's earliest delivery. When a still earlier one turns up,
-    the contract's total moves by the difference.
+    ``payments`` remembers each payment's earliest delivery, by the week in which it was paid. When
+    a still earlier one turns up, the contract's total moves by the difference.
     """
 
     def __init__(self, spark: SparkSession, out: str):
@@ -51,9 +51,21 @@ class BalanceStream:
             total_paid=DOUBLE,
             last_payment=TIMESTAMP,
         )
-        key = ("id_contrato", "data_pagamento")
-        self._payments = KeyedTable(spark, f"{out}/payments", payments, key)
-        self._contracts = KeyedTable(spark, f"{out}/contracts", contracts, ("id_contrato",))
+        self._payments = KeyedTable(
+            spark,
+            f"{out}/payments",
+            payments,
+            ("id_contrato", "data_pagamento"),
+            {"n_rows": F.sum("n_rows"), "earliest": F.min("earliest")},
+            part="unix_date(date(data_pagamento)) div 7",
+        )
+        totals = {
+            "n_payments": F.sum("n_payments"),
+            "n_repeats": F.sum("n_repeats"),
+            "total_paid": money_sum("total_paid"),
+            "last_payment": F.max("last_payment"),
+        }
+        self._contracts = KeyedTable(spark, f"{out}/contracts", contracts, ("id_contrato",), totals)
 
     def start(self, raw: DataFrame, progress: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw payment rows that brings whole run dates, in any order."""
@@ -68,20 +80,11 @@ class BalanceStream:
         rows = rows.withColumns(
             {"n_rows": F.lit(1), "earliest": F.struct("run_date", "row_id", "valor_pago")}
         )
-        change = self._payments.merge(
-            batch_id, rows, n_rows=F.sum("n_rows"), earliest=F.min("earliest")
-        )
-        self._contracts.merge(
-            batch_id,
-            change.selectExpr(
-                "id_contrato",
-                "sign AS n_payments",
-                "sign * (n_rows - 1) AS n_repeats",
-                "sign * earliest.valor_pago AS total_paid",
-                "data_pagamento AS last_payment",
-            ),
-            n_payments=F.sum("n_payments"),
-            n_repeats=F.sum("n_repeats"),
-            total_paid=money_sum("total_paid"),
-            last_payment=F.max("last_payment"),
+        differences = self._payments.merge(batch_id, rows).selectExpr(
+            "id_contrato",
+            "sign AS n_payments",
+            "sign * (n_rows - 1) AS n_repeats",
+            "sign * earliest.valor_pago AS total_paid",
+            "data_pagamento AS last_payment",
         )
+        self._contracts.add(batch_id, differences)

@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.sources.schemas import RAW_TABLES
 from tillbook.storage import temporary_scratch
 
+# For state that grows with the rows: it lives on disk, and a batch uploads only its changes.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_raw(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None

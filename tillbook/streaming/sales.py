@@ -24,10 +24,11 @@ from tillbook.plans.sales.prepare import (
     sum_unpriced,
 )
 from tillbook.plans.sales.reports import delivery_counts
+from tillbook.session import defaulting
 from tillbook.sources.schemas import DATE, DOUBLE, LONG, TEXT, record
 from tillbook.sources.tables import Table
 from tillbook.streaming.keyed_table import KeyedTable
-from tillbook.streaming.runner import start
+from tillbook.streaming.runner import LARGE_STATE, start
 
 
 def _prepared(raw: DataFrame) -> DataFrame:
@@ -103,22 +104,32 @@ class FeedbackStream:
 class CustomerOrdersStream:
     """Keeps ``customers``: each online customer's exact order count and first and last day.
 
-    ``orders`` remembers which orders were seen, a row each, so that a customer with millions of
-    them is no larger a piece of state than any other.
+    Spark's state store remembers which orders were seen, a row each, so that a customer with
+    millions of them is no larger a piece of state than any other. A batch looks up its own keys
+    there, and appends the customers that it changed.
     """
 
     def __init__(self, spark: SparkSession, out: str):
-        days = {"first_day": DATE, "last_day": DATE}
-        orders = record(id_cliente=TEXT, id_venda=TEXT, **days)
-        customers = record(id_cliente=TEXT, n_orders=LONG, **days)
-        self._orders = KeyedTable(spark, f"{out}/orders", orders, ("id_cliente", "id_venda"))
-        self._customers = KeyedTable(spark, f"{out}/customers", customers, ("id_cliente",))
+        days = {"first_day": F.min("first_day"), "last_day": F.max("last_day")}
+        customers = record(id_cliente=TEXT, n_orders=LONG, first_day=DATE, last_day=DATE)
+        latest = {"n_orders": F.max("n_orders"), **days}
+        self._customers = KeyedTable(spark, f"{out}/customers", customers, ("id_cliente",), latest)
 
     def start(self, raw: DataFrame, progress: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw sales."""
-        rows = online(_prepared(raw)).where(all_present("id_cliente"))
-        rows = rows.selectExpr("id_cliente", "id_venda", "day AS first_day", "day AS last_day")
-        return start(rows, self._update, progress, every)
+        # A row states two facts, an order and a day, and either may be known already.
+        facts = "stack(2, id_venda, date(NULL), NULL, day) AS (id_venda, day)"
+        changed = (
+            online(_prepared(raw))
+            .where(all_present("id_cliente"))
+            .selectExpr("id_cliente", facts)
+            .dropDuplicates()
+            .groupBy("id_cliente")
+            .agg(F.count("id_venda"), F.min("day"), F.max("day"))
+            .toDF(*self._customers.schema.names)
+        )
+        with defaulting(raw.sparkSession, LARGE_STATE):
+            return start(changed, self._append, progress, every, "update")
 
     def result(self) -> DataFrame:
         """The customers as of the last batch."""
@@ -126,9 +137,5 @@ class CustomerOrdersStream:
         customers = self._customers.read()
         return customers.select("id_cliente", "n_orders", single, "first_day", "last_day")
 
-    def _update(self, rows: DataFrame, batch_id: int) -> None:
-        days = {"first_day": F.min("first_day"), "last_day": F.max("last_day")}
-        change = self._orders.merge(batch_id, rows, **days)
-        counted = F.when(F.col("id_venda").isNotNull(), F.col("sign")).otherwise(0)
-        change = change.withColumn("n_orders", counted)
-        self._customers.merge(batch_id, change, n_orders=F.sum("n_orders"), **days)
+    def _append(self, changed: DataFrame, batch_id: int) -> None:
+        self._customers.add(batch_id, changed)

@@ -35,15 +35,18 @@ _COUNTS = ("n_users", *(f"n_{name}" for name in AUDIENCES), "n_leader_ages", "le
 class IndicatorStream:
     """Keeps ``indicadores`` over the latest record of every user.
 
-    ``latest_traits`` has a row per user. A batch subtracts the records that it replaces from the
-    running ``trait_counts`` and adds the new ones, so the other users are not counted again.
+    ``latest_traits`` has the users, in blocks of a million neighbouring ids. A batch reads only the
+    blocks it touches, subtracts the records that it replaces from the running ``trait_counts`` and
+    adds the new ones, so the other users are not counted again.
     """
 
     def __init__(self, spark: SparkSession, out: str, audience: Audience = USUAL_AUDIENCE):
         users = record(id=LONG, latest=_LATEST)
         counts = record(scope=TEXT, **dict.fromkeys(_COUNTS, LONG))
-        self._users = KeyedTable(spark, f"{out}/latest_traits", users, ("id",))
-        self._counts = KeyedTable(spark, f"{out}/trait_counts", counts, ("scope",))
+        latest, block = {"latest": F.max("latest")}, "pmod(shiftright(id, 20), 4096)"
+        self._users = KeyedTable(spark, f"{out}/latest_traits", users, ("id",), latest, block)
+        sums = {name: F.sum(name) for name in _COUNTS}
+        self._counts = KeyedTable(spark, f"{out}/trait_counts", counts, ("scope",), sums)
         self._indicators = Table(spark, f"{out}/indicadores", INDICATORS)
         self._audience = audience
 
@@ -59,10 +62,10 @@ class IndicatorStream:
         return self._indicators.read() if self._indicators.exists() else self._from_counts()
 
     def _update(self, users: DataFrame, batch_id: int) -> None:
-        change = self._users.merge(batch_id, users, latest=F.max("latest"))
+        change = self._users.merge(batch_id, users)
         change = change.select(F.lit("all").alias("scope"), "latest.*", "sign")
         difference = count_traits(change, ["scope"], weight="sign")
-        self._counts.merge(batch_id, difference, **{name: F.sum(name) for name in _COUNTS})
+        self._counts.add(batch_id, difference)
         self._indicators.replace(self._from_counts())
 
     def _from_counts(self) -> DataFrame:
