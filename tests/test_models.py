@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.build import ordered, raw
 from tests.compare import exact_rows
 from tillbook.cli import main
-from tillbook.models import queries
+from tillbook.models import prices, queries
 from tillbook.models.feedback import discover_complaints
 from tillbook.models.recommendations import recommend
 from tillbook.plans.sales.prepare import flag_quantities, parse_dates
@@ -74,6 +74,22 @@ def test_a_classifier_predicts_without_seeing_the_answer(
     assert np.allclose(both["probability_x"], both["probability_y"], atol=1e-6)
 
 
+def test_lateness_is_still_ranked_without_the_last_month_before_the_cut_off(
+    spark, medium_dir, tmp_path
+):
+    rows = read_raw(spark, medium_dir, "raw_payments").where("month(run_date) != 11")
+    rows.write.parquet(f"{tmp_path}/raw_payments.parquet")
+    scored = queries.late_payment_model(spark, str(tmp_path)).toPandas()
+    assert area_under_curve(scored, "late") >= 0.68
+
+
+def test_a_product_that_is_given_away_is_learnt_to_be_free(spark, tmp_path):
+    rows = [{"produto": name, "valor_unitario": price} for name, price in (("a", 0.0), ("b", 50.0))]
+    prices.train(raw(spark, "raw_sales", rows), str(tmp_path))
+    predicted = ordered(prices.predict(raw(spark, "raw_sales", rows), str(tmp_path)), "predicted")
+    assert np.allclose(predicted, [[0], [50]])
+
+
 def test_learnt_prices_beat_the_product_mean(spark, medium_dir):
     means = exact_rows(
         """SELECT produto, avg(valor_unitario) FROM sales

@@ -56,11 +56,6 @@ def add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """The value, moved into the range if it lies outside; null gives ``high``."""
-    return F.greatest(F.lit(low), F.least(value, F.lit(high)))
-
-
 def ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
     """Divide; a null operand or a zero divisor gives null, whatever the ANSI setting."""
     return F.try_divide(numerator, divisor)

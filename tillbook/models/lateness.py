@@ -1,27 +1,26 @@
 """Which instalments will be paid late, so that reminders can be aimed.
 
 An instalment is described by its payer's and its contract's record up to a cut-off, and by how
-far its due date lies from that day. The model learns from the last month before the real
-cut-off, using the records as they stood when that month began.
+far its due date lies from that day. The model learns from every month before the real cut-off,
+each with the records as they stood when that month began.
 """
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import clamp
 from tillbook.models.linear import fit_classifier, with_probability
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import Lookup
 from tillbook.plans.payments.contracts import days_late
 from tillbook.session import run_together
 from tillbook.sources.tables import refresh_table
 
 _PARTIES = ("cpf", "id_contrato")
-_LEARNING_PERIOD = timedelta(days=30)
-# Due dates further than these weeks from the cut-off count as that far.
-_DUE_WEEKS = (-3, 5)
+_TALLIES = ("n_payments", "n_late", "delay")
+# A CPF of one repeated digit stands in for an unknown payer, and has no record of its own.
+_PLACEHOLDER = r"^(\d)\1*\z"
 FEATURES = ("due_week", *(f"{party}_{trait}" for party in _PARTIES for trait in ("odds", "delay")))
 
 
@@ -40,43 +39,51 @@ def instalments(valid: DataFrame) -> DataFrame:
 
 def train(paid: DataFrame, cutoff: date, model_dir: str) -> None:
     """Learn from the :func:`instalments` delivered before ``cutoff``, and save the records too."""
-    run_date, began = F.col("run_date"), cutoff - _LEARNING_PERIOD
+    known = paid.where(F.col("run_date") < cutoff)
+    months_back = F.ceil(F.months_between(F.lit(cutoff), "run_date")).cast("int")
+    known = known.withColumn("began", F.add_months(F.lit(cutoff), -months_back))
 
     def fit() -> None:
-        earlier = {party: _records(paid.where(run_date < began), party) for party in _PARTIES}
-        examples = _describe(paid.where((run_date >= began) & (run_date < cutoff)), earlier, began)
+        examples = _with_due_week(known, F.col("began"))
+        for party in _PARTIES:
+            months = Window.partitionBy(party).orderBy("began")
+            earlier = months.rowsBetween(Window.unboundedPreceding, -1)
+            traits = _traits(party, *(F.sum(name).over(earlier) for name in _TALLIES))
+            records = _tallies(known, party, "began").select(party, "began", *traits)
+            examples = Lookup(records).join_to(examples, [party, "began"], "left")
         fit_classifier(examples, FEATURES, "late", f"{model_dir}/classifier")
 
     def save_records(party: str) -> None:
-        refresh_table(_records(paid.where(run_date < cutoff), party), f"{model_dir}/{party}")
+        records = _tallies(known, party).select(party, *_traits(party, *map(F.col, _TALLIES)))
+        refresh_table(records, f"{model_dir}/{party}")
 
     run_together(paid.sparkSession, [fit, *(partial(save_records, party) for party in _PARTIES)])
 
 
 def score(due: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Add the ``probability`` of lateness, given ``cpf``, ``id_contrato`` and ``due_date``."""
-    records = {party: due.sparkSession.read.parquet(f"{model_dir}/{party}") for party in _PARTIES}
-    scored = with_probability(_describe(due, records, cutoff), f"{model_dir}/classifier")
-    return scored.drop(*FEATURES)
+    rows = _with_due_week(due, F.lit(cutoff))
+    for party in _PARTIES:
+        records = due.sparkSession.read.parquet(f"{model_dir}/{party}")
+        rows = Lookup(records).join_to(rows, [party], "left")
+    return with_probability(rows, f"{model_dir}/classifier").drop(*FEATURES)
 
 
-def _records(paid: DataFrame, party: str) -> DataFrame:
-    """Each party's log odds of being late and usual delay, both drawn towards 0 when unsure."""
-    late, payments = F.count_if("late"), F.count("*")
+def _tallies(paid: DataFrame, party: str, *by: str) -> DataFrame:
+    """Each party's number of payments, how many were late, and their damped days of delay."""
+    real = ~F.col(party).rlike(_PLACEHOLDER) if party == "cpf" else F.col(party).isNotNull()
     damped_days = F.signum("days_late") * F.log1p(F.abs("days_late"))
-    return (
-        paid.where(F.col(party).isNotNull())
-        .groupBy(party)
-        .agg(
-            F.round(F.log((late + 1) / (payments - late + 1)), 1).alias(f"{party}_odds"),
-            F.round(F.sum(damped_days) / (payments + 1), 1).alias(f"{party}_delay"),
-        )
-    )
+    sums = F.count("*"), F.count_if("late"), F.sum(damped_days)
+    return paid.where(real).groupBy(party, *by).agg(*sums).toDF(party, *by, *_TALLIES)
+
+
+def _traits(party: str, payments: Column, late: Column, delay: Column) -> list[Column]:
+    """A party's log odds of being late and usual delay, both drawn towards 0 when unsure."""
+    return [
+        F.round(F.log((late + 1) / (payments - late + 1)), 1).alias(f"{party}_odds"),
+        F.round(delay / (payments + 1), 1).alias(f"{party}_delay"),
+    ]
 
 
-def _describe(rows: DataFrame, records: dict[str, DataFrame], cutoff: date) -> DataFrame:
-    week = F.floor(F.datediff("due_date", F.lit(cutoff)) / 7)
-    rows = rows.withColumn("due_week", clamp(week, *_DUE_WEEKS).cast("string"))
-    for party, record in records.items():
-        rows = rows.join(broadcast_if_small(record), party, "left")
-    return rows
+def _with_due_week(rows: DataFrame, cutoff: Column) -> DataFrame:
+    return rows.withColumn("due_week", F.floor(F.datediff("due_date", cutoff) / 7).cast("string"))

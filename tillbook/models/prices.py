@@ -1,7 +1,8 @@
 """Unit prices from product, date, channel and coupon: a closer fill than the product's mean.
 
 A price is the product's own level times factors for the channel, the coupon and the passing of
-time, which all products share. In logarithms that is a linear model.
+time, which all products share. In logarithms that is a linear model; they are taken of one plus the
+price, so that giveaways count too.
 """
 
 import math
@@ -10,25 +11,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number_of, parse_timestamp
-from tillbook.functions.numbers import clamp
 from tillbook.models.linear import fit_regression, with_prediction
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import Lookup
 from tillbook.operators.projection import compute_once
 from tillbook.sources.tables import refresh_table
 from tillbook.storage import materialize
 
 FEATURES = ("canal", "cupom_utilizado", "years")
-# The trend is not extended further than this from a product's own sales.
-_MAX_YEARS = 5.0
 
 
 def train(raw: DataFrame, model_dir: str) -> None:
-    """Learn from the raw sales rows with a product and a positive price."""
+    """Learn from the raw sales rows with a product and a finite price."""
     price = F.col("valor_unitario")
+    log_price = F.signum(price) * F.log1p(F.abs(price))
     cells = (
-        _with_month(raw.where(F.col("produto").isNotNull() & (price > 0) & (price < math.inf)))
+        _with_month(raw.where(F.col("produto").isNotNull() & (F.abs(price) < math.inf)))
         .groupBy("produto", "month", "canal", "cupom_utilizado")
-        .agg(F.avg(F.log(price)).alias("log_price"), F.count("*").alias("weight"))
+        .agg(F.avg(log_price).alias("log_price"), F.count("*").alias("weight"))
     )
     product, weight = Window.partitionBy("produto"), F.col("weight")
     usual_price = F.sum(weight * F.col("log_price")).over(product) / F.sum(weight).over(product)
@@ -45,12 +44,13 @@ def train(raw: DataFrame, model_dir: str) -> None:
 
 
 def predict(raw: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted`` to raw sales rows; an unknown product gets the typical level."""
+    """Add ``predicted``, never negative, to raw sales; a new product gets the typical level."""
     levels = raw.sparkSession.read.parquet(f"{model_dir}/levels")
     level = F.coalesce("level", levels.agg(F.avg("level")).scalar(), F.lit(0.0))
-    rows = _with_years(_with_month(raw).join(broadcast_if_small(levels), "produto", "left"))
+    rows = _with_years(Lookup(levels).join_to(_with_month(raw), ["produto"], "left"))
     scored = with_prediction(rows, f"{model_dir}/factors")
-    return scored.select(*raw.columns, F.exp(level + F.col("prediction")).alias("predicted"))
+    price = F.greatest(F.expm1(level + F.col("prediction")), F.lit(0.0))
+    return scored.select(*raw.columns, price.alias("predicted"))
 
 
 def _with_month(raw: DataFrame) -> DataFrame:
@@ -59,5 +59,6 @@ def _with_month(raw: DataFrame) -> DataFrame:
 
 
 def _with_years(rows: DataFrame) -> DataFrame:
+    """Time from the middle of a product's sales, on a scale that flattens far away from it."""
     years = F.zeroifnull((F.col("month") - F.col("middle_month")) / 12)
-    return rows.withColumn("years", clamp(years, -_MAX_YEARS, _MAX_YEARS))
+    return rows.withColumn("years", F.asinh(years))

@@ -14,7 +14,7 @@ from tillbook.functions.numbers import nan_to_null
 from tillbook.models import feedback, lateness, prices, recommendations, revenue, segments
 from tillbook.models.saved import MODELS, SavedModel
 from tillbook.plans.payments.files import last_run_date
-from tillbook.plans.sales.inputs import dated, dated_and_priced
+from tillbook.plans.sales.inputs import dated, dated_and_priced, summed
 from tillbook.sources.tables import read_raw
 from tillbook.storage import scratch_folder
 
@@ -39,7 +39,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly revenue for the year after the two that it learns from."""
-    return revenue.forecast_states(dated_and_priced(spark, data_dir))
+    return revenue.forecast_states(summed(dated(spark, data_dir), "estado", "ano", "mes"))
 
 
 def negative_feedback_model(

@@ -3,113 +3,98 @@
 A taste is a probability distribution over the products, and every customer is taken to shop by
 one of them. Expectation maximisation learns the tastes in a few passes over the purchases; products
 are never paired. Each customer is then offered the likeliest products of their likeliest taste.
+The model is a table with a row per product, which is joined to the purchases and never collected.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import Lookup
+from tillbook.operators.ordered import scan_groups
+from tillbook.operators.projection import compute_once
+from tillbook.operators.ranking import top_per_group
 from tillbook.plans.sales.prepare import kept
 from tillbook.storage import materialize
 
-# While tastes are learnt, products are hashed to this many slots, which bounds the model's size.
-_SLOTS = 2**16
 # Every taste also has this many imaginary purchases, which follow general popularity.
 _PRIOR_PURCHASES = 200
 # Each taste starts as general popularity, with one best seller this many times as likely.
 _SEED_BOOST = 8
-# No customer weighs more than this many purchases, so a catch-all account shapes no taste.
-_FULL_WEIGHT = 10
+# A purchase counts half if its buyer has this many products, and ever less beyond that, so that a
+# catch-all account shapes no taste.
+_HALF_WEIGHT = 30
 
 
 def recommend(sales: DataFrame, n: int = 5, tastes: int = 32, passes: int = 3) -> DataFrame:
     """The ``n`` best products that each customer has not bought; fewer only if fewer exist."""
-    customers = materialize(_purchases(sales), "purchases")
-    slots, model = _learn(customers, tastes, passes)
-    customers = materialize(_with_tastes(customers, slots, model).drop("slots"), "tastes")
-    rankings = broadcast_if_small(_rank_products(customers, tastes))
+    bought = kept(sales).where(all_present("id_cliente", "produto", "data"))
+    purchases = materialize(bought.select("id_cliente", "produto").distinct(), "purchases")
+    model = _seeded(purchases, tastes)
+    for _ in range(passes):
+        model = _with_prior(_buyers(_with_tastes(purchases, model, tastes), tastes))
+    customers = materialize(_with_tastes(purchases, model, tastes), "tastes")
 
+    by_taste = _buyers(customers, tastes).select("produto", F.posexplode("buyers"))
+    by_taste = by_taste.selectExpr("produto", "pos AS taste", "-round(col, 6) AS rarity")
+    rankings = Lookup(scan_groups(by_taste, ["taste"], ["rarity", "produto"], "place"))
     # Someone with k products has at least n new ones among the first k + n of any ranking.
-    enough = F.slice("ranked", 1, F.size("products") + n)
-    offers = F.slice(F.array_except(enough, "products"), 1, n)
-    return (
-        customers.withColumn("taste", F.array_position("tastes", F.array_max("tastes")) - 1)
-        .join(rankings, "taste")
-        .select("id_cliente", F.posexplode(offers).alias("position", "produto"))
-        .withColumn("position", F.col("position") + 1)
-    )
-
-
-def _purchases(sales: DataFrame) -> DataFrame:
-    """Each customer's distinct products: never more than the catalogue, however many rows."""
-    return (
-        kept(sales)
-        .where(all_present("id_cliente", "produto", "data"))
-        .groupBy("id_cliente")
-        .agg(F.sort_array(F.collect_set("produto")).alias("products"))
-        .withColumn("slots", F.transform("products", lambda p: F.pmod(F.hash(p), F.lit(_SLOTS))))
+    places = customers.select(
+        "id_cliente",
+        (F.array_position("tastes", F.array_max("tastes")) - 1).alias("taste"),
+        F.explode(F.sequence(F.lit(1), F.size("products") + n)).alias("place"),
     )
+    ranked = rankings.join_to(places, ["taste", "place"])
+    new = ranked.join(purchases, ["id_cliente", "produto"], "left_anti")
+    offers = top_per_group(new, ["id_cliente"], ["place"], n, "position")
+    return offers.select("id_cliente", "position", "produto")
 
 
-def _learn(customers: DataFrame, tastes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots in use, and each one's log probability under every taste."""
+def _each(template: str, tastes: int) -> str:
+    """An SQL array of one expression for each taste, whose number fills the template."""
+    return f"array({', '.join(map(template.format, range(tastes)))})"
 
-    def buyers(weighted: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-        table = _buyers(weighted, "slots", width).toArrow().sort_by("item")
-        counts = table["buyers"].combine_chunks().flatten().to_numpy()
-        return table["item"].to_numpy(), counts.reshape(-1, width)
 
-    def normalized(weights: np.ndarray) -> np.ndarray:
-        return np.log(weights / weights.sum(axis=0))
-
-    slots, popularity = buyers(customers.withColumn("tastes", F.lit([1.0])), 1)
-    prior = _PRIOR_PURCHASES * popularity / popularity.sum()
-    best_sellers = np.argsort(-popularity[:, 0].round(6), kind="stable")[:tastes]
-    seeded = np.tile(prior, tastes)
-    seeded[best_sellers, np.arange(len(best_sellers))] *= _SEED_BOOST
-    model = normalized(seeded)
-    for _ in range(passes):
-        model = normalized(buyers(_with_tastes(customers, slots, model), tastes)[1] + prior)
-    return slots, model
+def _seeded(purchases: DataFrame, tastes: int) -> DataFrame:
+    """The first model: each product's ``buyers`` under every taste."""
+    popularity = materialize(purchases.groupBy("produto").count(), "popularity")
+    best = [row[0] for row in popularity.orderBy(F.desc("count"), "produto").take(tastes)]
+    seeds = F.array(*map(F.lit, best + [None] * (tastes - len(best)))).cast("array<string>")
 
+    def boosted(seed):
+        return F.col("count") * F.when(seed == F.col("produto"), float(_SEED_BOOST)).otherwise(1.0)
 
-def _with_tastes(customers: DataFrame, slots: np.ndarray, model: np.ndarray) -> DataFrame:
-    """Add ``tastes``: the probability of each one, given the customer's products."""
+    return popularity.select("produto", F.transform(seeds, boosted).alias("buyers"))
 
-    @F.arrow_udf("array<double>")
-    def posterior(bought: pa.Array) -> pa.Array:
-        sizes = bought.value_lengths().to_numpy()
-        evidence = model[np.searchsorted(slots, bought.flatten().to_numpy())]
-        fit = np.add.reduceat(evidence, np.cumsum(sizes) - sizes)
-        odds = np.exp(fit - fit.max(axis=1, keepdims=True))
-        chances = odds / odds.sum(axis=1, keepdims=True)
-        starts = np.arange(0, chances.size + 1, model.shape[1])
-        return pa.ListArray.from_arrays(starts, chances.ravel())
 
-    return customers.withColumn("tastes", posterior("slots"))
+def _with_tastes(purchases: DataFrame, model: DataFrame, tastes: int) -> DataFrame:
+    """Each customer's ``products``, and the probability of each of the ``tastes`` given those."""
+    totals = model.agg(F.expr(_each("sum(buyers[{}])", tastes))).first()[0]
+    logs = F.zip_with("buyers", F.lit(totals).cast("array<double>"), lambda b, t: F.log(b / t))
+    evidence = Lookup(model.select("produto", logs.alias("logs"))).join_to(purchases, ["produto"])
+    customers = evidence.groupBy("id_cliente").agg(
+        F.collect_list("produto").alias("products"),
+        F.expr(_each("round(sum(logs[{}]), 9)", tastes)).alias("fit"),
+    )
+    customers = compute_once(customers, "best", F.array_max("fit"))
+    customers = customers.withColumn("odds", F.expr("transform(fit, x -> exp(x - best))"))
+    customers = compute_once(customers, "total", F.expr("aggregate(odds, 0D, (a, b) -> a + b)"))
+    return customers.selectExpr("id_cliente", "products", "transform(odds, x -> x / total) tastes")
 
 
-def _buyers(customers: DataFrame, items: str, tastes: int) -> DataFrame:
-    """For each of the ``items``, the weight of its buyers under every taste."""
-    weight = F.least(F.lit(1.0), _FULL_WEIGHT / F.size(items))
-    sums = ", ".join(f"sum(weight * tastes[{taste}])" for taste in range(tastes))
-    return (
+def _buyers(customers: DataFrame, tastes: int) -> DataFrame:
+    """For each product, the weight of its ``buyers`` under every taste."""
+    weight = _HALF_WEIGHT / (_HALF_WEIGHT + F.size("products"))
+    buyers = (
         customers.withColumn("weight", weight)
-        .select("weight", "tastes", F.explode(items).alias("item"))
-        .groupBy("item")
-        .agg(F.expr(f"array({sums})").alias("buyers"))
+        .select("weight", "tastes", F.explode("products").alias("produto"))
+        .groupBy("produto")
+        .agg(F.expr(_each("sum(weight * tastes[{}])", tastes)), F.sum("weight"))
     )
+    return materialize(buyers.toDF("produto", "buyers", "popularity"), "buyers")
 
 
-def _rank_products(customers: DataFrame, tastes: int) -> DataFrame:
-    """The whole catalogue, ranked for each taste."""
-    place = F.struct(-F.round("buyers", 6), "item")
-    return (
-        _buyers(customers, "products", tastes)
-        .select("item", F.posexplode("buyers").alias("taste", "buyers"))
-        .groupBy("taste")
-        .agg(F.sort_array(F.collect_list(place))["item"].alias("ranked"))
-    )
+def _with_prior(buyers: DataFrame) -> DataFrame:
+    everyone = buyers.agg(F.sum("popularity")).first()[0] or 1
+    prior = F.col("popularity") * (_PRIOR_PURCHASES / everyone)
+    return buyers.select("produto", F.transform("buyers", lambda own: own + prior).alias("buyers"))
