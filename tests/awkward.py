@@ -6,7 +6,7 @@ some dates, amounts and JSON bodies are corrupted on purpose.
 
 import json
 from datetime import date, datetime, timedelta
-from math import nan
+from math import inf, nan
 from pathlib import Path
 from random import Random
 
@@ -56,7 +56,7 @@ class _Dice(Random):
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six raw tables."""
+    """The rows of all raw tables."""
     dice = _Dice(seed)
     sales = [_sale(dice) for _ in range(900)]
     copies = [row | {"exportado_em": _export_time(dice)} for row in dice.choices(sales, k=90)]
@@ -68,6 +68,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "payment_files": [_file(dice, day) for day in days[:-1]],
         "user_docs": [_user(dice, id) for id in dice.sample(range(-5, 400), 120)],
         "user_pages": _pages(dice),
+        "contract_schedule": _schedule(_Dice(seed)),
     }
     for table, columns in EXTREMES.items():
         first_half = rows[table][: len(rows[table]) // 2]
@@ -153,6 +154,20 @@ def _payments(dice: _Dice, days: list[date]) -> list[dict]:
     return [row | {"row_id": 7 * n - 500} for n, row in enumerate(rows)]
 
 
+def _schedule(dice: _Dice) -> list[dict]:
+    due_dates = [date(2026, 8, 1), date(2026, 11, 1), date(2026, 11, 19), date(2026, 12, 7)]
+    return [
+        {
+            "instalment_id": n,
+            "id_contrato": dice.pick(["hot", "", "null", *(f"k{k}" for k in range(20))]),
+            "data_vencimento": dice.pick(due_dates),
+            "valor_devido": dice.pick([10.0, 10.0, 20.005, 0.0, -1.0, nan, inf]),
+            "data_fim": dice.pick([None, None, None, date(2026, 11, 1)]),
+        }
+        for n in range(150)
+    ]
+
+
 def _file(dice: _Dice, day: date) -> dict:
     names = dice.sample([*PAYMENT_COLUMNS, "observacao"], 6)
     header = dice.pick([names] * 6 + [[*PAYMENT_COLUMNS, "a,b"], names[2:], [], ["CPF_CLIENTE"]])

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import all_present
-from tillbook.functions.dates import month_number_label, month_number_of
+from tillbook.functions.dates import month_number_label, month_number_of, parse_date
 from tillbook.functions.numbers import money_sum, ratio
 from tillbook.functions.text import digits, marker_to_null
 from tillbook.operators.graph import describe_components
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import Lookup
 from tillbook.operators.ordered import scan_groups
 from tillbook.operators.ranking import last_per_group
-from tillbook.plans.payments.validation import CPF_DIGITS
+from tillbook.operators.validation import PENDING, STATUS
+from tillbook.plans.payments.validation import CPF_DIGITS, valid_payments, validate_payments
 from tillbook.storage import materialize
 
 # Lateness bands, each with the most days it takes in, and the band for anything later.
@@ -100,19 +101,24 @@ def contract_missed_months(valid: DataFrame) -> DataFrame:
     )
 
 
-def roll_rates(valid: DataFrame) -> DataFrame:
+def roll_rates(valid: DataFrame, since: date, as_of: date) -> DataFrame:
     """How contracts move between lateness bands from one month's instalment to the next.
 
     An instalment is in the band of its least late payment. ``share`` is taken of the contracts
-    that were in ``band`` in ``due_month``.
+    that were in ``band`` in ``due_month``. The files only tell what became of instalments that
+    fell due from ``since`` and before ``as_of``, so moves to any other are left out, paid or not.
     """
     next_month = Window.partitionBy("id_contrato").orderBy("due_month").rangeBetween(1, 1)
     in_band = F.sum("n_contracts").over(Window.partitionBy("due_month", "band"))
     return (
         _paying_instalments(valid)
         .groupBy("id_contrato", month_number_of("due_date").alias("due_month"))
-        .agg(lateness_band(F.min(days_late())).alias("band"))
+        .agg(
+            lateness_band(F.min(days_late())).alias("band"),
+            F.add_months(F.max("due_date"), 1).alias("next_due"),
+        )
         .withColumn("next_band", F.coalesce(F.max("band").over(next_month), F.lit(UNPAID)))
+        .where((F.col("next_due") >= since) & (F.col("next_due") < as_of))
         .groupBy("due_month", "band", "next_band")
         .agg(F.count("*").alias("n_contracts"))
         .withColumn("share", ratio("n_contracts", in_band))
@@ -137,14 +143,36 @@ def next_instalments(valid: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def overdue_contracts(valid: DataFrame, as_of: date) -> DataFrame:
-    """The contracts to chase: those whose next instalment fell due before ``as_of``."""
-    overdue = F.datediff(F.lit(as_of), "next_due")
+def overdue_contracts(raw: DataFrame, schedule: DataFrame, as_of: date) -> DataFrame:
+    """The contracts whose next instalment fell due before ``as_of``.
+
+    Three flags each give a reason to look before chasing. ``has_pending_payment``: a row for that
+    month's instalment came but is pending. ``has_current_twin``: the same id in another letter
+    case is not overdue. ``has_ended``: by the schedule, the contract ended before the due date.
+    """
+    overdue, month = F.datediff(F.lit(as_of), "next_due"), month_number_of("next_due")
+    pending = (
+        validate_payments(raw.where(F.col("run_date") <= as_of))
+        .where(F.col(STATUS) == PENDING)
+        .groupBy("id_contrato", month_number_of(parse_date("data_vencimento")).alias("month"))
+        .agg(F.count("*").alias("n_pending"))
+    )
+    ends = schedule.groupBy("id_contrato").agg(F.min("data_fim").alias("end"))
+    coming = next_instalments(valid_payments(raw), as_of).withColumnRenamed("due_date", "next_due")
     return (
-        next_instalments(valid, as_of)
-        .withColumnRenamed("due_date", "next_due")
+        coming.withColumn("least", F.min(overdue).over(Window.partitionBy(F.upper("id_contrato"))))
         .where(overdue > 0)
-        .withColumns({"days_overdue": overdue, "band": lateness_band(overdue)})
+        .withColumn("month", month)
+        .join(pending, ["id_contrato", "month"], "left")
+        .join(ends, "id_contrato", "left")
+        .select(
+            *coming.columns,
+            overdue.alias("days_overdue"),
+            lateness_band(overdue).alias("band"),
+            F.col("n_pending").isNotNull().alias("has_pending_payment"),
+            (F.col("least") <= 0).alias("has_current_twin"),
+            (F.col("end") < F.col("next_due")).eqNullSafe(True).alias("has_ended"),
+        )
     )
 
 
@@ -160,12 +188,12 @@ def payer_contract_groups(raw: DataFrame) -> DataFrame:
         F.regexp_substr(digits("cpf_cliente"), F.lit(real_cpf)).alias("payer"),
     )
     paid = materialize(paid.where(F.col("id_contrato").isNotNull()).distinct(), "payers")
-    hubs = broadcast_if_small(paid.dropna().groupBy("payer").agg(F.min("id_contrato").alias("hub")))
-    links = paid.join(hubs, "payer").select("hub", "id_contrato").toDF("a", "b")
+    hubs = Lookup(paid.dropna().groupBy("payer").agg(F.min("id_contrato").alias("hub")))
+    links = hubs.join_to(paid, ["payer"]).select("hub", "id_contrato").toDF("a", "b")
     # Counting each payer at their hub contract counts them once in their group.
     contracts = (
         paid.select("id_contrato", F.lit(0).alias("payers"))
-        .union(hubs.select("hub", F.lit(1)))
+        .union(hubs.rows.select("hub", F.lit(1)))
         .groupBy("id_contrato")
         .agg(F.sum("payers").alias("payers"))
     )

@@ -1,8 +1,9 @@
 """Payment queries straight from a folder of raw Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.plans.payments import contracts, files, recovery, repeats, validation
+from tillbook.plans.payments import contracts, files, recovery, repeats, schedule, validation
 from tillbook.sources.tables import read_raw
 
 
@@ -65,7 +66,8 @@ def payments_lateness_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How contracts move between lateness bands from one instalment to the next."""
-    return contracts.roll_rates(_valid(spark, data_dir))
+    observed = files.observed_days(_raw(spark, data_dir))
+    return contracts.roll_rates(_valid(spark, data_dir), *observed)
 
 
 def contract_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +81,17 @@ def contract_missed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contracts_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contracts whose next instalment is overdue on the last run date."""
-    as_of = files.last_run_date(_raw(spark, data_dir))
-    return contracts.overdue_contracts(_valid(spark, data_dir), as_of)
+    """The contracts whose next instalment is overdue, with any reasons not to chase them."""
+    raw, scheduled = _raw(spark, data_dir), read_raw(spark, data_dir, "contract_schedule")
+    return contracts.overdue_contracts(raw, scheduled, files.last_run_date(raw))
+
+
+def instalment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which scheduled instalments are settled, short, overpaid or unpaid, and what matches none."""
+    ledger = repeats.combine_ledger_entries(repeats.as_ledger_entries(_valid(spark, data_dir)))
+    as_of = _raw(spark, data_dir).agg(F.max("run_date")).first()[0]
+    scheduled = read_raw(spark, data_dir, "contract_schedule")
+    return schedule.reconcile_instalments(scheduled, ledger, as_of)
 
 
 def payer_contract_groups(spark: SparkSession, data_dir: str) -> DataFrame:

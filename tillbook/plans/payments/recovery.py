@@ -7,8 +7,15 @@ release those rows instead of retyping them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import all_of
+from tillbook.operators.ranking import first_per_group
 from tillbook.operators.validation import REASONS, STATUS, VALID
-from tillbook.plans.payments.validation import CPF_DIGITS, valid_payments, validate_payments
+from tillbook.plans.payments.validation import (
+    CPF_DIGITS,
+    PAYMENT_KEY,
+    valid_payments,
+    validate_payments,
+)
 
 _DAY_FIRST = r"^ *(\d\d)/(\d\d)/(\d{4}) *\z"
 _CURRENCY = r"^ *R\$"
@@ -34,10 +41,14 @@ def rewrite_local_formats(raw: DataFrame) -> DataFrame:
 def recoverable_payments(raw: DataFrame) -> DataFrame:
     """Pending rows that pass every check once rewritten, with their reasons and the new values.
 
-    A row that would then duplicate an earlier row of its file is not proposed.
+    Releasing them pays nothing twice: a payment that any file has as a valid row is not proposed,
+    and one that several pending rows spell out is proposed once.
     """
     pending = validate_payments(raw).where(F.col(STATUS) != VALID).select("row_id", REASONS)
     recovered = valid_payments(rewrite_local_formats(raw)).join(pending.hint("merge"), "row_id")
-    return recovered.select(
+    known = valid_payments(raw).select(*(F.col(k).alias(f"known_{k}") for k in PAYMENT_KEY))
+    is_known = all_of(F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in PAYMENT_KEY)
+    first = first_per_group(recovered, PAYMENT_KEY, ["run_date", "row_id"])
+    return first.join(known.distinct().hint("merge"), is_known, "left_anti").select(
         "row_id", "run_date", REASONS, "cpf_cliente", "id_contrato", "data_pagamento", "valor_pago"
     )

@@ -73,6 +73,9 @@ RAW_PAYMENTS = record(
     row_id=LONG, run_date=DATE, **dict.fromkeys(PAYMENT_COLUMNS, TEXT), observacao=TEXT
 )
 PAYMENT_FILES = record(run_date=DATE, received_at=TIMESTAMP, header=ArrayType(TEXT))
+CONTRACT_SCHEDULE = record(
+    instalment_id=LONG, id_contrato=TEXT, data_vencimento=DATE, valor_devido=DOUBLE, data_fim=DATE
+)
 
 USER = record(
     id=LONG,
@@ -115,6 +118,7 @@ RAW_TABLES = {
     "raw_targets": TARGETS,
     "raw_payments": RAW_PAYMENTS,
     "payment_files": PAYMENT_FILES,
+    "contract_schedule": CONTRACT_SCHEDULE,
     "user_docs": USER,
     "user_pages": USER_PAGES,
 }
