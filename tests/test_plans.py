@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.build import in_order
-from tests.compare import plan_of
+from tests.compare import plan_of, watching_writes
 from tillbook.catalog import QUERIES
 from tillbook.jobs.sales import SalesStore
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
@@ -31,7 +31,11 @@ def one_hot_key(spark, configure):
 
 
 @pytest.mark.parametrize(
-    "name", ["revenue_vs_target", "state_ranking_12m", "growth_by_channel", "category_margin"]
+    "name",
+    [
+        *("revenue_vs_target", "state_ranking_12m", "growth_by_channel", "category_margin"),
+        *("forecast_by_segment", "state_month_attainment", "target_hit_day"),
+    ],
 )
 def test_a_money_report_scans_few_columns_once(spark, small_dir, name):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(QUERIES[name](spark, small_dir)))
@@ -39,6 +43,13 @@ def test_a_money_report_scans_few_columns_once(spark, small_dir, name):
     assert columns.count("#") <= 5
 
 
+def test_the_cube_parses_the_dates_of_the_raw_sales_once(spark, small_dir):
+    plans = []
+    with watching_writes(plans.append):
+        QUERIES["sales_cube"](spark, small_dir)
+    assert len(re.findall(r"FileScan parquet \[[^]]*data#", "".join(plans))) == 1
+
+
 def test_the_channel_filter_reaches_the_scan(spark, small_dir):
     plan = plan_of(QUERIES["repurchase_by_first_delivery"](spark, small_dir))
     assert re.search(r"PushedFilters: \[.*In\(canal", plan)

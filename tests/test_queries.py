@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql, plan_of, watching_writes
 from tillbook.catalog import QUERIES
 from tillbook.expected import expected_facts_sql, expected_sql
 from tillbook.operators.validation import RejectedInput
@@ -19,6 +19,11 @@ LEARNT_COLUMNS = {
 }
 
 
+def assert_scalable(plan):
+    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "Coalesce 1\n"):
+        assert unwanted not in plan
+
+
 def check(spark, name, data_dir):
     with temporary_scratch(spark):
         result = QUERIES[name](spark, data_dir)
@@ -30,9 +35,7 @@ def check(spark, name, data_dir):
             assert result.select(learnt).toPandas()[learnt].notna().all()
         else:
             result.collect()
-        plan = plan_of(result)
-    for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+        assert_scalable(plan_of(result))
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +45,9 @@ def checks(spark, request):
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
     folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
     pool = ThreadPoolExecutor(6)
-    yield {(name, key): pool.submit(check, spark, name, folders[key]) for name, key in cases}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {(name, key): pool.submit(check, spark, name, folders[key]) for name, key in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum
+from tillbook.storage import materialize
 
 
 def cube_with_distinct(
@@ -18,6 +19,7 @@ def cube_with_distinct(
     are reduced first, and only the reduced rows are multiplied. The dimensions should have few
     values, as those of a dashboard do.
     """
+    frame = materialize(frame.select(*{*dimensions, *distinct.values(), *sums}), "cube")
     amounts = [money_sum(name).alias(name) for name in sums]
     cells = frame.groupBy(*dimensions).agg(F.count("*").alias("n_rows"), *amounts)
     parts = cells.cube(*dimensions).agg(
@@ -45,7 +47,8 @@ def _distinct_by_footprint(
         .groupBy(column)
         .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("_cells"))
         .groupBy("_cells")
-        .agg(F.min(column).alias("_footprint"), F.count("*").alias(name))
+        .agg(F.count("*").alias(name))
+        .withColumn("_footprint", F.xxhash64(F.to_json("_cells")))
         # With each footprint in one task, its expanded rows need no shuffle to be made distinct.
         .repartition("_footprint")
         .select("_footprint", name, F.inline("_cells"))

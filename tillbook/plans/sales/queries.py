@@ -1,6 +1,7 @@
 """Sales queries straight from a folder of raw Parquet tables, without loading them first."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators.profiling import profile_columns
 from tillbook.plans.sales import (
@@ -106,36 +107,39 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal projection for every state and product."""
-    return forecast.forecast_by_segment(dated_and_priced(spark, data_dir))
+    return forecast.forecast_by_segment(_by_month(spark, data_dir, "estado"))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's projection against the revenue of the first half of the year."""
-    return forecast.forecast_backtest(dated_and_priced(spark, data_dir))
+    return forecast.forecast_backtest(_by_month(spark, data_dir, "estado"))
 
 
 def state_month_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and year-to-date attainment of every state."""
     return attainment.state_month_attainment(
-        dated_and_priced(spark, data_dir), _targets(spark, data_dir)
+        _by_month(spark, data_dir, "estado"), _targets(spark, data_dir)
     )
 
 
 def rolling_state_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve-month ranking of states at the end of every month."""
     return attainment.rolling_state_ranking(
-        dated_and_priced(spark, data_dir), _targets(spark, data_dir)
+        _by_month(spark, data_dir, "estado"), _targets(spark, data_dir)
     )
 
 
 def target_hit_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day of each month on which a state first reached its target."""
-    return attainment.target_hit_day(dated_and_priced(spark, data_dir), _targets(spark, data_dir))
+    by_day = dated(spark, data_dir).withColumn("data", F.to_date("data"))
+    sales = summed(by_day, "estado", "ano", "mes", "data")
+    return attainment.target_hit_day(sales, _targets(spark, data_dir))
 
 
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year growth by category and channel."""
-    return products.monthly_category_growth(dated_and_priced(spark, data_dir))
+    sales = _by_month(spark, data_dir, "categoria_produto", "canal")
+    return products.monthly_category_growth(sales)
 
 
 def revenue_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
