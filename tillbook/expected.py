@@ -1,7 +1,9 @@
 """Plain SQL statements of what the queries return, for cross-checking them with DuckDB."""
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def with_shared_inputs(statement: str) -> str:
@@ -24,7 +26,7 @@ def expected_facts_sql(query: Callable) -> str | None:
 
 
 def _beside(query: Callable, name: str) -> str | None:
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{name}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql"
     if not statement.is_file():
         return None
     return with_shared_inputs(statement.read_text(encoding="utf-8"))
