@@ -3,6 +3,8 @@
 from datetime import date
 
 from tests.build import MONDAY, TUESDAY, frame, listed, ordered, payment, raw, raw_payments
+from tillbook.models import lateness
+from tillbook.models.saved import MODELS
 from tillbook.plans.payments.contracts import overdue_contracts, roll_rates
 from tillbook.plans.payments.recovery import recoverable_payments
 from tillbook.plans.payments.schedule import reconcile_instalments
@@ -58,6 +60,21 @@ def test_the_chase_list_flags_pending_payments_twins_and_ended_contracts(spark):
     ]
 
 
+def test_the_reminder_list_has_the_coming_instalments_with_the_late_payer_first(spark, tmp_path):
+    def month(n):
+        prompt = payment("prompt", f"2026-0{n}-01", cpf="12345678901", due=f"2026-0{n}-05")
+        return date(2026, n, 28), [prompt, payment("slow", f"2026-0{n}-25", due=f"2026-0{n}-05")]
+
+    days = dict(map(month, range(4, 9))) | {MONDAY: [payment("lapsed", due="2026-06-05")]}
+    paid, as_of = lateness.instalments(valid_payments(raw_payments(spark, days))), date(2026, 9, 1)
+    lateness.train(paid, as_of, str(tmp_path))
+    risks = MODELS["lateness"].score(paid, as_of, str(tmp_path))
+    assert ordered(risks.selectExpr("id_contrato", "due_date", "probability > 0.5")) == [
+        ("prompt", date(2026, 9, 5), False),
+        ("slow", date(2026, 9, 5), True),
+    ]
+
+
 def test_every_instalment_and_all_money_get_a_status(spark):
     due = date(2026, 9, 5)
     issued = [("settled", due, 99.0), ("settled", due, 0.3), ("over", due, float("nan"))]

@@ -14,6 +14,7 @@ from tests.compare import watching_writes
 from tillbook.cli import main
 from tillbook.jobs.exports import publish_audiences, publish_decoded_pages
 from tillbook.jobs.users import UserStore
+from tillbook.operators.constraints import check_constraints
 from tillbook.operators.validation import RejectedInput
 from tillbook.plans.users import extractions, kpis
 from tillbook.plans.users.flatten import split_records
@@ -237,3 +238,10 @@ def test_verdicts_and_turnover_pass_over_a_broken_extraction(spark):
     verdicts = ordered(extractions.preview_load(unpacked), "extraction_id", "refusal", "supplies")
     assert verdicts == [(1, None, False), (2, "repeated_ids", False), (3, None, True)]
     assert listed(extractions.directory_turnover(unpacked)) == [(1, 3, 1, 2, 1, 2)]
+
+
+def test_a_repeated_id_shows_in_every_table_and_a_missing_name_in_one(spark):
+    tables = split_records(raw(spark, "user_docs", [user(1), user(1), user(2, lastName=None)]))
+    broken = dict(listed(check_constraints(tables.constraints()).where("violations > 0")))
+    repeats = {f"{name}_repeated_keys": 1 for name in tables._fields}
+    assert broken == {**repeats, "users_null_last_name": 1}
