@@ -14,7 +14,7 @@ from tests.build import ordered, raw
 from tests.compare import exact_rows
 from tillbook.cli import main
 from tillbook.models import prices, queries
-from tillbook.models.feedback import discover_complaints
+from tillbook.models.feedback import accuracy, discover_complaints
 from tillbook.models.recommendations import recommend
 from tillbook.plans.sales.prepare import flag_quantities, parse_dates
 from tillbook.session import run_together
@@ -168,6 +168,14 @@ def test_complaints_in_other_words_are_found_and_given_a_theme(spark):
         ("frasco", "o frasco veio rachado", True, 20),
         ("frasco", "o frasco é lindo", False, 0),
     ]
+    opinions = [(said["Atrasado"][1], opinion) for opinion in (True, True, False)]
+    opinions += [("O frasco é lindo", True), ("O frasco é lindo", False), (None, True)]
+    opinions += [("A entrega foi péssima", False), ("Suporte não responde.", True)]
+    labels = [{"feedback_cliente": text, "is_complaint": opinion} for text, opinion in opinions]
+    assert ordered(accuracy(found, raw(spark, "feedback_labels", labels))) == [
+        ("discovery", 3, 2, 0.5, 0.5),
+        ("fixed_phrases", 3, 2, 1, 0.5),
+    ]
 
 
 def test_a_saved_model_scores_the_coming_instalments(spark, medium_dir, tmp_path):

@@ -7,10 +7,11 @@ rather than an opinion, and becomes the statement's theme.
 """
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.functions.numbers import ratio
+from tillbook.operators.joins import Lookup
 from tillbook.plans.sales.prepare import is_complaint
 from tillbook.storage import materialize
 
@@ -31,11 +32,11 @@ def discover_complaints(raw: DataFrame, min_score: float = 2 / 3) -> DataFrame:
     """
     statements = materialize(_statements(raw), "statements")
     mentions = statements.select("*", F.posexplode("words").alias("place", "word")).drop("words")
-    odds = F.exp(F.least(F.sum("evidence"), F.lit(30.0)))
+    evidence = Lookup(_word_evidence(statements, mentions))
     judged = materialize(
-        mentions.join(broadcast_if_small(_word_evidence(statements, mentions)), "word")
+        evidence.join_to(mentions, ["word"])
         .groupBy("statement", "n_rows", "n_known")
-        .agg((odds / (1 + odds)).alias("complaint_score"))
+        .agg((1 / (1 + F.exp(-F.sum("evidence")))).alias("complaint_score"))
         .withColumn("is_complaint", F.col("complaint_score") >= min_score),
         "judged",
     )
@@ -43,10 +44,10 @@ def discover_complaints(raw: DataFrame, min_score: float = 2 / 3) -> DataFrame:
     uses = mentions.select("statement", "place", "word").join(judged, "statement")
     complaint = F.col("is_complaint")
     two_sided = F.least(F.count_if(complaint), F.count_if(~complaint))
-    subjects = uses.groupBy("word").agg(two_sided.alias("two_sided"))
+    subjects = Lookup(uses.groupBy("word").agg(two_sided.alias("two_sided")))
     missed = F.when(complaint, F.col("n_rows") - F.col("n_known")).otherwise(0)
     return (
-        uses.join(broadcast_if_small(subjects), "word")
+        subjects.join_to(uses, ["word"])
         .groupBy(*judged.columns)
         .agg(F.min_by("word", F.struct(-F.col("two_sided"), "place")).alias("theme"))
         .select(
@@ -55,6 +56,44 @@ def discover_complaints(raw: DataFrame, min_score: float = 2 / 3) -> DataFrame:
     )
 
 
+def accuracy(statements: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well the fixed phrases and :func:`discover_complaints` each find labelled complaints.
+
+    A text counts once, by the majority of its labels; a tied one is left out. It is discovered to
+    be a complaint if any of its statements is one.
+    """
+    lead = F.count_if("is_complaint") - F.count_if(~F.col("is_complaint"))
+    texts = labels.groupBy("feedback_cliente").agg(lead.alias("lead"))
+    said = texts.dropna().where("lead != 0").withColumn("statement", F.explode(_cut()))
+    verdicts = Lookup(statements.select("statement", "is_complaint"))
+    complaint, flagged = F.col("lead") > 0, F.col("flagged")
+    found = F.count_if(complaint & flagged)
+    return (
+        verdicts.join_to(said, ["statement"], "left")
+        .groupBy("feedback_cliente", "lead")
+        .agg(F.bool_or("is_complaint").alias("discovery"))
+        .withColumn("fixed_phrases", is_complaint())
+        .unpivot("lead", ["fixed_phrases", "discovery"], "method", "flagged")
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("n_texts"),
+            F.count_if(complaint).alias("n_complaints"),
+            ratio(found, F.count_if(flagged)).alias("precision"),
+            ratio(found, F.count_if(complaint)).alias("recall"),
+        )
+    )
+
+
+def _cut() -> Column:
+    """The distinct statements of a row's feedback, in lower case and without punctuation."""
+
+    def tidied(piece: Column) -> Column:
+        return F.array_join(F.regexp_extract_all(piece, F.lit(_WORD), 0), " ")
+
+    pieces = F.split(F.lower("feedback_cliente"), _STATEMENT_END)
+    return F.array_distinct(F.transform(pieces, tidied))
+
+
 def _statements(raw: DataFrame) -> DataFrame:
     """Distinct statements with their words and counts. Each distinct text is cut only once."""
     on_time = F.lower(F.trim("status_entrega")) == ON_TIME
@@ -64,10 +103,6 @@ def _statements(raw: DataFrame) -> DataFrame:
         "n_bad": F.count_if(is_complaint() | ~on_time),
         "n_good": F.count_if(~is_complaint() & on_time),
     }
-    pieces = F.split(F.lower("feedback_cliente"), _STATEMENT_END)
-    tidied = F.transform(
-        pieces, lambda piece: F.array_join(F.regexp_extract_all(piece, F.lit(_WORD), 0), " ")
-    )
     words = F.array_distinct(F.split("statement", " "))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))), " ")
     telling = F.array_except(words, stop_words)
@@ -75,7 +110,7 @@ def _statements(raw: DataFrame) -> DataFrame:
         raw.where(F.col("feedback_cliente").isNotNull())
         .groupBy("feedback_cliente")
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .select(F.explode(F.array_distinct(tidied)).alias("statement"), *counts)
+        .select(F.explode(_cut()).alias("statement"), *counts)
         .where(F.col("statement") != "")
         .groupBy("statement")
         .agg(*(F.sum(name).alias(name) for name in counts))

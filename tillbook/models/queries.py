@@ -92,3 +92,9 @@ def product_recommendations(
 def feedback_complaint_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements in free-text feedback by theme, with the complaints among them marked."""
     return feedback.discover_complaints(read_raw(spark, data_dir, "raw_sales"))
+
+
+def feedback_discovery_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hand-labelled complaints the discovery finds, beside the fixed negative phrases."""
+    labels = read_raw(spark, data_dir, "feedback_labels")
+    return feedback.accuracy(feedback_complaint_discovery(spark, data_dir), labels)

@@ -9,7 +9,7 @@ from tillbook.functions.columns import quoted
 from tillbook.functions.dates import parse_timestamp
 from tillbook.functions.numbers import money_mean
 from tillbook.functions.text import MISSING_MARKERS, marker_to_null
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.joins import Lookup
 from tillbook.operators.projection import compute_once
 from tillbook.operators.validation import required
 
@@ -30,8 +30,8 @@ def fill_from(frame: DataFrame, column: str, by: str, fillers: DataFrame) -> Dat
 
     Rows with a null or unknown key stay as they are.
     """
-    lookup = broadcast_if_small(fillers.select(by, F.col(column).alias("_filler")))
-    filled = frame.join(lookup, by, "left").withColumn(column, F.coalesce(column, "_filler"))
+    lookup = Lookup(fillers.select(by, F.col(column).alias("_filler")))
+    filled = lookup.join_to(frame, [by], "left").withColumn(column, F.coalesce(column, "_filler"))
     return filled.selectExpr(*map(quoted, frame.columns))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -60,6 +61,13 @@ SALES = record(
     margem=DOUBLE,
 )
 TARGETS = record(ano=INT, mes=INT, estado=TEXT, meta_faturamento_mensal=DOUBLE)
+FEEDBACK_LABELS = record(
+    label_id=LONG,
+    labelled_on=DATE,
+    feedback_cliente=TEXT,
+    is_complaint=BooleanType(),
+    themes=ArrayType(TEXT),
+)
 
 PAYMENTS = record(
     cpf_cliente=TEXT,
@@ -116,6 +124,7 @@ INDICATORS = record(nm_indicador=TEXT, vlr_indicador=DOUBLE)
 RAW_TABLES = {
     "raw_sales": RAW_SALES,
     "raw_targets": TARGETS,
+    "feedback_labels": FEEDBACK_LABELS,
     "raw_payments": RAW_PAYMENTS,
     "payment_files": PAYMENT_FILES,
     "contract_schedule": CONTRACT_SCHEDULE,
