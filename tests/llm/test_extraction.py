@@ -28,6 +28,10 @@ PAGES = [
     <div class="site-footer"><p>{OPINION}</p></div>""",
     f"<div class=a1>{LINKS}</div><div class=b2>{STORY.format('')}</div><div>&copy; Example</div>",
     f"<table><tr><td>{LINKS}<td>{STORY.format('<p hidden>Not shown.</p>')}</table>",
+    f"""<table><tr><td colspan=2>Example<tr><td><a href=/>Home</a><br><a href=/a>About</a>
+    <td>{STORY.format("")}<tr><td>&copy; Example</table>""",
+    f"""<header><h1>Example</h1></header><div class="post tag-social has-comments border-top">
+    {STORY.format("")}</div><ol class="commentlist"><li><p>{OPINION}</ol>""",
 ]
 
 

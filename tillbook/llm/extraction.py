@@ -121,7 +121,7 @@ def _labelled_chains(html: str, main_text: str) -> list[tuple]:
     return [(features[chain], labels[chain]) for chain in chains]
 
 
-def _fit(features: pa.Array, labels: pa.Array, steps: int = 150, ridge: float = 0.3) -> Extractor:
+def _fit(features: pa.Array, labels: pa.Array, steps: int = 150, ridge: float = 0.1) -> Extractor:
     """Maximise the penalised likelihood, whose gradient is observed less expected counts."""
     if not len(labels):
         return Extractor({}, [[0, 0], [0, 0]])

@@ -40,6 +40,8 @@ REGION_WORDS = {
     "article": "article main content post entry story text body prose",
 }
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+# Names such as "has-comments", "tag-social" or "border-top" do not say what an element is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|is|no|tag|category|type|border|margin|padding|align)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -48,10 +50,10 @@ class _Place(NamedTuple):
     """What an open element inherits from its ancestors and adds itself."""
 
     tag: str = ""
-    block: int = 0
     block_tag: str = "body"
     depth_of_block: int = 0
-    container: int = 0
+    # The numbers of the nearest block elements, from the innermost outwards; the page is 0.
+    lineage: tuple[int, ...] = (0, 0)
     tags: frozenset[str] = frozenset()
     regions: tuple[str, ...] = ()
     linked: bool = False
@@ -80,9 +82,11 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that hold for each block of a page."""
     prose = Counter()
     for block in blocks:
-        prose[block.place.container] += len(block.text) * (1 - block.link_share)
+        prose[block.place.lineage[1]] += len(block.text) * (1 - block.link_share)
     fullest = max(prose.values(), default=0)
-    headed = {block.place.container for block in blocks if block.place.block_tag == "h1"}
+    # A title that stands in nothing but a header is the site's name.
+    titles = (block.place for block in blocks if block.place.block_tag == "h1")
+    headed = {place.lineage[1] for place in titles if place.regions != ("header",)}
     marked = any("article" in block.place.regions for block in blocks)
 
     def features(block: Block) -> list[str]:
@@ -93,14 +97,15 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"words {min(text.count(' ').bit_length(), 6)}",
             f"links {int(block.link_share * 3 + 0.7)}",
             f"sentence {text[-1] in '.!?:。'}",
-            f"beside title {place.container in headed}",
-            f"prose around {int(3 * prose[place.container] / (fullest or 1))}",
+            f"beside title {place.lineage[1] in headed}",
+            f"below title {any(element in headed for element in place.lineage if element)}",
+            f"prose around {int(3 * prose[place.lineage[1]] / (fullest or 1))}",
             f"copyright {'©' in text}",
         ]
         return [
             f"nearest {nearest}",
             f"nearest {nearest}, {own[0]}",
-            f"path {place.regions[-2:]}",
+            f"path {place.regions[-2:]}, title {place.block_tag == 'h1'}, article marked {marked}",
             *(f"{feature}, in a region {bool(place.regions)}" for feature in own),
             *(f"within {region}" for region in place.regions),
             *(f"under {tag}" for tag in place.tags),
@@ -164,12 +169,14 @@ class _BlockReader(HTMLParser):
             return _Place(tag, *outer[1:-2], linked, unseen)
 
         names = " ".join([tag, *(attributes.get(name) or "" for name in ("class", "id", "role"))])
-        announced = {_REGION_OF.get(word.lower()) for word in _NAME_WORD.findall(names)}
+        words = _NAME_WORD.findall(_MODIFIER.sub("", names))
+        announced = {_REGION_OF.get(word.lower()) for word in words}
         regions = outer.regions
         if region := next((region for region in REGION_WORDS if region in announced), None):
             regions = (*(earlier for earlier in regions if earlier != region), region)
         self._elements += 1
-        own = self._elements, tag, len(self._open), outer.block, outer.tags | {tag}, regions
+        lineage = self._elements, *outer.lineage[:3]
+        own = tag, len(self._open), lineage, outer.tags | {tag}, regions
         return _Place(tag, *own, linked, unseen)
 
     def _end_block(self) -> None:

@@ -23,7 +23,7 @@ _TEXT_MARKUP = (
 )
 
 
-def composed_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
     """``html`` and ``main_text`` of so many pages in varied layouts."""
     pages = [_Composer(Random(f"{seed} {number}")).page() for number in range(count)]
     return local_frame(spark, pages, StructType.fromDDL("html string, main_text string"))
@@ -32,7 +32,10 @@ def composed_pages(spark: SparkSession, count: int = 400, seed: int = 0) -> Data
 class _Composer:
     def __init__(self, random: Random):
         self._random = random
-        self._style = random.choice(["tags", "tags", "classes", "classes", "plain"])
+        self._style = random.choice(["tags", "classes", "plain"])
+        # On a sparse page any part can be the article's direct neighbour.
+        self._density = random.choice([0.2, 0.5, 0.8])
+        self._unnamed = random.choice(["<div>{}</div>"] * 2 + ["<table><tr><td>{}</table>"])
 
     def page(self) -> tuple[str, str]:
         article, lines = self._article()
@@ -47,7 +50,7 @@ class _Composer:
                 *["<form>{}{}{}</form>"] * self._announces,
             ]
         )
-        top = self._some("notice", "header", "menu", "advert", "")
+        top = self._some("notice") + self._part("header") + self._some("menu", "advert", "")
         bottom = self._some("form", "advert", "", "footer", "notice")
         return f"<html><body>{top}{middle.format(*around)}{bottom}</body></html>", "\n".join(lines)
 
@@ -74,7 +77,8 @@ class _Composer:
         return self._wrapped("article", "".join(parts)), lines
 
     def _some(self, *regions: str) -> str:
-        return "".join(self._part(region) for region in regions if self._random.random() < 0.55)
+        chosen = [region for region in regions if self._random.random() < self._density]
+        return "".join(map(self._part, chosen))
 
     def _part(self, region: str) -> str:
         random = self._random
@@ -89,10 +93,11 @@ class _Composer:
                 forms += ["<article><p>{}</p></article>", '<div class="text">{}</div>']
             inner = "".join(map(random.choice(forms).format, prose))
         elif region == "menu":
-            inner = random.choice([link_list, " | ".join(links)])
+            inner = random.choice([link_list, " | ".join(links), "<br>".join(links)])
         else:
             sign = "© " * (region == "footer" and random.random() < 0.7)
             forms = [link_list, " ".join(links), sign + prose[0], f"<p>{sign}{prose[0]}</p>"]
+            forms += [sign + self._words(1, 3), *[""] * 3 * (region == "header")]
             teasers = [f"<article><h3>{links[0]}</h3><p>{prose[0]}</p></article>"]
             has_teasers = self._style == "tags" and region in ("side", "extras", "footer")
             inner = random.choice(forms + teasers * has_teasers)
@@ -105,7 +110,7 @@ class _Composer:
         # Even a site that names its other parts may leave the article unnamed.
         unnamed = region == "article" and self._random.random() < 0.2
         if unnamed or not (region and self._announces):
-            return f"<div>{inner}</div>"
+            return self._unnamed.format(inner)
         tag = self._random.choice(["div", "div", "section"])
         return f'<{tag} class="{self._random.choice(REGION_WORDS[region].split())}">{inner}</{tag}>'
 
