@@ -13,6 +13,31 @@ from tillbook.functions.columns import quoted
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    frame: DataFrame, run: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with a small footprint beside the executor's heap.
+
+    Spark would hand over up to 64 MiB at a time, so a session that has not chosen a batch size is
+    given one that matches the slices. Python workers outlive their tasks, so each task ends by
+    returning its memory to the system.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return frame.mapInArrow(run_and_release, schema)
+
 
 def map_slices(
     frame: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], outputs: str
@@ -31,14 +56,14 @@ def map_slices(
     numbered = numbered.toDF(*(f"_{n}" for n in range(len(numbered.columns))))
     schema = StructType([*numbered.schema.fields[: len(passed)], *made.fields])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for rows in slices(batch.columns[len(passed) :]):
                 columns = batch[rows].columns
                 computed = map(_as_kind, compute(*columns[len(passed) :]), kinds)
                 yield pa.record_batch([*columns[: len(passed)], *computed], names=schema.names)
 
-    return numbered.mapInArrow(run, schema).toDF(*passed, *made.names)
+    return map_batches(numbered, run, schema).toDF(*passed, *made.names)
 
 
 def slices(columns: Sequence[pa.Array]) -> Iterator[slice]:

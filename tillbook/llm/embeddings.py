@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import map_slices
+from tillbook.llm.batches import Batches, map_batches, map_slices
 from tillbook.llm.expressions import let
 from tillbook.operators.graph import smallest_reachable
 from tillbook.operators.joins import Lookup
@@ -118,14 +118,14 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def _principal_axes(vectors: DataFrame, length: int, count: int, dimensions: int) -> np.ndarray:
     """The leading eigenvectors of the covariance of all vectors, from sums that the tasks form."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(batches: Batches) -> Batches:
         sums = np.zeros((length + 1, length))
         for batch in batches:
             units = _matrix(batch["unit"])
             sums += np.vstack([units.T @ units, units.sum(axis=0)])
         yield pa.record_batch([np.arange(sums.size), sums.ravel()], names=["cell", "value"])
 
-    cells = vectors.select("unit").mapInArrow(partial_sums, "cell long, value double")
+    cells = map_batches(vectors.select("unit"), partial_sums, "cell long, value double")
     totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     means = totals["value"].to_numpy().reshape(length + 1, length) / count
     return np.linalg.eigh(means[:-1] - np.outer(means[-1], means[-1]))[1][:, ::-1][:, :dimensions]
@@ -158,14 +158,14 @@ def _join_in_grid_order(
         members = intervals.select("interval", "members").toDF(side, f"{side}_members")
         pairs = pairs.join(members, side)
 
-    def join_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join_pairs(batches: Batches) -> Batches:
         for batch in batches:
             for left, right in zip(*batch.columns):
                 yield _join_intervals(left.values, right.values, threshold, epsilon, grid.leaf_rows)
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
     sides = pairs.select("left_members", "right_members")
-    return sides.mapInArrow(join_pairs, f"key string, a {kind}, links long, b {kind}")
+    return map_batches(sides, join_pairs, f"key string, a {kind}, links long, b {kind}")
 
 
 def _box(low: str, high: str, dimensions: int) -> list[Column]:

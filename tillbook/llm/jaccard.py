@@ -13,7 +13,6 @@ Then every tile is compared with two of its residents, which connects most near
 exhaustive second pass only compares members that are still in different classes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import quoted, unused_name
-from tillbook.llm.batches import map_slices, run_starts, slices
+from tillbook.llm.batches import Batches, map_batches, map_slices, run_starts, slices
 from tillbook.llm.words import Words, gram_hashes, scramble
 from tillbook.operators.graph import smallest_reachable
 from tillbook.operators.joins import Lookup, salted_join
@@ -123,14 +122,14 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     boilerplate without shuffling the mass of shingles that occur once.
     """
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(batches: Batches) -> Batches:
         for column in (batch["text"][rows] for batch in batches for rows in slices(batch.columns)):
             found = np.sort(np.concatenate(similarity.shingle_sets(column))).view(np.int64)
             starts = run_starts(found)
             counts = np.diff(starts, append=len(found))
             yield pa.record_batch([found[starts], counts], ["shingle", "n"]).filter(counts >= 3)
 
-    reports = texts.select("text").mapInArrow(repeated, "shingle long, n long")
+    reports = map_batches(texts.select("text"), repeated, "shingle long, n long")
     level = F.floor(F.log2(F.sum("n"))).alias("level")
     counted = materialize(reports.groupBy("shingle").agg(level), "common-shingles")
     sizes = dict(counted.groupBy("level").count().collect())
