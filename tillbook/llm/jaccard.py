@@ -9,8 +9,8 @@ Within a tile, the bits in which two hashed bitmaps differ bound the overlap fro
 al., "Bitmap filter", 2020). Only pairs that pass get their sorted shingles intersected.
 
 Large groups of copies never cost all their pairs. Equal sets are represented by one document.
-Then every tile is compared with two of its residents, which connects most near copies, and the
-exhaustive second pass only compares members that are still in different classes.
+Then every tile is compared with two of its residents, its *leaders*, which connects most near
+copies. The exhaustive second pass only compares other members that are still in different classes.
 """
 
 from dataclasses import dataclass
@@ -84,7 +84,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
             return _verify(_screen(seats, distinct, similarity), texts, similarity)
 
         early = materialize(smallest_reachable(links(_seats_by_leaders(members))), "classes")
-        late = links(_seats_across_classes(members, early))
+        late = links(_seats_across_classes(members.where("NOT leader"), early))
         classes = smallest_reachable(early.toDF("a", "b").union(late).union(copies))
         joined = sets.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         component = F.coalesce("component", "doc_id").alias("component_id")
@@ -190,6 +190,7 @@ def _shared_tiles(sets: DataFrame) -> DataFrame:
     """The members of the tiles that hold a resident and another document.
 
     Near copies share many tiles, so of tiles with the very same members only one is returned.
+    The leaders are the resident with most common shingles, as a group's original has, and any one.
     """
     entries = sets.select("*", F.posexplode("tiles").alias("place", "tile")).select(
         "tile", "doc_id", (F.col("place") < F.col("n_resident")).alias("resident"), "typical"
@@ -200,9 +201,17 @@ def _shared_tiles(sets: DataFrame) -> DataFrame:
     members = materialize(members.distinct(), "members")
 
     roster = F.bit_xor(F.xxhash64("doc_id", "resident", "typical")).alias("roster")
-    rosters = members.groupBy("tile").agg(roster, F.min("doc_id").alias("first"))
-    chosen = rosters.groupBy("roster", "first").agg(F.min("tile").alias("tile")).select("tile")
-    return Lookup(chosen).join_to(members, ["tile"], "left_semi")
+    candidate = F.when(F.col("resident"), F.xxhash64("doc_id"))
+    # A trace of the hash breaks ties the same way in every tile, so that tiles share their leaders.
+    rosters = members.groupBy("tile").agg(
+        roster,
+        F.min_by("doc_id", candidate / 2.0**90 - F.col("typical")).alias("central"),
+        F.min_by("doc_id", candidate).alias("drawn"),
+    )
+    chosen = rosters.groupBy("roster", "central", "drawn").agg(F.min("tile").alias("tile"))
+    leader = F.col("doc_id").isin(F.col("central"), F.col("drawn")).alias("leader")
+    members = Lookup(chosen.drop("roster")).join_to(members, ["tile"])
+    return members.select("tile", "doc_id", "resident", leader)
 
 
 def _seat(members: DataFrame, left: bool, product: int = 0) -> DataFrame:
@@ -212,12 +221,9 @@ def _seat(members: DataFrame, left: bool, product: int = 0) -> DataFrame:
 
 
 def _seats_by_leaders(members: DataFrame) -> DataFrame:
-    """All members of a tile against its most typical resident and an arbitrary one."""
-    typical = F.min_by("doc_id", F.struct(-F.col("typical"), "doc_id"))
-    picks = F.array_distinct(F.array(typical, F.min_by("doc_id", F.xxhash64("doc_id"))))
-    leaders = members.where("resident").groupBy("tile").agg(F.explode(picks).alias("doc_id"))
-    leaders, members = (rows.withColumn("class", F.col("doc_id")) for rows in (leaders, members))
-    return _seat(leaders, left=True).union(_seat(members, left=False))
+    """All members of a tile against its leaders."""
+    members = members.withColumn("class", F.col("doc_id"))
+    return _seat(members.where("leader"), left=True).union(_seat(members, left=False))
 
 
 def _seats_across_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
