@@ -17,7 +17,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -136,14 +136,19 @@ class PaymentsJob:
 
         A day's files, in the order of their names, have its rows in the order of delivery.
         """
-        n_files = (-(-count // self.rows_per_file) for count in n_rows.values())
-        *first_files, all_files = accumulate(n_files, initial=0)
-        first_of = ", ".join(f"DATE '{day}', {first}" for day, first in zip(n_rows, first_files))
-        place = f"pmod(row_id - 1, {ROWS_PER_DAY})"
-        file = F.expr(f"int(map({first_of})[run_date] + {place} div {self.rows_per_file})")
+        share = sum(n_rows.values()) / self.spark.sparkContext.defaultParallelism
+        # Small days share a task, and a large one goes on in as many further tasks as it needs.
+        first_tasks, task, held = [], 0, 0
+        for day, count in n_rows.items():
+            if held >= min(share, self.rows_per_file):
+                task, held = task + 1, 0
+            first_tasks.append(f"DATE '{day}', {task}")
+            task, held = task + (count - 1) // self.rows_per_file, held + count
+        further = f"pmod(row_id - 1, {ROWS_PER_DAY}) div {self.rows_per_file}"
+        of_row = F.expr(f"int(map({', '.join(first_tasks)})[run_date] + {further})")
 
         names = unique_names(extras, taken=_OWN_COLUMNS)
-        dealt = _of_days(validated, n_rows).repartitionById(all_files, file)
+        dealt = _of_days(validated, n_rows).repartitionById(task + 1, of_row)
         rows = dealt.sortWithinPartitions("run_date", "row_id").select(
             "run_date",
             *PAYMENT_COLUMNS,
@@ -229,8 +234,8 @@ class PaymentsJob:
 
         stored = self.validated([day.run_date for day in verdicts], headers=headers).persist()
         try:
-            counts = validation_summary(stored, _BY_DAY).collect()
-            self.load(stored, passed)
+            counting = validation_summary(stored, _BY_DAY).collect
+            counts, _ = run_together(self.spark, [counting, partial(self.load, stored, passed)])
         finally:
             stored.unpersist()
         return self._report(verdicts, counts)

@@ -12,6 +12,7 @@ Each load is a folder under ``<out>/sales``, whose tables become visible togethe
 The reports are tables under ``<out>/reports``.
 """
 
+import posixpath
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -22,7 +23,13 @@ from tillbook.functions.numbers import money_sum, nan_to_null, ratio
 from tillbook.operators.validation import RejectedInput, rejecting_unreadable
 from tillbook.plans.sales import reports
 from tillbook.plans.sales.forecast import revenue_forecast
-from tillbook.plans.sales.prepare import correct_cities, flag_quantities, parse_dates, price_sales
+from tillbook.plans.sales.prepare import (
+    add_financials,
+    correct_cities,
+    flag_quantities,
+    parse_dates,
+    price_sales,
+)
 from tillbook.plans.sales.rules import USUAL_PERIOD, ReportPeriod
 from tillbook.session import run_together
 from tillbook.sources.csv_files import USUAL_FORMAT, ExportFormat, read_sales_csv, read_targets_csv
@@ -67,22 +74,13 @@ class SalesStore:
 
     def replace(self, sales: DataFrame | None = None, targets: DataFrame | None = None) -> None:
         """Replace either table or both at once. After any failure, readers see what they did."""
-        frames = {}
-        with temporary_scratch(self.spark):
-            if targets is not None:
-                amount = "meta_faturamento_mensal"
-                frames["metas"] = _checked(targets.withColumn(amount, nan_to_null(amount)))
-            if sales is not None:
-                sales = _checked(parse_dates(sales, strict=True))
-                totals, export = _price_totals(sales), F.lit(FIRST_EXPORT)
-                rows = _stored_rows(sales, _mean_prices(totals))
-                frames["vendas"] = rows.withColumn("export", export)
-                frames["price_totals"] = totals.withColumn("export", export)
-
-            def write(name: str, path: str) -> None:
-                self._table(name, path).replace(frames[name])
-
-            self._loads.publish({name: partial(write, name) for name in frames})
+        writes = {}
+        if targets is not None:
+            writes["metas"] = partial(self._write_targets, targets)
+        if sales is not None:
+            writes["vendas"] = partial(self._write_sales, sales)
+        with temporary_scratch(self.spark), rejecting_unreadable():
+            self._loads.publish(writes)
 
     def add_export(self, sales: DataFrame, name: str) -> None:
         """Add an export to the current load, so that it equals a full load of all exports.
@@ -95,10 +93,11 @@ class SalesStore:
         stored, price_totals = self._current("vendas", "price_totals")
         stored.recover()
         with temporary_scratch(self.spark):
-            sales = _checked(parse_dates(sales, strict=True))
+            with rejecting_unreadable():
+                sales = materialize(_unfilled(sales), "export")
             price_totals.partition(name).replace(_price_totals(sales))
             means = _mean_prices(price_totals.read())
-            stored.partition(name).replace(_stored_rows(sales, means))
+            stored.partition(name).replace(price_sales(sales, means))
             filled_earlier = (F.col("price_missing") == 1) & (F.col("export") != name)
             blanked = stored.read().where(filled_earlier)
             blanked = blanked.withColumn("valor_unitario", F.lit(None).cast(DOUBLE))
@@ -134,6 +133,20 @@ class SalesStore:
             ]
             return dict(run_together(self.spark, [partial(publish, *call) for call in calls]))
 
+    def _write_targets(self, targets: DataFrame, path: str) -> None:
+        amount = "meta_faturamento_mensal"
+        self._table("metas", path).replace(targets.withColumn(amount, nan_to_null(amount)))
+
+    def _write_sales(self, sales: DataFrame, path: str) -> None:
+        """Parse and write the export once; only the rows without a price are written again."""
+        table, export = self._table("vendas", path), F.lit(FIRST_EXPORT)
+        table.replace(_unfilled(sales).withColumn("export", export))
+        totals = _price_totals(table.read()).withColumn("export", export)
+        stored_totals = self._table("price_totals", f"{posixpath.dirname(path)}/price_totals")
+        set_aside = partial(materialize, table.read().where("price_missing = 1"), "unpriced")
+        unpriced, _ = run_together(self.spark, [set_aside, partial(stored_totals.replace, totals)])
+        table.replace_partitions(price_sales(unpriced, _mean_prices(stored_totals.read())))
+
     def _table(self, name: str, path: str) -> Table:
         return Table(self.spark, path, *_LAYOUTS[name])
 
@@ -189,12 +202,6 @@ def report_cells(published: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (cells(name, report) for name, report in published.items()))
 
 
-def _checked(parsed: DataFrame) -> DataFrame:
-    """Parse an input this once, and refuse it if any value is unreadable."""
-    with rejecting_unreadable():
-        return materialize(parsed, "parsed")
-
-
 def _price_totals(sales: DataFrame) -> DataFrame:
     price = nan_to_null("valor_unitario")
     sums = money_sum(price).alias("price_total"), F.count(price).alias("n_prices")
@@ -206,7 +213,8 @@ def _mean_prices(totals: DataFrame) -> DataFrame:
     return totals.groupBy("produto").agg(mean.alias("valor_unitario"))
 
 
-def _stored_rows(sales: DataFrame, mean_prices: DataFrame) -> DataFrame:
-    missing = nan_to_null("valor_unitario").isNull().cast(INT)
-    marked = flag_quantities(correct_cities(sales)).withColumn("price_missing", missing)
-    return price_sales(marked, mean_prices)
+def _unfilled(sales: DataFrame) -> DataFrame:
+    """The cleaned rows, whose missing prices are marked but not yet filled."""
+    sales = sales.withColumns({c: nan_to_null(c) for c in ("valor_unitario", "custo_unitario")})
+    cleaned = parse_dates(add_financials(flag_quantities(correct_cities(sales))), strict=True)
+    return cleaned.withColumn("price_missing", F.col("valor_unitario").isNull().cast(INT))

@@ -4,6 +4,7 @@ import csv
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -18,6 +19,7 @@ from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import conform_columns
 from tillbook.operators.validation import RejectedInput, missing_columns, required
+from tillbook.session import defaulting
 from tillbook.sources.large_csv import cut_into_pieces, file_limit
 from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, record
 
@@ -83,7 +85,8 @@ def read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, Header]
     """
     if not paths:
         return {}
-    lines = spark.read.text(list(paths), lineSep="\n").where(F.col("value") != "")
+    with _few_listing_tasks(spark):
+        lines = spark.read.text(list(paths), lineSep="\n").where(F.col("value") != "")
     lines = lines.where("_metadata.file_block_start = 0").select(
         "_metadata.file_path",
         F.substring("value", 1, _LONGEST_HEADER).alias("line"),
@@ -115,7 +118,8 @@ def read_fields(
     reader = csv_reader(spark, line_breaks).option("recursiveFileLookup", True)
     keeps_returns = header.crlf and line_breaks
     schema = record(**dict.fromkeys([*fields, MISFIT], TEXT))
-    rows = reader.csv(list(paths), schema, lineSep="\n" if keeps_returns else None)
+    with _few_listing_tasks(spark):
+        rows = reader.csv(list(paths), schema, lineSep="\n" if keeps_returns else None)
     rows = rows.withColumn("_file", F.col("_metadata.file_path"))
     if not keeps_returns:
         return rows
@@ -202,6 +206,12 @@ def read_targets_csv(
     return _typed(text, TARGETS, markers)
 
 
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Spark would start a task for every file that it is given, just to learn the file's size."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def _header(line: str, after_blanks: bool) -> Header:
     """An exact repeat of a name gets an underscore."""
     text, ending, rest = line.removeprefix(BYTE_ORDER_MARK).lstrip("\r").partition("\r")
