@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from tests.build import frame, listed, ordered
+from tests.build import frame, ordered
 from tillbook.llm import extraction
 from tillbook.llm.page_blocks import leaf_blocks
 from tillbook.llm.page_layouts import composed_pages
@@ -32,6 +32,17 @@ PAGES = [
     <td>{STORY.format("")}<tr><td>&copy; Example</table>""",
     f"""<header><h1>Example</h1></header><div class="post tag-social has-comments border-top">
     {STORY.format("")}</div><ol class="commentlist"><li><p>{OPINION}</ol>""",
+    f"""<article><header>{STORY.format("").replace("</h1>", "</h1></header>")}</article>
+    <section><article><p>{OPINION}</p></article><article><p>No.</p></article></section>""",
+    f"""<nav>{LINKS}</nav><div class=story>{STORY.format("")}</div>
+    <div class=x9><article><h3><a href=/>More news</a></h3><p>{OPINION}</p></article></div>""",
+    f"""<div class=post>{STORY.format("")}</div>
+    <div class=k2><h4>Readers say</h4><blockquote>{OPINION}</blockquote></div>""",
+    f"<nav>{LINKS}</nav>{STORY.format('')}<div class=comments><p>{OPINION}</p></div>",
+    f"""<table><tr><td>{LINKS}<td>{STORY.format("").replace("h1>", "h2>")}
+    <td class=ads>{OPINION}</table>""",
+    f"""<div>{LINKS}</div><div><div>{STORY.format("").replace("</h1>", "</h1></div><div>")}</div>
+    </div><div><div>{OPINION}</div>{LINKS}</div>""",
 ]
 
 
@@ -84,7 +95,8 @@ def test_odd_rows_each_get_their_text(spark, extractor):
 
 def test_only_pages_that_mark_their_article_label_themselves(spark):
     pages = frame(spark, "html string", [(html,) for html in (*PAGES, None)])
-    assert listed(extraction.labelled_by_markup(pages)) == [(PAGES[0], MAIN_TEXT)]
+    marked = sorted((PAGES[number], MAIN_TEXT) for number in (0, 6))
+    assert ordered(extraction.labelled_by_markup(pages)) == marked
 
 
 def test_no_pages_give_no_rows_and_teach_nothing(spark):

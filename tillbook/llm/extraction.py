@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import map_slices
 from tillbook.llm.learning import Adam
-from tillbook.llm.page_blocks import Block, block_features, leaf_blocks
+from tillbook.llm.page_blocks import TITLE_REGIONS, block_features, leaf_blocks, page_titles
 
 MAX_CHAINS = 2000
 SAMPLE_PAGES = 300
@@ -76,16 +76,13 @@ def extract_main_text(pages: DataFrame, extractor: Extractor, html: str = "html"
 def labelled_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """``html`` and ``main_text`` of those sampled pages that say themselves where their article is.
 
-    About ``sample_pages`` distinct pages are drawn by hash. The label is the text inside
-    ``<article>`` that no element around it marks as something else.
+    About ``sample_pages`` distinct pages are drawn by hash. Teasers and comments are set in
+    ``<article>`` too, so only the one that holds the page's single title counts. The label is that
+    title, and the article's text that no element marks as something else.
     """
 
-    def is_article(block: Block) -> bool:
-        return "article" in block.place.tags and block.place.regions == ("article",)
-
     def compute(column: pa.Array) -> list:
-        articles = (filter(is_article, leaf_blocks(html)) for html in column.to_pylist())
-        return [column, ["\n".join(block.text for block in blocks) for blocks in articles]]
+        return [column, list(map(_marked_text, column.to_pylist()))]
 
     one_in = max(pages.count() // sample_pages, 1)
     sample = pages.select("html").where(F.xxhash64("html") % one_in == 0).distinct()
@@ -111,6 +108,16 @@ def train(labelled: DataFrame, max_chains: int = MAX_CHAINS) -> Extractor:
     return _fit(table["features"].combine_chunks(), table["labels"].combine_chunks())
 
 
+def _marked_text(html: str | None) -> str:
+    """The text of the article with the page's title; empty where the markup leaves a doubt."""
+    blocks = leaf_blocks(html)
+    titles = [block.place for block in page_titles(blocks)]
+    if len(titles) != 1 or not titles[0].article or titles[0].regions not in TITLE_REGIONS:
+        return ""
+    inside = (block for block in blocks if block.place.article == titles[0].article)
+    return "\n".join(b.text for b in inside if b.place in titles or b.place.regions == ("article",))
+
+
 def _labelled_chains(html: str, main_text: str) -> list[tuple]:
     blocks = leaf_blocks(html)
     lines = [" ".join(line.split()) for line in main_text.split("\n")]

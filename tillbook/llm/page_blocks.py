@@ -39,10 +39,14 @@ REGION_WORDS = {
     "form": "form search login signup",
     "article": "article main content post entry story text body prose",
 }
+# The nestings of regions in which an article's own title stands.
+TITLE_REGIONS = ((), ("article",), ("article", "header"))
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 # Names such as "has-comments", "tag-social" or "border-top" do not say what an element is.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|is|no|tag|category|type|border|margin|padding|align)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What stands between the links of a menu does not count as unlinked text.
+_SEPARATORS = " \t\r\n\xa0|·•»›>/-"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,6 +60,8 @@ class _Place(NamedTuple):
     lineage: tuple[int, ...] = (0, 0)
     tags: frozenset[str] = frozenset()
     regions: tuple[str, ...] = ()
+    # The number of the nearest ``<article>``, or 0 outside all of them.
+    article: int = 0
     linked: bool = False
     unseen: bool = False
 
@@ -78,40 +84,79 @@ def leaf_blocks(html: str | None) -> list[Block]:
     return reader.blocks
 
 
+def page_titles(blocks: list[Block]) -> list[Block]:
+    """The ``<h1>`` blocks, or without any the first ``<h2>`` that no other region claims.
+
+    A heading that stands in nothing but a header is the site's name.
+    """
+    titles = [b for b in blocks if b.place.block_tag == "h1" and b.place.regions != ("header",)]
+    lesser = [b for b in blocks if b.place.block_tag == "h2" and b.place.regions in TITLE_REGIONS]
+    return titles or lesser[:1]
+
+
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that hold for each block of a page."""
     prose = Counter()
     for block in blocks:
         prose[block.place.lineage[1]] += len(block.text) * (1 - block.link_share)
     fullest = max(prose.values(), default=0)
-    # A title that stands in nothing but a header is the site's name.
-    titles = (block.place for block in blocks if block.place.block_tag == "h1")
-    headed = {place.lineage[1] for place in titles if place.regions != ("header",)}
+    titles = [block.place for block in page_titles(blocks)]
+    titled_articles = {place.article for place in titles} - {0}
     marked = any("article" in block.place.regions for block in blocks)
 
-    def features(block: Block) -> list[str]:
+    def features(block: Block, standing: str) -> list[str]:
         place, text = block.place, block.text
         nearest = place.regions[-1] if place.regions else f"none, article marked {marked}"
+        below_title = bool(standing)
+        article = "titled" if place.article in titled_articles else bool(place.article)
         own = [
             f"tag {place.block_tag}",
             f"words {min(text.count(' ').bit_length(), 6)}",
             f"links {int(block.link_share * 3 + 0.7)}",
             f"sentence {text[-1] in '.!?:。'}",
-            f"beside title {place.lineage[1] in headed}",
-            f"below title {any(element in headed for element in place.lineage if element)}",
+            f"standing {standing}",
+            f"below title {below_title}, page has one {bool(titles)}",
             f"prose around {int(3 * prose[place.lineage[1]] / (fullest or 1))}",
             f"copyright {'©' in text}",
         ]
         return [
-            f"nearest {nearest}",
-            f"nearest {nearest}, {own[0]}",
+            f"nearest {nearest}, below title {below_title or not titles}",
+            f"nearest {nearest}, {own[0]}, below title {below_title or not titles}",
             f"path {place.regions[-2:]}, title {place.block_tag == 'h1'}, article marked {marked}",
+            f"in article {article}, one titled {bool(titled_articles)}, below title {below_title}",
             *(f"{feature}, in a region {bool(place.regions)}" for feature in own),
             *(f"within {region}" for region in place.regions),
             *(f"under {tag}" for tag in place.tags),
         ]
 
-    return list(map(features, blocks))
+    return list(map(features, blocks, _standings(blocks, titles)))
+
+
+def _standings(blocks: list[Block], titles: list[_Place]) -> list[str]:
+    """How each block stands to the title that heads it; empty where none does.
+
+    A title heads its ``<article>`` or the nearest element around it, its own header aside, that
+    holds a further block. It heads the whole page only if it stands directly in it.
+    """
+    held = Counter(element for block in blocks for element in block.place.lineage)
+    is_wrapped = {}
+    for title in titles:
+        around = title.lineage[1 + (title.regions[-1:] == ("header",)) :]
+        headed = next((e for e in around if held[e] > 1 or e == title.article), around[-1])
+        if headed or not around[0]:
+            is_wrapped[headed] = headed != around[0]
+
+    heads, prose = [], Counter()
+    for block in blocks:
+        heads.append(next((e for e in block.place.lineage if e in is_wrapped), None))
+        prose[heads[-1]] += len(block.text) * (1 - block.link_share)
+    fullest = max(is_wrapped, key=prose.__getitem__, default=None)
+
+    def standing(block: Block, head: int) -> str:
+        is_beside = head == block.place.lineage[1]
+        return f"beside {is_beside}, fullest {head == fullest}, wrapped {is_wrapped[head]}"
+
+    return ["" if head is None else standing(block, head) for block, head in zip(blocks, heads)]
 
 
 class _BlockReader(HTMLParser):
@@ -119,7 +164,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [_Place()], Counter(), 0
-        self._pieces, self._link_chars, self._first_place = [], 0, None
+        self._begin_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS and not self._open[-1].unseen:
@@ -145,7 +190,7 @@ class _BlockReader(HTMLParser):
         place = self._open[-1]
         if not place.unseen:
             self._pieces.append(data)
-            self._link_chars += place.linked * len(data.strip())
+            self._chars_by_linked[place.linked] += len(data.strip(_SEPARATORS))
             if self._first_place is None and not data.isspace():
                 self._first_place = place
 
@@ -175,13 +220,17 @@ class _BlockReader(HTMLParser):
         if region := next((region for region in REGION_WORDS if region in announced), None):
             regions = (*(earlier for earlier in regions if earlier != region), region)
         self._elements += 1
-        lineage = self._elements, *outer.lineage[:3]
-        own = tag, len(self._open), lineage, outer.tags | {tag}, regions
+        lineage = self._elements, *outer.lineage[:7]
+        article = self._elements if tag == "article" else outer.article
+        own = tag, len(self._open), lineage, outer.tags | {tag}, regions, article
         return _Place(tag, *own, linked, unseen)
 
+    def _begin_block(self) -> None:
+        self._pieces, self._chars_by_linked, self._first_place = [], [0, 0], None
+
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                link_share = min(self._link_chars / len(text), 1)
-                self.blocks.append(Block(text, link_share, self._first_place))
-            self._pieces, self._link_chars, self._first_place = [], 0, None
+                plain, linked = self._chars_by_linked
+                self.blocks.append(Block(text, linked / (plain + linked or 1), self._first_place))
+            self._begin_block()

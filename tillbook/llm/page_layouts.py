@@ -21,6 +21,12 @@ _TEXT_MARKUP = (
     *("<blockquote><p>{}</p></blockquote>", "<section><p>{}</p></section>"),
     *("<table><tr><td>{}</td></tr></table>", "<figure><figcaption>{}</figcaption></figure>"),
 )
+# The elements that carry the class name of a part.
+_NAMED_MARKUP = (
+    *['<div class="{}">{}</div>'] * 3,
+    '<section class="{}">{}</section>',
+    '<table><tr><td class="{}">{}</td></tr></table>',
+)
 
 
 def composed_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
@@ -35,7 +41,12 @@ class _Composer:
         self._style = random.choice(["tags", "classes", "plain"])
         # On a sparse page any part can be the article's direct neighbour.
         self._density = random.choice([0.2, 0.5, 0.8])
-        self._unnamed = random.choice(["<div>{}</div>"] * 2 + ["<table><tr><td>{}</table>"])
+        # Class names may also be generated or in another language, and then announce nothing.
+        self._nameless = random.choice([0, 0, 0.5, 1])
+        other = "<section>{}</section>" if self._style == "tags" else "<table><tr><td>{}</table>"
+        self._unnamed = random.choice(["<div>{}</div>", "<div>{}</div>", other])
+        titles = [*["<h1>{}</h1>"] * 3, "<h2>{}</h2>", "<div><h1>{}</h1></div>"]
+        self._title = random.choice(titles + ["<header><h1>{}</h1></header>"] * self._announces)
 
     def page(self) -> tuple[str, str]:
         article, lines = self._article()
@@ -58,12 +69,14 @@ class _Composer:
     def _announces(self) -> bool:
         return self._style != "plain"
 
+    @property
+    def _names_all_parts(self) -> bool:
+        return self._announces and not self._nameless
+
     def _article(self) -> tuple[str, list[str]]:
         random = self._random
         lines = [self._words(1, 12)]
-        titles = ["<h1>{}</h1>"] * 3
-        titles += ["<h2>{}</h2>", "<header><h1>{}</h1></header>"] * self._announces
-        parts = [random.choice(titles).format(lines[0])]
+        title, parts = self._title.format(lines[0]), []
         for _ in range(random.choice([0, 1, 1, 2, 3, 5, 8, 13])):
             lines.append(self._words(1, random.choice([4, 20, 90])) + random.choice([".", ".", ""]))
             head, space, tail = lines[-1].partition(" ")
@@ -71,26 +84,39 @@ class _Composer:
             parts.append(random.choice(_TEXT_MARKUP).format(linked))
             if self._announces and random.random() < 0.15:
                 intruder = random.choice(["advert", "extras", "side", "notice", "menu"])
-                parts.append(self._part(intruder))
+                parts.append(self._part(intruder, in_article=True))
+        body = "".join(parts)
+        if random.random() < 0.25:
+            body = self._wrapped("article", body, in_article=True)
         if self._announces and random.random() < 0.5:
-            parts.append(self._some("extras", "footer", "form", "comments"))
-        return self._wrapped("article", "".join(parts)), lines
-
-    def _some(self, *regions: str) -> str:
+            body += self._some("extras", "footer", "form", "comments", in_article=True)
+        # Where all other parts are named, the article may have no element of its own.
+        is_bare = self._names_all_parts and random.random() < 0.2
+        if is_bare and title.startswith(("<h1", "<h2")):
+            return title + body, lines
+        return self._wrapped("article", title + body), lines
+
+    def _some(self, *regions: str, in_article: bool = False) -> str:
         chosen = [region for region in regions if self._random.random() < self._density]
-        return "".join(map(self._part, chosen))
+        return "".join(self._part(region, in_article) for region in chosen)
 
-    def _part(self, region: str) -> str:
+    def _part(self, region: str, in_article: bool = False) -> str:
         random = self._random
         links = [f'<a href="/">{self._words(1, 5)}</a>' for _ in range(random.randint(1, 6))]
         link_list = f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
         lengths = (random.choice([8, 25, 60]) for _ in range(random.randint(1, 3)))
         prose = [f"{self._words(2, length)}." for length in lengths]
-        heading = random.choice(["", "<h1>{}</h1>" if region == "header" else "<h3>{}</h3>"])
+        level = 1 if region == "header" else random.choice([2, 3, 3, 4])
+        # Where parts go unnamed, only a heading's rank can say that it is the article's.
+        if "h2" in self._title and not self._names_all_parts:
+            level = max(level, 3)
+        heading = random.choice(["", f"<h{level}>{{}}</h{level}>"])
         if region == "comments":
             forms = ["<p>{}</p>", "<div>{}</div>", "<ol><li><p>{}</p></li></ol>"]
+            author = random.choice([links[0], f"<b>{self._words(1, 3)}</b>"])
+            forms += ["<blockquote>{}</blockquote>", f"<div>{author}<p>{{}}</p></div>"]
             if self._announces:
-                forms += ["<article><p>{}</p></article>", '<div class="text">{}</div>']
+                forms += [*["<article><p>{}</p></article>"] * 3, '<div class="text">{}</div>']
             inner = "".join(map(random.choice(forms).format, prose))
         elif region == "menu":
             inner = random.choice([link_list, " | ".join(links), "<br>".join(links)])
@@ -99,20 +125,21 @@ class _Composer:
             forms = [link_list, " ".join(links), sign + prose[0], f"<p>{sign}{prose[0]}</p>"]
             forms += [sign + self._words(1, 3), *[""] * 3 * (region == "header")]
             teasers = [f"<article><h3>{links[0]}</h3><p>{prose[0]}</p></article>"]
-            has_teasers = self._style == "tags" and region in ("side", "extras", "footer")
+            has_teasers = self._announces and region in ("side", "extras", "footer")
             inner = random.choice(forms + teasers * has_teasers)
-        return self._wrapped(region, heading.format(self._words(1, 3)) + inner)
+        return self._wrapped(region, heading.format(self._words(1, 3)) + inner, in_article)
 
-    def _wrapped(self, region: str, inner: str) -> str:
+    def _wrapped(self, region: str, inner: str, in_article: bool = False) -> str:
         tags = _SEMANTIC_TAGS | {"article": self._random.choice(["article", "article", "main"])}
         if region == "form" or (self._style == "tags" and region in tags):
             return "<{0}>{1}</{0}>".format(tags.get(region, region), inner)
         # Even a site that names its other parts may leave the article unnamed.
-        unnamed = region == "article" and self._random.random() < 0.2
+        chance = 0.2 if region == "article" else self._nameless * (not in_article)
+        unnamed = self._random.random() < chance
         if unnamed or not (region and self._announces):
             return self._unnamed.format(inner)
-        tag = self._random.choice(["div", "div", "section"])
-        return f'<{tag} class="{self._random.choice(REGION_WORDS[region].split())}">{inner}</{tag}>'
+        name = self._random.choice(REGION_WORDS[region].split())
+        return self._random.choice(_NAMED_MARKUP).format(name, inner)
 
     def _words(self, fewest: int, most: int) -> str:
         lengths = (self._random.randint(2, 9) for _ in range(self._random.randint(fewest, most)))
