@@ -1,13 +1,14 @@
 """The grid order join against comparing all pairs."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.build import frame, ordered
 from tests.llm.corpus import smallest_reachable
-from tillbook.llm.embeddings import Grid, close_intervals, near_duplicate_vectors
+from tillbook.llm.embeddings import Grid, close_intervals, near_duplicate_vectors, tile_visits
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -48,5 +49,12 @@ def test_distant_intervals_are_never_paired(spark):
     assert ordered(close_intervals(boxes, 300, dimensions=1, epsilon=0.5)) == close
 
 
+def test_tiles_have_each_pair_once_and_stay_small_where_all_intervals_are_close(spark):
+    pairs = [(left, right) for left in range(40) for right in range(left, 40)]
+    visits = tile_visits(frame(spark, "left long, right long", pairs), side=4).collect()
+    assert sorted((visit.interval, right) for visit in visits for right in visit.partners) == pairs
+    assert max(Counter(tuple(visit.tile) for visit in visits).values()) == 8
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, VECTORS, [])).count() == 0

@@ -6,9 +6,10 @@ Intervals of that sequence are then joined recursively, and two intervals are sk
 their bounding boxes are further apart than epsilon. See Böhm, Braunmüller, Krebs and Kriegel,
 "Epsilon grid order", SIGMOD 2001.
 
-The upper levels of the recursion are Spark joins, down to intervals of bounded size. A task goes
-on within a pair of those, and returns link counts and a spanning forest instead of the pairs, so
-a dense cluster is spread over many tasks and never listed. How much is skipped depends on the
+The upper levels of the recursion are Spark joins, down to intervals of bounded size. The close
+pairs of those are dealt out in square tiles, so that no task meets all partners of an interval. A
+task goes on within each pair, and returns link counts and a spanning forest instead of the links,
+so a dense cluster is spread over many tasks and never listed. How much is skipped depends on the
 data: if the variance is even over many dimensions, nothing is provably distant and the work is
 quadratic.
 """
@@ -37,11 +38,15 @@ _FAN_OUT = 16
 
 @dataclass(frozen=True)
 class Grid:
-    """How the join is laid out; none of this changes its result."""
+    """How the join is laid out; none of this changes its result.
+
+    A task holds at most ``tile_intervals`` intervals of ``interval_values`` components each.
+    """
 
     dimensions: int = 16
     interval_values: int = 200_000
     leaf_rows: int = 256
+    tile_intervals: int = 16
 
 
 def near_duplicate_vectors(
@@ -153,19 +158,43 @@ def _join_in_grid_order(
         *_box("point", "point", axes.shape[1]),
     )
     intervals = materialize(intervals, "intervals")
-    pairs = close_intervals(intervals.drop("members"), -(-count // rows), axes.shape[1], epsilon)
-    for side in ("left", "right"):
-        members = intervals.select("interval", "members").toDF(side, f"{side}_members")
-        pairs = pairs.join(members, side)
-
-    def join_pairs(batches: Batches) -> Batches:
+    n_intervals = -(-count // rows)
+    pairs = close_intervals(intervals.drop("members"), n_intervals, axes.shape[1], epsilon)
+    # Larger tiles mean less shuffle, but there should be about two for each core.
+    tiles_across = 2 * math.sqrt(vectors.sparkSession.sparkContext.defaultParallelism)
+    side = min(math.ceil(n_intervals / tiles_across), grid.tile_intervals)
+    visits = tile_visits(pairs, side).join(intervals.select("interval", "members"), "interval")
+    visits = visits.repartition("tile").sortWithinPartitions("tile", F.desc("interval"))
+
+    def join_tiles(batches: Batches) -> Batches:
+        """No partner has a lower number than its interval, so all have arrived before it."""
+        tile, held = None, {}
         for batch in batches:
-            for left, right in zip(*batch.columns):
-                yield _join_intervals(left.values, right.values, threshold, epsilon, grid.leaf_rows)
+            for visit, members in zip(batch.drop_columns("members").to_pylist(), batch["members"]):
+                if visit["tile"] != tile:
+                    tile, held = visit["tile"], {}
+                if visit["is_partner"]:
+                    held[visit["interval"]] = members.values
+                for right in map(held.get, visit["partners"]):
+                    yield _join_intervals(members.values, right, threshold, epsilon, grid.leaf_rows)
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    sides = pairs.select("left_members", "right_members")
-    return map_batches(sides, join_pairs, f"key string, a {kind}, links long, b {kind}")
+    return map_batches(visits, join_tiles, f"key string, a {kind}, links long, b {kind}")
+
+
+def tile_visits(pairs: DataFrame, side: int) -> DataFrame:
+    """Cut pairs of intervals into tiles of ``side`` by ``side``; a row per tile and ``interval``.
+
+    ``partners`` are the right ends of the tile's pairs in which the interval is the left end, and
+    ``is_partner`` says that it is a right end itself.
+    """
+    tile = F.expr(f"array(`left` div {side}, `right` div {side})").alias("tile")
+    ends = pairs.select(tile, "right", F.posexplode(F.array("left", "right")))
+    is_right = F.col("pos") == 1
+    return ends.groupBy("tile", F.col("col").alias("interval")).agg(
+        F.collect_list(F.when(~is_right, F.col("right"))).alias("partners"),
+        F.bool_or(is_right).alias("is_partner"),
+    )
 
 
 def _box(low: str, high: str, dimensions: int) -> list[Column]:
