@@ -8,19 +8,25 @@ each with the records as they stood when that month began.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import ColumnOrName
 from tillbook.models.linear import fit_classifier, with_probability
 from tillbook.operators.joins import Lookup
 from tillbook.plans.payments.contracts import days_late
 from tillbook.session import run_together
 from tillbook.sources.tables import refresh_table
+from tillbook.storage import materialize, temporary_scratch
 
 _PARTIES = ("cpf", "id_contrato")
 _TALLIES = ("n_payments", "n_late", "delay")
 # A CPF of one repeated digit stands in for an unknown payer, and has no record of its own.
 _PLACEHOLDER = r"^(\d)\1*\z"
+# A party with more payments than this is summed by many tasks instead of one.
+_BUSY_PAYMENTS = 256
+# Only this many parties count as busy, so any other holds under a ten-thousandth of the rows.
+_BUSY_PARTIES = 10_000
 FEATURES = ("due_week", *(f"{party}_{trait}" for party in _PARTIES for trait in ("odds", "delay")))
 
 
@@ -39,42 +45,76 @@ def instalments(valid: DataFrame) -> DataFrame:
 
 def train(paid: DataFrame, cutoff: date, model_dir: str) -> None:
     """Learn from the :func:`instalments` delivered before ``cutoff``, and save the records too."""
-    known = paid.where(F.col("run_date") < cutoff)
-    months_back = F.ceil(F.months_between(F.lit(cutoff), "run_date")).cast("int")
-    known = known.withColumn("began", F.add_months(F.lit(cutoff), -months_back))
-
-    def fit() -> None:
-        examples = _with_due_week(known, F.col("began"))
-        for party in _PARTIES:
-            months = Window.partitionBy(party).orderBy("began")
-            earlier = months.rowsBetween(Window.unboundedPreceding, -1)
-            traits = _traits(party, *(F.sum(name).over(earlier) for name in _TALLIES))
-            records = _tallies(known, party, "began").select(party, "began", *traits)
-            examples = Lookup(records).join_to(examples, [party, "began"], "left")
+    spark = paid.sparkSession
+    month = -F.ceil(F.months_between(F.lit(cutoff), "run_date")).cast("int")
+    known = paid.where(F.col("run_date") < cutoff).withColumn("month", month)
+
+    def save_records(party: str) -> DataFrame:
+        traits = _traits(party, *map(F.col, _TALLIES))
+        records = _tallies(known, party).select(party, "n_payments", *traits)
+        return refresh_table(records, f"{model_dir}/{party}")
+
+    saved = run_together(spark, [partial(save_records, party) for party in _PARTIES])
+    with temporary_scratch(spark):
+        examples = _with_due_week(known, F.add_months(F.lit(cutoff), "month"))
+        for party, records in zip(_PARTIES, saved):
+            examples = _with_earlier_traits(examples, party, _busy_months(known, party, records))
         fit_classifier(examples, FEATURES, "late", f"{model_dir}/classifier")
 
-    def save_records(party: str) -> None:
-        records = _tallies(known, party).select(party, *_traits(party, *map(F.col, _TALLIES)))
-        refresh_table(records, f"{model_dir}/{party}")
-
-    run_together(paid.sparkSession, [fit, *(partial(save_records, party) for party in _PARTIES)])
-
 
 def score(due: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     """Add the ``probability`` of lateness, given ``cpf``, ``id_contrato`` and ``due_date``."""
     rows = _with_due_week(due, F.lit(cutoff))
     for party in _PARTIES:
-        records = due.sparkSession.read.parquet(f"{model_dir}/{party}")
-        rows = Lookup(records).join_to(rows, [party], "left")
+        records = Lookup(due.sparkSession.read.parquet(f"{model_dir}/{party}").drop("n_payments"))
+        rows = records.join_to(rows, [party], "left")
     return with_probability(rows, f"{model_dir}/classifier").drop(*FEATURES)
 
 
-def _tallies(paid: DataFrame, party: str, *by: str) -> DataFrame:
-    """Each party's number of payments, how many were late, and their damped days of delay."""
-    real = ~F.col(party).rlike(_PLACEHOLDER) if party == "cpf" else F.col(party).isNotNull()
+def _has_record(party: str) -> Column:
+    return ~F.col(party).rlike(_PLACEHOLDER) if party == "cpf" else F.col(party).isNotNull()
+
+
+def _sums() -> list[Column]:
+    """The number of payments, how many were late, and their damped days of delay."""
     damped_days = F.signum("days_late") * F.log1p(F.abs("days_late"))
-    sums = F.count("*"), F.count_if("late"), F.sum(damped_days)
-    return paid.where(real).groupBy(party, *by).agg(*sums).toDF(party, *by, *_TALLIES)
+    return [F.sum(value) for value in (F.lit(1), F.col("late").cast("int"), damped_days)]
+
+
+def _tallies(paid: DataFrame, party: str, *by: str) -> DataFrame:
+    """The :func:`_sums` of each party."""
+    tallies = paid.where(_has_record(party)).groupBy(party, *by).agg(*_sums())
+    return tallies.toDF(party, *by, *_TALLIES)
+
+
+def _earlier_months(*keys: ColumnOrName) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _busy_months(known: DataFrame, party: str, records: DataFrame) -> DataFrame:
+    """For the parties with most payments, the ``busy_traits`` with which each month began."""
+    busy = records.where(F.col("n_payments") > _BUSY_PAYMENTS)
+    busy = busy.orderBy(F.desc("n_payments"), party).limit(_BUSY_PARTIES)
+    months = _tallies(known.join(F.broadcast(busy), party, "left_semi"), party, "month")
+    traits = _traits(party, *(F.sum(name).over(_earlier_months(party)) for name in _TALLIES))
+    return materialize(months.select(party, "month", F.struct(traits).alias("busy_traits")), "busy")
+
+
+def _with_earlier_traits(rows: DataFrame, party: str, busy_months: DataFrame) -> DataFrame:
+    """Add the party's traits as they stood when the row's month began, in one shuffle.
+
+    A window sums the earlier rows of each party. Busy parties bring their traits along and unknown
+    ones have none, so the rows of both are dealt over all tasks instead of gathered in one.
+    """
+    windowed = _has_record(party) & F.col("busy_traits").isNull()
+    rows = rows.join(F.broadcast(busy_months), [party, "month"], "left")
+    rows = rows.withColumn("spread", F.when(windowed, None).otherwise(F.hash("row_id")))
+    earlier = _earlier_months(party, "spread")
+    sums = (F.when(F.col("spread").isNull(), total.over(earlier)) for total in _sums())
+    rows = rows.withColumns(dict(zip(_TALLIES, sums)))
+    traits = F.coalesce("busy_traits", F.struct(_traits(party, *map(F.col, _TALLIES))))
+    rows = rows.withColumn("traits", traits).select("*", "traits.*")
+    return rows.drop("traits", "busy_traits", "spread", *_TALLIES)
 
 
 def _traits(party: str, payments: Column, late: Column, delay: Column) -> list[Column]:

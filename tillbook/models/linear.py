@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.storage import materialize, temporary_scratch
+
 _SETTINGS = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 40}
 _HASH_SLOTS = 2**14
 
@@ -53,6 +55,9 @@ def _fit(
     # A faint prior for both labels keeps the fit defined when one of them never occurs.
     prior = examples.sparkSession.range(2, numPartitions=1)
     prior = prior.selectExpr("double(id) AS label", "0.01D AS weight")
-    training = examples.select(*features, "label", "weight").unionByName(prior, True)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
-    Pipeline(stages=[hasher, learner]).fit(training).write().overwrite().save(path)
+    with temporary_scratch(examples.sparkSession):
+        # A learner runs the plan of its input several times, with all its shuffles.
+        stored = materialize(examples.select(*features, "label", "weight"), "examples")
+        training = stored.unionByName(prior, True)
+        Pipeline(stages=[hasher, learner]).fit(training).write().overwrite().save(path)
