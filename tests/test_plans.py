@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.build import in_order
+from tests.build import in_order, write_csv
 from tests.compare import plan_of, watching_writes
 from tillbook.catalog import QUERIES
 from tillbook.jobs.sales import SalesStore
@@ -14,6 +14,13 @@ from tillbook.operators.ordered import scan_groups
 from tillbook.operators.ranking import last_per_group
 from tillbook.operators.validation import flag_repeats
 from tillbook.plans.sales import reports
+from tillbook.plans.sales.prepare import (
+    add_financials,
+    correct_cities,
+    flag_quantities,
+    parse_dates,
+)
+from tillbook.sources.csv_files import SALES_HEADERS, read_sales_csv
 from tillbook.sources.tables import read_raw
 
 
@@ -62,6 +69,13 @@ def test_reports_on_the_stored_table_skip_other_years(spark, small_dir, tmp_path
     assert re.search(r"PartitionFilters: \[ano#\d+ IN \(2024,2025\)", plan)
 
 
+def test_the_code_that_cleans_an_export_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    sales = read_sales_csv(spark, write_csv(tmp_path / "sales.csv", SALES_HEADERS, [[""] * 19]))
+    cleaned = parse_dates(add_financials(flag_quantities(correct_cities(sales))), strict=True)
+    cleaned.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_validation_does_not_shuffle_the_rows(spark, small_dir):
     plan = plan_of(QUERIES["payments_validate"](spark, small_dir))
     assert "Exchange hashpartitioning" not in plan

@@ -29,3 +29,12 @@ def compute_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     columns still reach the scan.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def compute_all_once(frame: DataFrame) -> DataFrame:
+    """:func:`compute_once` for all columns, to divide a long chain of steps over a wide table.
+
+    Spark generates one method for a chain of projections, and the JVM never compiles one of over
+    8,000 bytes. The steps before and after this one get a method each, and no row is copied.
+    """
+    return frame.select(F.struct("*").alias("row")).select(F.inline(F.array("row")))

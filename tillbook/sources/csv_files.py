@@ -17,7 +17,7 @@ from tillbook.functions.dates import as_iso
 from tillbook.functions.numbers import parse_number
 from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
-from tillbook.operators.projection import conform_columns
+from tillbook.operators.projection import compute_all_once, conform_columns
 from tillbook.operators.validation import RejectedInput, missing_columns, required
 from tillbook.session import defaulting
 from tillbook.sources.large_csv import cut_into_pieces, file_limit
@@ -245,4 +245,4 @@ def _typed(text: DataFrame, schema: StructType, markers: Sequence[str]) -> DataF
                 # Spreadsheets write whole numbers as 3.0 in a column that has gaps.
                 number = F.when(number == F.rint(number), number.try_cast(field.dataType))
             numbers[field.name] = required(number, field.name)
-    return null_markers(text, markers).withColumns(numbers)
+    return compute_all_once(compute_all_once(null_markers(text, markers)).withColumns(numbers))
