@@ -1,5 +1,6 @@
 """The general operators, each against a brute-force version on rows with a hot key."""
 
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate, combinations, pairwise
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.build import frame, in_order, listed, ordered
+from tests.compare import plan_of
 from tillbook.operators.baskets import frequent_pairs
 from tillbook.operators.cleaning import canonicalize_values, flag_outliers, impute_group_mean
 from tillbook.operators.constraints import Constrained, check_constraints, require_constraints
@@ -206,3 +208,11 @@ def test_the_reduced_cube_equals_the_plain_one(spark):
     )
     reduced = cube_with_distinct(facts, ["x", "y", "z"], {"people": "who"}, ["amount"])
     assert ordered(reduced, *plain.columns) == ordered(plain)
+
+
+def test_the_cube_holds_nothing_but_its_own_cells_once_the_subsets_multiply_the_rows(spark):
+    facts = spark.range(100).selectExpr("id % 3 AS x", "id % 5 AS y", "id % 7 AS who")
+    plan = plan_of(cube_with_distinct(facts, ["x", "y"], {"people": "who"}, []))
+    groupings = [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"keys=\[(.*?)\]", plan)]
+    beside_dimensions = [keys - {"x", "y"} for keys in groupings if "x" in keys]
+    assert max(map(len, beside_dimensions)) == 1

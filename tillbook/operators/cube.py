@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum
+from tillbook.operators.projection import compute_once
 from tillbook.storage import materialize
 
 
@@ -40,7 +41,8 @@ def _distinct_by_footprint(
 
     A value's footprint is the set of finest cells it occurs in, which is never larger than the
     cube however many rows the value has. Values with one footprint count in the same subtotals,
-    so each footprint is expanded once, with the number of its values as weight.
+    so each footprint is expanded once, with the number of its values as weight. The subtotals of
+    a footprint are made distinct within its own row, so no task has to remember expanded rows.
     """
     footprints = (
         frame.where(F.col(column).isNotNull())
@@ -48,15 +50,20 @@ def _distinct_by_footprint(
         .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("_cells"))
         .groupBy("_cells")
         .agg(F.count("*").alias(name))
-        .withColumn("_footprint", F.xxhash64(F.to_json("_cells")))
-        # With each footprint in one task, its expanded rows need no shuffle to be made distinct.
-        .repartition("_footprint")
-        .select("_footprint", name, F.inline("_cells"))
     )
-    masked = {
-        dimension: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(dimension))
+    # Zipping pads the single null of a dimension that is left out to the length of the others.
+    masked = (
+        F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col("_cells")[dimension])
+        .otherwise(F.array(F.lit(None)))
+        .alias(dimension)
         for bit, dimension in enumerate(reversed(dimensions))
-    }
+    )
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
-    expanded = footprints.withColumn("rolled_up", subsets).withColumns(masked)
-    return expanded.distinct().drop("_footprint")
+    expanded = footprints.withColumn("rolled_up", subsets)
+    # Sorting makes repeats neighbours; ``array_distinct`` would compare all pairs of structs.
+    return (
+        compute_once(expanded, "_subtotals", F.sort_array(F.arrays_zip(*masked)))
+        .select("*", F.posexplode("_subtotals").alias("_place", "_subtotal"))
+        .where(~F.col("_subtotal").eqNullSafe(F.get("_subtotals", F.col("_place") - 1)))
+        .select("rolled_up", name, "_subtotal.*")
+    )
