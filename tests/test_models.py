@@ -1,5 +1,6 @@
 """Models against held-out truth, and against simple baselines."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from functools import partial
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.build import ordered, raw
-from tests.compare import exact_rows
+from tests.compare import exact_rows, watching_writes
 from tillbook.cli import main
 from tillbook.models import prices, queries
 from tillbook.models.feedback import accuracy, discover_complaints
@@ -191,3 +192,12 @@ def test_a_saved_model_scores_the_coming_instalments(spark, medium_dir, tmp_path
     )
     paid = scores.merge(pd.DataFrame(outcomes, columns=["id_contrato", "due_date", "late"]))
     assert area_under_curve(paid.astype({"late": bool}), "late") >= 0.68
+
+
+def test_no_shuffle_by_customer_carries_a_number_for_every_taste(spark):
+    rows = [{"id_cliente": c, "produto": p, "data": "2025-01-01"} for c, p in ("xa", "xb", "yc")]
+    plans = []
+    with watching_writes(plans.append):
+        recommend(parse_dates(flag_quantities(raw(spark, "raw_sales", rows))))
+    shuffled = re.findall(r"Exchange hashpartitioning\(id_cliente.*\n(.*)", "".join(plans))
+    assert shuffled and not any("logs#" in step for step in shuffled)

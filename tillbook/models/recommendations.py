@@ -24,6 +24,8 @@ _SEED_BOOST = 8
 # A purchase counts half if its buyer has this many products, and ever less beyond that, so that a
 # catch-all account shapes no taste.
 _HALF_WEIGHT = 30
+# Inside a task each purchase gains a number per taste, which the size of its shuffle does not show.
+_PURCHASES_PER_TASK = 250_000
 
 
 def recommend(sales: DataFrame, n: int = 5, tastes: int = 32, passes: int = 3) -> DataFrame:
@@ -31,6 +33,10 @@ def recommend(sales: DataFrame, n: int = 5, tastes: int = 32, passes: int = 3) -
     bought = kept(sales).where(all_present("id_cliente", "produto", "data"))
     purchases = materialize(bought.select("id_cliente", "produto").distinct(), "purchases")
     model = _seeded(purchases, tastes)
+    # Customers are gathered before the model is joined, so that only the bare purchases move.
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (purchases.count() // (cores * _PURCHASES_PER_TASK) + 1)
+    purchases = purchases.repartition(tasks, "id_cliente")
     for _ in range(passes):
         model = _with_prior(_buyers(_with_tastes(purchases, model, tastes), tastes))
     customers = materialize(_with_tastes(purchases, model, tastes), "tastes")
@@ -38,18 +44,26 @@ def recommend(sales: DataFrame, n: int = 5, tastes: int = 32, passes: int = 3) -
     by_taste = _buyers(customers, tastes).select("produto", F.posexplode("buyers"))
     by_taste = by_taste.selectExpr("produto", "pos AS taste", "-round(col, 6) AS rarity")
     rankings = Lookup(scan_groups(by_taste, ["taste"], ["rarity", "produto"], "place"))
-    # Someone with k products has at least n new ones among the first k + n of any ranking.
-    places = customers.select(
-        "id_cliente",
-        (F.array_position("tastes", F.array_max("tastes")) - 1).alias("taste"),
-        F.explode(F.sequence(F.lit(1), F.size("products") + n)).alias("place"),
-    )
-    ranked = rankings.join_to(places, ["taste", "place"])
-    new = ranked.join(purchases, ["id_cliente", "produto"], "left_anti")
+    new = rankings.join_to(_unbought_places(customers, rankings, n), ["taste", "place"])
     offers = top_per_group(new, ["id_cliente"], ["place"], n, "position")
     return offers.select("id_cliente", "position", "produto")
 
 
+def _unbought_places(customers: DataFrame, rankings: Lookup, n: int) -> DataFrame:
+    """At least ``n`` of the best places that each customer has not bought, in their own taste."""
+    taste = (F.array_position("tastes", F.array_max("tastes")) - 1).alias("taste")
+    bought = customers.select("id_cliente", "products", taste)
+    bought = bought.select("id_cliente", "taste", F.explode("products").alias("produto"))
+    # Someone with k products has at least n new ones among the first k + n of any ranking.
+    leading = F.sequence(F.lit(1).cast("long"), F.size("taken") + n)
+    return (
+        rankings.join_to(bought, ["taste", "produto"])
+        .groupBy("id_cliente")
+        .agg(F.max("taste").alias("taste"), F.collect_list("place").alias("taken"))
+        .select("id_cliente", "taste", F.explode(F.array_except(leading, "taken")).alias("place"))
+    )
+
+
 def _each(template: str, tastes: int) -> str:
     """An SQL array of one expression for each taste, whose number fills the template."""
     return f"array({', '.join(map(template.format, range(tastes)))})"
