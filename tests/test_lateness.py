@@ -72,3 +72,12 @@ def test_a_fit_computes_its_examples_once(paid, tmp_path):
     examples, computed = counting(paid)
     fit_classifier(examples, ["id_contrato"], "late", str(tmp_path / "model"))
     assert computed.value == paid.count()
+
+
+def test_scoring_computes_its_rows_once_when_no_record_is_broadcast(paid, configure, tmp_path):
+    lateness.train(paid, CUTOFF, str(tmp_path))
+    by_broadcast = ordered(lateness.score(paid, CUTOFF, str(tmp_path)))
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    due, computed = counting(paid)
+    assert ordered(lateness.score(due, CUTOFF, str(tmp_path))) == by_broadcast
+    assert computed.value == paid.count()

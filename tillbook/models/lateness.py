@@ -67,6 +67,9 @@ def score(due: DataFrame, cutoff: date, model_dir: str) -> DataFrame:
     rows = _with_due_week(due, F.lit(cutoff))
     for party in _PARTIES:
         records = Lookup(due.sparkSession.read.parquet(f"{model_dir}/{party}").drop("n_payments"))
+        if not records.is_small:
+            # A salted join reads its rows twice, and would repeat every step that led to them.
+            rows = materialize(rows, "due")
         rows = records.join_to(rows, [party], "left")
     return with_probability(rows, f"{model_dir}/classifier").drop(*FEATURES)
 
