@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tillbook.expected import with_shared_inputs
 
@@ -47,6 +48,19 @@ def watching_writes(on_plan: Callable[[str], object]) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def watching_collects(on_plan: Callable[[str], object]) -> Iterator[None]:
+    """Show the plan of every frame whose rows are collected."""
+    collect = ClassicDataFrame.collect
+
+    def watched(frame: DataFrame) -> list:
+        on_plan(plan_of(frame))
+        return collect(frame)
+
+    with patch.object(ClassicDataFrame, "collect", watched):
+        yield
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)

interrupted_load_recovery: scan vendas once for the control figures

Symptom: Every read of the published figures went through the whole vendas table twice.
Evidence: One scan counted the rows and another summed the revenue. On 200,000 sales rows the query read 3,966,376 rows, in 118 scanning stages and 287 tasks.
Fix: Count and sum by outlier flag in one scan, and take both figures from the two rows that result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2235 -> 2496 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 25.95 -> 14.45 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 351 -> 351 MB; at 6 GB of input CPU 13558 -> 10928 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 155.62 -> 86.56 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 2584 -> 2438 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 25.84 -> 14.37 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import storage
+from tillbook.functions.numbers import money_sum
 from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import COLLECTIONS_TABLE, collections_table
 from tillbook.jobs.sales import SalesStore
 from tillbook.jobs.users import UserStore
 from tillbook.plans.sales.reports import total_revenue, total_target
 from tillbook.plans.users.kpis import INDICATOR_NAMES, kpi_table
+from tillbook.sources.tables import local_frame
 
 
 def register_views(spark: SparkSession, out: str) -> list[str]:
@@ -34,11 +36,22 @@ def register_views(spark: SparkSession, out: str) -> list[str]:
 def published_figures(spark: SparkSession, out: str) -> DataFrame:
     """One row to check the current loads by: each table's rows, the totals and the indicators."""
     users, sales = UserStore(spark, out).tables(), SalesStore(spark, out).tables()
-    tables = sales | users._asdict()
-    figures = [rows.agg(F.count("*").alias(f"n_{name}")) for name, rows in tables.items()]
+    counts = {name: rows.agg(F.count("*")) for name, rows in (sales | users._asdict()).items()}
+    if "vendas" in sales:
+        sales["vendas"] = _sums_by_outlier_flag(sales["vendas"])
+        counts["vendas"] = sales["vendas"].agg(F.zeroifnull(F.sum("n_rows")))
+    figures = [count.toDF(f"n_{name}") for name, count in counts.items()]
     totals = {"vendas": total_revenue, "metas": total_target}
     figures += [totals[name](rows) for name, rows in sales.items()]
     by_name = kpi_table(users).groupBy().pivot("nm_indicador", list(INDICATOR_NAMES.values()))
     figures.append(by_name.agg(F.max("vlr_indicador")))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
+def _sums_by_outlier_flag(sales: DataFrame) -> DataFrame:
+    """At most two rows, from one scan, that give both the count of all sales and the revenue."""
+    sums = sales.groupBy("flag_outlier_qtd").agg(
+        F.count("*").alias("n_rows"), money_sum("receita").alias("receita")
+    )
+    return local_frame(sales.sparkSession, sums.collect(), sums.schema).coalesce(1)
