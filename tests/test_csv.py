@@ -7,10 +7,18 @@ from random import Random
 import pytest
 
 from tests.build import MONDAY, TUESDAY, frame, land, listed, ordered, payment, write_csv
-from tillbook.sources.csv_files import SALES_HEADERS, csv_reader, csv_writer, read_sales_csv
+from tillbook.sources.csv_files import (
+    SALES_HEADERS,
+    Header,
+    csv_reader,
+    csv_writer,
+    read_headers,
+    read_sales_csv,
+)
 from tillbook.sources.daily_files import ROWS_PER_DAY, list_daily_files, read_payments_csv
 from tillbook.sources.large_csv import FILE_LIMIT_SETTING, cut_into_pieces
 from tillbook.sources.schemas import PAYMENT_COLUMNS
+from tillbook.storage import java_class
 
 
 def hard_texts(seed: int, count: int) -> list[str]:
@@ -31,6 +39,43 @@ def read_landing(spark, landing, days=None):
     return read_payments_csv(spark, list_daily_files(spark, str(landing), days))[0]
 
 
+def bytes_read(spark) -> int:
+    statistics = java_class(spark, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(of_system.getBytesRead() for of_system in statistics)
+
+
+def test_headers_are_found_without_reading_the_rows(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "64m")
+    configure("spark.sql.files.minPartitionNum", "1")
+    rows = [payment()] * 50_000
+    paths = [write_csv(tmp_path / f"part {n}.csv", PAYMENT_COLUMNS, rows) for n in range(4)]
+    before = bytes_read(spark)
+    assert read_headers(spark, paths) == {f"file:{path}": Header(PAYMENT_COLUMNS) for path in paths}
+    assert 0 < bytes_read(spark) - before < Path(paths[0]).stat().st_size / 2
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+
+
+@pytest.mark.parametrize("most_tasks", ["1", "100"])
+def test_odd_files_keep_their_headers_even_in_a_shared_task(spark, configure, tmp_path, most_tasks):
+    configure("spark.sql.files.maxPartitionNum", most_tasks)
+    # Made-up files, each with the header that it should be found to have.
+    files = {
+        "100% plain.csv": (b"a,b\n1,2\n1,2\n,\n", Header(("a", "b"))),
+        "marked.csv": (b"\xef\xbb\xbfa,a\r\n1,2\r\n", Header(("a", "a_"), crlf=True)),
+        "after lf.csv": (b"\n\nc\n1\n", Header(("c",))),
+        "after crlf.csv": (b"\r\n\r\nd\r\n1\r\n", Header(("d",), crlf=True, after_blanks=True)),
+        "only cr.csv": (b"e\r1\r", Header(("e",))),
+        "unended.csv": (b"f", Header(("f",))),
+        "packed.csv.gz": (gzip.compress(b"g\n1\n"), Header(("g",))),
+        "blank.csv": (b"\r\n" * 50, None),
+        "empty.csv": (b"", None),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = {f"file:{tmp_path / name}": header for name, (_, header) in files.items() if header}
+    assert read_headers(spark, [str(tmp_path)]) == expected
+
+
 def test_any_text_survives_writing_and_reading(spark, tmp_path):
     rows = list(enumerate([*hard_texts(1, 300), "a\rb", "a\r\nb", None]))
     csv_writer(frame(spark, "n int, text string", rows)).csv(str(tmp_path / "files"))

@@ -19,14 +19,20 @@ from tillbook.functions.text import MISSING_MARKERS
 from tillbook.operators.cleaning import null_markers
 from tillbook.operators.projection import compute_all_once, conform_columns
 from tillbook.operators.validation import RejectedInput, missing_columns, required
-from tillbook.session import defaulting
+from tillbook.session import defaulting, with_settings
 from tillbook.sources.large_csv import cut_into_pieces, file_limit
 from tillbook.sources.schemas import DOUBLE, SALES_EXPORT, TARGETS, TEXT, record
+from tillbook.storage import java_class
 
 BYTE_ORDER_MARK = "\ufeff"
 # In a schema, this column gets the text of each row that has more or fewer fields than the header.
 MISFIT = "_misfit"
 _LONGEST_HEADER = 2**20
+# With these, Spark neither splits a file nor packs several into one task.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
 
 # The headers of the sales export. Each one's column is its lower case, with "_" for a space.
 SALES_HEADERS = (
@@ -81,24 +87,17 @@ class Header:
 def read_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, Header]:
     """The first non-blank line of each file under the paths, by the file's :func:`plain_path`.
 
-    Executors read the files as plain lines. A file without such a line is left out.
+    Executors open the files and stop at the first line. A file is only read through if that line is
+    blank, or if Spark put it behind another in one task. A file without a header is left out.
     """
     if not paths:
         return {}
-    with _few_listing_tasks(spark):
-        lines = spark.read.text(list(paths), lineSep="\n").where(F.col("value") != "")
-    lines = lines.where("_metadata.file_block_start = 0").select(
-        "_metadata.file_path",
-        F.substring("value", 1, _LONGEST_HEADER).alias("line"),
-        F.monotonically_increasing_id().alias("number"),
-    )
-    blank = F.col("line") == "\r"
-    # A collecting aggregate also has Spark hash the lines by file instead of sorting them.
-    firsts = lines.groupBy("file_path").agg(
-        F.min_by("line", F.when(~blank, F.col("number"))),
-        F.array_contains(F.collect_set(blank), True) & F.min_by(blank, "number"),
-    )
-    return {plain_path(unquote(uri)): _header(*top) for uri, *top in firsts.collect() if top[0]}
+    lines = _lines(with_settings(spark, _TASK_PER_FILE), paths)
+    firsts = _first_of_each_task(spark, lines).collect()
+    headers = {_path_of(uri): _header(line, False) for uri, line in firsts if line != "\r"}
+    if others := set(map(_path_of, lines.inputFiles())) - headers.keys():
+        headers |= _search_headers(spark, sorted(others))
+    return headers
 
 
 def plain_path(path: str) -> str:
@@ -212,6 +211,42 @@ def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     return defaulting(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def _path_of(uri: str) -> str:
+    return plain_path(unquote(uri))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``file_path`` and ``line`` of the non-empty lines in the first block of each file."""
+    with _few_listing_tasks(spark):
+        lines = spark.read.text(list(paths), lineSep="\n").where(F.col("value") != "")
+    return lines.where("_metadata.file_block_start = 0").select(
+        "_metadata.file_path", F.substring("value", 1, _LONGEST_HEADER).alias("line")
+    )
+
+
+def _first_of_each_task(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Each task's first row, after which it stops reading.
+
+    Spark plans a limit as one within each task under one over all tasks. The DataFrame API has no
+    call for the inner one alone, so it is taken from the plan.
+    """
+    within_tasks = rows.limit(1)._jdf.logicalPlan().child()
+    datasets = java_class(spark, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, within_tasks), spark)
+
+
+def _search_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, Header]:
+    """:func:`read_headers` by reading the files through."""
+    lines = _lines(spark, paths).withColumn("number", F.monotonically_increasing_id())
+    blank = F.col("line") == "\r"
+    # A collecting aggregate also has Spark hash the lines by file instead of sorting them.
+    firsts = lines.groupBy("file_path").agg(
+        F.min_by("line", F.when(~blank, F.col("number"))),
+        F.array_contains(F.collect_set(blank), True) & F.min_by(blank, "number"),
+    )
+    return {_path_of(uri): _header(*top) for uri, *top in firsts.collect() if top[0]}
+
+
 def _header(line: str, after_blanks: bool) -> Header:
     """An exact repeat of a name gets an underscore."""
     text, ending, rest = line.removeprefix(BYTE_ORDER_MARK).lstrip("\r").partition("\r")
