@@ -22,7 +22,7 @@ from tests.build import (
     payment,
     raw_payments,
 )
-from tests.compare import watching_writes
+from tests.compare import plan_of, watching_writes
 from tillbook.cli import main
 from tillbook.jobs.ledger import Ledger
 from tillbook.jobs.payments import PaymentsJob, check_files
@@ -153,6 +153,26 @@ def test_a_refused_correction_keeps_the_earlier_rows_and_says_so(spark, tmp_path
     assert "the 8 rows of an earlier file are kept" in caplog.text
 
 
+def test_the_stored_days_come_from_one_scan_of_each_table(week):
+    assert plan_of(week.stored_days()).count("FileScan parquet") == 3
+    assert "valor_pago" not in plan_of(week.reconcile())
+
+
+def test_the_stored_days_count_null_and_repeated_rows(spark, tmp_path):
+    job = new_job(spark, tmp_path)
+    assert listed(job.stored_days()) == []
+    land(tmp_path / "in", MONDAY, [[None] * 5] * 2)
+    land(tmp_path / "in", TUESDAY, [payment(), payment(), payment(None, amount=None)])
+    land(tmp_path / "in", WEDNESDAY, [])
+    land(tmp_path / "in", SATURDAY, [payment()])
+    job.run()
+    assert ordered(job.stored_days()) == [
+        (MONDAY, "ok", 0, 2, 2, 0, None),
+        (TUESDAY, "ok", 1, 2, 3, 0, 20.0),
+        (SATURDAY, "ok", 1, 0, 0, 1, None),
+    ]
+
+
 def test_the_validated_file_is_plain_csv_in_delivered_order(week):
     (path,) = week.validated([MONDAY]).inputFiles()
     with open(path.removeprefix("file:"), newline="", encoding="utf-8") as file:

@@ -208,21 +208,27 @@ class PaymentsJob:
         """The verdict and counts of every day that has been processed."""
         return self._runs.read_or_empty()
 
-    def reconcile(self) -> DataFrame:
-        """Each day with stored rows, from ``runs``, beside those found in the Parquet outputs."""
+    def reconcile(self, *also: str) -> DataFrame:
+        """Each day with stored rows, from ``runs``, beside those found in the Parquet outputs.
+
+        ``also`` names further columns: any of ``runs``, or ``amount_loaded``.
+        """
         days = route_by_weekday(self.runs().where((F.col("outcome") == OK) | F.col("kept_earlier")))
-        for name, rows in (("n_loaded", self.collections()), ("n_archived", self.archive())):
-            found = rows.groupBy("run_date").agg(F.count("*").alias(name))
-            days = days.join(found, "run_date", "left").withColumn(name, F.zeroifnull(name))
-        return days.select("run_date", "route", "n_valid", "n_pending", "n_loaded", "n_archived")
+        amount = money_sum("valor_pago").alias("amount_loaded")
+        loaded = self.collections().groupBy("run_date").agg(F.count("*").alias("n_loaded"), amount)
+        archived = self.archive().groupBy("run_date").agg(F.count("*").alias("n_archived"))
+        return (
+            days.join(loaded, "run_date", "left")
+            .join(archived, "run_date", "left")
+            .fillna(0, ["n_loaded", "n_archived"])
+            .select("run_date", "route", "n_valid", "n_pending", "n_loaded", "n_archived", *also)
+        )
 
     def stored_days(self) -> DataFrame:
         """:meth:`reconcile` with the verdict on each day's last file and the amount loaded."""
-        outcomes = self.runs().select("run_date", F.col("outcome").alias("last_outcome"))
-        amount = money_sum("valor_pago").alias("amount_loaded")
-        amounts = self.collections().groupBy("run_date").agg(amount)
-        days = outcomes.join(self.reconcile().drop("route"), "run_date")
-        return days.join(amounts, "run_date", "left")
+        figures = "n_valid", "n_pending", "n_loaded", "n_archived", "amount_loaded"
+        days = self.reconcile("outcome", "amount_loaded")
+        return days.select("run_date", F.col("outcome").alias("last_outcome"), *figures)
 
     def _process(self, files: Sequence[DailyFile]) -> list[Row]:
         with temporary_scratch(self.spark):
