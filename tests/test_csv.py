@@ -55,6 +55,13 @@ def test_headers_are_found_without_reading_the_rows(spark, configure, tmp_path):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
 
 
+def test_frames_made_after_reading_headers_belong_to_the_callers_session(spark, tmp_path):
+    rows = spark.sparkContext.emptyRDD()
+    session = rows.toDF("n int").sparkSession
+    read_headers(spark, [write_csv(tmp_path / "payments.csv", PAYMENT_COLUMNS, [])])
+    assert rows.toDF("n int").sparkSession is session
+
+
 @pytest.mark.parametrize("most_tasks", ["1", "100"])
 def test_odd_files_keep_their_headers_even_in_a_shared_task(spark, configure, tmp_path, most_tasks):
     configure("spark.sql.files.maxPartitionNum", most_tasks)

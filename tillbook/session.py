@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -44,7 +44,10 @@ def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with other settings, which actions running beside it do not see."""
+    # PySpark binds RDD.toDF to whichever session was made last.
+    to_frame = RDD.toDF
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    RDD.toDF = to_frame
     for name, value in settings.items():
         copy.conf.set(name, value)
     return copy
